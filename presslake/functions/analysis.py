@@ -6,6 +6,7 @@ All functions here take text that is already lower-cased, so that one pass serve
 import re
 from collections import Counter
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,31 +21,29 @@ TAG_LIMIT = 8
 KEYWORD_LIMIT = 15
 NEUTRAL_BAND = 0.15
 
+_LETTERS = "a-zÀ-ÿ"
+# All these letters are in Latin-1, so a byte table finds words faster than a pattern does.
+_BLANK_NON_LETTERS = re.sub(f"[^{_LETTERS}]".encode("latin-1"), b" ", bytes(range(256)))
 _RANKED_WORDS = ArrayType(record(word=TEXT, occurrences=INT))
 
 
-def _word_pattern(min_length: int) -> str:
-    return f"[a-zÀ-ÿ]{{{min_length},}}"
-
-
 def tokens(lowered: Column | str) -> Column:
     """The runs of three or more Latin letters, in order."""
-    return F.regexp_extract_all(lowered, F.lit(_word_pattern(3)), 0)
+    return F.regexp_extract_all(lowered, F.lit(f"[{_LETTERS}]{{3,}}"), 0)
 
 
 def top_words(lowered: Column, min_length: int, limit: int, stopwords: Sequence[str]) -> Column:
     """The most frequent words as ``(word, occurrences)``; ties go to the word that appeared first.
 
-    Spark has no function that counts within an array, and exploding every word to group it takes about
-    three times as long as this helper.
+    Spark has no function that counts within an array, and exploding every word to group it takes several
+    times as long as this helper.
     """
-    pattern = re.compile(_word_pattern(min_length))
+    skipped = frozenset(stopwords)
 
     def most_frequent(text: str) -> list[tuple[str, int]]:
-        occurrences = Counter(pattern.findall(text))
-        for word in stopwords:
-            occurrences.pop(word, None)
-        return occurrences.most_common()[:limit]
+        words = text.encode("latin-1", "replace").translate(_BLANK_NON_LETTERS).decode("latin-1").split()
+        ranked = Counter(words).most_common()
+        return list(islice(((word, n) for word, n in ranked if len(word) >= min_length and word not in skipped), limit))
 
     return map_values(most_frequent, _RANKED_WORDS, lowered)
 

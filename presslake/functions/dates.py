@@ -3,27 +3,30 @@
 A *stamp* is text of the form ``YYYY-MM-DDTHH:MM:SSZ``.
 """
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from presslake.functions.values import first_filled
+from presslake.functions.values import let
 
 STAMP_FORMAT = "%Y-%m-%dT%H:%M:%SZ"
 
 _STAMP = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
-_OFFSET = r"[+-]\d\d(?::?\d\d)?"
+_OFFSET = r"([+-](?:[01]\d|2[0-3]))(?::?([0-5]\d))?"
 _ISO = (
-    r"\A(?!0000)(\d{4})(-?)(\d\d)\2(\d\d)"
-    rf"(?:[Tt ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|{_OFFSET})?)?\z"
+    r"(\d{4})(-?)(\d\d)\2(\d\d)"
+    rf"(?:[Tt ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(?:Z|{_OFFSET})?)?"
 )
 _MAIL = (
-    r"(?i)\A(?:[a-z]+, ?|(?:mon|tue|wed|thu|fri|sat|sun) )?(\d\d?) ([a-z]+) ((?!0000)\d{4}|\d\d)"
-    rf" (\d\d?):(\d\d)(?::(\d\d))?(?: ?({_OFFSET})| ([a-z]+))?(?: \(.*\))?\z"
+    r"(?i:(?:[a-z]+, ?|(?:mon|tue|wed|thu|fri|sat|sun) )?(\d\d?) ([a-z]+) (\d{4}|\d\d)"
+    rf" (\d\d?):(\d\d)(?::(\d\d))?(?: ?{_OFFSET}| ([a-z]+))?(?: \(.*\))?)"
 )
 _MONTHS = "january february march april may june july august september october november december".split()
 
 # The zone names of RFC 2822 that differ from UTC.
-_US_ZONES = "EST=-05,EDT=-04,CST=-06,CDT=-05,MST=-07,MDT=-06,PST=-08,PDT=-07"
+_US_ZONES = "EST:-05,EDT:-04,CST:-06,CDT:-05,MST:-07,MDT:-06,PST:-08,PDT:-07"
 
 
 def parse_stamp(text: Column | str) -> Column:
@@ -31,31 +34,47 @@ def parse_stamp(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(_STAMP)), F.try_to_timestamp(text))
 
 
-def _instant(date: list[Column], time: list[Column], fraction: Column, offset: Column) -> Column:
-    """The instant of date and time parts given as text; null if they name no real time."""
+def _from_groups(text: Column | str, pattern: str, build: Callable[..., Column]) -> Column:
+    """``build`` applied to the groups of one match of the whole text. They are all '' if it doesn't match."""
+    groups = range(re.compile(pattern).groups)
+    spaced = F.regexp_replace(text, rf"(?s)\A(?:{pattern}|.*)\z", " ".join(f"${at + 1}" for at in groups))
+    return let(F.split(spaced, " "), lambda found: build(*(found[at] for at in groups)))
+
+
+def _instant(date: list[Column], time: list[Column], fraction: Column, hours: Column, minutes: Column) -> Column:
+    """The instant of date and time parts at an offset of signed ``hours`` and ``minutes``, all given as text.
+
+    It is null if they name no real time in the years 1 to 9999.
+    """
     clock = F.concat_ws(":", *(F.lpad(part, 2, "0") for part in time))
-    micros = F.rpad(fraction, 6, "0")
-    zone = first_filled(offset, default="Z")
-    return F.try_to_timestamp(F.concat(F.concat_ws("-", *date), F.lit("T"), clock, F.lit("."), micros, zone))
+    local = F.try_to_timestamp(F.concat(F.concat_ws("-", *date), F.lit("T"), clock, F.lit("."), fraction, F.lit("Z")))
+    offset = F.concat(hours, F.lpad(minutes, 2, "0")).cast("int")
+    instant = local - F.make_dt_interval(hours=(offset / 100).cast("int"), mins=offset % 100)
+    first, last = F.expr("TIMESTAMP '0001-01-01 00:00:00Z'"), F.expr("TIMESTAMP '9999-12-31 23:59:59.999999Z'")
+    return let(instant, lambda moment: F.when(moment.between(first, last), moment))
 
 
 def parse_iso(text: Column | str) -> Column:
     """The instant of an ISO-8601 calendar date or date-time; UTC without a zone, null if unreadable."""
-    year, _, month, day, *time, fraction, offset = (F.regexp_extract(text, _ISO, n) for n in range(1, 10))
-    return F.coalesce(parse_stamp(text), _instant([year, month, day], time, fraction, offset))
+
+    def build(year, _, month, day, hour, minute, second, fraction, offset_hours, offset_minutes) -> Column:
+        return _instant([year, month, day], [hour, minute, second], fraction, offset_hours, offset_minutes)
+
+    return F.coalesce(parse_stamp(text), _from_groups(text, _ISO, build))
 
 
 def parse_mail_date(text: Column | str) -> Column:
     """The instant of an RFC 2822 date such as ``Fri, 08 May 2026 15:20:20 EST``; null if unreadable."""
-    day, month, year, *time, offset, zone = (F.regexp_extract(text, _MAIL, n) for n in range(1, 9))
-    month_number = F.greatest(
-        F.find_in_set(F.lower(month), F.lit(",".join(name[:3] for name in _MONTHS))),
-        F.find_in_set(F.lower(month), F.lit(",".join(_MONTHS))),
-    )
-    full_year = F.lpad(year, 4, F.when(year >= "69", "19").otherwise("20"))
-    named_offset = F.try_element_at(F.str_to_map(F.lit(_US_ZONES), F.lit(","), F.lit("=")), F.upper(zone))
-    instant = _instant([full_year, month_number, day], time, F.lit(""), F.coalesce(named_offset, offset))
-    return F.when(F.rlike(text, F.lit(_MAIL)), instant)
+
+    def build(day, month, year, hour, minute, second, offset_hours, offset_minutes, zone) -> Column:
+        spellings = ",".join(f"{name[:3]},{name}" for name in _MONTHS)
+        month_number = F.ceil(F.find_in_set(F.lower(month), F.lit(spellings)) / 2)
+        full_year = F.lpad(year, 4, F.when(year >= "69", "19").otherwise("20"))
+        hours = F.coalesce(F.try_element_at(F.str_to_map(F.lit(_US_ZONES)), F.upper(zone)), offset_hours)
+        instant = _instant([full_year, month_number, day], [hour, minute, second], F.lit(""), hours, offset_minutes)
+        return F.when(day != "", instant)
+
+    return _from_groups(text, _MAIL, build)
 
 
 def parse_published(cleaned: Column | str) -> Column:

@@ -25,15 +25,21 @@ def _listed(mentions: Column) -> Column:
     return F.slice(F.sort_array(F.array_distinct(mentions)), 1, MENTION_LIMIT)
 
 
-def mentioned_terms(lowered: Column | str, terms: Sequence[str]) -> Column:
-    """Those of ``terms`` that a lower-cased text holds as whole words, spelled as in ``terms``."""
+def term_hits(lowered: Column | str, terms: Sequence[str]) -> Column:
+    """The longest of ``terms`` at each word of a lower-cased text, from one pass for any number of terms."""
+    longest_first = sorted({term.lower() for term in terms}, key=lambda term: (-len(term), term))
+    pattern = f"[^{WORD_CHARACTER}](?=({_any_of(longest_first)}){_WORD_END})"
+    return F.array_distinct(F.regexp_extract_all(F.concat(F.lit(" "), lowered), F.lit(pattern), 1))
 
-    def if_mentioned(term: str) -> Column:
-        word = re.escape(term.lower())
-        is_whole_word = F.rlike(lowered, F.lit(f"{word}(?<!{WORD_CHARACTER}{word}){_WORD_END}"))
-        return F.when(F.contains(lowered, F.lit(term.lower())), F.when(is_whole_word, F.lit(term)))
 
-    return _listed(F.array_compact(F.array(*map(if_mentioned, terms)).cast("array<string>")))
+def mentioned_terms(hits: Column | str, terms: Sequence[str]) -> Column:
+    """Those of ``terms`` that are among ``term_hits`` or open one of them, spelled as in ``terms``."""
+
+    def is_hit(term: Column) -> Column:
+        opening = F.concat(F.lower(term), F.lit(" "))
+        return F.exists(hits, lambda hit: F.startswith(F.concat(hit, F.lit(" ")), opening))
+
+    return _listed(F.filter(text_array(terms), is_hit))
 
 
 def companies(text: Column | str, lexicon: Lexicon = FINANCE) -> Column:

@@ -4,6 +4,9 @@
 events need the opposite: two events run together are an error, and a value of the wrong type is null.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType
@@ -11,8 +14,9 @@ from pyspark.sql.types import ArrayType, DataType, MapType
 from presslake.functions.values import let
 from presslake.schemas import DOUBLE, EVENT_FIELDS, FLAG, INT, TEXT
 
-# How schema_of_variant names the JSON values that each column type accepts.
-_ACCEPTED = {TEXT: ["STRING"], FLAG: ["BOOLEAN"], INT: ["BIGINT"], DOUBLE: ["DECIMAL", "BIGINT", "DOUBLE"]}
+# How schema_of_variant names the JSON values that a column type accepts. Doubles accept any number.
+_JSON_TYPES = {TEXT: "STRING", FLAG: "BOOLEAN", INT: "BIGINT"}
+_CONTAINERS = {ArrayType: "array<variant>", MapType: "map<string, variant>"}
 
 
 def parse_strict(text: Column | str) -> Column:
@@ -36,20 +40,25 @@ def starts_object(text: Column | str) -> Column:
     return F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{"))
 
 
-def typed(value: Column | str, path: str, kind: DataType) -> Column:
-    """What a variant holds at ``path``; null if that is missing or of another JSON type than ``kind``."""
-    if isinstance(kind, ArrayType):
-        elements = F.try_variant_get(value, path, "array<variant>")
-        return F.transform(elements, lambda element: typed(element, "$", kind.elementType))
-    if isinstance(kind, MapType):
-        entries = F.try_variant_get(value, path, "map<string,variant>")
-        return F.transform_values(entries, lambda _, entry: typed(entry, "$", kind.valueType))
-    json_type = F.substring_index(F.schema_of_variant(F.try_variant_get(value, path, "variant")), "(", 1)
-    is_accepted = F.array_contains(F.lit(_ACCEPTED[kind]), json_type)
-    return F.when(is_accepted, F.try_variant_get(value, path, kind.simpleString()))
+def split_event(event: Column | str, names: Iterable[str]) -> Column:
+    """The named fields of an event's variant as a struct of their groups, from one walk through it.
 
+    Single values are still variants, for ``typed`` to judge. A group, list or map of the wrong shape is null.
+    """
+    groups = defaultdict(list)
+    for name in dict.fromkeys(names):
+        group, kind = EVENT_FIELDS[name]
+        groups[group].append(f"{name}: {_CONTAINERS.get(type(kind), 'variant')}")
+    structs = (f"{group}: struct<{', '.join(fields)}>" for group, fields in groups.items())
+    return F.try_variant_get(event, "$", f"struct<{', '.join(structs)}>")
 
-def event_field(event: Column | str, name: str) -> Column:
-    """One field of an event's variant, with its declared type."""
-    group, kind = EVENT_FIELDS[name]
-    return typed(event, f"$.{group}.{name}", kind)
+
+def typed(value: Column, kind: DataType) -> Column:
+    """A variant, or a list or map of them, as ``kind``. A value of another JSON type becomes null."""
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: typed(element, kind.elementType))
+    if isinstance(kind, MapType):
+        return F.transform_values(value, lambda _, entry: typed(entry, kind.valueType))
+    json_type = F.schema_of_variant(value)
+    is_accepted = ~json_type.isin("STRING", "BOOLEAN") if kind == DOUBLE else json_type == _JSON_TYPES[kind]
+    return F.when(is_accepted, value.try_cast(kind.simpleString()))

@@ -1,4 +1,4 @@
-"""Reading links and article parts from HTML, and items from RSS.
+"""Reading links and article parts from HTML, items from RSS, and entries from sitemaps.
 
 Spark has no HTML functions and its XPath functions fail the job on a broken document, so one document
 at a time is read in Python. Choosing among the results is left to the operators.
@@ -138,3 +138,18 @@ def _rss_items(feed: str) -> list[tuple[str, ...]]:
 def rss_items(feed: Column) -> Column:
     """A feed's items in order, as cleaned ``(title, url, published_text)``; none if the XML is broken."""
     return map_values(_rss_items, ArrayType(record(title=TEXT, url=TEXT, published_text=TEXT)), feed)
+
+
+def sitemap_entries(document: Column, element: str, needs_date: Column) -> Column:
+    """A sitemap's addresses in order, as cleaned ``(url, modified_text)``.
+
+    Where ``needs_date`` is true, only an ``element`` that opens with its address and date counts; elsewhere
+    every address does, without a date. They are found by pattern, so a cut-off document gives those it has.
+    """
+    location = "<loc>(?>(.*?)</loc>)"
+    plain, dated = re.compile(f"{location}()"), re.compile(rf"<{element}>\s*{location}\s*<lastmod>(.*?)</lastmod>")
+
+    def read_entries(text: str, with_date: bool) -> list[tuple[str, str]]:
+        return [(clean(url), clean(date)) for url, date in (dated if with_date else plain).findall(text)]
+
+    return map_values(read_entries, ArrayType(record(url=TEXT, modified_text=TEXT)), document, needs_date)

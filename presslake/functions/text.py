@@ -19,7 +19,7 @@ _MIN_EXCERPT_PERCENT = 55
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 # The literal letter beyond U+FFFF makes Java's look-behind step back over whole code points.
-WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010000]"
+WORD_CHARACTER = "[\\w\\p{L}\\p{N}\U00010000]"
 
 
 def clean(value: str) -> str:
@@ -30,11 +30,9 @@ def clean(value: str) -> str:
 def clean_text(text: Column) -> Column:
     """Decode HTML escapes once, collapse white space and trim; null becomes ''.
 
-    Only values with an ampersand leave the JVM, as Spark has no table of HTML escapes.
+    Spark has no table of HTML escapes, and the helper also collapses white space faster than a pattern does.
     """
-    decoded = map_values(clean, TEXT, F.when(F.contains(text, F.lit("&")), text))
-    squeezed = F.trim(F.regexp_replace(text, f"{SPACE}(?:{SPACE}+|(?<! ))", " "))
-    return F.coalesce(decoded, squeezed, F.lit(""))
+    return F.coalesce(map_values(clean, TEXT, text), F.lit(""))
 
 
 def join_text(*parts: Column | str) -> Column:

@@ -61,6 +61,11 @@ class Rule:
         return f"if({self.applies}, struct({', '.join(f'{values[name]} AS {name}' for name in fields)}), NULL)"
 
 
+def total_of(counts: str) -> str:
+    """SQL for the sum of a list of counts, where a missing count or list adds nothing."""
+    return f"aggregate(coalesce({counts}, array()), 0L, (total, n) -> try_add(total, coalesce(n, 0)))"
+
+
 def _opening_rules() -> Iterator[Rule]:
     yield Rule(
         Family.HEADER,
@@ -94,7 +99,7 @@ def _section_rules() -> Iterator[Rule]:
             details="Every chart needs its list, even an empty one.",
         )
         if section in BREAKDOWN_SECTIONS:
-            total = f"aggregate({section}.count, 0L, (total, n) -> try_add(total, coalesce(n, 0)))"
+            total = total_of(f"{section}.count")
             yield Rule(
                 Family.COHERENCE,
                 "count_total_matches_record_count",

@@ -25,14 +25,17 @@ def candidate_events(candidates: DataFrame, pages: DataFrame, sources: DataFrame
         utc_day("polled_at").alias("day"),
     ).agg(F.collect_list(F.struct("polled_at", "position")).alias("polls"))
 
-    fetched = listed.join(pages, "url", "left").withColumn("has_page", F.isnotnull("body"))
-    extracted = extract_articles(fetched.join(sources, "source")).withColumns(
+    # Compressed pages look small enough to broadcast long after they have stopped being so.
+    fetched = listed.join(pages.hint("merge"), "url", "left").withColumn("has_page", F.isnotnull("body"))
+    # Enrichment is most of the work. Sharing it out by bytes of text evens out a page that every poll lists.
+    extracted = extract_articles(fetched).hint("rebalance").join(sources, "source")
+    titled = extracted.withColumns(
         {
             "title": first_filled("title", "listed_title"),
             "publication_timestamp": F.coalesce("publication_timestamp", "listed_date"),
         }
     )
-    articles = with_fallbacks(extracted, options.lexicon).withColumn("category", F.expr("if(has_page, category, '')"))
+    articles = with_fallbacks(titled, options.lexicon).withColumn("category", F.expr("if(has_page, category, '')"))
     enriched = enrich(
         articles,
         options,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from presslake.functions.text import join_text
 from presslake.functions.values import let, text_array
-from presslake.operators.checks import VERDICT_FIELDS, with_checks, with_summary
+from presslake.operators.checks import VERDICT_FIELDS, total_of, with_checks, with_summary
 from presslake.operators.rows import list_entries
 from presslake.schemas import COUNT_SECTIONS, GOLD, LONG, TEXT, record
 
@@ -15,10 +15,6 @@ CHECK_SUMMARY = record(total_checks=LONG, passed_checks=LONG, failed_errors=LONG
 PASSED_CHECKS_SHOWN = 6
 
 
-def _total(counts: str) -> str:
-    return f"aggregate({counts}, 0L, (total, n) -> try_add(total, coalesce(n, 0)))"
-
-
 def documents(snapshots: DataFrame) -> DataFrame:
     """What the dashboard loads for each delivery: the snapshot, its checks and their summary."""
     return with_summary(with_checks(snapshots)).select(
@@ -46,7 +42,7 @@ def kpis(snapshots: DataFrame) -> DataFrame:
 def bars(snapshots: DataFrame) -> DataFrame:
     """The bars of every chart, scaled to its largest. None is narrower than 2 percent, to stay visible."""
     sections = snapshots.unpivot(["delivery_id"], list(COUNT_SECTIONS), "section", "entries").selectExpr(
-        "*", f"{_total('entries.count')} AS section_total", "greatest(array_max(entries.count), 1) AS longest"
+        "*", f"{total_of('entries.count')} AS section_total", "greatest(array_max(entries.count), 1) AS longest"
     )
     return list_entries(sections, ["delivery_id", "section", "section_total", "longest"], "entries").selectExpr(
         "delivery_id",
@@ -64,15 +60,15 @@ def donut(snapshots: DataFrame) -> DataFrame:
     rings = snapshots.selectExpr(
         "*",
         "articles_by_sentiment.count AS counts",
-        f"coalesce(nullif({_total('articles_by_sentiment.count')}, 0), 1) AS whole",
+        f"coalesce(nullif({total_of('articles_by_sentiment.count')}, 0), 1) AS whole",
     )
     return list_entries(rings, ["delivery_id", "counts", "whole"], "articles_by_sentiment").selectExpr(
         "delivery_id",
         "position",
         "value AS sentiment",
         "coalesce(count, 0) AS article_count",
-        f"100D * {_total('slice(counts, 1, position - 1)')} / whole AS start_percent",
-        f"100D * {_total('slice(counts, 1, position)')} / whole AS end_percent",
+        f"100D * {total_of('slice(counts, 1, position - 1)')} / whole AS start_percent",
+        f"100D * {total_of('slice(counts, 1, position)')} / whole AS end_percent",
     )
 
 

@@ -9,9 +9,9 @@ from presslake.functions import analysis, entities, identifiers, text
 from presslake.functions.dates import format_stamp, published_stamp
 from presslake.functions.values import first_filled, is_filled
 from presslake.lexicon import FINANCE, Lexicon
+from presslake.operators.events import event_groups
 from presslake.operators.extraction import with_fallbacks
 from presslake.operators.rows import computed_once
-from presslake.schemas import EVENT
 
 REQUIRED_FIELDS = ("title", "publication_timestamp", "url", "content")
 # Content of this length earns the full length part of the quality score.
@@ -57,14 +57,14 @@ def with_tone(analysed: DataFrame, lexicon: Lexicon = FINANCE) -> DataFrame:
 
 def with_mentions(analysed: DataFrame, lexicon: Lexicon = FINANCE) -> DataFrame:
     """Add the four lists of mentioned entities to rows with analysis text."""
-    return analysed.withColumns(
-        {
-            "countries_mentioned": entities.mentioned_terms("lowered", lexicon.countries),
-            "companies_mentioned": entities.companies("text", lexicon),
-            "currencies_mentioned": entities.mentioned_terms("lowered", lexicon.currencies),
-            "people_mentioned": entities.people("text", lexicon),
-        }
-    )
+    hits = entities.term_hits("lowered", [*lexicon.countries, *lexicon.currencies])
+    mentions = {
+        "countries_mentioned": entities.mentioned_terms("_hits", lexicon.countries),
+        "companies_mentioned": entities.companies("text", lexicon),
+        "currencies_mentioned": entities.mentioned_terms("_hits", lexicon.currencies),
+        "people_mentioned": entities.people("text", lexicon),
+    }
+    return analysed.withColumn("_hits", hits).withColumns(mentions).drop("_hits")
 
 
 def with_quality(articles: DataFrame, fetch_failed: Column) -> DataFrame:
@@ -140,7 +140,7 @@ def as_events(enriched: DataFrame, options: EventOptions, keep: list[str]) -> Da
             "retention_policy": F.lit(options.retention_policy),
         }
     )
-    return complete.select(*keep, *(F.struct(*group.dataType.names).alias(group.name) for group in EVENT))
+    return complete.select(*keep, *event_groups())
 
 
 def archive_events(texts: DataFrame, sources: DataFrame, options: EventOptions = EventOptions()) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.functions.json_values import event_field, parse_strict, starts_object
+from presslake.functions.json_values import parse_strict, split_event, starts_object, typed
 from presslake.functions.text import WHITE_SPACE
 from presslake.operators.rows import computed_once
-from presslake.schemas import EVENT
+from presslake.schemas import EVENT, EVENT_FIELDS
 
 # Objects with any other ending are unfinished uploads.
 IS_FINISHED_OBJECT = "endswith(object_name, '.jsonl')"
@@ -43,16 +43,19 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 def with_event_fields(decoded: DataFrame, *names: str) -> DataFrame:
     """Add event fields by name. Each is null where it is missing or has the wrong JSON type."""
-    return decoded.withColumns({name: event_field("event", name) for name in names})
+    fields = {name: EVENT_FIELDS[name] for name in names}
+    columns = {name: typed(F.col(f"_split.{group}.{name}"), kind) for name, (group, kind) in fields.items()}
+    return computed_once(decoded, _split=split_event("event", names)).withColumns(columns).drop("_split")
+
+
+def event_groups() -> list[Column]:
+    """The six groups of an event, from columns named after their fields."""
+    return [F.expr(f"struct({', '.join(group.dataType.names)}) AS {group.name}") for group in EVENT]
 
 
 def typed_events(lines: DataFrame) -> DataFrame:
     """The six typed groups of every bronze line that is a JSON object."""
-    groups = [
-        F.struct(*(event_field("event", name).alias(name) for name in group.dataType.names)).alias(group.name)
-        for group in EVENT
-    ]
-    return decode_lines(lines).where("flaw IS NULL").select(*groups)
+    return with_event_fields(decode_lines(lines).where("flaw IS NULL"), *EVENT_FIELDS).select(event_groups())
 
 
 def event_json() -> Column:

@@ -33,8 +33,8 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     The optimiser copies a projected expression into each of those, which repeats the work. It copies
     nothing across a generator.
     """
-    kept = [name for name in frame.columns if name not in columns]
-    return frame.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
+    names = ", ".join(columns)
+    return frame.withColumns(columns).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
 def list_entries(frame: DataFrame, keep: Sequence[str], entries: Column | str) -> DataFrame:

@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
-from presslake.functions.json_values import event_field
-from presslake.functions.values import or_empty
-from presslake.operators.events import decode_lines
+from presslake.operators.events import decode_lines, with_event_fields
 from presslake.operators.rows import first_per_key
 from presslake.schemas import EVENT_FIELDS, SILVER_EVENT_FIELDS, SILVER_ROW
 
@@ -18,16 +16,12 @@ KEY_FIELDS = ("article_id", "url", "title")
 HAS_KEYS = " AND ".join(f"{name} <> ''" for name in KEY_FIELDS)
 
 
-def _silver_field(name: str) -> Column:
-    value, (_, kind) = event_field("event", name), EVENT_FIELDS[name]
-    if isinstance(kind, MapType):
-        return F.coalesce(value, F.create_map())
-    return or_empty(value) if isinstance(kind, ArrayType) else value
-
-
 def flatten(decoded: DataFrame, fields: Sequence[str] = tuple(SILVER_EVENT_FIELDS)) -> DataFrame:
     """Add the silver columns of each decoded event. Lists and maps are empty rather than null."""
-    return decoded.withColumns({name: _silver_field(name) for name in fields})
+    empty = {ArrayType: F.array(), MapType: F.create_map()}
+    kinds = {name: type(EVENT_FIELDS[name][1]) for name in fields}
+    defaults = {name: F.coalesce(name, empty[kind]) for name, kind in kinds.items() if kind in empty}
+    return with_event_fields(decoded, *fields).withColumns(defaults)
 
 
 def screen_lines(

@@ -20,7 +20,21 @@ _EXPORTED_SUMMARY = record(delivery_id=LONG, quality=record(summary=dashboard.CH
 
 
 def load_warehouse(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load snapshots as if one by one in delivery order. Returns the violations of the rejected ones.
+    """Upsert the acceptable snapshots, record why the others were rejected, and refresh the SQL views.
+
+    Returns the violations of the rejected snapshots.
+    """
+    upsert_runs(snapshots, warehouse)
+    violations = constraint_violations(snapshots)
+    if not violations.isEmpty():
+        warehouse.rejections.write(violations)
+        log.warning("rejected some snapshots; the reasons are in %s", warehouse.rejections.versions.root)
+    warehouse.register()
+    return violations
+
+
+def upsert_runs(snapshots: DataFrame, warehouse: Warehouse) -> None:
+    """Store the runs of the acceptable snapshots, as if these came one by one in delivery order.
 
     A delivery replaces a stored run only if it is the later of the two, so loading again changes nothing.
     """
@@ -32,7 +46,6 @@ def load_warehouse(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
     with cached(winners):
         if is_first_load or not winners.isEmpty():
             warehouse.store({name: TABLE_ROWS[name](winners) for name in warehouse.table_names})
-    return constraint_violations(snapshots)
 
 
 def export_dashboard(snapshots: DataFrame, output: Location) -> DataFrame:

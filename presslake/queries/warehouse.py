@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from presslake.operators import marts
 from presslake.operators.checks import Family, check_rows
 from presslake.operators.warehouse import constraint_violations
-from presslake.plans.warehouse import load_warehouse
+from presslake.plans.warehouse import load_warehouse, upsert_runs
+from presslake.queries.common import table_location
 from presslake.session import work_folder
 from presslake.sources.inputs import read_spread, read_table
+from presslake.sources.lake import read_snapshots
 from presslake.sources.warehouse import DETAIL_TABLES, RUNS, Warehouse
 
 _DETAIL_COUNTS = {
@@ -48,15 +50,16 @@ def warehouse_constraint_violations(spark: SparkSession, data_dir: str) -> DataF
 def _loaded(spark: SparkSession, data_dir: str, *details: str) -> Warehouse:
     """A new warehouse of all snapshots, with the runs and just the detail tables that a query reads."""
     warehouse = Warehouse(work_folder(spark), details)
-    load_warehouse(read_table(spark, data_dir, "gold_snapshots"), warehouse)
+    upsert_runs(read_table(spark, data_dir, "gold_snapshots"), warehouse)
     return warehouse
 
 
 def gold_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all snapshots; returns each stored run with the number of its rows in the four detail tables."""
-    warehouse = _loaded(spark, data_dir, *DETAIL_TABLES)
-    warehouse.register()
-    details = reduce(DataFrame.union, (warehouse.table(name).selectExpr("run_id", f"'{name}' AS name") for name in DETAIL_TABLES))
+    warehouse = Warehouse(work_folder(spark))
+    load_warehouse(read_snapshots(table_location(spark, data_dir, "gold_snapshots")), warehouse)
+    tables = (warehouse.table(name).selectExpr("run_id", f"'{name}' AS name") for name in DETAIL_TABLES)
+    details = reduce(DataFrame.union, tables)
     counts = details.groupBy("run_id").agg(
         *(F.expr(f"count_if(name = '{name}') AS {column}") for name, column in _DETAIL_COUNTS.items())
     )

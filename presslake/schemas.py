@@ -148,6 +148,7 @@ GOLD = record(
 GOLD_DELIVERY = record(record(delivery_id=LONG, delivered_at=INSTANT), GOLD)
 
 SCORE = DecimalType(8, 4)
+VIOLATION = record(delivery_id=LONG, table_name=TEXT, rule=TEXT, violation_count=LONG)
 WAREHOUSE_TABLES = {
     "dw_gold_runs": record(
         run_id=LONG,

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presslake.sources.files import Location
+from presslake.sources.files import Location, literal_glob, staged
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -68,3 +68,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+@contextmanager
+def spilled(frame: DataFrame) -> Iterator[DataFrame]:
+    """``frame`` read back from a table in the shared folder that lasts as long as the block.
+
+    It cuts lineage as a checkpoint does, but leaves nothing behind, which a stream that runs for months needs.
+    """
+    spark = frame.sparkSession
+    with staged(Location(spark, shared_folder(spark)), "presslake") as table:
+        frame.write.parquet(table.path)
+        yield spark.read.schema(frame.schema).parquet(literal_glob(table.path))

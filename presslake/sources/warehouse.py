@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from presslake.operators.marts import VIEWS
 from presslake.operators.rows import first_per_key
-from presslake.schemas import WAREHOUSE_TABLES
+from presslake.schemas import VIOLATION, WAREHOUSE_TABLES
 from presslake.sources.files import Location
-from presslake.sources.versions import Versions, version_number
+from presslake.sources.versions import StoredTable, Versions, version_number
 
 RUNS = "dw_gold_runs"
 DETAIL_TABLES = tuple(name for name in WAREHOUSE_TABLES if name != RUNS)
@@ -20,12 +20,14 @@ class Warehouse:
     """Each load is one version holding a folder per table, so a run's rows appear all at once.
 
     A run consists of the rows of the last load that contains it. A warehouse kept for one report can
-    name the ``details`` it holds and leave the other tables out.
+    name the ``details`` it holds and leave the other tables out. ``rejections`` says which deliveries were
+    turned away, and why.
     """
 
     def __init__(self, root: Location, details: Sequence[str] = DETAIL_TABLES):
         self.versions = Versions(root)
         self.table_names = [RUNS, *details]
+        self.rejections = StoredTable(root / "rejections", VIOLATION, key=["delivery_id"])
 
     def is_empty(self) -> bool:
         return not self.versions.live()
@@ -44,13 +46,15 @@ class Warehouse:
         return current.drop("_load")
 
     def view(self, name: str) -> DataFrame:
-        return VIEWS[name](self.table)
+        """A view over the tables as they are now, which ``spark.sql`` then knows under that name too."""
+        view = VIEWS[name](self.table)
+        view.createOrReplaceTempView(name)
+        return view
 
     def register(self) -> None:
-        """Make the tables and views, as they are now, available to ``spark.sql`` under their names."""
-        tables = {name: self.table(name) for name in self.table_names}
-        views = {name: view(tables.get) for name, view in VIEWS.items()} if tables.keys() == WAREHOUSE_TABLES.keys() else {}
-        for name, frame in (tables | views).items():
+        """Make all tables and views, as they are now, available to ``spark.sql`` under their names."""
+        tables = {name: self.table(name) for name in WAREHOUSE_TABLES}
+        for name, frame in (tables | {name: view(tables.get) for name, view in VIEWS.items()}).items():
             frame.createOrReplaceTempView(name)
 
     def store(self, rows: Mapping[str, DataFrame]) -> None:

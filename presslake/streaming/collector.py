@@ -13,7 +13,7 @@ from presslake.operators.events import as_messages
 from presslake.operators.extraction import latest_pages
 from presslake.operators.rows import first_per_key
 from presslake.schemas import EVENT, INSTANT, INT, TEXT, record
-from presslake.session import cached
+from presslake.session import cached, spilled
 from presslake.sources.files import Location, literal_glob
 from presslake.sources.inputs import TABLES, read_catalogue, read_table, stream_parquet, table_path
 from presslake.sources.json_files import write_lines
@@ -68,12 +68,12 @@ class Collector:
         """Log, deliver, and only then mark as seen, so that a failed delivery is tried again."""
         spark = fetches.sparkSession
         sources = read_catalogue(spark, self.data_dir)
-        with cached(fetches), cached(self._unseen(fetches, sources)) as fresh:
+        with cached(fetches), spilled(self._unseen(fetches, sources)) as fresh:
             if not (count := fresh.count()):
                 return
             pages = latest_pages(read_table(spark, self.data_dir, "page_fetches")).join(fresh, "url", "semi")
-            events = candidate_events(fresh, pages, sources, self.options).select("article.url", "metadata.source", "*")
-            with cached(as_messages(events)) as messages:
+            events = candidate_events(fresh, pages, sources, self.options).select("metadata.source", "*")
+            with spilled(as_messages(events)) as messages:
                 with self.event_log.add(tag) as entry:
                     write_lines(messages.selectExpr("string(message_value)"), entry / "events")
                     fresh.select(*_DISCOVERY.names).write.parquet((entry / "discoveries").path)
