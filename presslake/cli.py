@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presslake.functions.identifiers import DIGEST_LENGTH
 from presslake.functions.text import CONTENT_LIMIT
+from presslake.operators.dashboard import search
 from presslake.operators.discovery import POLL_LIMIT
 from presslake.operators.enrichment import EventOptions
 from presslake.operators.gold import TOP_LIMIT
 from presslake.operators.marts import VIEWS
+from presslake.operators.silver import first_versions
 from presslake.plans import bronze, collect, gold, silver
 from presslake.plans.hourly import RETRY_DELAY_SECONDS, STAGES, HourlyRun
 from presslake.plans.models import LABEL_COLUMNS, EditorModel
@@ -69,6 +71,7 @@ _BRONZE = _path("--input", "folder of bronze .jsonl objects, or a .parquet table
 _SILVER = _path("--input", "folder of silver runs, or a .parquet table of their rows")
 _GOLD = _path("--input", "gold JSON document, folder of them, or a .parquet table of deliveries")
 _OUTPUT = _path("--output", "where to write")
+_WAREHOUSE = _path("--warehouse", "folder of the warehouse")
 _TOP_LIMIT = _number("--top-limit", "entries in each list", TOP_LIMIT)
 _ROWS = _number("--rows", "rows to print", 20)
 _FORMAT = _option("--format", "JSON Lines or JSON arrays", choices=FILE_FORMATS, default="jsonl")
@@ -238,12 +241,26 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
     _show(export_dashboard(read_snapshots(snapshots), output), args)
 
 
-@_job("view", _option("name", "the view", choices=VIEWS), _path("--warehouse", "folder of the warehouse"), _ROWS)
+@_job("view", _option("name", "the view", choices=VIEWS), _WAREHOUSE, _ROWS)
 def _view(spark: SparkSession, args: Arguments) -> None:
     """Print a view of the warehouse."""
     _show(Warehouse(Location(spark, args.warehouse)).view(args.name), args)
 
 
+@_job("sql", _option("statement", "a Spark SQL query"), _WAREHOUSE, _ROWS)
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Print the result of a query over the warehouse's tables and views."""
+    Warehouse(Location(spark, args.warehouse)).register()
+    _show(spark.sql(args.statement), args)
+
+
+@_job("search", _option("terms", "texts to look for, in any case", nargs="+"), _SILVER, _ROWS)
+def _search(spark: SparkSession, args: Arguments) -> None:
+    """Print the articles whose source, topic, sentiment or title holds one of the terms."""
+    found = search(first_versions(read_silver(Location(spark, args.input))), args.terms)
+    _show(found.select("term", "source", "topic", "sentiment", "title", "url"), args)
+
+
 @_job("audit", _BRONZE, _path("--output", "folder of the table of rejected lines"), _ROWS)
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Account for every bronze line and quarantine those that miss silver."""
@@ -287,11 +304,18 @@ def _live(spark: SparkSession, args: Arguments) -> None:
 @_job("train", _option("label", "the editors' label to learn", choices=LABEL_COLUMNS), _DATA, _OUTPUT, _ROWS)
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train and save a classifier, and print its quality on the held-out texts."""
-    model = EditorModel(Location(spark, args.output), args.label)
-    model.train_and_score(read_spread(spark, args.data, "article_texts"))
+    model = EditorModel(Location(spark, args.output))
+    model.train_and_score(read_spread(spark, args.data, "article_texts"), args.label)
     _show(model.report.read(), args)
 
 
+@_job("score", _path("--model", "folder of a saved classifier"), _DATA, _path("--output", "a new Parquet folder"))
+def _score(spark: SparkSession, args: Arguments) -> None:
+    """Write each text's predicted label and the chances of all labels."""
+    texts = read_spread(spark, args.data, "article_texts")
+    EditorModel(Location(spark, args.model)).score(texts).write.parquet(args.output)
+
+
 @_job(
     "query",
     _option("name", "one of: %(choices)s", choices=QUERIES, metavar="NAME"),

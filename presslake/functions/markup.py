@@ -146,10 +146,12 @@ def sitemap_entries(document: Column, element: str, needs_date: Column) -> Colum
     Where ``needs_date`` is true, only an ``element`` that opens with its address and date counts; elsewhere
     every address does, without a date. They are found by pattern, so a cut-off document gives those it has.
     """
-    location = "<loc>(?>(.*?)</loc>)"
-    plain, dated = re.compile(f"{location}()"), re.compile(rf"<{element}>\s*{location}\s*<lastmod>(.*?)</lastmod>")
+    # An unclosed tag takes the rest of its line, or that would be searched again from every later tag.
+    address, date = (f"<{tag}>(?:(.*?)</{tag}>|.*)" for tag in ("loc", "lastmod"))
+    plain, dated = re.compile(f"{address}()"), re.compile(rf"<{element}>\s*{address}(?:\s*{date})?")
 
-    def read_entries(text: str, with_date: bool) -> list[tuple[str, str]]:
-        return [(clean(url), clean(date)) for url, date in (dated if with_date else plain).findall(text)]
+    def read_entries(text: str, with_date: bool) -> list[tuple[str, ...]]:
+        entries = (found.groups() for found in (dated if with_date else plain).finditer(text))
+        return [tuple(map(clean, entry)) for entry in entries if None not in entry]
 
     return map_values(read_entries, ArrayType(record(url=TEXT, modified_text=TEXT)), document, needs_date)

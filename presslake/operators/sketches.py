@@ -27,12 +27,13 @@ def source_reach(silver: DataFrame) -> DataFrame:
         F.expr("count_if(pos = 0) AS row_count"),
         *(F.expr(f"hll_sketch_agg(nullif(col.{kind}, ''), {_HLL_PRECISION}) AS {kind}") for kind in kinds),
     )
-    totals = sketches.rollup("source").agg(
-        F.expr("grouping(source) = 1 AS is_total"),
-        F.expr("sum(row_count) AS row_count"),
+    figures = [
+        F.expr("coalesce(sum(row_count), 0) AS row_count"),
         *(F.expr(f"hll_sketch_estimate(hll_union_agg({kind})) AS {kind}_count") for kind in kinds),
-    )
-    return totals.fillna("all", ["source"]).selectExpr("is_total", "* EXCEPT (is_total)")
+    ]
+    # Both branches read the same shuffle. A rollup would lose the total when there are no rows.
+    per_source = sketches.groupBy("source").agg(*figures).selectExpr("false AS is_total", "*")
+    return per_source.union(sketches.agg(*figures).selectExpr("true", "'all'", "*"))
 
 
 def collection_lag(articles: DataFrame) -> DataFrame:

@@ -36,14 +36,18 @@ def sweep_expired(bronze: Location, output: Location, sweep_time: datetime) -> D
     """
     if output.exists():
         raise FileExistsError(output.path)
-    judged = checkpointed(with_expiry(read_bronze(bronze), sweep_time))
+    lines = read_bronze(bronze)
     with staged(output.parent) as draft:
-        judged.where("NOT is_expired").drop("is_expired").write.parquet(draft.path)
+        with_expiry(lines, sweep_time).where("NOT is_expired").drop("is_expired").write.parquet(draft.path)
         draft.move_to(output)
+    # The report compares the two locations' line counts, so nothing is parsed twice.
+    survivors = bronze.spark.read.schema(BRONZE_LINE).parquet(output.path)
     objects = (
-        judged.where(IS_FINISHED_OBJECT)
+        lines.selectExpr("object_name", "1 AS change")
+        .union(survivors.selectExpr("object_name", "-1"))
+        .where(IS_FINISHED_OBJECT)
         .groupBy("object_name")
-        .agg(F.expr("count(*) AS line_count"), F.expr("count_if(is_expired) AS expired_count"))
+        .agg(F.expr("count_if(change = 1) AS line_count"), F.expr("sum(change) AS expired_count"))
     )
     action = "CASE expired_count WHEN 0 THEN 'keep' WHEN line_count THEN 'drop' ELSE 'rewrite' END"
     return objects.withColumn("action", F.expr(action))

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from presslake.operators.collection import candidate_events
 from presslake.operators.discovery import POLL_LIMIT, poll_candidates
 from presslake.operators.enrichment import EventOptions, archive_events
-from presslake.operators.events import event_totals
+from presslake.operators.events import event_json, event_totals
 from presslake.operators.extraction import latest_pages
 from presslake.operators.rows import numbered
-from presslake.session import checkpointed
 from presslake.sources.files import Location
 from presslake.sources.inputs import read_catalogue, read_spread, read_table
-from presslake.sources.json_files import FILE_FORMATS, read_events, time_name, write_events
+from presslake.sources.json_files import publish_json, read_events, time_name
 from presslake.sources.seen import SeenUrls
 
 
@@ -35,18 +34,20 @@ def enrich_archive(spark: SparkSession, data_dir: str, options: EventOptions = E
 def export_run(events: DataFrame, output: Location, file_format: str = "jsonl") -> Location:
     """Write events to a folder of ``output`` named for the present time, so that no run overwrites another."""
     run = output / f"events_{time_name(datetime.now(UTC))}"
-    write_events(events, run, file_format)
+    publish_json(events.select(event_json()), run, file_format)
     return run
 
 
 def export_and_verify(events: DataFrame, output: Location) -> DataFrame:
-    """Export events in every file format and return the control totals of what each reads back as."""
-    events = checkpointed(events)
-    first, second = (
-        read_events(export_run(events, output / name, name), name).withColumn("file_format", F.lit(name))
-        for name in FILE_FORMATS
-    )
-    return event_totals(first.union(second), "file_format")
+    """Export events in both file formats and return the control totals of what each reads back as."""
+    lines = export_run(events, output / "jsonl")
+    arrays = output / "json" / lines.name
+    publish_json(events.sparkSession.read.text(lines.path), arrays, "json")
+
+    def read_back(run: Location, file_format: str) -> DataFrame:
+        return read_events(run, file_format).withColumn("file_format", F.lit(file_format))
+
+    return event_totals(read_back(lines, "jsonl").union(read_back(arrays, "json")), "file_format")
 
 
 def merge_seen_urls(state: SeenUrls, attempts: DataFrame) -> DataFrame:

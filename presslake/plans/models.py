@@ -21,26 +21,27 @@ _IS_HELD_OUT = "pmod(text_id, 5) = 0"
 
 
 class EditorModel:
-    """The classifier of one label column, stored in ``folder`` with the report on its held-out texts."""
+    """A classifier stored in ``folder`` with the report on its held-out texts."""
 
-    def __init__(self, folder: Location, label_column: str):
-        self.label_column = label_column
+    def __init__(self, folder: Location):
         self.weights = StoredTable(folder / "weights", classifier.MODEL)
         self.report = StoredTable(folder / "report", REPORT)
 
     def score(self, texts: DataFrame, keep: tuple[str, ...] = ("text_id",)) -> DataFrame:
         """Apply the saved model."""
+        if not self.weights.versions.live():
+            raise FileNotFoundError(f"no saved model at {self.weights.versions.root}")
         return classifier.score(texts, self.weights.read(), list(keep))
 
-    def train_and_score(self, texts: DataFrame) -> DataFrame:
+    def train_and_score(self, texts: DataFrame, label_column: str) -> DataFrame:
         """Train and save the model, score all texts with it, and store how well it did on those held out."""
-        labelled = texts.selectExpr("*", f"string({self.label_column}) AS label", f"{_IS_HELD_OUT} AS held_out")
+        labelled = texts.selectExpr("*", f"string({label_column}) AS label", f"{_IS_HELD_OUT} AS held_out")
         self.weights.replace(classifier.train(labelled.where("label IS NOT NULL AND NOT held_out")))
         scored = checkpointed(self.score(labelled, keep=("text_id", "held_out", "label")))
 
-        is_verdict = dict(texts.dtypes)[self.label_column] == "boolean"
+        is_verdict = dict(texts.dtypes)[label_column] == "boolean"
         quality = classifier.evaluate(scored.where("held_out"), positive="true" if is_verdict else None)
         row = [F.lit(quality[field.name]).cast(field.dataType).alias(field.name) for field in REPORT]
         self.report.replace(texts.sparkSession.range(1, numPartitions=1).select(*row))
-        log.info("%s on held-out texts: %s", self.label_column, quality)
+        log.info("%s on held-out texts: %s", label_column, quality)
         return scored

@@ -1,12 +1,26 @@
-"""All queries by name."""
+"""All queries by name: the public functions of the query modules."""
 
 import inspect
 
-from presslake.queries import archive, collection, dashboard, discovery, lake, models, pages, streams, texts, warehouse
+from presslake.queries import (
+    archive,
+    collection,
+    dashboard,
+    discovery,
+    lake,
+    models,
+    monitoring,
+    pages,
+    streams,
+    texts,
+    warehouse,
+)
+
+_MODULES = (discovery, pages, texts, collection, streams, lake, warehouse, dashboard, archive, models, monitoring)
 
 QUERIES = {
     name: query
-    for module in (discovery, pages, texts, collection, streams, lake, warehouse, dashboard, archive, models)
+    for module in _MODULES
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -11,7 +11,7 @@ from presslake.sources.inputs import read_spread
 
 
 def _scored(spark: SparkSession, data_dir: str, label_column: str) -> DataFrame:
-    return EditorModel(work_folder(spark), label_column).train_and_score(read_spread(spark, data_dir, "article_texts"))
+    return EditorModel(work_folder(spark)).train_and_score(read_spread(spark, data_dir, "article_texts"), label_column)
 
 
 def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.operators.events import event_json
 from presslake.operators.rows import numbered_per_key
 from presslake.schemas import BRONZE_LINE, EVENT
 from presslake.sources.files import Location, staged
@@ -99,11 +98,11 @@ def read_lines(spark: SparkSession, paths: Sequence[str], whole_file_bytes: int
     return lines.union(numbered_per_key(pieces, "object_name", ["block", "serial"], "line_no").select(*BRONZE_LINE.names))
 
 
-def write_events(events: DataFrame, folder: Location, file_format: str = "jsonl") -> None:
-    """Publish six-group events as a new folder of JSON Lines (``jsonl``) or JSON array (``json``) files."""
+def publish_json(texts: DataFrame, folder: Location, file_format: str = "jsonl") -> None:
+    """Publish a column of JSON texts as a new folder of JSON Lines (``jsonl``) or JSON array (``json``) files."""
     write = {"jsonl": write_lines, "json": write_arrays}[file_format]
     with staged(folder.parent) as draft:
-        write(events.select(event_json()), draft)
+        write(texts, draft)
         draft.move_to(folder)
 
 

@@ -15,7 +15,7 @@ from presslake.schemas import BRONZE_LINE, GOLD, GOLD_DELIVERY, SILVER, SILVER_R
 from presslake.sources.files import Location, literal_glob
 from presslake.sources.inputs import is_table, spread
 from presslake.sources.json_files import files_below, read_lines, time_name, write_document
-from presslake.sources.versions import no_rows
+from presslake.sources.versions import Versions, no_rows
 
 LATEST_SNAPSHOT = "latest.json"
 # Beside its articles, a silver run may list the bronze objects that it merged.
@@ -80,10 +80,12 @@ def read_silver(zone: Location) -> DataFrame:
     spark = zone.spark
     if is_table(zone.path):
         return spark.read.schema(SILVER_ROW).parquet(zone.path)
+    # A compacted table keeps the versions that it has replaced, which are no part of it.
+    paths = [literal_glob(version.path) for version in Versions(zone).live()] or [zone.path]
     rows = (
         files_below(spark, "parquet")
         .schema(SILVER_ROW)
-        .parquet(zone.path)
+        .parquet(*paths)
         .selectExpr(
             *SILVER.names,
             "coalesce(silver_object, _metadata.file_path) AS silver_object",

@@ -26,6 +26,10 @@ class Topic(ABC):
     def each_once(self, deliveries: DataFrame) -> DataFrame:
         """Drop repeated deliveries. Call it after narrowing the stream, so that less is shuffled."""
 
+    @abstractmethod
+    def create(self) -> None:
+        """Make sure that the topic can be read, even if nothing is ever sent to it."""
+
     @abstractmethod
     def publish(self, messages: DataFrame, order: Sequence[str], tag: str = "") -> None:
         """Send ``message_key`` and ``message_value``; messages of one key keep their ``order``.
@@ -50,6 +54,9 @@ class FolderTopic(Topic):
         # No watermark bounds this state, because a repeat may come at any time and late messages count.
         return deliveries.dropDuplicates(["partition_no", "offset_no"])
 
+    def create(self) -> None:
+        self.location.make_folder()
+
     def publish(self, messages: DataFrame, order: Sequence[str], tag: str = "") -> None:
         placed = messages.orderBy(*order).withColumns(
             {
@@ -109,7 +116,11 @@ class KafkaTopic(Topic):
         """Spark reads each Kafka offset exactly once, so no state is needed."""
         return deliveries
 
+    def create(self) -> None:
+        """Brokers create a topic when it is first used, or else their operators have done so."""
+
     def publish(self, messages: DataFrame, order: Sequence[str], tag: str = "") -> None:
         ordered = messages.repartition("message_key").sortWithinPartitions(*order)
         options = {"kafka.bootstrap.servers": self.bootstrap_servers, "topic": self.name}
-        ordered.selectExpr("message_key AS key", "message_value AS value").write.save(format="kafka", mode="append", **options)
+        records = ordered.selectExpr("message_key AS key", "message_value AS value")
+        records.write.save(format="kafka", mode="append", **options)

@@ -45,14 +45,15 @@ class BronzeWriter:
                 log.warning("set %d undecodable messages aside in %s", bad, self.quarantine.versions.root)
             if total > bad:
                 target = run_location(self.zone, "events", datetime.fromtimestamp(micros / 1e6, UTC), tag)
-                self._write(decoded.where("reason IS NULL"), target)
+                self._write(decoded.where("reason IS NULL"), total - bad, target)
                 log.info("landed %d messages in %s", total - bad, target)
 
-    def _write(self, messages: DataFrame, target: Location) -> None:
+    def _write(self, messages: DataFrame, count: int, target: Location) -> None:
         if target.exists():
             return
         # Silver keeps an article's first line, so lines keep the order of their topic partition.
-        ordered = messages.orderBy("partition_no", "offset_no")
+        place = ("partition_no", "offset_no")
+        ordered = messages.repartitionByRange(max(count // self.object_size, 1), *place).sortWithinPartitions(*place)
         with staged(self.zone) as draft:
             write_lines(ordered.select(bronze_line()), draft, self.object_size)
             draft.move_to(target)

@@ -1,6 +1,7 @@
 """The streaming collector: each newly discovered URL becomes one event."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,14 +58,15 @@ class Collector:
         return Location(self.folder.spark, table_path(self.data_dir, table))
 
     def run(self, topic: Topic, every_seconds: float | None = None) -> StreamingQuery:
+        topic.create()
         polls = stream_parquet(self._input("index_fetches"), TABLES["index_fetches"])
-        return run_stream(polls, self.folder / "checkpoint", lambda batch, tag: self._emit(batch, topic, tag), every_seconds)
+        return run_stream(polls, self.folder / "checkpoint", partial(self._emit, topic), every_seconds)
 
     def _unseen(self, fetches: DataFrame, sources: DataFrame) -> DataFrame:
         firsts = first_per_key(poll_candidates(fetches, sources, self.poll_limit), ["url"], _DISCOVERY_ORDER)
         return firsts.join(self.seen.read(), "url", "anti")
 
-    def _emit(self, fetches: DataFrame, topic: Topic, tag: str) -> None:
+    def _emit(self, topic: Topic, fetches: DataFrame, tag: str) -> None:
         """Log, deliver, and only then mark as seen, so that a failed delivery is tried again."""
         spark = fetches.sparkSession
         sources = read_catalogue(spark, self.data_dir)

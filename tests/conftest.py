@@ -40,3 +40,14 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small shuffles in several partitions and small joins unbroadcast, as large ones would be."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -2,13 +2,16 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -58,6 +61,20 @@ def event_line(article_id: object, **fields: object) -> str:
     return json.dumps(event(article_id, **fields), ensure_ascii=False)
 
 
+@contextmanager
+def failing(owner: object, name: str, after_doing_it: bool = False) -> Iterator[None]:
+    """Make a method fail within the block, and expect the block to fail through it."""
+    original = getattr(owner, name)
+
+    def fail(*args, **kwargs):
+        if after_doing_it:
+            original(*args, **kwargs)
+        raise OSError("simulated outage")
+
+    with mock.patch.object(owner, name, fail), pytest.raises(Exception, match="simulated outage"):
+        yield
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

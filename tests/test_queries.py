@@ -1,5 +1,6 @@
 """Every query with an exact result against DuckDB SQL or a brute-force version of it."""
 
+import re
 from functools import cache
 from importlib import import_module
 from importlib.util import find_spec
@@ -36,10 +37,14 @@ def data_dir(request) -> str:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in TESTED_BY_PROPERTIES])
-def test_result(spark, data_dir, name):
+def test_result(spark, data_dir, name, capsys):
     if statement := statement_of(name):
         expected = run_sql(statement, data_dir)
     else:
         expected = list(getattr(brute_force, name)(tables_in(data_dir)))
     assert expected
-    assert_same_rows(rows_of(QUERIES[name](spark, data_dir).drop(*OPEN_COLUMNS.get(name, []))), expected)
+    result = QUERIES[name](spark, data_dir).drop(*OPEN_COLUMNS.get(name, []))
+    assert_same_rows(rows_of(result), expected)
+
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", capsys.readouterr().out)
