@@ -182,7 +182,9 @@ def _merge_seen(spark: SparkSession, args: Arguments) -> None:
 )
 def _bronze(spark: SparkSession, args: Arguments) -> None:
     """Land the topic in hourly folders of JSON Lines."""
-    topic = _topic(spark, args, starting_offsets=args.start_at, batch_size=args.batch_size, flush_seconds=args.flush_seconds)
+    topic = _topic(
+        spark, args, starting_offsets=args.start_at, batch_size=args.batch_size, flush_seconds=args.flush_seconds
+    )
     # Kafka holds a batch back until it is full or due, so it is asked without pause.
     every_seconds = None if args.once else 0 if args.kafka else args.flush_seconds
     BronzeWriter(Location(spark, args.output), topic, args.object_size).run(every_seconds).awaitTermination()

@@ -59,7 +59,8 @@ def quality_summary(table: Tables) -> DataFrame:
     """Passed and failed checks per run, dimension and severity; newest run first."""
     kinds = ["dimension", "severity", "status"]
     counts = table("dw_data_quality_checks").groupBy("run_id", *kinds).agg(F.expr("count(*) AS check_count"))
-    return _with_run(table, counts).select("generated_at", *kinds, "check_count").orderBy(F.desc("generated_at"), *kinds)
+    summary = _with_run(table, counts).select("generated_at", *kinds, "check_count")
+    return summary.orderBy(F.desc("generated_at"), *kinds)
 
 
 VIEWS = {
@@ -92,4 +93,4 @@ def leaderboard_changes(table: Tables, metric: str = "company") -> DataFrame:
                        WHEN article_count < previous_count THEN 'down'
                        ELSE 'same' END AS movement"""
     changes = compared.join(runs.where("run_no > 1"), "run_no")
-    return changes.select("generated_at", F.col("value").alias(metric), "article_count", "previous_count", F.expr(movement))
+    return changes.selectExpr("generated_at", f"value AS {metric}", "article_count", "previous_count", movement)

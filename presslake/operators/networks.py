@@ -17,7 +17,8 @@ _ENTITY_PREFIXES = {
 
 
 def _mention_lists(articles: DataFrame, mentions: Column) -> DataFrame:
-    return checkpointed(articles.select("article_id", F.sort_array(F.array_distinct(mentions))).toDF("list_id", "members"))
+    members = F.sort_array(F.array_distinct(mentions))
+    return checkpointed(articles.select("article_id", members).toDF("list_id", "members"))
 
 
 def _prefixed(column: str, prefix: str) -> Column:

@@ -11,13 +11,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.text import join_text
+from presslake.functions.values import or_unknown, text_array
 from presslake.lexicon import FINANCE
 
-THEME_COUNT = 16
+THEME_COUNT = 12
 VOCABULARY_SIZE = 1500
 LEADING_WORDS = 10
 
@@ -25,7 +26,6 @@ LEADING_WORDS = 10
 _MAX_ARTICLE_SHARE = 0.2
 _HEADLINE_REPEATS = 3
 _ROWS_PER_BLOCK = 4096
-_PARTIAL_SUMS = 4
 _FIT_ITERATIONS = 300
 _MIX_ITERATIONS = 10
 _TINY = 1e-9
@@ -57,22 +57,35 @@ class Themes:
     vocabulary: Vocabulary
     loadings: np.ndarray
 
-    def leading_words(self, count: int = LEADING_WORDS) -> list[list[str]]:
-        return [[self.vocabulary.words[at] for at in np.argsort(-theme)[:count]] for theme in self.loadings]
+    def leading_words(self, theme_id: Column | str, count: int = LEADING_WORDS) -> Column:
+        """The weightiest words of the theme with that number, counted from 1."""
+        lists = (" ".join(self.vocabulary.words[at] for at in np.argsort(-theme)[:count]) for theme in self.loadings)
+        return F.split(F.try_element_at(text_array(lists), theme_id), " ")
 
 
 def article_words(texts: DataFrame) -> DataFrame:
     """Each text's ``words``, with the headline counted several times because it names the subject."""
     text = F.lower(join_text(*["title"] * _HEADLINE_REPEATS, "subtitle", "content"))
-    return texts.select("text_id", "source", F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0).alias("words"))
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0)
+    return texts.select("text_id", or_unknown("source").alias("source"), words.alias("words"))
 
 
 def _vocabulary(articles: DataFrame, size: int, stopwords: Sequence[str]) -> Vocabulary:
-    total = articles.count()
-    counts = articles.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
-    usable = counts.where(F.col("count").between(2, total * _MAX_ARTICLE_SHARE) & ~F.col("word").isin(*stopwords))
-    chosen = dict(usable.orderBy(F.desc("count"), "word").take(size))
-    return Vocabulary(list(chosen), np.log(total / np.array(list(chosen.values()), np.float32)))
+    """The most widespread words that are not everywhere.
+
+    A word's rarity is judged within the sources that use it, or the everyday words of a language that few
+    sources write would count as rare.
+    """
+    source_sizes = articles.groupBy("source").agg(F.expr("count(*) AS source_size"))
+    uses = articles.selectExpr("source", "explode(array_distinct(words)) AS word").groupBy("source", "word").count()
+    words = (
+        uses.join(source_sizes, "source")
+        .groupBy("word")
+        .agg(F.expr("sum(count) AS uses"), F.expr("-ln(sum(count / source_size * count) / sum(count)) AS rarity"))
+        .where(F.col("uses").between(2, articles.count() * _MAX_ARTICLE_SHARE) & ~F.col("word").isin(*stopwords))
+    )
+    chosen = words.orderBy(F.desc("uses"), "word").take(size)
+    return Vocabulary([row.word for row in chosen], np.array([row.rarity for row in chosen], np.float32))
 
 
 def _covariance(articles: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -80,25 +93,31 @@ def _covariance(articles: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
     Comparing articles only with others of their source keeps languages and house styles from becoming themes.
     """
-    shape = (len(vocabulary.words),) * 2
+    width = len(vocabulary.words)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, np.float32)
+        total = np.zeros((width, width), np.float32)
         for block, weights in vocabulary.blocks(batches):
-            sources = block["source"].fill_null("").dictionary_encode().indices.to_numpy()
+            sources = block["source"].dictionary_encode().indices.to_numpy()
             for source in range(sources.max() + 1):
                 weights[sources == source] -= weights[sources == source].mean(axis=0)
             total += weights.T @ weights
-        yield pa.record_batch({"matrix": [total.tobytes()]})
+        yield pa.record_batch({"word_no": range(width), "cells": list(total)})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (np.frombuffer(matrix.as_buffer(), np.float32) for batch in batches for matrix in batch["matrix"])
-        yield pa.record_batch({"matrix": [sum(matrices, np.zeros(shape, np.float32).ravel()).tobytes()]})
+        sums = {}
+        for batch in batches:
+            rows = batch["cells"].flatten().to_numpy().reshape(-1, width)
+            for word_no, cells in zip(batch["word_no"].to_pylist(), rows):
+                sums[word_no] = sums.get(word_no, 0) + cells
+        if sums:
+            yield pa.record_batch({"word_no": list(sums), "cells": list(sums.values())})
 
-    partial = articles.select("source", "words").mapInArrow(scatter, "matrix binary")
-    # Matrices are first added up in a few tasks, so that only a fixed number of them is ever fetched.
-    sums = partial.repartition(_PARTIAL_SUMS).mapInArrow(add_up, "matrix binary")
-    return sum(np.frombuffer(row.matrix, np.float32) for row in sums.collect()).reshape(shape)
+    # Every task's matrix is shuffled row by row, so the adding is shared out and only the total is fetched.
+    schema = "word_no bigint, cells array<float>"
+    partial = articles.select("source", "words").mapInArrow(scatter, schema)
+    total = partial.repartition("word_no").mapInArrow(add_up, schema).toArrow().sort_by("word_no")
+    return np.stack(total["cells"].to_numpy())
 
 
 def _factorise(affinity: np.ndarray, count: int) -> np.ndarray:
@@ -145,10 +164,19 @@ def mixes(articles: DataFrame, themes: Themes) -> DataFrame:
             shares = pa.array(list(amounts / np.where(totals > 0, totals, 1)), pa.list_(pa.float64()))
             yield pa.record_batch({"text_id": block["text_id"], "theme_mix": shares})
 
-    words = F.split(F.lit("\n".join(map(" ".join, themes.leading_words()))), "\n")
     return (
         articles.select("text_id", "words")
         .mapInArrow(fit_shares, "text_id bigint, theme_mix array<double>")
         .withColumn("theme_id", F.expr("int(array_position(theme_mix, nullif(array_max(theme_mix), 0)))"))
-        .select("text_id", "theme_id", F.split(F.try_element_at(words, "theme_id"), " ").alias("theme_words"), "theme_mix")
+        .select("text_id", "theme_id", themes.leading_words("theme_id").alias("theme_words"), "theme_mix")
+    )
+
+
+def overview(articles: DataFrame, themes: Themes) -> DataFrame:
+    """Each theme's leading words, the articles whose main theme it is, and its mean share of all articles."""
+    shares = mixes(articles, themes).selectExpr("theme_id AS main_theme", "posexplode(theme_mix) AS (at, share)")
+    return shares.groupBy(F.expr("at + 1 AS theme_id")).agg(
+        themes.leading_words(F.expr("at + 1")).alias("theme_words"),
+        F.expr("count_if(main_theme = at + 1) AS article_count"),
+        F.expr("avg(share) AS share_of_archive"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from presslake.operators import themes
 from presslake.operators.classifier import chance_of
 from presslake.plans.models import EditorModel
-from presslake.session import checkpointed, work_folder
+from presslake.session import work_folder
 from presslake.sources.inputs import read_spread
 
 
@@ -40,5 +40,11 @@ def false_news_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's mix of the archive's themes, with the leading words of its main one. Uses no labels."""
-    articles = checkpointed(themes.article_words(read_spread(spark, data_dir, "article_texts")))
+    articles = themes.article_words(read_spread(spark, data_dir, "article_texts"))
     return themes.mixes(articles, themes.fit(articles))
+
+
+def theme_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's themes, each with its leading words and how much of the archive it accounts for."""
+    articles = themes.article_words(read_spread(spark, data_dir, "article_texts"))
+    return themes.overview(articles, themes.fit(articles))

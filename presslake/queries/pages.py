@@ -31,7 +31,9 @@ def page_json_ld(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_article_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's title, subtitle, author, date and category, from the most reliable place that has them."""
     articles = extract_articles(_pages(spark, data_dir)).join(read_catalogue(spark, data_dir), "source", "left")
-    return with_fallbacks(articles).select("fetch_id", "title", "subtitle", "author", "publication_timestamp", "category")
+    return with_fallbacks(articles).select(
+        "fetch_id", "title", "subtitle", "author", "publication_timestamp", "category"
+    )
 
 
 def page_content(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ def people_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which required fields each article lacks, and its score for completeness and length."""
-    dated = _cleaned(spark, data_dir, "published_text").withColumn("publication_timestamp", published_stamp("published_text"))
+    cleaned = _cleaned(spark, data_dir, "published_text")
+    dated = cleaned.withColumn("publication_timestamp", published_stamp("published_text"))
     judged = enrichment.with_quality(dated, fetch_failed=is_filled("fetch_error"))
     return judged.select("text_id", "missing_fields", "is_valid", "content_length", "quality_score")
 

@@ -91,7 +91,8 @@ def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     It is broadcast while it is small, so that a busy source never becomes a hot join key.
     """
     reader = spark.read.schema(TABLES["news_sources"])
-    table, listing = Location(spark, table_path(data_dir, "news_sources")), Location(spark, data_dir) / "news_sources.json"
+    table = Location(spark, table_path(data_dir, "news_sources"))
+    listing = Location(spark, data_dir) / "news_sources.json"
     if table.exists() or not listing.exists():
         sources, size = reader.parquet(table.path), table.size()
     else:

@@ -2,11 +2,11 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 from presslake.operators.rows import numbered_per_key
 from presslake.schemas import BRONZE_LINE, EVENT
@@ -27,13 +27,17 @@ def time_name(moment: datetime) -> str:
 
 def _write_parts(texts: DataFrame, folder: Location, suffix: str, per_file: int) -> list[Location]:
     """Write a text column to a new folder, as files with ``suffix`` whose names sort in row order."""
-    texts.write.option("maxRecordsPerFile", per_file).text(folder.path, compression="none")
-    parts = []
-    for written in folder.glob("part-*.txt"):
+
+    def rename(written: Location) -> Location:
         task, count = map(int, re.fullmatch(r"part-(\d+)-.*-c(\d+)\.txt", written.name).groups())
-        parts.append(folder / f"part-{task:07d}-{count:06d}.{suffix}")
-        written.move_to(parts[-1])
-    return parts
+        part = folder / f"part-{task:07d}-{count:06d}.{suffix}"
+        written.move_to(part)
+        return part
+
+    texts.write.option("maxRecordsPerFile", per_file).text(folder.path, compression="none")
+    # Spark's text writer offers no choice of ending. Renaming moves no data.
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(rename, folder.glob("part-*.txt")))
 
 
 def write_lines(texts: DataFrame, folder: Location, lines_per_file: int = LINES_PER_FILE) -> None:
@@ -95,7 +99,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str], whole_file_bytes: int
         "monotonically_increasing_id() AS serial",
         r"trim(TRAILING '\r' FROM value) AS line",
     )
-    return lines.union(numbered_per_key(pieces, "object_name", ["block", "serial"], "line_no").select(*BRONZE_LINE.names))
+    numbered = numbered_per_key(pieces, "object_name", ["block", "serial"], "line_no")
+    return lines.union(numbered.select(*BRONZE_LINE.names))
 
 
 def publish_json(texts: DataFrame, folder: Location, file_format: str = "jsonl") -> None:

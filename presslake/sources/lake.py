@@ -125,8 +125,9 @@ def read_snapshots(location: Location) -> DataFrame:
     is_document = F.isnotnull(parse_strict("value")) & starts_object("value")
     complaint = F.raise_error(F.concat(F.lit("not a gold snapshot: "), "path"))
     millisecond = F.unix_millis("delivered_at")
+    place_in_millisecond = F.row_number().over(Window.partitionBy(millisecond).orderBy("path"))
     return files.select(
-        (millisecond * 1_000_000 + F.row_number().over(Window.partitionBy(millisecond).orderBy("path"))).alias("delivery_id"),
+        (millisecond * 1_000_000 + place_in_millisecond).alias("delivery_id"),
         "delivered_at",
         F.inline(F.array(F.from_json(F.when(is_document, F.col("value")).otherwise(complaint), GOLD))),
     )

@@ -71,7 +71,8 @@ class Quarantine(LiveTable):
     schema = BAD_MESSAGE
 
     def changes(self, topic: Topic) -> DataFrame:
-        return topic.each_once(decode_messages(topic.deliveries()).where("reason IS NOT NULL").select(*self.schema.names))
+        undecodable = decode_messages(topic.deliveries()).where("reason IS NOT NULL")
+        return topic.each_once(undecodable.select(*self.schema.names))
 
 
 class UrlRegister(LiveTable):

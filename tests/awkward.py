@@ -14,7 +14,8 @@ _START = utc("2026-02-01T22:00:00")
 
 _WORDS = [
     *"""the and with gain gains GROWTH fall risk weak oil bank said euro dollars us US. U.S. USA_ 2US éUS usé rate
-    pétrole ÉCHO déjà ×÷× naïve straße 3.5 it's end. Why? No! ... a.b _ 21st ² ½ سوق 😀 ￿ 𐐀US France, &amp; &amp;amp;
+    pétrole ÉCHO déjà ×÷× naïve straße 3.5 it's end. Why? No! ... a.b _ 21st ² ½ سوق 😀 \uffff 𐐀US France,
+    &amp; &amp;amp;
     &eacute;t&#xE9; &nbsp; &zzq; &#128; &#0; &#1; &ampere &lt;p&gt; AT&T R&D A.B.C. Inc Inc. Corp Corporation Corps Bank
     Banker Group- Meta Acme ACME Smith-Jones Jane Doe Doe's McCoy X éAcme Acmé""".split(),
     "United States",
@@ -23,15 +24,25 @@ _WORDS = [
     "central bank",
     "& Co.",
 ]
-_GAPS = [" "] * 12 + ["", "  ", "\n\n", "\t", " ", " ", "\x85", "\x1c", "　", "​", "-", ". "]
+_GAPS = [" "] * 12 + ["", "  ", "\n\n", "\t", "\u00a0", "\u2028", "\x85", "\x1c", "\u3000", "\u200b", "-", ". "]
 _DATES = [
     *(None, "", " ", "2026", "yesterday", "01/02/2026", "2026-02-30", "2026-13-01T00:00:00Z", "2026-02-01T25:00:00Z"),
     *("2026-02-01", "2026-02-01T23:30", "2026-02-01 23:30:15", "2026-02-01T23:30:15Z", "2024-02-29T00:00:00.750Z"),
-    *("2026-02-02T05:00:15+05:30", "2026-02-01T19:30:15-0400", "2026-02-01T23:30:15.123456+00:00", "1969-12-31T23:59:59.5"),
+    *(
+        "2026-02-02T05:00:15+05:30",
+        "2026-02-01T19:30:15-0400",
+        "2026-02-01T23:30:15.123456+00:00",
+        "1969-12-31T23:59:59.5",
+    ),
 ]
 _SITE_DATES = [
     *_DATES,
-    *("Sun, 01 Feb 2026 23:30:15 +0000", "Mon, 1 Feb 2026 23:30 EST", "01 Feb 2026 23:30:15 PDT", "1 Feb 2026 23:30:15"),
+    *(
+        "Sun, 01 Feb 2026 23:30:15 +0000",
+        "Mon, 1 Feb 2026 23:30 EST",
+        "01 Feb 2026 23:30:15 PDT",
+        "1 Feb 2026 23:30:15",
+    ),
     *("Sun, 01 Feb 2026 23:30:15 -0000", "Sun, 01 Feb 2026 23:30:15 UT", "Mon, 30 Feb 2026 10:00:00 GMT"),
     *("\n Sun,&nbsp;01  Feb 2026 23:30:15 +0530 ", "2026-02-01T23:30:15&#43;01:00", "Sun, 01 Foo 2026 23:30:15 GMT"),
     *("Sun, 01 Feb 2026 24:00:00 GMT", "2026-02-01T23:59:60Z", "2026-02-01T23:30:15+23:00"),
@@ -44,9 +55,9 @@ _PATHS = [
     /news/a/ǆ-ß-中a /""".split(),
     "/news/a b/c d-e",
 ]
-_LABELS = [None, "", " ", "unknown", "all", "Oil Market", "oil market", "Banking", "Écho & Co.", "￿", "😀"]
+_LABELS = [None, "", " ", "unknown", "all", "Oil Market", "oil market", "Banking", "Écho & Co.", "\uffff", "😀"]
 _TONES = [None, "", "positive", "positive", "negative", "neutral", "Positive"]
-_NAMES = [None, "", " ", "\t", "unknown", "Acme Inc", "Acme Inc", " Acme Inc", "acme inc", *"ABCDEFGHIJ￿😀"]
+_NAMES = [None, "", " ", "\t", "unknown", "Acme Inc", "Acme Inc", " Acme Inc", "acme inc", *"ABCDEFGHIJ\uffff😀"]
 _SCORES = [None, 0.0, 1.0, 0.5, 0.125, 0.285, 0.0005, 0.00005, 0.12345, 0.99995, 1e-7]
 
 
@@ -61,7 +72,7 @@ class _Maker(Random):
         return "".join(self.some(lambda: self.choice(_WORDS) + self.choice(_GAPS), most_words))
 
     def odd_text(self, most_words: int) -> str | None:
-        return self.rarely([None, "", "  ", "&nbsp;", "x" * 1300, "word " * 400], self.text(most_words), 0.25)
+        return self.rarely([None, "", " \u00a0", "&nbsp;", "x" * 1300, "word " * 400], self.text(most_words), 0.25)
 
     def names(self) -> list | None:
         return self.rarely([None], self.choices(_NAMES, k=self.randint(0, 5)))
@@ -75,7 +86,12 @@ class _Maker(Random):
         rules = [("dated", "dated"), ("flash", "post"), ("portal", None), ("section", "post"), (None, "other")]
         names = ["Daily Wire", "L'Écho & Co.", "__", "Ünï 24", "plain"]
         hosts = ["www.wire.example", "www.écho.example", "money.site.example:8080", "uni.example", "plain.example"]
-        lists = [None, [], [None], ["https://feeds.example/1", None, "https://feeds.example/2", "https://feeds.example/1"]]
+        lists = [
+            None,
+            [],
+            [None],
+            ["https://feeds.example/1", None, "https://feeds.example/2", "https://feeds.example/1"],
+        ]
         return [
             {
                 "source": name,
@@ -99,7 +115,7 @@ class _Maker(Random):
         return home.rstrip("/") + self.rarely(_PATHS, self.choice(usual), 0.5 if variety < 100 else 0.1)
 
     def xml_text(self, text: str) -> str:
-        legal = text.replace("\x1c", " ").replace("￿", "")
+        legal = text.replace("\x1c", " ").replace("\uffff", "")
         return self.choice([legal.replace("&", "&amp;"), f"<![CDATA[{legal}]]>"])
 
     def feed(self, home: str, size: int) -> str:
@@ -113,7 +129,9 @@ class _Maker(Random):
             self.shuffle(children)
             return self.rarely(["<m:item><title>a</title><link>b</link></m:item>"], f"<item>{''.join(children)}</item>")
 
-        head = self.choice(['<?xml version="1.0" encoding="UTF-8"?>', '<?xml version="1.0" encoding="ISO-8859-1"?>', ""])
+        head = self.choice(
+            ['<?xml version="1.0" encoding="UTF-8"?>', '<?xml version="1.0" encoding="ISO-8859-1"?>', ""]
+        )
         return f'{head}<rss xmlns:m="urn:m"><channel>{"".join(self.some(item, size))}</channel></rss>'
 
     def listing(self, home: str, size: int) -> str:
@@ -147,7 +165,9 @@ class _Maker(Random):
         rows = []
         for source in [*sources, {"source": "unlisted", "homepage_url": "https://unlisted.example/"}]:
             home = source["homepage_url"]
-            for poll, (size, sitemap_size) in enumerate([(0, 40), (5, 6), (12, 3), (30, 12), (self.choice([8, 260]), 3)]):
+            for poll, (size, sitemap_size) in enumerate(
+                [(0, 40), (5, 6), (12, 3), (30, 12), (self.choice([8, 260]), 3)]
+            ):
                 maps = [f"{home}{self.rarely(['page'], 'post')}-sitemap{self.randint(1, 20)}.xml" for _ in range(18)]
                 documents = [
                     *self.some(lambda: ("feed", "https://feeds.example/1", self.feed(home, size)), 2),
@@ -158,7 +178,10 @@ class _Maker(Random):
                     listed = self.some(lambda: self.url(home, 3 * sitemap_size), sitemap_size)
                     documents.append(("sitemap", url, self.sitemap("url", listed)))
                 for kind, url, body in documents:
-                    polled = {"source": source["source"], "polled_at": _START + timedelta(hours=poll, microseconds=poll)}
+                    polled = {
+                        "source": source["source"],
+                        "polled_at": _START + timedelta(hours=poll, microseconds=poll),
+                    }
                     rows.append(polled | {"kind": kind, "url": url, "body": self.rarely([None, "", body[:-25]], body)})
         return self.with_ids(rows, "fetch_id")
 
@@ -167,7 +190,14 @@ class _Maker(Random):
 
     def json_ld(self) -> str:
         def value() -> object:
-            odd = [None, 7, {}, {"name": self.text(2), "headline": "H"}, {"name": 1}, [self.text(2), [{"name": "N"}], 3]]
+            odd = [
+                None,
+                7,
+                {},
+                {"name": self.text(2), "headline": "H"},
+                {"name": 1},
+                [self.text(2), [{"name": "N"}], 3],
+            ]
             return self.rarely(odd, self.text(4), 0.5)
 
         kind = self.choice(["NewsArticle", "article", ["Thing", 1, "TechArticle"], "WebSite", None, {"a": "Article"}])
@@ -237,7 +267,10 @@ class _Maker(Random):
 
     def article(self) -> dict:
         return {
-            **{name: self.choice(_LABELS) for name in ("source", "source_country", "ingestion_mode", "topic", "language")},
+            **{
+                name: self.choice(_LABELS)
+                for name in ("source", "source_country", "ingestion_mode", "topic", "language")
+            },
             **{name: self.names() for name in ("tags", *EVENT["entities"].dataType.names)},
             "article_id": self.rarely([None, "", " ", "ID1", "hot", "hot", "hot"], f"id{self.randint(1, 150)}", 0.3),
             "url": self.rarely([None, "", " "], f"https://news.example/{self.randint(1, 150)}"),
@@ -255,18 +288,35 @@ class _Maker(Random):
             ),
             "is_valid": self.choice([True, True, True, False, None]),
             "missing_fields": self.choice([None, [], [None], ["content", "content"], ["fetch_error", None]]),
-            "retention_policy": self.rarely([None, "0_days", "99999_days", "000001_days", "٣_days", "1_day"], "365_days", 0.4),
+            "retention_policy": self.rarely(
+                [None, "0_days", "99999_days", "000001_days", "٣_days", "1_day"], "365_days", 0.4
+            ),
         }
 
     def event_json(self) -> str:
         article = self.article()
         wrong = [None, 7, 2**31, 1.5, "7", "true", True, [], [1, "a", None, ["b"]], {}, {"a": "1", "b": 2, "c": 1.5}]
         groups = {
-            group.name: self.rarely(wrong, {name: self.rarely(wrong, article.get(name)) for name in group.dataType.names}, 0.04)
+            group.name: self.rarely(
+                wrong, {name: self.rarely(wrong, article.get(name)) for name in group.dataType.names}, 0.04
+            )
             for group in EVENT
         }
         text = json.dumps(groups | {"extra": [1.10, "é"]}, ensure_ascii=self.random() < 0.5)
-        odd = ["", " \t", text[:-9], text + text, f"{text} x", f"{text},1", f"[{text}]", f" {text}\r", "null", "7", '"a"', "{}"]
+        odd = [
+            "",
+            " \t",
+            text[:-9],
+            text + text,
+            f"{text} x",
+            f"{text},1",
+            f"[{text}]",
+            f" {text}\r",
+            "null",
+            "7",
+            '"a"',
+            "{}",
+        ]
         return self.rarely([*odd, "{'metadata': {}}"], text, 0.2)
 
     def news_messages(self) -> list[dict]:
@@ -285,10 +335,12 @@ class _Maker(Random):
 
     def bronze_lines(self) -> list[dict]:
         names = ["b/2026/02/01/a.jsonl", "b/2026/02/01/B.jsonl", "b/é.jsonl", "b/0.jsonl.tmp", "b/1.JSONL"]
-        return self.with_ids([{"object_name": self.choice(names), "line": self.event_json()} for _ in range(400)], "line_no")
+        return self.with_ids(
+            [{"object_name": self.choice(names), "line": self.event_json()} for _ in range(400)], "line_no"
+        )
 
     def silver_articles(self) -> list[dict]:
-        rows = [self.article() | {"silver_object": self.choice(["s/a", "s/B", "s/￿", "s/😀"])} for _ in range(500)]
+        rows = [self.article() | {"silver_object": self.choice(["s/a", "s/B", "s/\uffff", "s/😀"])} for _ in range(500)]
         return self.with_ids(rows, "line_no")
 
     def snapshot(self) -> dict:

@@ -94,7 +94,9 @@ def _topic(text: str) -> str:
 
 
 def _names(text: str, shape: str, most_words: int) -> set[str]:
-    starts = [at for at, letter in enumerate(text) if "A" <= letter <= "Z" and not _is_word_character(text[at - 1 : at])]
+    starts = [
+        at for at, letter in enumerate(text) if "A" <= letter <= "Z" and not _is_word_character(text[at - 1 : at])
+    ]
     reach, whole = re.compile(rf"(\S+\s*){{1,{most_words}}}"), re.compile(shape)
     names, taken = set(), 0
     for start in starts:
@@ -484,7 +486,9 @@ def _from_sitemaps(source: dict, fetches: list[dict], limit: int) -> list[dict]:
         return [_clean(found[1]) for found in re.finditer("<loc>(.*?)</loc>", document)]
 
     def newest_first(document, element):
-        entries = (re.match(r"\s*<loc>(?>(.*?)</loc>)\s*<lastmod>(.*?)</lastmod>", rest) for rest in document.split(element))
+        entries = (
+            re.match(r"\s*<loc>(?>(.*?)</loc>)\s*<lastmod>(.*?)</lastmod>", rest) for rest in document.split(element)
+        )
         dated = [(_clean(entry[1]), _instant(entry[2])) for entry in entries if entry]
         return sorted(dated, key=lambda entry: -entry[1].timestamp() if entry[1] else float("inf"))
 
@@ -521,14 +525,20 @@ def poll_candidates(tables, limit=100):
     for source, moment, fetches in _polls(tables):
         lists = [("feed", _items(row["body"])) for row in _fetched(fetches, "feed")]
         lists += [("listing", _own_articles(row["body"], source)) for row in _fetched(fetches, "listing")]
-        linked = [{"publication_timestamp": None, "found_in": kind} | item for kind, items in lists for item in items[:limit]]
+        linked = [
+            {"publication_timestamp": None, "found_in": kind} | item for kind, items in lists for item in items[:limit]
+        ]
         kept = _distinct(linked)[:limit]
         mapped = [item | {"found_in": "sitemap"} for item in _from_sitemaps(source, fetches, limit - len(kept))]
         yield from _numbered(_distinct(kept + mapped), source=source["source"], polled_at=moment)
 
 
 def _collected(tables: dict, candidates, mode: str):
-    pages = {row["url"]: row for row in sorted(tables["page_fetches"], key=lambda row: row["fetch_id"]) if row["body"] is not None}
+    pages = {
+        row["url"]: row
+        for row in sorted(tables["page_fetches"], key=lambda row: row["fetch_id"])
+        if row["body"] is not None
+    }
     sources = _catalogue(tables)
     for candidate in candidates:
         article = candidate | {"subtitle": "", "author": "", "category": "", "content": "", "tags": []}
@@ -565,7 +575,9 @@ def collect_stream_events(tables):
 
 def scheduled_end_to_end_run(tables):
     articles = {event["article_id"]: event for event in reversed(_streamed(tables)) if event["title"]}.values()
-    metrics = {name: [row[name] for row in articles] for name in "source topic sentiment language source_country".split()}
+    metrics = {
+        name: [row[name] for row in articles] for name in "source topic sentiment language source_country".split()
+    }
     for metric, name in [
         ("tag", "tags"),
         ("company", "companies_mentioned"),
@@ -579,7 +591,9 @@ def scheduled_end_to_end_run(tables):
 
 
 def _articles(tables: dict) -> list[dict]:
-    newest_first = sorted(tables["silver_articles"], key=lambda row: (row["silver_object"], row["line_no"]), reverse=True)
+    newest_first = sorted(
+        tables["silver_articles"], key=lambda row: (row["silver_object"], row["line_no"]), reverse=True
+    )
     return list({row["article_id"]: row for row in newest_first if row["article_id"]}.values())
 
 
@@ -598,7 +612,9 @@ def story_threads(tables):
 
 
 def company_influence_rank(tables):
-    lists = [{name for name in row["companies_mentioned"] or [] if name and name.strip(" ")} for row in _articles(tables)]
+    lists = [
+        {name for name in row["companies_mentioned"] or [] if name and name.strip(" ")} for row in _articles(tables)
+    ]
     partners = {name: [] for names in lists for name in names}
     for name, other in (pair for names in lists for pair in permutations(names, 2)):
         partners[name].append(other)
@@ -606,7 +622,9 @@ def company_influence_rank(tables):
     for _ in range(20):
         unlinked = sum(rank[name] for name in partners if not partners[name])
         rank = {
-            name: (0.15 + 0.85 * unlinked) / len(partners) + 0.85 * sum(rank[one] / len(partners[one]) for one in others)
+            name: (0.15 + 0.85 * unlinked) / len(partners) + 0.85 * sum(
+                rank[one] / len(partners[one]) for one in others
+            )
             for name, others in partners.items()
         }
     return [{"company": name, "partner_count": len(set(partners[name])), "influence": rank[name]} for name in partners]

@@ -85,11 +85,15 @@ def values_of(result: DataFrame, *columns: str) -> list:
     return sorted((row if len(columns) > 1 else row[0] for row in rows), key=_sort_key)
 
 
-def run_sql(statement: str, data_dir: str) -> list[dict]:
+def sql_table(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return connection.sql(statement).to_arrow_table().to_pylist()
+        return connection.sql(statement).to_arrow_table()
+
+
+def run_sql(statement: str, data_dir: str) -> list[dict]:
+    return sql_table(statement, data_dir).to_pylist()
 
 
 def _sort_key(value: object) -> tuple:
@@ -130,7 +134,11 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     detail = f"unexpected: {surplus[:1]}, missing: {missing[:1]}"
     if surplus and missing:
         differences = (
-            {name: (surplus[0].get(name), value) for name, value in row.items() if not _is_same(surplus[0].get(name), value)}
+            {
+                name: (surplus[0].get(name), value)
+                for name, value in row.items()
+                if not _is_same(surplus[0].get(name), value)
+            }
             for row in missing
         )
         detail = f"(actual, expected) {min(differences, key=len)} in {str(surplus[0])[:300]}"

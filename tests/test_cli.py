@@ -18,7 +18,9 @@ def run(spark, tmp_path, capsys):
         tmp_path / "data",
         news_sources=[{"source": "Wire", "country": "US", "language": "en", "homepage_url": "https://wire.example/"}],
         index_fetches=[{"fetch_id": 1, "source": "Wire", "polled_at": utc("2020-01-01"), "kind": "feed", "body": FEED}],
-        page_fetches=[{"fetch_id": n, "url": url, "body": b"<h1>Oil gains</h1><h2>Up again</h2>"} for n, url in enumerate("za")],
+        page_fetches=[
+            {"fetch_id": n, "url": url, "body": b"<h1>Oil gains</h1><h2>Up again</h2>"} for n, url in enumerate("za")
+        ],
         article_texts=[{"text_id": n, "source": "Wire", "url": "a", "editor_tone": "neutral"} for n in (1, 5)],
     )
 

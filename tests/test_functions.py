@@ -61,7 +61,7 @@ def test_iso_instants_keep_microseconds_and_stamps_are_strict(check):
 
 
 def test_cleaning_decodes_escapes_once(check):
-    check(text.clean_text, {None: "", " a \n b ": "a b", "&amp;amp; &#xE9; &zzq;": "&amp; é &zzq;", "&nbsp;": ""})
+    check(text.clean_text, {None: "", " a\u00a0\n b ": "a b", "&amp;amp; &#xE9; &zzq;": "&amp; é &zzq;", "&nbsp;": ""})
 
 
 def test_summary_is_two_sentences_of_at_most_500_characters(check):
@@ -88,7 +88,10 @@ def test_repeats_are_dropped_in_any_case(check):
 
 
 def test_tags_rank_by_count_then_by_first_appearance(check):
-    check(lambda value: analysis.ranked_tags(value)["word"], {"zinc with gold oil pétrole gold": ["gold", "zinc", "pétrole"]})
+    check(
+        lambda value: analysis.ranked_tags(value)["word"],
+        {"zinc with gold oil pétrole gold": ["gold", "zinc", "pétrole"]},
+    )
 
 
 def test_earlier_topic_wins_a_tie(check):
@@ -110,7 +113,9 @@ def test_companies_and_people(check):
 
 def test_another_lexicon_replaces_the_word_lists(spark):
     lexicon = Lexicon(positive=["hausse"], negative=[], countries=["Guinea", "Guinea Bissau", "Bissau", "Chad"])
-    texts = with_analysis_text(frame(spark, [{"title": "Hausse in Guinea Bissau, fall in Chadwick"}], TABLES["article_texts"]))
+    texts = with_analysis_text(
+        frame(spark, [{"title": "Hausse in Guinea Bissau, fall in Chadwick"}], TABLES["article_texts"])
+    )
     [row] = rows_of(with_mentions(with_tone(texts, lexicon), lexicon))
     assert (row["sentiment"], row["countries_mentioned"]) == ("positive", ["Bissau", "Guinea", "Guinea Bissau"])
 

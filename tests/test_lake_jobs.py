@@ -26,7 +26,9 @@ def write_object(path: Path, *lines: str) -> None:
 
 
 def test_silver_runs_are_added_under_their_hour(folder, tmp_path):
-    write_object(tmp_path / "bronze/2026/02/01/09/a.jsonl", event_line("x", is_valid=False), "", "{cut", event_line("y"))
+    write_object(
+        tmp_path / "bronze/2026/02/01/09/a.jsonl", event_line("x", is_valid=False), "", "{cut", event_line("y")
+    )
     write_object(tmp_path / "bronze/2026/02/01/10/b.jsonl", event_line("y", title="later"), event_line("x", title="é"))
     write_object(tmp_path / "bronze/upload.tmp", event_line("z"))
 
@@ -79,7 +81,9 @@ def test_gold_keeps_history_and_replaces_the_latest(folder, tmp_path):
 
     rows = [{"article_id": name, "source": source, "quality_score": 0.5} for name, source in zip("abca", "ÉWWW")]
     write_object(tmp_path / "silver/2026/01/old.jsonl", *map(json.dumps, rows), "{cut", "[1]", "")
-    write_rows(tmp_path / "silver/2026/02/new.parquet", [{"article_id": "b"}, {"article_id": "d", "source": "É"}], SILVER)
+    write_rows(
+        tmp_path / "silver/2026/02/new.parquet", [{"article_id": "b"}, {"article_id": "d", "source": "É"}], SILVER
+    )
     kept = gold.build_gold(folder / "silver", folder / "gold", top_limit=1)
     latest = json.loads((tmp_path / "gold/latest.json").read_bytes())
     assert (latest["record_count"], latest["articles_by_source"]) == (4, [{"value": "W", "count": 2}])
@@ -102,7 +106,10 @@ def test_audit_quarantines_the_lines_that_miss_silver(folder, tmp_path):
     write_object(tmp_path / "bronze/a.jsonl", event_line("x"), "{cut", event_line("x"))
     bronze.audit_lines(folder / "bronze", folder / "rejected")
     rejected = StoredTable(folder / "rejected", bronze.REJECTED_LINE).read()
-    assert values_of(rejected, "line_no", "line", "outcome") == [(2, "{cut", "bad_json"), (3, event_line("x"), "duplicate")]
+    assert values_of(rejected, "line_no", "line", "outcome") == [
+        (2, "{cut", "bad_json"),
+        (3, event_line("x"), "duplicate"),
+    ]
 
 
 def test_sweep_copies_survivors_unchanged_and_leaves_the_input(folder, tmp_path):
@@ -147,7 +154,11 @@ def test_replayed_messages_equal_their_lines(spark, awkward_dir):
 @pytest.mark.parametrize("file_format", ["json", "jsonl"])
 def test_each_export_gets_its_own_folder_of_whole_events(spark, folder, tmp_path, file_format):
     for _ in range(2):
-        collect.export_run(frame(spark, [event("é", people_mentioned=[], topic="T", lineage_id="L")], EVENT).coalesce(1), folder, file_format)
+        collect.export_run(
+            frame(spark, [event("é", people_mentioned=[], topic="T", lineage_id="L")], EVENT).coalesce(1),
+            folder,
+            file_format,
+        )
     first, second = (path.read_bytes() for path in tmp_path.glob(f"events_*/*.{file_format}"))
     [stored] = json.loads(first) if file_format == "json" else map(json.loads, first.splitlines())
     assert first == second and "é".encode() in first

@@ -64,7 +64,9 @@ def test_held_out_labels_change_nothing_and_equal_texts_agree(spark, tmp_path, s
     columns = ("text_id", "predicted_topic", "confidence")
 
     before = values_of(models.topic_classifier(spark, sample_dir), *columns)
-    after = values_of(models.topic_classifier(spark, write_tables(tmp_path, article_texts=copies + relabelled)), *columns)
+    after = values_of(
+        models.topic_classifier(spark, write_tables(tmp_path, article_texts=copies + relabelled)), *columns
+    )
     assert after == sorted([*before, *((-5 * text_id, *prediction) for text_id, *prediction in before)])
 
 
@@ -99,7 +101,11 @@ def test_planted_themes_are_recovered(spark):
     rows.append({"text_id": 400, "content": " ".join(vocabulary["a"] + vocabulary["b"])})
     articles = themes.article_words(frame(spark, rows, TABLES["article_texts"]))
 
-    *pure, mixed = values_of(themes.mixes(articles, themes.fit(articles, 8)), "text_id", "theme_words", "theme_mix")
+    fitted = themes.fit(articles, 8)
+    listed = values_of(themes.overview(articles, fitted), "theme_words", "article_count", "share_of_archive")
+    assert [sorted(words) for words, _, _ in listed] == list(vocabulary.values())
+    assert all(count in (50, 51) and share == pytest.approx(1 / 8, abs=0.01) for _, count, share in listed)
+    *pure, mixed = values_of(themes.mixes(articles, fitted), "text_id", "theme_words", "theme_mix")
     assert all(sorted(words) == vocabulary[subjects[number % 8]] for number, words, _ in pure)
     assert sorted(mixed[2])[-2:] == pytest.approx([0.5, 0.5], abs=0.05)
 
@@ -110,4 +116,4 @@ def test_themes_follow_the_editors_topics(spark, large_sample_dir):
         if row["editor_topic"] is not None:
             topics[row["theme_id"]][row["editor_topic"]] += 1
     purity = sum(max(counts.values()) for counts in topics.values()) / sum(map(Counter.total, topics.values()))
-    assert purity >= 0.6
+    assert purity >= 0.7

@@ -23,7 +23,8 @@ def plan_of(capsys):
 
 
 def test_enrichment_and_snapshot_checks_need_no_shuffle(spark, sample_dir, plan_of):
-    for query in (enrich_archive, warehouse.snapshot_article_checks, dashboard.dashboard_kpis, dashboard.dashboard_bars):
+    queries = (enrich_archive, warehouse.snapshot_article_checks, dashboard.dashboard_kpis, dashboard.dashboard_bars)
+    for query in queries:
         assert shuffles(plan_of(query(spark, sample_dir))) == 0
 
 

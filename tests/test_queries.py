@@ -21,7 +21,8 @@ OPEN_COLUMNS = {
     },
 }
 TESTED_BY_PROPERTIES = """approx_collection_lag approx_heavy_keywords approx_source_reach false_news_scores
-    messages_to_bronze replay_bronze_to_topic theme_discovery tone_classifier topic_classifier""".split()
+    messages_to_bronze replay_bronze_to_topic theme_discovery theme_overview tone_classifier
+    topic_classifier""".split()
 
 tables_in = cache(read_tables)
 

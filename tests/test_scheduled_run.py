@@ -18,7 +18,9 @@ PAGE = {"fetch_id": 1, "url": "https://a", "body": b"<h1>Oil gains</h1>"}
 def add_poll(data: Path, day: int, *urls: str) -> None:
     items = "".join(f"<item><title>Listed</title><link>https://{url}</link></item>" for url in urls)
     feed = {"fetch_id": day, "source": "Wire", "polled_at": utc(f"2026-02-0{day}"), "kind": "feed", "url": "feed"}
-    write_rows(data / f"index_fetches.parquet/{day}.parquet", [feed | {"body": f"<rss>{items}</rss>"}], TABLES["index_fetches"])
+    write_rows(
+        data / f"index_fetches.parquet/{day}.parquet", [feed | {"body": f"<rss>{items}</rss>"}], TABLES["index_fetches"]
+    )
 
 
 def test_no_article_is_lost_or_counted_twice(folder, tmp_path):
@@ -38,7 +40,10 @@ def test_no_article_is_lost_or_counted_twice(folder, tmp_path):
     for _ in range(2):
         hourly.run(retry_delay=0)
         page = json.loads((tmp_path / "lake/dashboard/data.json").read_bytes())
-        assert page["gold"]["articles_by_topic"] == [{"value": "Business", "count": 2}, {"value": "Oil Market", "count": 1}]
+        assert page["gold"]["articles_by_topic"] == [
+            {"value": "Business", "count": 2},
+            {"value": "Oil Market", "count": 1},
+        ]
         assert page["quality"]["summary"]["status"] == "passed"
 
     urls = ["https://a", "https://b", "https://c"]

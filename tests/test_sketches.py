@@ -56,7 +56,8 @@ def test_lag_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
 def test_all_heavy_keywords_and_no_light_ones_are_reported(spark, data_dir):
     statement = f"""
         WITH {ARTICLES}
-        SELECT topic, key AS keyword, sum(value)::BIGINT AS weight, sum(weight) OVER (PARTITION BY topic)::BIGINT AS total
+        SELECT topic, key AS keyword, sum(value)::BIGINT AS weight,
+               sum(weight) OVER (PARTITION BY topic)::BIGINT AS total
         FROM (SELECT coalesce(topic, 'unknown') AS topic, unnest(map_entries(keyword_frequency), recursive := true)
               FROM articles)
         WHERE value > 0 GROUP BY topic, key"""
@@ -64,7 +65,8 @@ def test_all_heavy_keywords_and_no_light_ones_are_reported(spark, data_dir):
     for exact in run_sql(statement, data_dir):
         share = exact["weight"] / exact["total"]
         if row := reported.pop((exact["topic"], exact["keyword"]), None):
-            assert share >= 0.004 and (row["estimated_weight"], row["topic_weight"]) == (exact["weight"], exact["total"])
+            assert share >= 0.004
+            assert (row["estimated_weight"], row["topic_weight"]) == (exact["weight"], exact["total"])
         else:
             assert share < 0.005
     assert not reported

@@ -53,7 +53,7 @@ def test_a_failed_write_leaves_no_trace(spark, folder, tmp_path):
 
 @pytest.mark.parametrize("whole_file_bytes", [1 << 20, 100])
 def test_lines_are_numbered_within_each_file(spark, tmp_path, many_tasks, whole_file_bytes):
-    long = [f"line {number} é " for number in range(400)]
+    long = [f"line {number} é\u2028" for number in range(400)]
     (tmp_path / "deep/er").mkdir(parents=True)
     (tmp_path / "deep/er/long.jsonl").write_bytes("\n".join([*long, ""]).encode())
     (tmp_path / "short.jsonl").write_bytes(b"a\r\n\nb")

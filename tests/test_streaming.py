@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
+from operator import itemgetter
 from random import Random
 from unittest import mock
 
@@ -93,7 +94,8 @@ def test_bronze_writer_stopped_before_and_after_a_write(folder, tmp_path, arriva
 def test_landed_messages_are_read_back_with_id_and_hour(spark, sample_dir):
     landed, expected = rows_of(streams.messages_to_bronze(spark, sample_dir)), run_sql(LANDED, sample_dir)
     assert by_place(landed) == by_place(expected)
-    assert {(row["offset_no"], row["article_id"]) for row in landed} == {(row["offset_no"], row["article_id"]) for row in expected}
+    identity = itemgetter("partition_no", "offset_no", "article_id")
+    assert set(map(identity, landed)) == set(map(identity, expected))
     [hour] = {row["landing_hour"] for row in landed}
     assert hour.minute == 0 and timedelta(0) <= datetime.now(UTC) - hour < timedelta(hours=2)
 
@@ -119,7 +121,12 @@ def test_kafka_records_are_read_and_written_as_messages(spark):
         messages = topic.deliveries()
     assert messages.schema.simpleString() == MESSAGE.simpleString()
     assert values_of(messages, "partition_no", "offset_no", "message_key", "message_value") == [(1, 2, "k", b"{}")]
-    wanted = {"subscribe": "news-raw", "startingOffsets": "latest", "minOffsetsPerTrigger": 50, "maxTriggerDelay": "10s"}
+    wanted = {
+        "subscribe": "news-raw",
+        "startingOffsets": "latest",
+        "minOffsetsPerTrigger": 50,
+        "maxTriggerDelay": "10s",
+    }
     assert load.call_args.kwargs.items() >= wanted.items()
 
     with mock.patch.object(DataFrameWriter, "save", autospec=True) as save:

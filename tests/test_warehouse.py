@@ -83,8 +83,12 @@ def test_dashboard_export_of_gold_documents(folder, tmp_path):
     export_dashboard(snapshots, folder / "data.json")
     page = json.loads((tmp_path / "data.json").read_bytes())
     assert page["gold"] == sound_snapshot() and len(page["quality"]["checks"]) == 86
-    assert page["quality"]["summary"] == dict(total_checks=86, passed_checks=86, failed_errors=0, failed_warnings=0, status="passed")
-    assert values_of(export_dashboard(snapshots, folder / "all"), "status", "failed_errors") == [("failed", 6), ("passed", 0)]
+    assert page["quality"]["summary"] == dict(
+        total_checks=86, passed_checks=86, failed_errors=0, failed_warnings=0, status="passed"
+    )
+    assert values_of(
+        export_dashboard(snapshots, folder / "all"), "status", "failed_errors"
+    ) == [("failed", 6), ("passed", 0)]
 
 
 def test_a_broken_gold_document_is_an_error(folder, tmp_path):
@@ -97,4 +101,6 @@ def test_a_broken_gold_document_is_an_error(folder, tmp_path):
 def test_every_table_is_offered_to_the_database(folder):
     with mock.patch.object(DataFrameWriter, "jdbc") as jdbc:
         Warehouse(folder).copy_to_database("jdbc:example:news")
-    assert [call.args[:3] for call in jdbc.mock_calls] == [("jdbc:example:news", name, "overwrite") for name in WAREHOUSE_TABLES]
+    assert [call.args[:3] for call in jdbc.mock_calls] == [
+        ("jdbc:example:news", name, "overwrite") for name in WAREHOUSE_TABLES
+    ]
