@@ -1,6 +1,5 @@
 """Small general-purpose expressions for missing values and lists."""
 
-import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -37,8 +36,8 @@ def or_empty(items: Column | str) -> Column:
 
 
 def text_array(values: Iterable[str]) -> Column:
-    """A constant array of strings. It reaches Spark as one literal, which the optimiser unpacks."""
-    return F.variant_get(F.parse_json(F.lit(json.dumps(list(values)))), "$", "array<string>")
+    """A constant array of strings, typed even when it is empty."""
+    return F.lit(list(values)).cast("array<string>")
 
 
 def without_blanks(items: Column | str) -> Column:

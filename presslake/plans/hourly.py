@@ -8,6 +8,7 @@ from presslake.operators.gold import TOP_LIMIT
 from presslake.plans.gold import build_gold
 from presslake.plans.silver import merge_into_silver
 from presslake.plans.warehouse import export_dashboard, load_warehouse
+from presslake.session import cached
 from presslake.sources.files import Location
 from presslake.sources.lake import LATEST_SNAPSHOT, read_snapshots
 from presslake.sources.locks import only_run
@@ -64,10 +65,10 @@ class HourlyRun:
                     _with_one_retry(name, work[name], retry_delay)
 
     def _load_latest(self) -> None:
-        snapshot = read_snapshots(self.gold / LATEST_SNAPSHOT)
-        export_dashboard(snapshot, self.dashboard)
-        if violation := load_warehouse(snapshot, self.warehouse).first():
-            raise ValueError(f"the warehouse rejected the snapshot: {violation.rule} in {violation.table_name}")
+        with cached(read_snapshots(self.gold / LATEST_SNAPSHOT)) as snapshot:
+            export_dashboard(snapshot, self.dashboard)
+            if violation := load_warehouse(snapshot, self.warehouse).first():
+                raise ValueError(f"the warehouse rejected the snapshot: {violation.rule} in {violation.table_name}")
 
 
 def _with_one_retry(name: str, stage: Callable[[], object], delay: float) -> None:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.dates import STAMP_FORMAT
-from presslake.operators.events import IS_FINISHED_OBJECT
 from presslake.operators.rows import first_per_key
 from presslake.operators.silver import BRONZE_ORDER, compacted, screen_lines
 from presslake.schemas import FLAG, LONG, SILVER, SILVER_EVENT_FIELDS, SILVER_ROW, TEXT, record
@@ -19,6 +18,7 @@ log = logging.getLogger(__name__)
 
 COMPACTED = record(SILVER_ROW, version_count=LONG, changed=FLAG)
 _INVALID_JSON = "_invalid_json"
+_MERGED_OBJECTS = "_merged_objects"
 
 
 def build_silver(bronze: Location, silver: Location, include_invalid: bool = False) -> DataFrame:
@@ -32,14 +32,18 @@ def merge_into_silver(
     """Add the unknown articles of bronze objects not merged before as a new run, and return that run.
 
     Stored articles are never rewritten. Those in ``history``, older silver data kept elsewhere, count as
-    known too. The run and its list of merged objects appear together, so a stopped merge can be repeated.
+    known too. Objects are marked as merged only after their articles are stored, so a stopped merge reads
+    them again and finds nothing, or everything, still to add.
     """
-    lines = lake.read_bronze(bronze, skip=lake.read_merged_objects(silver))
+    merged = StoredTable(silver / _MERGED_OBJECTS, record(object_name=TEXT))
+    pending = lake.bronze_objects(bronze).join(merged.read(), "object_name", "anti")
     silver.make_folder()
     known = lake.read_silver(silver).select("article_id")
     if history:
         known = known.union(lake.read_silver(history).select("article_id"))
-    return _write_run(lines, silver, include_invalid, known.distinct())
+    run = _write_run(lake.read_bronze(bronze, pending), silver, include_invalid, known.distinct())
+    merged.write(pending)
+    return run
 
 
 def _write_run(lines: DataFrame, silver: Location, include_invalid: bool, known: DataFrame | None = None) -> DataFrame:
@@ -64,9 +68,6 @@ def _write_run(lines: DataFrame, silver: Location, include_invalid: bool, known:
         if not kept.exists():
             log.info("no new articles, so no silver run was written")
             return no_rows(silver.spark, SILVER)
-        if known is not None:
-            objects = lines.where(IS_FINISHED_OBJECT).select("object_name").distinct()
-            objects.write.parquet((kept / lake.MERGED_OBJECTS).path)
         run = lake.run_location(silver, "silver", started)
         kept.move_to(run)
     log.info("wrote silver run %s", run)

@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a join's hot partitions even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One batch of the collector generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation makes plans many times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

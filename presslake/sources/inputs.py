@@ -78,7 +78,8 @@ def spread(rows: DataFrame, stored_at: Location) -> DataFrame:
     """Share a small input among the cores before costly per-row work. A large one is left as it is."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_at.size()
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks >= 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    return rows.repartition(tasks) if tasks > 1.5 * splits else rows
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

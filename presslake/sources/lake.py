@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from presslake.functions.dates import parse_stamp
 from presslake.functions.json_values import parse_strict, starts_object
-from presslake.schemas import BRONZE_LINE, GOLD, GOLD_DELIVERY, SILVER, SILVER_ROW, TEXT, record
+from presslake.operators.events import IS_FINISHED_OBJECT
+from presslake.schemas import BRONZE_LINE, GOLD, GOLD_DELIVERY, SILVER, SILVER_ROW
 from presslake.sources.files import Location, literal_glob
 from presslake.sources.inputs import is_table, spread
 from presslake.sources.json_files import files_below, read_lines, time_name, write_document
 from presslake.sources.versions import Versions, no_rows
 
 LATEST_SNAPSHOT = "latest.json"
-# Beside its articles, a silver run may list the bronze objects that it merged.
-MERGED_OBJECTS = "_merged_objects"
 
 _ENVELOPE_HEAD = r'\A\{"partition_no":(-?\d+),"offset_no":(-?\d+),"event":'
 
@@ -58,20 +57,30 @@ def read_landed_messages(zone: Location) -> DataFrame:
     )
 
 
-def read_bronze(zone: Location, skip: DataFrame | None = None) -> DataFrame:
-    """The numbered lines of a bronze zone. Objects named in ``skip`` are not even opened."""
-    spark = zone.spark
+def _require(zone: Location) -> None:
     if not zone.exists():
         raise FileNotFoundError(f"no bronze data at {zone}")
+
+
+def bronze_objects(zone: Location) -> DataFrame:
+    """The ``object_name`` and ``path`` of each finished object of a bronze zone. No object is opened."""
+    _require(zone)
     if is_table(zone.path):
-        lines = spread(spark.read.schema(BRONZE_LINE).parquet(zone.path), zone)
-        return lines if skip is None else lines.join(skip, "object_name", "anti")
-    paths = [zone.path]
-    if skip is not None:
-        # Only names are fetched here; Spark holds the same list anyway to plan any scan.
-        listing = files_below(spark, "jsonl").load(zone.path, "binaryFile")
-        unread = listing.selectExpr("path", "_metadata.file_path AS object_name").join(skip, "object_name", "anti")
-        paths = [literal_glob(row.path) for row in unread.select("path").collect()]
+        names = zone.spark.read.schema(BRONZE_LINE).parquet(zone.path).where(IS_FINISHED_OBJECT)
+        return names.selectExpr("object_name", "object_name AS path").distinct()
+    listing = files_below(zone.spark, "jsonl").load(zone.path, "binaryFile")
+    return listing.selectExpr("_metadata.file_path AS object_name", "path")
+
+
+def read_bronze(zone: Location, objects: DataFrame | None = None) -> DataFrame:
+    """The numbered lines of a bronze zone, or of just some of its ``bronze_objects``."""
+    _require(zone)
+    spark = zone.spark
+    if is_table(zone.path):
+        lines = spark.read.schema(BRONZE_LINE).parquet(zone.path)
+        return spread(lines if objects is None else lines.join(objects, "object_name", "semi"), zone)
+    # Only names are fetched here; Spark holds the same list anyway to plan any scan.
+    paths = [zone.path] if objects is None else [literal_glob(row.path) for row in objects.select("path").collect()]
     return _unwrapped(read_lines(spark, paths)).drop("head") if paths else no_rows(spark, BRONZE_LINE)
 
 
@@ -98,12 +107,6 @@ def read_silver(zone: Location) -> DataFrame:
     return rows.union(parsed.select("row.*", "object_name", "line_no"))
 
 
-def read_merged_objects(zone: Location) -> DataFrame | None:
-    """The bronze objects that earlier merges into a silver zone have read, if there were any."""
-    lists = [literal_glob(folder.path) + "/*.parquet" for folder in zone.glob(f"*/*/*/*/*/{MERGED_OBJECTS}")]
-    return zone.spark.read.schema(record(object_name=TEXT)).parquet(*lists) if lists else None
-
-
 def write_snapshot(snapshot: DataFrame, zone: Location, moment: datetime) -> Location:
     """Add a snapshot to the gold zone's history, then make it the latest. Returns the history file."""
     kept = Location(zone.spark, f"{run_location(zone, 'gold', moment)}.json")

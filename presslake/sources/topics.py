@@ -1,9 +1,10 @@
 """The event topic: on Kafka, or in a folder of Parquet files that stands in for it."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from presslake.sources.inputs import stream_parquet
 from presslake.sources.versions import Versions
 
 RAW_TOPIC = "news-raw"
+# What identifies a message on its topic.
+PLACE = ["partition_no", "offset_no"]
 
 
 class Topic(ABC):
@@ -38,6 +41,12 @@ class Topic(ABC):
         """
 
 
+def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` has no partial step, so all copies of a message would meet in one task."""
+    for batch in batches:
+        yield batch.filter(pa.array(~batch.select(PLACE).to_pandas().duplicated()))
+
+
 @dataclass
 class FolderTopic(Topic):
     """Messages as Parquet files. Offsets rise within each partition and have gaps."""
@@ -52,7 +61,7 @@ class FolderTopic(Topic):
 
     def each_once(self, deliveries: DataFrame) -> DataFrame:
         # No watermark bounds this state, because a repeat may come at any time and late messages count.
-        return deliveries.dropDuplicates(["partition_no", "offset_no"])
+        return deliveries.mapInArrow(_without_nearby_repeats, deliveries.schema).dropDuplicates(PLACE)
 
     def create(self) -> None:
         self.location.make_folder()

@@ -13,7 +13,7 @@ from presslake.session import cached
 from presslake.sources.files import Location, staged
 from presslake.sources.json_files import LINES_PER_FILE, write_lines
 from presslake.sources.lake import bronze_line, read_landed_messages, run_location
-from presslake.sources.topics import Topic
+from presslake.sources.topics import PLACE, Topic
 from presslake.sources.versions import StoredTable
 from presslake.streaming.runner import run_stream
 
@@ -52,8 +52,7 @@ class BronzeWriter:
         if target.exists():
             return
         # Silver keeps an article's first line, so lines keep the order of their topic partition.
-        place = ("partition_no", "offset_no")
-        ordered = messages.repartitionByRange(max(count // self.object_size, 1), *place).sortWithinPartitions(*place)
+        ordered = messages.repartitionByRange(max(count // self.object_size, 1), *PLACE).sortWithinPartitions(*PLACE)
         with staged(self.zone) as draft:
             write_lines(ordered.select(bronze_line()), draft, self.object_size)
             draft.move_to(target)

@@ -16,7 +16,7 @@ from presslake.operators.rows import first_per_key
 from presslake.schemas import EVENT, INSTANT, INT, TEXT, record
 from presslake.session import cached, spilled
 from presslake.sources.files import Location, literal_glob
-from presslake.sources.inputs import TABLES, read_catalogue, read_table, stream_parquet, table_path
+from presslake.sources.inputs import TABLES, read_catalogue, read_table, spread, stream_parquet, table_path
 from presslake.sources.json_files import write_lines
 from presslake.sources.seen import SeenUrls
 from presslake.sources.topics import Topic
@@ -70,6 +70,7 @@ class Collector:
         """Log, deliver, and only then mark as seen, so that a failed delivery is tried again."""
         spark = fetches.sparkSession
         sources = read_catalogue(spark, self.data_dir)
+        fetches = spread(fetches, self._input("index_fetches"))
         with cached(fetches), spilled(self._unseen(fetches, sources)) as fresh:
             if not (count := fresh.count()):
                 return

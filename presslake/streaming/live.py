@@ -21,7 +21,7 @@ from presslake.operators.trends import each_once
 from presslake.schemas import DOUBLE, FLAT_EVENT, INSTANT, INT, LONG, TEXT, record
 from presslake.session import cached
 from presslake.sources.files import Location
-from presslake.sources.topics import Topic
+from presslake.sources.topics import PLACE, Topic
 from presslake.sources.versions import StoredTable
 from presslake.streaming.bronze import BAD_MESSAGE
 from presslake.streaming.runner import run_stream
@@ -71,8 +71,12 @@ class Quarantine(LiveTable):
     schema = BAD_MESSAGE
 
     def changes(self, topic: Topic) -> DataFrame:
-        undecodable = decode_messages(topic.deliveries()).where("reason IS NOT NULL")
-        return topic.each_once(undecodable.select(*self.schema.names))
+        return decode_messages(topic.deliveries()).drop("json_text", "event")
+
+    def store(self, batch: DataFrame, tag: str) -> None:
+        # The table itself tells which messages have come before, so the stream needs no state.
+        undecodable = batch.where("reason IS NOT NULL").select(*self.schema.names).dropDuplicates(PLACE)
+        self.table.write(undecodable.join(self.table.read(), PLACE, "anti"), tag)
 
 
 class UrlRegister(LiveTable):
@@ -174,7 +178,7 @@ class LiveGold(LiveTable):
     """A silver table with one row per article, and the gold counts over it.
 
     Counts are updated by difference: an article sent earlier that arrives later takes back what the
-    article it displaces had added.
+    article it displaces had added. A repeated delivery displaces nothing, so the stream needs no state.
     """
 
     schema = record(metric_name=TEXT, value=TEXT, article_count=LONG)
@@ -184,27 +188,26 @@ class LiveGold(LiveTable):
         super().__init__(folder)
         self.top_limit = top_limit
         self.silver = StoredTable(folder / "silver", record(FLAT_EVENT, sent=_SENT), ["article_id"])
-        self.quarantine = StoredTable(folder / "quarantine", BAD_MESSAGE)
+        self.quarantine = Quarantine(folder / "quarantine")
 
     def changes(self, topic: Topic) -> DataFrame:
-        return topic.each_once(topic.deliveries())
+        return decode_messages(topic.deliveries()).drop("json_text")
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        with cached(decode_messages(batch).drop("json_text")) as decoded:
-            self.quarantine.write(decoded.where("reason IS NOT NULL"), tag)
-            events = flatten(decoded.withColumn("sent", F.struct(*_SENT.names))).where(HAS_KEYS)
-            with cached(first_per_key(events.select(*self.silver.schema.names), ["article_id"], ["sent"])) as arrivals:
-                self._merge(arrivals, tag)
-
-    def _merge(self, arrivals: DataFrame, tag: str) -> None:
-        stored = self.silver.read(only=arrivals.select("article_id"))
-
+        events = flatten(batch.withColumn("sent", F.struct(*_SENT.names))).where(HAS_KEYS)
+        arrivals = first_per_key(events.select(*self.silver.schema.names), ["article_id"], ["sent"])
+        stored = self.silver.read(only=arrivals.select("article_id")).select("article_id", "sent", *gold.METRIC_COLUMNS)
+        with cached(batch), cached(arrivals), cached(stored):
+            self.quarantine.store(batch, tag)
+            self._merge(arrivals, stored, tag)
+
+    def _merge(self, arrivals: DataFrame, stored: DataFrame, tag: str) -> None:
         def rivals(rows: DataFrame) -> DataFrame:
             return rows.selectExpr("article_id AS rival_id", "sent AS rival_sent")
 
         winners = arrivals.join(rivals(stored), F.expr("article_id = rival_id AND rival_sent <= sent"), "anti")
         displaced = stored.join(rivals(arrivals), F.expr("article_id = rival_id AND rival_sent < sent"), "semi")
-        signed = winners.withColumn("change", F.lit(1)).unionByName(displaced.withColumn("change", F.lit(-1)))
+        signed = winners.selectExpr(*stored.columns, "1 AS change").union(displaced.selectExpr("*", "-1"))
         changes = gold.metric_values(signed, keep=["change"]).groupBy(*self.key).agg(F.expr("sum(change) AS change"))
         counts = changes.join(self.table.read(), list(self.key), "left")
         # Counts are stored first: until silver has changed, a retry works out the same differences.

@@ -1,11 +1,14 @@
 """Every command of the command line, each on the output of those before it."""
 
 import json
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
 from presslake.cli import main
+from presslake.queries.catalogue import QUERIES
 from presslake.sources.inputs import TABLES
 from tests.support import utc, write_rows, write_tables
 
@@ -80,3 +83,8 @@ def test_named_query(run):
 def test_a_rejected_snapshot_sets_the_exit_code(run, tmp_path):
     write_rows(tmp_path / "deliveries.parquet", [{"delivery_id": 1, "record_count": -1}], TABLES["gold_snapshots"])
     assert "negative_count" in run("warehouse --input @deliveries.parquet --output @warehouse", exit_code=1)
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(QUERIES)

@@ -63,8 +63,12 @@ def test_merging_skips_merged_objects_and_survives_a_stop(folder, tmp_path):
     with failing(Location, "move_to"):
         silver.merge_into_silver(*zones)
     assert values_of(silver.merge_into_silver(*zones), "article_id") == ["y"]
+
+    write_object(tmp_path / "bronze/3.jsonl", event_line("z"))
+    with failing(StoredTable, "write"):
+        silver.merge_into_silver(*zones)
     assert silver.merge_into_silver(*zones).count() == 0
-    assert values_of(read_silver(folder / "silver"), "article_id", "title") == [("x", "T"), ("y", "T")]
+    assert values_of(read_silver(folder / "silver"), "article_id", "title") == [("x", "T"), ("y", "T"), ("z", "T")]
 
 
 def test_compacting_again_replaces_the_table_and_keeps_the_articles(spark, folder, awkward_dir):
