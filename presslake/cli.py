@@ -222,7 +222,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     gold.backfill_history(*_in_and_out(spark, args), args.top_limit)
 
 
-@_job("warehouse", _GOLD, _OUTPUT, _option("--jdbc-url", "also mirror the tables to this database"), _ROWS)
+@_job("warehouse", _GOLD, _OUTPUT, _option("--jdbc-url", "also mirror everything to this database"), _ROWS)
 def _warehouse(spark: SparkSession, args: Arguments) -> int:
     """Load gold snapshots into the warehouse. Exits with 1 after listing any that were rejected."""
     snapshots, output = _in_and_out(spark, args)

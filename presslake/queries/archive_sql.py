@@ -1,4 +1,4 @@
-"""The exact trends and networks of the archive, stated in DuckDB SQL in their plainest form."""
+"""The archive's trends and networks, and the exact figures behind its estimates, stated in DuckDB SQL."""
 
 from presslake.queries.common_sql import ARTICLES, stamp_instant
 
@@ -92,3 +92,29 @@ FROM mentions AS a JOIN mentions AS b ON a.article_id = b.article_id AND a.entit
 GROUP BY a.entity, b.entity, a.total, b.total
 HAVING count(*) >= 2
 """
+
+VALUES_PER_SOURCE = """
+SELECT grouping(name) = 1 AS is_total, coalesce(name, 'all') AS source, count(*) AS row_count, list(url) AS url,
+       flatten(list(companies_mentioned)) AS company, flatten(list(people_mentioned)) AS people
+FROM (SELECT coalesce(source, 'unknown') AS name, * FROM silver_articles)
+GROUP BY ROLLUP (name)
+"""
+
+LAGS_PER_SOURCE = f"""
+WITH {ARTICLES}
+SELECT coalesce(source, 'unknown') AS source, list(seconds ORDER BY seconds) AS lags
+FROM (SELECT *, date_diff('second', {stamp_instant("publication_timestamp")}, {stamp_instant("scraping_timestamp")})
+                    AS seconds
+      FROM articles)
+WHERE seconds IS NOT NULL
+GROUP BY 1
+"""
+
+KEYWORD_WEIGHTS = f"""
+WITH {ARTICLES}
+SELECT topic, key AS keyword, sum(value)::BIGINT AS weight, sum(weight) OVER (PARTITION BY topic)::BIGINT AS total
+FROM (SELECT coalesce(topic, 'unknown') AS topic, unnest(map_entries(keyword_frequency), recursive := true)
+      FROM articles)
+WHERE value > 0
+GROUP BY topic, key
+"""

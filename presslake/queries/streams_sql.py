@@ -22,6 +22,18 @@ sent_events AS (
     FROM messages
 )"""
 
+DECODABLE_MESSAGES = f"""
+WITH {MESSAGES}
+SELECT partition_no, offset_no, {json_value(".metadata.article_id")} AS article_id, event AS event_json
+FROM messages
+WHERE json_type(event) <> 'NULL'
+"""
+
+UNDECODABLE_MESSAGES = f"""
+WITH {MESSAGES}
+SELECT partition_no, offset_no, message_value FROM messages WHERE coalesce(json_type(event), 'NULL') = 'NULL'
+"""
+
 MESSAGE_QUARANTINE = f"""
 WITH {MESSAGES}
 SELECT partition_no, offset_no, sent_at AT TIME ZONE 'UTC' AS sent_at, message_key,

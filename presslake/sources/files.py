@@ -94,11 +94,17 @@ class Location:
         settings = self._system.getConf()
         with staged(target.parent) as copy:
             self._class("FileUtil").copy(self._system, self._path, copy._system, copy._path, False, settings)
-            option = self._class("Options$Rename")
-            options = self.spark.sparkContext._gateway.new_array(option, 1)
-            options[0] = option.OVERWRITE
-            context = self._class("FileContext").getFileContext(target._system.getUri(), settings)
-            context.rename(copy._path, target._path, options)
+            if target.exists():
+                copy._rename_over(target)
+            else:
+                copy.move_to(target)
+
+    def _rename_over(self, target: Self) -> None:
+        option = self._class("Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = self._class("FileContext").getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(self._path, target._path, options)
 
 
 @contextmanager

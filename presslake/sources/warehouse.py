@@ -51,11 +51,14 @@ class Warehouse:
         view.createOrReplaceTempView(name)
         return view
 
+    def _tables_and_views(self) -> dict[str, DataFrame]:
+        tables = {name: self.table(name) for name in WAREHOUSE_TABLES}
+        return tables | {name: view(tables.get) for name, view in VIEWS.items()}
+
     def register(self) -> None:
         """Make all tables and views, as they are now, available to ``spark.sql`` under their names."""
-        tables = {name: self.table(name) for name in WAREHOUSE_TABLES}
-        for name, frame in (tables | {name: view(tables.get) for name, view in VIEWS.items()}).items():
-            frame.createOrReplaceTempView(name)
+        for name, rows in self._tables_and_views().items():
+            rows.createOrReplaceTempView(name)
 
     def store(self, rows: Mapping[str, DataFrame]) -> None:
         """Publish the rows of some runs, by table name, in place of whatever those runs had before."""
@@ -74,6 +77,6 @@ class Warehouse:
                 pending.result()
 
     def copy_to_database(self, url: str, properties: Mapping[str, str] | None = None) -> None:
-        """Mirror the tables over JDBC for tools that need a database. Each table is refilled on its own."""
-        for name in self.table_names:
-            self.table(name).write.option("truncate", True).jdbc(url, name, "overwrite", dict(properties or {}))
+        """Mirror the tables and views over JDBC for tools that need a database. Each is refilled on its own."""
+        for name, rows in self._tables_and_views().items():
+            rows.write.option("truncate", True).jdbc(url, name, "overwrite", dict(properties or {}))

@@ -191,7 +191,8 @@ class LiveGold(LiveTable):
         self.quarantine = Quarantine(folder / "quarantine")
 
     def changes(self, topic: Topic) -> DataFrame:
-        return decode_messages(topic.deliveries()).drop("json_text")
+        decoded = decode_messages(topic.deliveries()).drop("json_text")
+        return decoded.withColumn("message_value", F.expr("if(reason IS NULL, NULL, message_value)"))
 
     def store(self, batch: DataFrame, tag: str) -> None:
         events = flatten(batch.withColumn("sent", F.struct(*_SENT.names))).where(HAS_KEYS)

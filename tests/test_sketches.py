@@ -5,8 +5,7 @@ import math
 import pytest
 
 from presslake.operators import sketches
-from presslake.queries import archive
-from presslake.queries.common_sql import ARTICLES, stamp_instant
+from presslake.queries import archive, archive_sql
 from tests.support import rows_of, run_sql
 
 
@@ -16,12 +15,8 @@ def data_dir(request) -> str:
 
 
 def test_reach_is_within_five_percent(spark, data_dir):
-    statement = """
-        SELECT grouping(name) = 1 AS is_total, coalesce(name, 'all') AS source, count(*) AS row_count, list(url) AS url,
-               flatten(list(companies_mentioned)) AS company, flatten(list(people_mentioned)) AS people
-        FROM (SELECT coalesce(source, 'unknown') AS name, * FROM silver_articles) GROUP BY ROLLUP (name)"""
     estimates = {(row["is_total"], row["source"]): row for row in rows_of(archive.approx_source_reach(spark, data_dir))}
-    for exact in run_sql(statement, data_dir):
+    for exact in run_sql(archive_sql.VALUES_PER_SOURCE, data_dir):
         estimate = estimates.pop((exact["is_total"], exact["source"]))
         assert estimate["row_count"] == exact["row_count"]
         for kind in ("url", "company", "people"):
@@ -38,13 +33,8 @@ def test_reach_of_a_very_large_source(spark):
 
 
 def test_lag_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    scraped, published = map(stamp_instant, ("scraping_timestamp", "publication_timestamp"))
-    statement = f"""
-        WITH {ARTICLES} SELECT coalesce(source, 'unknown') AS source, list(seconds ORDER BY seconds) AS lags
-        FROM (SELECT *, date_diff('second', {published}, {scraped}) AS seconds FROM articles)
-        WHERE seconds IS NOT NULL GROUP BY 1"""
     estimates = {row["source"]: row for row in rows_of(archive.approx_collection_lag(spark, data_dir))}
-    for exact in run_sql(statement, data_dir):
+    for exact in run_sql(archive_sql.LAGS_PER_SOURCE, data_dir):
         estimate, lags = estimates.pop(exact["source"]), exact["lags"]
         assert (estimate["article_count"], estimate["negative_count"]) == (len(lags), sum(lag < 0 for lag in lags))
         for percent in (50, 90, 99):
@@ -54,15 +44,8 @@ def test_lag_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
 
 
 def test_all_heavy_keywords_and_no_light_ones_are_reported(spark, data_dir):
-    statement = f"""
-        WITH {ARTICLES}
-        SELECT topic, key AS keyword, sum(value)::BIGINT AS weight,
-               sum(weight) OVER (PARTITION BY topic)::BIGINT AS total
-        FROM (SELECT coalesce(topic, 'unknown') AS topic, unnest(map_entries(keyword_frequency), recursive := true)
-              FROM articles)
-        WHERE value > 0 GROUP BY topic, key"""
     reported = {(row["topic"], row["keyword"]): row for row in rows_of(archive.approx_heavy_keywords(spark, data_dir))}
-    for exact in run_sql(statement, data_dir):
+    for exact in run_sql(archive_sql.KEYWORD_WEIGHTS, data_dir):
         share = exact["weight"] / exact["total"]
         if row := reported.pop((exact["topic"], exact["keyword"]), None):
             assert share >= 0.004

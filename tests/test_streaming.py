@@ -12,16 +12,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from presslake.queries import streams, streams_sql
-from presslake.queries.common_sql import MESSAGES, json_value
 from presslake.schemas import MESSAGE
 from presslake.sources.topics import FolderTopic, KafkaTopic
 from presslake.streaming import live
 from presslake.streaming.bronze import BronzeWriter
 from tests.support import assert_same_rows, failing, read_tables, rows_of, run_sql, values_of, write_rows
 
-LANDED = f"""WITH {MESSAGES} SELECT partition_no, offset_no, event AS event_json,
-             {json_value(".metadata.article_id")} AS article_id FROM messages WHERE json_type(event) <> 'NULL'"""
-
 
 @pytest.fixture
 def arrivals(folder, tmp_path, awkward_dir) -> Iterator[FolderTopic]:
@@ -84,15 +80,16 @@ def test_bronze_writer_stopped_before_and_after_a_write(folder, tmp_path, arriva
             writer.run()
     writer.run()
 
-    assert by_place(rows_of(writer.landed())) == by_place(run_sql(LANDED, awkward_dir))
+    assert by_place(rows_of(writer.landed())) == by_place(run_sql(streams_sql.DECODABLE_MESSAGES, awkward_dir))
     objects = list(tmp_path.glob("bronze/news-raw/????/??/??/??/*/*.jsonl"))
     assert max(path.read_bytes().count(b"\n") for path in objects) == 50
-    bad = f"WITH {MESSAGES} SELECT offset_no, message_value FROM messages WHERE event IS NULL OR event = 'null'"
-    assert_same_rows(rows_of(writer.quarantine.read().select("offset_no", "message_value")), run_sql(bad, awkward_dir))
+    set_aside = writer.quarantine.read().select("partition_no", "offset_no", "message_value")
+    assert_same_rows(rows_of(set_aside), run_sql(streams_sql.UNDECODABLE_MESSAGES, awkward_dir))
 
 
 def test_landed_messages_are_read_back_with_id_and_hour(spark, sample_dir):
-    landed, expected = rows_of(streams.messages_to_bronze(spark, sample_dir)), run_sql(LANDED, sample_dir)
+    landed = rows_of(streams.messages_to_bronze(spark, sample_dir))
+    expected = run_sql(streams_sql.DECODABLE_MESSAGES, sample_dir)
     assert by_place(landed) == by_place(expected)
     identity = itemgetter("partition_no", "offset_no", "article_id")
     assert set(map(identity, landed)) == set(map(identity, expected))

@@ -98,9 +98,9 @@ def test_a_broken_gold_document_is_an_error(folder, tmp_path):
         read_snapshots(folder).collect()
 
 
-def test_every_table_is_offered_to_the_database(folder):
+def test_every_table_and_view_is_offered_to_the_database(folder):
     with mock.patch.object(DataFrameWriter, "jdbc") as jdbc:
         Warehouse(folder).copy_to_database("jdbc:example:news")
     assert [call.args[:3] for call in jdbc.mock_calls] == [
-        ("jdbc:example:news", name, "overwrite") for name in WAREHOUSE_TABLES
+        ("jdbc:example:news", name, "overwrite") for name in (*WAREHOUSE_TABLES, *VIEWS)
     ]
