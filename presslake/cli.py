@@ -1,14 +1,17 @@
 """The command line: ``python -m presslake <job> ...``. Every path may be any URI that Hadoop can reach."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from presslake.functions.identifiers import DIGEST_LENGTH
 from presslake.functions.text import CONTENT_LIMIT
+from presslake.lexicon import Lexicon
 from presslake.operators.dashboard import search
 from presslake.operators.discovery import POLL_LIMIT
 from presslake.operators.enrichment import EventOptions
@@ -79,11 +82,14 @@ _ONCE = _option("--once", "drain what is there and stop", action="store_true")
 _EVENTS = (
     _number("--content-limit", "characters of content to store; 0 keeps all", CONTENT_LIMIT),
     _number("--digest-length", "hex digits of the URL digest in an article id", DIGEST_LENGTH),
+    _option("--lexicon", "local JSON file of word lists to use instead of the built-in ones", type=Path),
 )
 _TOPIC = (
     _option("--topic", f"name of the event topic (default: {RAW_TOPIC})", default=RAW_TOPIC),
     _option("--kafka", "bootstrap servers, if the topic is on Kafka"),
     _option("--topic-folder", "folder or .parquet table of messages, if it is not"),
+    _option("--files-per-batch", "most files of a topic folder to read at a time", type=int),
+    _option("--repeat-seconds", "how long a topic folder may go on repeating a message (default: for ever)", type=int),
 )
 
 
@@ -91,12 +97,13 @@ def _topic(spark: SparkSession, args: Arguments, default_folder: str | None = No
     if args.kafka:
         return KafkaTopic(spark, args.kafka, args.topic, **kafka_settings)
     if folder := args.topic_folder or default_folder:
-        return FolderTopic(Location(spark, folder), args.topic)
+        return FolderTopic(Location(spark, folder), args.topic, args.files_per_batch, args.repeat_seconds)
     raise SystemExit("give --kafka or --topic-folder")
 
 
 def _event_options(args: Arguments, ingestion_mode: str) -> EventOptions:
-    return EventOptions(ingestion_mode, args.content_limit, args.digest_length)
+    word_lists = json.loads(args.lexicon.read_bytes()) if args.lexicon else {}
+    return EventOptions(ingestion_mode, args.content_limit, args.digest_length, Lexicon(**word_lists))
 
 
 def _in_and_out(spark: SparkSession, args: Arguments) -> tuple[Location, Location]:
@@ -120,12 +127,14 @@ def _instant(text: str) -> datetime:
     _number("--poll-limit", "articles per source and poll", STREAM_POLL_LIMIT),
     _number("--retry-delay", "seconds before a failed stage's one retry", RETRY_DELAY_SECONDS),
     _TOP_LIMIT,
+    *_EVENTS,
     *_TOPIC,
 )
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run the five stages from collection to the warehouse."""
     topic = _topic(spark, args, default_folder=f"{args.lake}/topic")
-    hourly = HourlyRun(args.data, Location(spark, args.lake), topic, args.poll_limit, args.top_limit)
+    options = _event_options(args, "streaming")
+    hourly = HourlyRun(args.data, Location(spark, args.lake), topic, args.poll_limit, args.top_limit, options)
     hourly.run(args.stage or STAGES, args.retry_delay)
 
 

@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable, Collection
 
+from presslake.operators.enrichment import EventOptions
 from presslake.operators.gold import TOP_LIMIT
 from presslake.plans.gold import build_gold
 from presslake.plans.silver import merge_into_silver
@@ -15,7 +16,7 @@ from presslake.sources.locks import only_run
 from presslake.sources.topics import FolderTopic, Topic
 from presslake.sources.warehouse import Warehouse
 from presslake.streaming.bronze import BronzeWriter
-from presslake.streaming.collector import STREAM_POLL_LIMIT, Collector
+from presslake.streaming.collector import STREAM_POLL_LIMIT, STREAMED_EVENTS, Collector
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +38,12 @@ class HourlyRun:
         topic: Topic | None = None,
         poll_limit: int = STREAM_POLL_LIMIT,
         top_limit: int = TOP_LIMIT,
+        options: EventOptions = STREAMED_EVENTS,
     ):
         self.lake = lake
         self.topic = topic or FolderTopic(lake / "topic")
         self.top_limit = top_limit
-        self.collector = Collector(data_dir, lake / "collector", poll_limit)
+        self.collector = Collector(data_dir, lake / "collector", poll_limit, options)
         self.bronze = BronzeWriter(lake / "bronze", self.topic)
         self.silver = lake / "silver"
         self.gold = lake / "gold"

@@ -19,6 +19,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One batch of the collector generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Otherwise every stream starts Python workers of its own and compiles all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation makes plans many times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

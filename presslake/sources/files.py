@@ -79,6 +79,10 @@ class Location:
     def touch(self) -> None:
         self._system.create(self._path).close()
 
+    def discard(self) -> None:
+        """Remove this file or folder. Only for one that the running job has named and made itself."""
+        self._system.delete(self._path, True)
+
     def move_to(self, target: Self) -> None:
         """Rename to a path that must not exist yet."""
         if target.exists():
@@ -117,4 +121,4 @@ def staged(folder: Location, prefix: str = "_staging") -> Iterator[Location]:
     try:
         yield draft
     finally:
-        draft._system.delete(draft._path, True)
+        draft.discard()

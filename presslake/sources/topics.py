@@ -49,19 +49,29 @@ def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 @dataclass
 class FolderTopic(Topic):
-    """Messages as Parquet files. Offsets rise within each partition and have gaps."""
+    """Messages as Parquet files. Offsets rise within each partition and have gaps.
+
+    Readers remember every offset so as to recognise a repeated delivery. If repeats always come within some
+    time of the first delivery, ``repeat_seconds`` bounds that state.
+    """
 
     location: Location
     name: str = RAW_TOPIC
-    partitions: int = 8
     files_per_batch: int | None = None
+    repeat_seconds: int | None = None
+    partitions: int = 8
 
     def deliveries(self) -> DataFrame:
         return stream_parquet(self.location, MESSAGE, self.files_per_batch).where(F.col("topic") == self.name)
 
     def each_once(self, deliveries: DataFrame) -> DataFrame:
-        # No watermark bounds this state, because a repeat may come at any time and late messages count.
-        return deliveries.mapInArrow(_without_nearby_repeats, deliveries.schema).dropDuplicates(PLACE)
+        thinned = deliveries.mapInArrow(_without_nearby_repeats, deliveries.schema)
+        if self.repeat_seconds is None:
+            return thinned.dropDuplicates(PLACE)
+        # The watermark follows the time of reading, so no message is ever too late to count.
+        read = thinned.withColumn("read_at", F.current_timestamp())
+        recent = read.withWatermark("read_at", f"{self.repeat_seconds} seconds")
+        return recent.dropDuplicatesWithinWatermark(PLACE).drop("read_at")
 
     def create(self) -> None:
         self.location.make_folder()

@@ -2,7 +2,7 @@
 
 Parquet has no transactions, and overwriting a table loses it if the job dies half-way. Here every write
 is prepared out of sight and published as one numbered folder by a rename, so it is visible wholly or not
-at all and nothing stored is ever deleted. A table has one writer at a time.
+at all. A table has one writer at a time.
 """
 
 from collections.abc import Iterator, Sequence
@@ -33,6 +33,7 @@ class Versions:
 
     def __init__(self, root: Location):
         self.root = root
+        self._published: list[Location] = []
 
     def _all(self) -> list[Location]:
         return self.root.glob("[0-9]*_{part,full}_*")
@@ -54,9 +55,24 @@ class Versions:
         """A folder to fill, published when the block succeeds. A ``tag`` is published only once."""
         with staged(self.root) as draft:
             yield draft
-            if not (tag and self.has(tag)):
-                number = max((int(version.name.split("_")[0]) for version in self._all()), default=0) + 1
-                draft.move_to(self.root / f"{number:010d}_{'full' if full else 'part'}_{tag}")
+            if tag and self.has(tag):
+                return
+            if full:
+                self._discard_own_replaced()
+            number = max((int(version.name.split("_")[0]) for version in self._all()), default=0) + 1
+            version = self.root / f"{number:010d}_{'full' if full else 'part'}_{tag}"
+            draft.move_to(version)
+            self._published.append(version)
+
+    def _discard_own_replaced(self) -> None:
+        """Keep a long-running stream from piling up copies. What earlier runs wrote is left alone.
+
+        A version goes only when its replacement is replaced in turn, which gives its readers time to finish.
+        """
+        live = {version.name for version in self.live()}
+        for version in [version for version in self._published if version.name not in live]:
+            version.discard()
+            self._published.remove(version)
 
     def read_parquet(self, schema: StructType, part: str = "", live: list[Location] | None = None) -> DataFrame:
         """All rows in the live versions, or in their subfolder ``part``."""

@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 
 STREAM_POLL_LIMIT = 50
 POLL_SECONDS = 60
+STREAMED_EVENTS = EventOptions(ingestion_mode="streaming")
 
 _DISCOVERY_ORDER = ("polled_at", "source", "position")
 _DISCOVERY = record(url=TEXT, source=TEXT, polled_at=INSTANT, position=INT)
@@ -44,7 +45,7 @@ class Collector:
         data_dir: str,
         folder: Location,
         poll_limit: int = STREAM_POLL_LIMIT,
-        options: EventOptions = EventOptions(ingestion_mode="streaming"),
+        options: EventOptions = STREAMED_EVENTS,
         already_seen: Location | None = None,
     ):
         self.data_dir = data_dir

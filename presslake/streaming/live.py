@@ -1,6 +1,6 @@
 """Tables kept current from the topic.
 
-None of them uses a watermark: an event counts however late it comes. Each batch stores only the rows it
+An event counts however late it comes, so no window is ever closed. Each batch stores only the rows it
 changed, and a hot URL, topic or company is pre-aggregated before it reaches the state store.
 """
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from presslake.sources.files import Location
 
-# State here never expires, so unless the session says otherwise it lives on disk rather than on the heap.
+# State here seldom expires, so unless the session says otherwise it lives on disk rather than on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

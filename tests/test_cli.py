@@ -57,9 +57,11 @@ def test_stage_by_stage(run, tmp_path):
 
 
 def test_batch_collection(run, tmp_path):
-    run("collect --data @data --output @events --format json --poll-limit 1 --content-limit 4")
+    (tmp_path / "words.json").write_text('{"topics": {"Repeats": ["again"]}}')
+    run("collect --data @data --output @events --format json --poll-limit 1 --content-limit 4 --lexicon @words.json")
     [event] = [event for path in tmp_path.glob("events/*/*.json") for event in json.loads(path.read_bytes())]
     assert (event["article"]["content"], event["article"]["summary"]) == ("Up...", "Up again")
+    assert event["analytics"]["topic"] == "Repeats"
     run("enrich --data @data --output @enriched")
     assert sum(path.read_bytes().count(b"\n") for path in tmp_path.glob("enriched/*/*.jsonl")) == 2
 

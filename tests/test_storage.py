@@ -42,6 +42,14 @@ def test_a_tag_is_written_once_even_after_versions_are_folded(spark, folder, mon
     assert len(table.versions.live()) == 1
 
 
+def test_a_writer_discards_only_its_own_long_replaced_versions(spark, folder, tmp_path):
+    StoredTable(folder, ENTRY).replace(entries(spark, a=[1]))
+    table = StoredTable(folder, ENTRY)
+    for number in (2, 3, 4, 5):
+        table.replace(entries(spark, a=[number]))
+    assert sorted(int(path.name.split("_")[0]) for path in tmp_path.iterdir()) == [1, 4, 5]
+
+
 def test_a_failed_write_leaves_no_trace(spark, folder, tmp_path):
     table = StoredTable(folder, ENTRY)
     table.write(entries(spark, a=[1]))

@@ -1,6 +1,7 @@
 """Streams give the same result however their messages arrive and wherever they are stopped."""
 
 import json
+import time
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from operator import itemgetter
@@ -16,7 +17,7 @@ from presslake.schemas import MESSAGE
 from presslake.sources.topics import FolderTopic, KafkaTopic
 from presslake.streaming import live
 from presslake.streaming.bronze import BronzeWriter
-from tests.support import assert_same_rows, failing, read_tables, rows_of, run_sql, values_of, write_rows
+from tests.support import assert_same_rows, event_line, failing, read_tables, rows_of, run_sql, values_of, write_rows
 
 
 @pytest.fixture
@@ -109,6 +110,18 @@ def test_a_running_stream_picks_up_new_messages(folder, arrivals, awkward_dir):
     assert table.read().count() == len(run_sql(streams_sql.MESSAGE_QUARANTINE, awkward_dir))
 
 
+def test_offsets_are_forgotten_after_the_time_in_which_they_may_repeat(folder, tmp_path):
+    topic = FolderTopic(folder / "topic", repeat_seconds=1)
+    table = live.UrlRegister(folder / "live")
+    message = {"topic": "news-raw", "partition_no": 0, "message_value": event_line("x").encode()}
+    for offset in (1, 2):
+        time.sleep(1)
+        write_rows(tmp_path / f"topic/{offset}.parquet", [message | {"offset_no": offset}] * 3, MESSAGE)
+        query = table.run(topic)
+    assert values_of(table.read(), "message_count") == [2]
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [1, 1]
+
+
 def test_kafka_records_are_read_and_written_as_messages(spark):
     topic = KafkaTopic(spark, "broker.example:9092", starting_offsets="latest")
     records = spark.sql(
