@@ -3,48 +3,53 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.functions.dates import utc_day
 from presslake.functions.text import join_text
 from presslake.functions.values import first_filled
 from presslake.operators.enrichment import EventOptions, as_events, enrich, with_quality
 from presslake.operators.extraction import extract_articles, with_fallbacks
 
 
-def candidate_events(candidates: DataFrame, pages: DataFrame, sources: DataFrame, options: EventOptions) -> DataFrame:
-    """One event, after ``polled_at`` and ``position``, per candidate; ``pages`` has one row per URL.
+def enrich_candidates(candidates: DataFrame, pages: DataFrame, sources: DataFrame, options: EventOptions) -> DataFrame:
+    """Each candidate as an enriched article; ``pages`` has one row per URL.
 
-    A candidate without a page becomes an invalid placeholder event, so that failures stay visible.
+    The title and date it was listed under stand in for those that its page lacks. A candidate without a page
+    becomes an invalid placeholder, so that failures stay visible. ``candidates`` is read more than once, so it
+    should be stored rather than computed.
     """
-    # Successive polls list the same articles, so each is extracted and enriched once a day and then copied
-    # to its polls. A list holds at most the polls of one source on one day.
-    listed = candidates.groupBy(
-        "url",
-        "source",
-        F.col("title").alias("listed_title"),
-        F.col("publication_timestamp").alias("listed_date"),
-        utc_day("polled_at").alias("day"),
-    ).agg(F.collect_list(F.struct("polled_at", "position")).alias("polls"))
-
-    # Compressed pages look small enough to broadcast long after they have stopped being so.
-    fetched = listed.join(pages.hint("merge"), "url", "left").withColumn("has_page", F.isnotnull("body"))
-    # Enrichment is most of the work. Sharing it out by bytes of text evens out a page that every poll lists.
-    extracted = extract_articles(fetched).hint("rebalance").join(sources, "source")
-    titled = extracted.withColumns(
+    extracted = extract_articles(pages.join(candidates.select("url").distinct(), "url", "semi"))
+    listed = candidates.withColumnsRenamed({"title": "listed_title", "publication_timestamp": "listed_date"})
+    # Compressed pages look small enough to broadcast long after they have stopped being so. And enrichment is
+    # most of the work, so it is shared out evenly even if one live page was listed under countless titles.
+    paired = listed.join(extracted.hint("merge"), "url", "left").hint("rebalance").join(sources, "source")
+    titled = paired.withColumns(
         {
+            "has_page": F.isnotnull("content"),
             "title": first_filled("title", "listed_title"),
+            "subtitle": first_filled("subtitle"),
             "publication_timestamp": F.coalesce("publication_timestamp", "listed_date"),
         }
     )
-    articles = with_fallbacks(titled, options.lexicon).withColumn("category", F.expr("if(has_page, category, '')"))
-    enriched = enrich(
-        articles,
+    return enrich(
+        with_fallbacks(titled, options.lexicon).withColumn("category", F.expr("if(has_page, category, '')")),
         options,
         tag_text=join_text("title", "subtitle", F.array_join("paragraphs", " ")),
         has_text=F.col("has_page"),
         fetch_failed=F.expr("NOT has_page"),
     )
-    per_poll = enriched.select("*", F.inline("polls")).withColumn("scraped_at", F.col("polled_at"))
-    return as_events(per_poll, options, keep=["polled_at", "position"])
+
+
+def enrich_recurring(candidates: DataFrame, pages: DataFrame, sources: DataFrame, options: EventOptions) -> DataFrame:
+    """``enrich_candidates`` for polls that keep listing the same articles: each is worked on once, then copied."""
+    listed_as = ["url", "source", "title", "publication_timestamp"]
+    keyed = candidates.select(F.struct(*listed_as).alias("listing"), "polled_at", "position")
+    articles = enrich_candidates(keyed.select("listing").distinct().select("*", "listing.*"), pages, sources, options)
+    return articles.join(keyed, "listing")
+
+
+def poll_events(articles: DataFrame, options: EventOptions) -> DataFrame:
+    """The event of each enriched candidate, scraped at the time of its poll, after its place in that poll."""
+    scraped = articles.withColumn("scraped_at", F.col("polled_at"))
+    return as_events(scraped, options, keep=["source", "polled_at", "position"])
 
 
 def failed_fetches(candidates: DataFrame, page_fetches: DataFrame, sources: DataFrame) -> DataFrame:

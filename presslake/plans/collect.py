@@ -5,12 +5,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.operators.collection import candidate_events
+from presslake.operators.collection import enrich_recurring, poll_events
 from presslake.operators.discovery import POLL_LIMIT, poll_candidates
 from presslake.operators.enrichment import EventOptions, archive_events
 from presslake.operators.events import event_json, event_totals
 from presslake.operators.extraction import latest_pages
 from presslake.operators.rows import numbered
+from presslake.session import checkpointed
 from presslake.sources.files import Location
 from presslake.sources.inputs import read_catalogue, read_spread, read_table
 from presslake.sources.json_files import publish_json, read_events, time_name
@@ -22,8 +23,9 @@ def collect_events(
 ) -> DataFrame:
     """An event for every candidate of every poll in ``data_dir``."""
     sources = read_catalogue(spark, data_dir)
-    candidates = poll_candidates(read_spread(spark, data_dir, "index_fetches"), sources, poll_limit)
-    return candidate_events(candidates, latest_pages(read_table(spark, data_dir, "page_fetches")), sources, options)
+    candidates = checkpointed(poll_candidates(read_spread(spark, data_dir, "index_fetches"), sources, poll_limit))
+    pages = latest_pages(read_table(spark, data_dir, "page_fetches"))
+    return poll_events(enrich_recurring(candidates, pages, sources, options), options)
 
 
 def enrich_archive(spark: SparkSession, data_dir: str, options: EventOptions = EventOptions()) -> DataFrame:

@@ -23,7 +23,7 @@ def _exported(events: DataFrame) -> DataFrame:
 def collect_batch_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an event for every candidate of every poll as JSON Lines; returns their main fields."""
     return _exported(collect.collect_events(spark, data_dir)).select(
-        "metadata.source",
+        "source",
         "polled_at",
         "article.url",
         "metadata.article_id",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from presslake.operators.collection import candidate_events
+from presslake.operators.collection import enrich_candidates, poll_events
 from presslake.operators.discovery import poll_candidates
 from presslake.operators.enrichment import EventOptions
 from presslake.operators.events import as_messages
@@ -75,8 +75,8 @@ class Collector:
         with cached(fetches), spilled(self._unseen(fetches, sources)) as fresh:
             if not (count := fresh.count()):
                 return
-            pages = latest_pages(read_table(spark, self.data_dir, "page_fetches")).join(fresh, "url", "semi")
-            events = candidate_events(fresh, pages, sources, self.options).select("metadata.source", "*")
+            pages = latest_pages(read_table(spark, self.data_dir, "page_fetches"))
+            events = poll_events(enrich_candidates(fresh, pages, sources, self.options), self.options)
             with spilled(as_messages(events)) as messages:
                 with self.event_log.add(tag) as entry:
                     write_lines(messages.selectExpr("string(message_value)"), entry / "events")
