@@ -346,6 +346,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="presslake", description="Jobs of the financial news lakehouse.")
     parser.add_argument("--master", help="Spark master URL (default: that of spark-submit, else all local cores)")
+    parser.add_argument("--conf", help="a Spark setting; may be repeated", metavar="KEY=VALUE", action="append")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, (job, options) in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -355,4 +356,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("presslake").setLevel(logging.INFO)
-    return args.job(SparkSession.getActiveSession() or build_session(args.master), args) or 0
+    spark_settings = dict(setting.split("=", 1) for setting in args.conf or [])
+    return args.job(SparkSession.getActiveSession() or build_session(args.master, spark_settings), args) or 0

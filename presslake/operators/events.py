@@ -31,7 +31,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add each bronze line's ``json_text`` and ``event``, and the ``flaw`` of a line that holds no event."""
-    decoded = with_event(lines, F.when(F.expr(IS_FINISHED_OBJECT), F.btrim("line", F.lit(WHITE_SPACE))))
+    # Trimming a set of characters walks the whole line, which nearly all lines can be spared.
+    is_bare = F.expr("startswith(line, '{') AND endswith(line, '}')")
+    trimmed = F.when(is_bare, F.col("line")).otherwise(F.btrim("line", F.lit(WHITE_SPACE)))
+    decoded = with_event(lines, F.when(F.expr(IS_FINISHED_OBJECT), trimmed))
     flaw = (
         F.when(F.isnull("json_text"), "ignored")
         .when(F.expr("json_text = ''"), "blank")

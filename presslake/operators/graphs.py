@@ -102,36 +102,41 @@ def page_rank(
     is worked out as one number and no iteration waits for a total.
     """
     arcs = _both_ways(checkpointed(links), "weight")
-    totals = nodes.unionByName(arcs, allowMissingColumns=True).groupBy("node")
-    nodes = checkpointed(totals.agg(F.expr("count(neighbour) AS degree"), F.expr("sum(weight) AS strength")))
+    totals = (
+        nodes.unionByName(arcs, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.expr("count(neighbour) AS degree"), F.expr("sum(weight) AS strength"))
+    )
+    # Iterations work on numbers rather than names. A hub's arcs are split into shards that each get its rank.
+    nodes = checkpointed(
+        totals.selectExpr("*", "monotonically_increasing_id() AS id", f"ceil(degree / {task_links}) AS shards")
+    )
     node_count, lonely_count = nodes.selectExpr("greatest(count(*), 1)", "count_if(degree = 0)").first()
-
-    # A hub's arcs are split into shards, each of which receives the hub's whole rank.
-    sharded = nodes.where("degree > 0").selectExpr("node", "strength", f"ceil(degree / {task_links}) AS shards")
     flows = (
-        arcs.join(sharded, "node")
-        .join(sharded.selectExpr("node AS neighbour", "shards AS target_shards"), "neighbour")
+        arcs.join(nodes, "node")
+        .join(nodes.selectExpr("node AS neighbour", "id AS target", "shards AS target_shards"), "neighbour")
         .selectExpr(
-            "node",
-            "pmod(xxhash64(neighbour), shards) AS shard",
+            "id",
+            "pmod(xxhash64(target), shards) AS shard",
             "weight / strength AS share",
-            "neighbour",
+            "target",
             "explode(sequence(0, target_shards - 1)) AS target_shard",
         )
     )
     even_part = 1 / node_count
-    ranks = sharded.select("node", F.expr("explode(sequence(0, shards - 1)) AS shard"), F.lit(even_part).alias("rank"))
+    ranks = nodes.where("degree > 0").selectExpr("id", "explode(sequence(0, shards - 1)) AS shard")
+    ranks = ranks.withColumn("rank", F.lit(even_part))
     # With the flows kept partitioned by their origin, each iteration shuffles only partial sums.
-    with cached(flows.repartition("node", "shard")) as flows:
+    with cached(flows.repartition("id", "shard")) as flows:
         for iteration in range(1, iterations + 1):
             even_part = (1 - damping + damping * lonely_count * even_part) / node_count
             ranks = (
-                flows.join(ranks.hint("shuffle_hash"), ["node", "shard"])
-                .groupBy("neighbour", "target_shard")
-                .agg(F.expr(f"{even_part:.17e} + {damping:.17e} * sum(rank * share)"))
-                .toDF("node", "shard", "rank")
+                flows.join(ranks.hint("shuffle_hash"), ["id", "shard"])
+                .groupBy("target", "target_shard")
+                .agg(even_part + damping * F.expr("sum(rank * share)"))
+                .toDF("id", "shard", "rank")
             )
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 ranks = checkpointed(ranks)
-    ranked = nodes.join(ranks.where("shard = 0"), "node", "left")
+    ranked = nodes.join(ranks.where("shard = 0"), "id", "left")
     return ranked.select("node", "degree", F.coalesce("rank", F.lit(even_part)).alias("rank"))

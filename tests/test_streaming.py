@@ -114,8 +114,8 @@ def test_offsets_are_forgotten_after_the_time_in_which_they_may_repeat(folder, t
     topic = FolderTopic(folder / "topic", repeat_seconds=1)
     table = live.UrlRegister(folder / "live")
     message = {"topic": "news-raw", "partition_no": 0, "message_value": event_line("x").encode()}
-    for offset in (1, 2):
-        time.sleep(1)
+    for offset, pause in [(1, 0), (2, 2.1)]:
+        time.sleep(pause)
         write_rows(tmp_path / f"topic/{offset}.parquet", [message | {"offset_no": offset}] * 3, MESSAGE)
         query = table.run(topic)
     assert values_of(table.read(), "message_count") == [2]
