@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from presslake.functions.text import SPACE, WORD_CHARACTER
-from presslake.functions.values import text_array
+from presslake.functions.values import let, text_array
 from presslake.lexicon import FINANCE, Lexicon
 
 MENTION_LIMIT = 20
@@ -35,11 +35,11 @@ def term_hits(lowered: Column | str, terms: Sequence[str]) -> Column:
 def mentioned_terms(hits: Column | str, terms: Sequence[str]) -> Column:
     """Those of ``terms`` that are among ``term_hits`` or open one of them, spelled as in ``terms``."""
 
-    def is_hit(term: Column) -> Column:
+    def is_hit(term: Column, found: Column) -> Column:
         opening = F.concat(F.lower(term), F.lit(" "))
-        return F.exists(hits, lambda hit: F.startswith(F.concat(hit, F.lit(" ")), opening))
+        return F.exists(found, lambda hit: F.startswith(F.concat(hit, F.lit(" ")), opening))
 
-    return _listed(F.filter(text_array(terms), is_hit))
+    return _listed(let(hits, lambda found: F.filter(text_array(terms), lambda term: is_hit(term, found))))
 
 
 def companies(text: Column | str, lexicon: Lexicon = FINANCE) -> Column:

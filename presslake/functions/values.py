@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "unknown"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it.
 
     Spark shares no subexpressions with lambda functions or between conditional branches.

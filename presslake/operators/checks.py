@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.dates import parse_iso
+from presslake.operators.rows import computed_once
 from presslake.schemas import BREAKDOWN_SECTIONS, COUNT_SECTIONS
 
 # The accepted sentiment labels and language codes, as SQL lists.
@@ -114,8 +115,7 @@ def _section_rules() -> Iterator[Rule]:
 
 def _source_rules() -> Iterator[Rule]:
     common = {"family": Family.COHERENCE, "dimension": "average_sentiment_by_source", "per_entry": True}
-    counted = """aggregate(articles_by_source, bigint(NULL),
-                           (found, other) -> if(other.value <=> entry.source, coalesce(other.count, 0), found))"""
+    counted = "get(_source_counts, int(array_position(_source_keys, coalesce('=' || entry.source, ''))) - 1)"
     yield Rule(
         name="source_sentiment_count_matches_source_count",
         passes=f"coalesce(entry.article_count, 0) = {counted}",
@@ -148,7 +148,7 @@ def _article_rules() -> Iterator[Rule]:
     )
     yield Rule(
         name="latest_article_unique_id",
-        passes="entry.article_id <> '' AND array_position(latest_articles.article_id, entry.article_id) = i + 1",
+        passes="entry.article_id <> '' AND array_position(_article_ids, entry.article_id) = i + 1",
         observed="entry.article_id",
         expected="'an id that no earlier entry has'",
         details="A missing or repeated id means that deduplication was skipped.",
@@ -219,6 +219,19 @@ RULES = (
 )
 
 
+def _lookups() -> dict[str, Column]:
+    """Lists that are built once per snapshot, for the rules that look things up for each entry.
+
+    Sources are listed last first, as the last entry of a source counts, and keyed so that null finds null.
+    """
+    return {
+        "_source_keys": F.expr("reverse(transform(articles_by_source, one -> coalesce('=' || one.value, '')))"),
+        "_source_counts": F.expr("reverse(transform(articles_by_source, one -> coalesce(one.count, 0)))"),
+        "_article_ids": F.col("latest_articles.article_id"),
+        "_published_at": F.transform("latest_articles.publication_timestamp", parse_iso),
+    }
+
+
 def with_checks(snapshots: DataFrame, rules: Sequence[Rule] = RULES, fields: Sequence[str] = CHECK_FIELDS) -> DataFrame:
     """Add ``checks``: the results of ``rules`` in order, as a list of structs of ``fields``."""
     lists = []
@@ -227,8 +240,9 @@ def with_checks(snapshots: DataFrame, rules: Sequence[Rule] = RULES, fields: Seq
         if entries_of:
             results = f"coalesce(flatten(transform({entries_of}, (entry, i) -> {results})), array())"
         lists.append(results)
-    dated = snapshots.withColumn("_published_at", F.transform("latest_articles.publication_timestamp", parse_iso))
-    return dated.withColumn("checks", F.expr(f"array_compact(concat({', '.join(lists)}))")).drop("_published_at")
+    checks = f"array_compact(concat({', '.join(lists)}))"
+    lookups = {name: lookup for name, lookup in _lookups().items() if name in checks}
+    return computed_once(snapshots, **lookups).withColumn("checks", F.expr(checks)).drop(*lookups)
 
 
 def check_rows(snapshots: DataFrame, key: str, family: Family | None = None) -> DataFrame:

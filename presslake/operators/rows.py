@@ -28,11 +28,13 @@ def first_per_key(frame: DataFrame, key: Sequence[str], order: Ordering) -> Data
 
 
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that later filters or Python helpers will use.
+    """Add costly columns that later filters, lambda functions or Python helpers will use.
 
     The optimiser copies a projected expression into each of those, which repeats the work. It copies
     nothing across a generator.
     """
+    if not columns:
+        return frame
     names = ", ".join(columns)
     return frame.withColumns(columns).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 

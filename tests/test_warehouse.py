@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from presslake.operators.checks import with_checks
 from presslake.operators.marts import VIEWS
 from presslake.plans.warehouse import export_dashboard, load_warehouse, upsert_runs
 from presslake.queries import warehouse_sql
@@ -91,6 +92,12 @@ def test_dashboard_export_of_gold_documents(folder, tmp_path):
     ) == [("failed", 6), ("passed", 0)]
 
 
+def test_dates_are_read_once_per_snapshot_rather_than_once_per_entry(spark, sample_dir, capsys):
+    with_checks(read_table(spark, sample_dir, "gold_snapshots")).explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert ["check_name" in step for step in steps if "regexp_replace" in step] == [False]
+
+
 def test_a_broken_gold_document_is_an_error(folder, tmp_path):
     # Cut off on purpose for the test.
     (tmp_path / "cut.json").write_text('{"generated_at": ')
