@@ -10,6 +10,7 @@ from presslake.functions.values import UNKNOWN
 from presslake.operators.events import decode_lines, decode_messages, with_event_fields
 from presslake.operators.rows import computed_once, first_per_key, with_group_values
 from presslake.operators.silver import BRONZE_ORDER, SILVER_ORDER, screen_lines
+from presslake.session import checkpointed
 
 _RETENTION_POLICY = r"\A([0-9]{1,5})_days\z"
 
@@ -60,7 +61,7 @@ def reconcile_layers(messages: DataFrame, lines: DataFrame, silver: DataFrame) -
 
 def id_collisions(silver: DataFrame) -> DataFrame:
     """The URLs that deduplication loses because an earlier, different URL has the same short id."""
-    per_url = (
+    per_url = checkpointed(
         silver.where("article_id <> '' AND url <> ''")
         .groupBy("article_id", "url")
         .agg(F.min(F.struct(*SILVER_ORDER, "title")).alias("first"), F.count("*").alias("row_count"))

@@ -83,7 +83,7 @@ def with_group_values(frame: DataFrame, key: Sequence[str], spread_by: str, **ag
     """Add aggregates of each row's group, as a window would, without gathering a group in one task.
 
     Rows are salted by ``spread_by``, and each group's values are copied to just the salts it has.
-    Keys must not be null.
+    Keys must not be null. ``frame`` is read twice.
     """
     salted = _salted(frame, spread_by)
     values = [value.alias(name) for name, value in aggregates.items()]

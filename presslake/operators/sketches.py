@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from presslake.functions.dates import parse_stamp
 from presslake.functions.values import UNKNOWN
 from presslake.operators.rows import computed_once, with_group_values
+from presslake.session import checkpointed
 
 # 2^15 registers give a standard error of about 0.6 percent.
 _HLL_PRECISION = 15
@@ -58,7 +59,7 @@ def heavy_keywords(articles: DataFrame, min_share: float = 0.0045) -> DataFrame:
 
     Partial sums shrink the shuffle to the vocabulary, as a sketch would, and leave no error at all.
     """
-    weights = (
+    weights = checkpointed(
         articles.selectExpr(f"coalesce(topic, '{UNKNOWN}') AS topic", "explode(keyword_frequency) AS (keyword, n)")
         .where("n > 0")
         .groupBy("topic", "keyword")

@@ -10,7 +10,7 @@ from presslake.functions.dates import STAMP_FORMAT
 from presslake.operators import gold
 from presslake.operators.silver import first_versions
 from presslake.schemas import INT, LONG, TEXT, record
-from presslake.session import cached
+from presslake.session import cached, checkpointed
 from presslake.sources.files import Location
 from presslake.sources.lake import read_silver, write_snapshot
 from presslake.sources.versions import StoredTable
@@ -32,6 +32,6 @@ def build_gold(silver: Location, output: Location, top_limit: int = gold.TOP_LIM
 def backfill_history(silver: Location, output: Location, top_limit: int = gold.TOP_LIMIT) -> DataFrame:
     """Replace the days that ``silver`` covers in the history table at ``output``, and return that table."""
     table = StoredTable(output, HISTORY, key=["day"])
-    with cached(gold.daily_counts(first_versions(read_silver(silver)))) as daily:
-        table.write(gold.history(daily, top_limit))
+    daily = checkpointed(gold.daily_counts(first_versions(read_silver(silver))))
+    table.write(gold.history(daily, top_limit))
     return table.read()

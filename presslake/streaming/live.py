@@ -192,6 +192,7 @@ class LiveGold(LiveTable):
 
     def changes(self, topic: Topic) -> DataFrame:
         decoded = decode_messages(topic.deliveries()).drop("json_text")
+        # Only the quarantine needs the original bytes.
         return decoded.withColumn("message_value", F.expr("if(reason IS NULL, NULL, message_value)"))
 
     def store(self, batch: DataFrame, tag: str) -> None:
