@@ -140,18 +140,18 @@ def rss_items(feed: Column) -> Column:
     return map_values(_rss_items, ArrayType(record(title=TEXT, url=TEXT, published_text=TEXT)), feed)
 
 
-def sitemap_entries(document: Column, element: str, needs_date: Column) -> Column:
-    """A sitemap's addresses in order, as cleaned ``(url, modified_text)``.
-
-    Where ``needs_date`` is true, only an ``element`` that opens with its address and date counts; elsewhere
-    every address does, without a date. They are found by pattern, so a cut-off document gives those it has.
-    """
+def _sitemap_entries(document: str, dated_element: str | None) -> list[tuple[str, ...]]:
     # An unclosed tag takes the rest of its line, or that would be searched again from every later tag.
     address, date = (f"<{tag}>(?:(.*?)</{tag}>|.*)" for tag in ("loc", "lastmod"))
-    plain, dated = re.compile(f"{address}()"), re.compile(rf"<{element}>\s*{address}(?:\s*{date})?")
+    pattern = rf"<{dated_element}>\s*{address}(?:\s*{date})?" if dated_element else f"{address}()"
+    entries = (found.groups() for found in re.finditer(pattern, document))
+    return [tuple(map(clean, entry)) for entry in entries if None not in entry]
 
-    def read_entries(text: str, with_date: bool) -> list[tuple[str, ...]]:
-        entries = (found.groups() for found in (dated if with_date else plain).finditer(text))
-        return [tuple(map(clean, entry)) for entry in entries if None not in entry]
 
-    return map_values(read_entries, ArrayType(record(url=TEXT, modified_text=TEXT)), document, needs_date)
+def sitemap_entries(document: Column, dated_element: Column) -> Column:
+    """A sitemap's addresses in order, as cleaned ``(url, modified_text)``.
+
+    Given a ``dated_element``, only such elements count that open with their address and date; where it is null,
+    every address does, without a date. They are found by pattern, so a cut-off document gives those it has.
+    """
+    return map_values(_sitemap_entries, ArrayType(record(url=TEXT, modified_text=TEXT)), document, dated_element)

@@ -41,7 +41,8 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
 
 def list_entries(frame: DataFrame, keep: Sequence[str], entries: Column | str) -> DataFrame:
     """One row per struct in a list: the columns ``keep``, ``position`` from 1, and the struct's fields."""
-    exploded = frame.select(*keep, F.posexplode(entries))
+    # A plain explode would make Spark compute every list a second time just to see that it isn't empty.
+    exploded = frame.select(*keep, F.posexplode_outer(entries)).where("pos IS NOT NULL")
     return exploded.selectExpr(*keep, "pos + 1 AS position", "col.*")
 
 

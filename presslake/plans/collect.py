@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.operators.collection import enrich_recurring, poll_events
-from presslake.operators.discovery import POLL_LIMIT, poll_candidates
+from presslake.operators.discovery import POLL_LIMIT, document_links, poll_candidates
 from presslake.operators.enrichment import EventOptions, archive_events
 from presslake.operators.events import event_json, event_totals
 from presslake.operators.extraction import latest_pages
@@ -18,12 +18,18 @@ from presslake.sources.json_files import publish_json, read_events, time_name
 from presslake.sources.seen import SeenUrls
 
 
+def discover(spark: SparkSession, data_dir: str, poll_limit: int = POLL_LIMIT) -> DataFrame:
+    """The articles to fetch of every poll in ``data_dir``."""
+    fetches, sources = read_spread(spark, data_dir, "index_fetches"), read_catalogue(spark, data_dir)
+    return poll_candidates(checkpointed(document_links(fetches, sources, poll_limit)), poll_limit)
+
+
 def collect_events(
     spark: SparkSession, data_dir: str, poll_limit: int = POLL_LIMIT, options: EventOptions = EventOptions()
 ) -> DataFrame:
     """An event for every candidate of every poll in ``data_dir``."""
     sources = read_catalogue(spark, data_dir)
-    candidates = checkpointed(poll_candidates(read_spread(spark, data_dir, "index_fetches"), sources, poll_limit))
+    candidates = checkpointed(discover(spark, data_dir, poll_limit))
     pages = latest_pages(read_table(spark, data_dir, "page_fetches"))
     return poll_events(enrich_recurring(candidates, pages, sources, options), options)
 

@@ -58,7 +58,7 @@ TABLES = {
 _BROADCAST_BYTES = 4 << 20
 # Spark makes no split smaller than this, although far less compressed text keeps a core busy.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_A_TASK = 256 << 10
+_BYTES_WORTH_A_TASK = 128 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from presslake.operators.collection import enrich_candidates, poll_events
-from presslake.operators.discovery import poll_candidates
+from presslake.operators.discovery import document_links, poll_candidates
 from presslake.operators.enrichment import EventOptions
 from presslake.operators.events import as_messages
 from presslake.operators.extraction import latest_pages
 from presslake.operators.rows import first_per_key
 from presslake.schemas import EVENT, INSTANT, INT, TEXT, record
-from presslake.session import cached, spilled
+from presslake.session import spilled
 from presslake.sources.files import Location, literal_glob
 from presslake.sources.inputs import TABLES, read_catalogue, read_table, spread, stream_parquet, table_path
 from presslake.sources.json_files import write_lines
@@ -63,16 +63,16 @@ class Collector:
         polls = stream_parquet(self._input("index_fetches"), TABLES["index_fetches"])
         return run_stream(polls, self.folder / "checkpoint", partial(self._emit, topic), every_seconds)
 
-    def _unseen(self, fetches: DataFrame, sources: DataFrame) -> DataFrame:
-        firsts = first_per_key(poll_candidates(fetches, sources, self.poll_limit), ["url"], _DISCOVERY_ORDER)
+    def _unseen(self, documents: DataFrame) -> DataFrame:
+        firsts = first_per_key(poll_candidates(documents, self.poll_limit), ["url"], _DISCOVERY_ORDER)
         return firsts.join(self.seen.read(), "url", "anti")
 
     def _emit(self, topic: Topic, fetches: DataFrame, tag: str) -> None:
         """Log, deliver, and only then mark as seen, so that a failed delivery is tried again."""
         spark = fetches.sparkSession
         sources = read_catalogue(spark, self.data_dir)
-        fetches = spread(fetches, self._input("index_fetches"))
-        with cached(fetches), spilled(self._unseen(fetches, sources)) as fresh:
+        links = document_links(spread(fetches, self._input("index_fetches")), sources, self.poll_limit)
+        with spilled(links) as documents, spilled(self._unseen(documents)) as fresh:
             if not (count := fresh.count()):
                 return
             pages = latest_pages(read_table(spark, self.data_dir, "page_fetches"))

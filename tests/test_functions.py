@@ -187,7 +187,7 @@ def test_long_repetitive_text_takes_linear_time(spark):
         urls.is_article_url(F.concat(F.lit("/news/"), value, F.lit("/x")), F.lit("section")),
         markup.anchors(value),
         markup.page_parts(value.cast("binary"), F.lit("")),
-        markup.sitemap_entries(value, "url", F.lit(False)),
+        markup.sitemap_entries(value, F.lit(None).cast("string")),
     ]
     started = time.monotonic()
     frame(spark, [{"value": piece * 200_000} for piece in pieces], record(value=TEXT)).select(expressions).collect()
