@@ -22,9 +22,13 @@ def _members(value: object, kind: type) -> list:
     return [member for member in (value if isinstance(value, list) else [value]) if isinstance(member, kind)]
 
 
+def _reject(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _nodes(block: str) -> list[dict]:
     try:
-        roots = _members(json.loads(block), dict)
+        roots = _members(json.loads(block, parse_constant=_reject), dict)
     except (ValueError, RecursionError):
         return []
     graphs = [root["@graph"] if isinstance(root.get("@graph"), list) else root for root in roots]

@@ -6,7 +6,6 @@ at a time is read in Python. Choosing among the results is left to the operators
 
 import re
 from collections.abc import Iterator
-from html import unescape
 from urllib.parse import urljoin
 from xml.etree import ElementTree
 
@@ -16,7 +15,7 @@ from pyspark.sql.types import ArrayType, MapType
 from presslake.functions.batches import map_values
 from presslake.functions.charsets import decode_body
 from presslake.functions.json_ld import NEWS_NODE, news_node
-from presslake.functions.text import clean
+from presslake.functions.text import clean, unescape
 from presslake.schemas import TEXT, TEXTS, record
 
 PAGE_PARTS = record(
@@ -30,7 +29,7 @@ PAGE_PARTS = record(
 )
 
 # HTML elements that have no content and no end tag.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _VALUE = r""" "[^"]*+" | '[^']*+' | [^\s>]*+ """
 _ATTRIBUTE = re.compile(rf"([^\s/=]+) (?: \s*=\s* ({_VALUE}) )?", re.VERBOSE)
@@ -47,14 +46,18 @@ _MARKUP = re.compile(
 )
 
 
-def _scan(page: str) -> Iterator[tuple]:
-    """Each stretch of text with the groups of the markup that follows it; comments fill no group."""
+def scan_markup(page: str) -> Iterator[tuple]:
+    """Each stretch of text with the markup that follows it, which is all None for a comment and at the end.
+
+    The tuples are ``(text, raw_tag, raw_attributes, raw_text, tag, attributes, self_closed)``. The raw parts
+    are those of a whole script or style element, and an end tag's name starts with a slash.
+    """
     width = _MARKUP.groups + 1
     cells = _MARKUP.split(page) + [None] * _MARKUP.groups
     return zip(*[iter(cells)] * width)
 
 
-def _attributes(source: str) -> dict[str, str]:
+def read_attributes(source: str) -> dict[str, str]:
     pairs = _ATTRIBUTE.findall(source)
     return {name.lower(): unescape(value[1:-1] if value[:1] in "\"'" else value) for name, value in pairs}
 
@@ -63,18 +66,18 @@ def _page_parts(body: bytes, header_charset: str | None) -> tuple:
     pieces = {"title": [], "h1": [], "h2": [], "p": []}
     meta, blocks, open_elements = {}, [], []
     _, _, page = decode_body(body, header_charset)
-    for text, raw_tag, raw_attributes, raw_text, tag, attributes, self_closed in _scan(page):
+    for text, raw_tag, raw_attributes, raw_text, tag, attributes, self_closed in scan_markup(page):
         if text and open_elements and open_elements[-1] in pieces:
             pieces[open_elements[-1]].append(unescape(text))
         name = (tag or raw_tag or "").lower()
         if raw_tag:
-            if name == "script" and _attributes(raw_attributes).get("type") == "application/ld+json":
+            if name == "script" and read_attributes(raw_attributes).get("type") == "application/ld+json":
                 blocks.append(raw_text.strip())
         elif name == "meta":
-            found = _attributes(attributes)
+            found = read_attributes(attributes)
             if found.get("content"):
                 meta[(found.get("property") or found.get("name", "")).lower()] = clean(found["content"])
-        elif tag and not self_closed and name.lstrip("/") not in _VOID:
+        elif tag and not self_closed and name.lstrip("/") not in VOID_ELEMENTS:
             if name[0] == "/":
                 del open_elements[-1:]
             else:
@@ -96,10 +99,10 @@ def page_parts(body: Column, header_charset: Column) -> Column:
 def _anchors(page: str) -> list[tuple[str, str]]:
     anchors, pieces = [], []
     href, start = None, 0
-    for text, _, _, raw_text, tag, attributes, _ in _scan(page):
+    for text, _, _, raw_text, tag, attributes, _ in scan_markup(page):
         if href:
             pieces += unescape(text), raw_text or ""
-        if tag in ("a", "A") and (target := _attributes(attributes).get("href")):
+        if tag in ("a", "A") and (target := read_attributes(attributes).get("href")):
             href, start = target, len(pieces)
         elif tag in ("/a", "/A") and href:
             anchors.append((href, clean(" ".join(pieces[start:]))))

@@ -1,6 +1,7 @@
 """Cleaning, summarising and cutting article text."""
 
 import html
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,10 +22,18 @@ SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 # The literal letter beyond U+FFFF makes Java's look-behind step back over whole code points.
 WORD_CHARACTER = "[\\w\\p{L}\\p{N}\U00010000]"
 
+# Eight digits are already beyond the last code point, and Python refuses to convert thousands of them.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+
+def unescape(value: str) -> str:
+    """HTML character references decoded once. A number that is no code point, however long, becomes U+FFFD."""
+    return html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", value)) if "&" in value else value
+
 
 def clean(value: str) -> str:
     """``clean_text`` for helpers that already hold the value in Python."""
-    return " ".join(html.unescape(value).split())
+    return " ".join(unescape(value).split())
 
 
 def clean_text(text: Column) -> Column:
