@@ -1,16 +1,14 @@
 """Graph algorithms on DataFrames: co-occurrence, connected components and PageRank."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from presslake.operators.rows import SALT, for_each_salt, salted, salted_lookup, salts_seen
 from presslake.session import cached, checkpointed
 
 # Lists up to this length are paired within their row; the collector's own never exceed it.
 BLOCK_SIZE = 80
-# The most links that one task is given to finish, or to hold for one node.
+# The most links that one task holds for one node.
 TASK_LINKS = 200_000
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -48,49 +46,39 @@ def _both_ways(links: DataFrame, *keep: str) -> DataFrame:
     return links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", *keep)
 
 
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
-    """For links ``(a, b)`` between text nodes: each linked ``node`` and its ``component``, one of its nodes.
+def connected_components(links: DataFrame) -> DataFrame:
+    """For links ``(a, b)``: each linked ``node`` and its ``component``, which is one of its nodes.
 
-    Each pass merges every node into the neighbour with the least of a fresh hash, which removes a constant
-    share of nodes however long the chains are (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Once no more than ``task_links`` links are left, one task joins up the rest.
+    Each pass merges every node into its least neighbour, until no links are left (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). Passes take turns in what is least: the nodes' own order
+    closes a star around its least node at once, and a fresh hash removes a constant share of any chain.
     """
     merges = []
-    links = checkpointed(links)
-    while links.count() > task_links:
-        merges.append(checkpointed(_leaders(links, seed=len(merges))))
-        renamed = links.join(merges[-1].toDF("a", "x"), "a").join(merges[-1].toDF("b", "y"), "b")
-        links = checkpointed(renamed.where("x <> y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct())
+    links = checkpointed(links.select("a", "b"))
+    while not (merges and links.isEmpty()):
+        arcs = salted(_both_ways(links), "neighbour")
+        merges.append(checkpointed(arcs.groupBy("node").agg(_leader(len(merges)), salts_seen())))
+        # Each arc learns the leader of its own end; the two arcs of a link then meet under the link's key.
+        ends = arcs.join(for_each_salt(merges[-1]), ["node", SALT])
+        renamed = ends.groupBy(F.least("node", "neighbour"), F.greatest("node", "neighbour")).agg(
+            F.min("leader").alias("a"), F.max("leader").alias("b")
+        )
+        links = checkpointed(renamed.where("a <> b").select("a", "b").distinct())
 
-    labels = checkpointed(links.select("a", "b").coalesce(1).mapInArrow(_join_up, "node string, component string"))
+    labels = merges.pop().selectExpr("node", "leader AS component")
     for merge in reversed(merges):
-        followed = merge.join(labels.toDF("leader", "component"), "leader", "left")
-        labels = checkpointed(followed.selectExpr("node", "coalesce(component, leader) AS component"))
-    return labels
+        followed = salted_lookup(merge.select("node", "leader"), labels.toDF("leader", "component"), "leader", "node")
+        labels = followed.selectExpr("node", "coalesce(component, leader) AS component")
+    return checkpointed(labels) if merges else labels
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
+def _leader(turn: int) -> Column:
     def drawn(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("lot"), F.col(name).alias("leader"))
-
-    luckiest = F.min(F.least(drawn("node"), drawn("neighbour")))
-    return _both_ways(links).groupBy("node").agg(luckiest["leader"].alias("leader"))
-
-
-def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
+        return F.struct(F.xxhash64(F.lit(turn), name).alias("lot"), F.col(name).alias("leader"))
 
-    for batch in batches:
-        for a, b in zip(*(column.to_pylist() for column in batch.columns)):
-            parents[root(a)] = root(b)
-    if parents:
-        yield pa.record_batch({"node": list(parents), "component": [root(node) for node in parents]})
+    if turn % 2 == 0:
+        return F.min(F.least("node", "neighbour")).alias("leader")
+    return F.min(F.least(drawn("node"), drawn("neighbour")))["leader"].alias("leader")
 
 
 def page_rank(
@@ -101,20 +89,22 @@ def page_rank(
     A node without links gives its rank evenly to all. All such nodes have the same rank, so what they give
     is worked out as one number and no iteration waits for a total.
     """
-    arcs = _both_ways(checkpointed(links), "weight")
+    arcs = salted(_both_ways(checkpointed(links), "weight"), "neighbour")
     totals = (
         nodes.unionByName(arcs, allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.expr("count(neighbour) AS degree"), F.expr("sum(weight) AS strength"))
+        .agg(F.expr("count(neighbour) AS degree"), F.expr("sum(weight) AS strength"), salts_seen())
     )
     # Iterations work on numbers rather than names. A hub's arcs are split into shards that each get its rank.
     nodes = checkpointed(
         totals.selectExpr("*", "monotonically_increasing_id() AS id", f"ceil(degree / {task_links}) AS shards")
     )
     node_count, lonely_count = nodes.selectExpr("greatest(count(*), 1)", "count_if(degree = 0)").first()
+    copies = for_each_salt(nodes)
+    targets = copies.selectExpr("node AS neighbour", "id AS target", "shards AS target_shards", SALT)
     flows = (
-        arcs.join(nodes, "node")
-        .join(nodes.selectExpr("node AS neighbour", "id AS target", "shards AS target_shards"), "neighbour")
+        salted(arcs.join(copies, ["node", SALT]), "node")
+        .join(targets, ["neighbour", SALT])
         .selectExpr(
             "id",
             "pmod(xxhash64(target), shards) AS shard",

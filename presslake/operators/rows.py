@@ -9,7 +9,9 @@ from presslake.session import checkpointed
 
 type Ordering = Sequence[Column | str]
 
-_SALTS = 1024
+SALT = "_salt"
+# As many as a long has bits, so that the salts of a group are summed up in one number.
+_SALTS = 64
 
 
 def top_per_key(frame: DataFrame, key: Sequence[str], order: Ordering, limit: int, rank: str = "rank") -> DataFrame:
@@ -76,24 +78,57 @@ def numbered_per_key(frame: DataFrame, key: str, order: Ordering, name: str = "p
     return chunks.join(shifts, [key, "_chunk"]).selectExpr(*frame.columns, f"_serial + _shift AS {name}")
 
 
-def _salted(frame: DataFrame, spread_by: str) -> DataFrame:
-    return frame.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+def salt_of(*spread_by: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)).cast("int")
 
 
-def with_group_values(frame: DataFrame, key: Sequence[str], spread_by: str, **aggregates: Column) -> DataFrame:
+def salted(frame: DataFrame, spread_by: str) -> DataFrame:
+    """Add the column ``SALT``, which deals the rows of one key out by their ``spread_by``."""
+    return frame.withColumn(SALT, salt_of(spread_by))
+
+
+def salts_seen() -> Column:
+    """The aggregate that notes which salts a group has, for ``for_each_salt``."""
+    return F.expr(f"bit_or(shiftleft(1L, {SALT})) AS _salts")
+
+
+def for_each_salt(groups: DataFrame) -> DataFrame:
+    """Copy each group's row to just its ``salts_seen``, ready to be joined with the salted rows."""
+    copies = groups.withColumn(SALT, F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    return copies.where(f"bit_get(_salts, {SALT}) = 1").drop("_salts")
+
+
+def with_group_values(
+    frame: DataFrame,
+    key: Sequence[str],
+    spread_by: str,
+    having: str = "true",
+    how: str = "inner",
+    **aggregates: Column,
+) -> DataFrame:
     """Add aggregates of each row's group, as a window would, without gathering a group in one task.
 
-    Rows are salted by ``spread_by``, and each group's values are copied to just the salts it has.
-    Keys must not be null. ``frame`` is read twice.
+    Groups with a null key, or whose aggregates fail ``having``, are left out, or get nulls if ``how`` is "left".
+    ``frame`` is read twice.
     """
-    salted = _salted(frame, spread_by)
+    rows = salted(frame, spread_by)
     values = [value.alias(name) for name, value in aggregates.items()]
-    groups = salted.groupBy(*key).agg(F.collect_set("_salt").alias("_salt"), *values)
-    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*key, "_salt"]).drop("_salt")
+    groups = rows.groupBy(*key).agg(salts_seen(), *values).where(having)
+    return rows.join(for_each_salt(groups), [*key, SALT], how).drop(SALT)
+
+
+def salted_lookup(frame: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+    """Join a table with few rows per key, splitting hot keys of ``frame`` by ``spread_by``."""
+    salt = unused_name(frame, "salt")
+    rows = frame.withColumn(salt, salt_of(spread_by))
+    copies = rows.select(key, salt).distinct().join(lookup, key)
+    return rows.join(copies, [key, salt], how).drop(salt)
 
 
-def salted_lookup(frame: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a table with one row per key, splitting hot keys of ``frame`` by ``spread_by``."""
-    salted = _salted(frame, spread_by)
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+def unused_name(frame: DataFrame, stem: str) -> str:
+    """A name for a working column that none of ``frame``'s columns has."""
+    taken = {name.lower() for name in frame.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -46,7 +46,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not _is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="presslake-")
+        scratch = Location(spark, f"file://{tempfile.gettempdir()}/presslake-{uuid.uuid4().hex}")
+        scratch.make_temporary_folder()
+        folder = scratch.path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -75,6 +77,35 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def _read_back(frame: DataFrame, table: Location) -> DataFrame:
+    # The table replaces the plan, so its shuffle files can go now rather than at some garbage collection.
+    with session_setting(table.spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        frame.write.parquet(table.path)
+    return table.spark.read.schema(frame.schema).parquet(literal_glob(table.path))
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` read back from a table in the shared folder that lasts as long as the application.
+
+    Unlike a checkpoint it is stored by column, so it is small and later steps read only what they use.
+    """
+    return _read_back(frame, work_folder(frame.sparkSession) / "table")
+
+
 @contextmanager
 def spilled(frame: DataFrame) -> Iterator[DataFrame]:
     """``frame`` read back from a table in the shared folder that lasts as long as the block.
@@ -83,5 +114,4 @@ def spilled(frame: DataFrame) -> Iterator[DataFrame]:
     """
     spark = frame.sparkSession
     with staged(Location(spark, shared_folder(spark)), "presslake") as table:
-        frame.write.parquet(table.path)
-        yield spark.read.schema(frame.schema).parquet(literal_glob(table.path))
+        yield _read_back(frame, table)

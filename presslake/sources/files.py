@@ -44,6 +44,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system's scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     @property
     def parent(self) -> Self:
         return type(self)(self.spark, self._system.makeQualified(self._path).getParent().toString())
@@ -79,6 +84,14 @@ class Location:
     def touch(self) -> None:
         self._system.create(self._path).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file that must not exist yet."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def discard(self) -> None:
         """Remove this file or folder. Only for one that the running job has named and made itself."""
         self._system.delete(self._path, True)

@@ -29,7 +29,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
     pairs = [*pairwise(chain), *((star[0], leaf) for leaf in star[1:]), ("x", "y")]
     links = frame(spark, [{"a": a, "b": b} for a, b in pairs], LINK).drop("weight")
     members = defaultdict(list)
-    for node, component in values_of(graphs.connected_components(links, task_links=5), "node", "component"):
+    for node, component in values_of(graphs.connected_components(links), "node", "component"):
         members[component].append(node)
     assert sorted(members.values()) == [sorted(chain), sorted(star), ["x", "y"]]
 
