@@ -1,0 +1,31 @@
+"""Binary files that tasks stream to and from a shared file system.
+
+A task writes under a name of its own and reports it in a manifest that Spark commits. What a lost or repeated
+task leaves behind is in no manifest and is never read, so nothing needs to be renamed or removed.
+"""
+
+import uuid
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def _resolved(uri: str) -> tuple[fs.FileSystem, str]:
+    if uri.startswith("file:") or "://" not in uri:
+        return fs.LocalFileSystem(), uri.removeprefix("file:").removeprefix("//")
+    return fs.FileSystem.from_uri(uri)
+
+
+def attempt_name(stem: str) -> str:
+    return f"{stem}-{uuid.uuid4().hex[:12]}"
+
+
+def create_blob(uri: str) -> pa.NativeFile:
+    system, path = _resolved(uri)
+    system.create_dir(path.rpartition("/")[0])
+    return system.open_output_stream(path, compression=None, buffer_size=1 << 20)
+
+
+def open_blob(uri: str) -> pa.NativeFile:
+    system, path = _resolved(uri)
+    return system.open_input_file(path)
