@@ -16,19 +16,22 @@ from presslake.operators.dashboard import search
 from presslake.operators.discovery import POLL_LIMIT
 from presslake.operators.enrichment import EventOptions
 from presslake.operators.gold import TOP_LIMIT
+from presslake.operators.governance import schema_drift
 from presslake.operators.marts import VIEWS
 from presslake.operators.silver import first_versions
 from presslake.plans import bronze, collect, gold, silver
 from presslake.plans.hourly import RETRY_DELAY_SECONDS, STAGES, HourlyRun
 from presslake.plans.models import LABEL_COLUMNS, EditorModel
-from presslake.plans.warehouse import export_dashboard, load_warehouse
+from presslake.plans.publish import LAYERS, publish_layer
+from presslake.plans.warehouse import export_dashboard, load_gold
 from presslake.queries.catalogue import QUERIES
 from presslake.session import build_session
 from presslake.sources.files import Location
-from presslake.sources.inputs import read_spread, read_table
-from presslake.sources.json_files import FILE_FORMATS, LINES_PER_FILE
-from presslake.sources.lake import read_silver, read_snapshots
+from presslake.sources.inputs import BYTES_PER_BATCH, read_spread, read_table
+from presslake.sources.json_files import FILE_FORMATS
+from presslake.sources.lake import read_bronze, read_silver, read_snapshots
 from presslake.sources.topics import RAW_TOPIC, FolderTopic, KafkaTopic, Topic
+from presslake.sources.versions import Versions
 from presslake.sources.warehouse import Warehouse
 from presslake.streaming import live
 from presslake.streaming.bronze import FLUSH_SECONDS, BronzeWriter
@@ -79,6 +82,7 @@ _TOP_LIMIT = _number("--top-limit", "entries in each list", TOP_LIMIT)
 _ROWS = _number("--rows", "rows to print", 20)
 _FORMAT = _option("--format", "JSON Lines or JSON arrays", choices=FILE_FORMATS, default="jsonl")
 _ONCE = _option("--once", "drain what is there and stop", action="store_true")
+_JOURNAL = _option("--journal", "record what each snapshot does to the warehouse", action="store_true")
 _EVENTS = (
     _number("--content-limit", "characters of content to store; 0 keeps all", CONTENT_LIMIT),
     _number("--digest-length", "hex digits of the URL digest in an article id", DIGEST_LENGTH),
@@ -88,8 +92,7 @@ _TOPIC = (
     _option("--topic", f"name of the event topic (default: {RAW_TOPIC})", default=RAW_TOPIC),
     _option("--kafka", "bootstrap servers, if the topic is on Kafka"),
     _option("--topic-folder", "folder or .parquet table of messages, if it is not"),
-    _option("--files-per-batch", "most files of a topic folder to read at a time", type=int),
-    _option("--repeat-seconds", "how long a topic folder may go on repeating a message (default: for ever)", type=int),
+    _number("--bytes-per-batch", "most bytes of a topic folder to read at a time", BYTES_PER_BATCH),
 )
 
 
@@ -97,7 +100,7 @@ def _topic(spark: SparkSession, args: Arguments, default_folder: str | None = No
     if args.kafka:
         return KafkaTopic(spark, args.kafka, args.topic, **kafka_settings)
     if folder := args.topic_folder or default_folder:
-        return FolderTopic(Location(spark, folder), args.topic, args.files_per_batch, args.repeat_seconds)
+        return FolderTopic(Location(spark, folder), args.topic, args.bytes_per_batch)
     raise SystemExit("give --kafka or --topic-folder")
 
 
@@ -127,6 +130,7 @@ def _instant(text: str) -> datetime:
     _number("--poll-limit", "articles per source and poll", STREAM_POLL_LIMIT),
     _number("--retry-delay", "seconds before a failed stage's one retry", RETRY_DELAY_SECONDS),
     _TOP_LIMIT,
+    _JOURNAL,
     *_EVENTS,
     *_TOPIC,
 )
@@ -134,7 +138,8 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     """Run the five stages from collection to the warehouse."""
     topic = _topic(spark, args, default_folder=f"{args.lake}/topic")
     options = _event_options(args, "streaming")
-    hourly = HourlyRun(args.data, Location(spark, args.lake), topic, args.poll_limit, args.top_limit, options)
+    lake = Location(spark, args.lake)
+    hourly = HourlyRun(args.data, lake, topic, args.poll_limit, args.top_limit, options, args.journal)
     hourly.run(args.stage or STAGES, args.retry_delay)
 
 
@@ -159,6 +164,7 @@ def _enrich(spark: SparkSession, args: Arguments) -> None:
     _option("--already-seen", "JSON list or .parquet table of URLs never to emit"),
     _number("--poll-limit", "articles per source and poll", STREAM_POLL_LIMIT),
     _number("--every", "seconds between looks for new polls", POLL_SECONDS),
+    _number("--poll-bytes", "most bytes of polls to read at a time; 0 if a poll may span files", BYTES_PER_BATCH),
     _ONCE,
     *_EVENTS,
     *_TOPIC,
@@ -167,7 +173,8 @@ def _collect_stream(spark: SparkSession, args: Arguments) -> None:
     """Send each newly discovered URL to the topic, once."""
     already_seen = args.already_seen and Location(spark, args.already_seen)
     options = _event_options(args, "streaming")
-    collector = Collector(args.data, Location(spark, args.state), args.poll_limit, options, already_seen)
+    state = Location(spark, args.state)
+    collector = Collector(args.data, state, args.poll_limit, options, already_seen, args.poll_bytes)
     collector.run(_topic(spark, args), None if args.once else args.every).awaitTermination()
 
 
@@ -184,7 +191,7 @@ def _merge_seen(spark: SparkSession, args: Arguments) -> None:
     _OUTPUT,
     _number("--batch-size", "waiting Kafka messages that start a flush", KafkaTopic.batch_size),
     _number("--flush-seconds", "longest wait before a flush", FLUSH_SECONDS),
-    _number("--object-size", "most messages in one object", LINES_PER_FILE),
+    _option("--object-size", "most messages in one object (default: as many as fit its bytes)", type=int),
     _option("--start-at", "where a new Kafka stream begins", choices=("earliest", "latest"), default="earliest"),
     _ONCE,
     *_TOPIC,
@@ -231,12 +238,12 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     gold.backfill_history(*_in_and_out(spark, args), args.top_limit)
 
 
-@_job("warehouse", _GOLD, _OUTPUT, _option("--jdbc-url", "also mirror everything to this database"), _ROWS)
+@_job("warehouse", _GOLD, _OUTPUT, _JOURNAL, _option("--jdbc-url", "also mirror everything to this database"), _ROWS)
 def _warehouse(spark: SparkSession, args: Arguments) -> int:
     """Load gold snapshots into the warehouse. Exits with 1 after listing any that were rejected."""
     snapshots, output = _in_and_out(spark, args)
     warehouse = Warehouse(output)
-    rejected = load_warehouse(read_snapshots(snapshots), warehouse)
+    rejected = load_gold(snapshots, warehouse, args.journal)
     if args.jdbc_url:
         warehouse.copy_to_database(args.jdbc_url)
     if rejected.isEmpty():
@@ -261,10 +268,36 @@ def _view(spark: SparkSession, args: Arguments) -> None:
 @_job("sql", _option("statement", "a Spark SQL query"), _WAREHOUSE, _ROWS)
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Print the result of a query over the warehouse's tables and views."""
-    Warehouse(Location(spark, args.warehouse)).register()
+    Warehouse(Location(spark, args.warehouse)).open_views()
     _show(spark.sql(args.statement), args)
 
 
+@_job("journal", _WAREHOUSE, _ROWS)
+def _journal(spark: SparkSession, args: Arguments) -> None:
+    """Print the latest entries of the warehouse's load journal."""
+    _show(Warehouse(Location(spark, args.warehouse)).journal().orderBy("delivery_id", ascending=False), args)
+
+
+@_job(
+    "publish",
+    _path("--store", "bucket or folder to publish to"),
+    *(_option(f"--{name}", f"the {name} zone or its .parquet table") for name in LAYERS),
+    *(_option(f"--{name}-prefix", f"where in the store it goes (default: {name})", default=name) for name in LAYERS),
+)
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Put layers of the lake on a store that cannot rename. Other jobs can take them as their input."""
+    for name, layer in LAYERS.items():
+        if source := getattr(args, name):
+            publish_layer(layer, Location(spark, source), Location(spark, args.store) / getattr(args, f"{name}_prefix"))
+
+
+@_job("replaced", _path("--table", "folder of a warehouse, or of a compacted or live table"))
+def _replaced(spark: SparkSession, args: Arguments) -> None:
+    """List a table's replaced versions, which can be deleted once their readers have finished."""
+    for version in Versions(Location(spark, args.table)).replaced():
+        print(version)
+
+
 @_job("search", _option("terms", "texts to look for, in any case", nargs="+"), _SILVER, _ROWS)
 def _search(spark: SparkSession, args: Arguments) -> None:
     """Print the articles whose source, topic, sentiment or title holds one of the terms."""
@@ -278,6 +311,19 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
     _show(bronze.audit_lines(*_in_and_out(spark, args)).groupBy("outcome").sum("line_count"), args)
 
 
+@_job("audit-silver", _SILVER, _path("--output", "folder of the table of verdicts"), _ROWS)
+def _audit_silver(spark: SparkSession, args: Arguments) -> None:
+    """Check every silver article's completeness, validity and lineage, and store the verdicts."""
+    _show(silver.audit_silver(*_in_and_out(spark, args)).groupBy("status", "failed_checks").count(), args)
+
+
+@_job("drift", _BRONZE, _ROWS)
+def _drift(spark: SparkSession, args: Arguments) -> None:
+    """Print the fields of the raw events that silver would lose, as unknown or of the wrong type."""
+    lost = schema_drift(read_bronze(Location(spark, args.input))).where("status IN ('unknown', 'wrong_type')")
+    _show(lost.orderBy("event_count", ascending=False), args)
+
+
 @_job(
     "sweep",
     _BRONZE,

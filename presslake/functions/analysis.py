@@ -1,6 +1,6 @@
 """Keywords, tone, importance and topic of an article. Each is computed within its row, without a shuffle.
 
-All functions here take text that is already lower-cased, so that one pass serves them all.
+A parameter named ``lowered`` takes text that is already lower-cased, so that one pass serves several functions.
 """
 
 import re
@@ -13,23 +13,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from presslake.functions.batches import map_values
+from presslake.functions.text import clean
 from presslake.functions.values import let, text_array
 from presslake.lexicon import FINANCE, Lexicon
-from presslake.schemas import INT, TEXT, record
+from presslake.schemas import INT, TEXT, TEXTS, record
 
 TAG_LIMIT = 8
 KEYWORD_LIMIT = 15
 NEUTRAL_BAND = 0.15
 
+_TOKEN_LENGTH = 3
+_TAG_LENGTH = 4
 _LETTERS = "a-zÀ-ÿ"
 # All these letters are in Latin-1, so a byte table finds words faster than a pattern does.
 _BLANK_NON_LETTERS = re.sub(f"[^{_LETTERS}]".encode("latin-1"), b" ", bytes(range(256)))
 _RANKED_WORDS = ArrayType(record(word=TEXT, occurrences=INT))
+_PROFILE = record(
+    parts=TEXTS,
+    cleaned=TEXTS,
+    tags=TEXTS,
+    keywords=_RANKED_WORDS,
+    token_count=INT,
+    positive_count=INT,
+    negative_count=INT,
+)
 
 
 def tokens(lowered: Column | str) -> Column:
     """The runs of three or more Latin letters, in order."""
-    return F.regexp_extract_all(lowered, F.lit(f"[{_LETTERS}]{{3,}}"), 0)
+    return F.regexp_extract_all(lowered, F.lit(f"[{_LETTERS}]{{{_TOKEN_LENGTH},}}"), 0)
+
+
+def _count_words(lowered: str) -> Counter:
+    return Counter(lowered.encode("latin-1", "replace").translate(_BLANK_NON_LETTERS).decode("latin-1").split())
+
+
+def _leading(ranked: list[tuple[str, int]], min_length: int, limit: int, skipped: frozenset[str]) -> list[tuple]:
+    return list(islice(((word, n) for word, n in ranked if len(word) >= min_length and word not in skipped), limit))
 
 
 def top_words(lowered: Column, min_length: int, limit: int, stopwords: Sequence[str]) -> Column:
@@ -41,19 +61,43 @@ def top_words(lowered: Column, min_length: int, limit: int, stopwords: Sequence[
     skipped = frozenset(stopwords)
 
     def most_frequent(text: str) -> list[tuple[str, int]]:
-        words = text.encode("latin-1", "replace").translate(_BLANK_NON_LETTERS).decode("latin-1").split()
-        ranked = Counter(words).most_common()
-        return list(islice(((word, n) for word, n in ranked if len(word) >= min_length and word not in skipped), limit))
+        return _leading(_count_words(text).most_common(), min_length, limit, skipped)
 
     return map_values(most_frequent, _RANKED_WORDS, lowered)
 
 
 def ranked_tags(lowered: Column, lexicon: Lexicon = FINANCE) -> Column:
-    return top_words(lowered, 4, TAG_LIMIT, lexicon.stopwords)
+    return top_words(lowered, _TAG_LENGTH, TAG_LIMIT, lexicon.stopwords)
 
 
 def ranked_keywords(lowered: Column, lexicon: Lexicon = FINANCE) -> Column:
-    return top_words(lowered, 3, KEYWORD_LIMIT, lexicon.stopwords)
+    return top_words(lowered, _TOKEN_LENGTH, KEYWORD_LIMIT, lexicon.stopwords)
+
+
+def word_profile(parts: Column, tag_text: Column, lexicon: Lexicon = FINANCE, is_raw: bool = False) -> Column:
+    """All that needs Python of an article's title, subtitle and content, from one count of their words.
+
+    Text that ``is_raw`` is cleaned first and returned as ``parts``. The struct also has the parts ``cleaned`` once
+    more; ``tags``, which come from ``tag_text`` unless that is null; ``keywords``; and those of ``tone_counts``.
+    """
+    skipped = frozenset(lexicon.stopwords)
+    tones = [{word for word in listed if len(word) >= _TOKEN_LENGTH} for listed in (lexicon.positive, lexicon.negative)]
+
+    def profile(parts: list[str | None], tag_text: str | None) -> tuple:
+        parts = [clean(part or "") if is_raw else part or "" for part in parts]
+        counts = _count_words(" ".join(parts).lower())
+        ranked = counts.most_common()
+        tag_words = ranked if tag_text is None else _count_words(tag_text.lower()).most_common()
+        return (
+            parts if is_raw else None,
+            [part if is_raw and "&" not in part else clean(part) for part in parts],
+            [word for word, _ in _leading(tag_words, _TAG_LENGTH, TAG_LIMIT, skipped)],
+            _leading(ranked, _TOKEN_LENGTH, KEYWORD_LIMIT, skipped),
+            sum(n for word, n in ranked if len(word) >= _TOKEN_LENGTH),
+            *(sum(counts[word] for word in listed & counts.keys()) for listed in tones),
+        )
+
+    return map_values(profile, _PROFILE, parts, tag_text)
 
 
 def tone_counts(lowered: Column | str, lexicon: Lexicon = FINANCE) -> Column:

@@ -25,8 +25,10 @@ def _listed(mentions: Column) -> Column:
     return F.slice(F.sort_array(F.array_distinct(mentions)), 1, MENTION_LIMIT)
 
 
-def term_hits(lowered: Column | str, terms: Sequence[str]) -> Column:
-    """The longest of ``terms`` at each word of a lower-cased text, from one pass for any number of terms."""
+def term_hits(text: Column | str, terms: Sequence[str]) -> Column:
+    """The longest of ``terms``, lower-cased, at each word of a text, from one pass for any number of terms."""
+    # This one letter would be lower-cased to a letter and a mark, and a mark counts as the end of a word.
+    lowered = F.lower(F.replace(text, F.lit("İ"), F.lit("I")))
     longest_first = sorted({term.lower() for term in terms}, key=lambda term: (-len(term), term))
     pattern = f"[^{WORD_CHARACTER}](?=({_any_of(longest_first)}){_WORD_END})"
     return F.array_distinct(F.regexp_extract_all(F.concat(F.lit(" "), lowered), F.lit(pattern), 1))

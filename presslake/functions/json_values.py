@@ -17,6 +17,8 @@ from presslake.schemas import DOUBLE, EVENT_FIELDS, FLAG, INT, TEXT
 # How schema_of_variant names the JSON values that a column type accepts. Doubles accept any number.
 _JSON_TYPES = {TEXT: "STRING", FLAG: "BOOLEAN", INT: "BIGINT"}
 _CONTAINERS = {ArrayType: "array<variant>", MapType: "map<string, variant>"}
+# A variant holds 128 MiB, and takes less than five times the bytes of its JSON text.
+ALWAYS_PARSED_BYTES = 24 << 20
 
 
 def parse_strict(text: Column | str) -> Column:
@@ -35,6 +37,11 @@ def parse_strict(text: Column | str) -> Column:
     return let(sealed, unseal)
 
 
+def why_unparsed(text: str) -> str:
+    """SQL for why ``parse_strict`` gave null. A huge text may be valid all the same, so it isn't called bad."""
+    return f"if(octet_length({text}) > {ALWAYS_PARSED_BYTES}, 'too_large', 'bad_json')"
+
+
 def starts_object(text: Column | str) -> Column:
     """Whether a valid JSON text is an object."""
     return F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{"))

@@ -26,6 +26,7 @@ PAGE_PARTS = record(
     meta=MapType(TEXT, TEXT),
     json_ld_blocks=TEXTS,
     node=NEWS_NODE,
+    recleaned_node=NEWS_NODE,
 )
 
 # HTML elements that have no content and no end tag.
@@ -85,13 +86,15 @@ def _page_parts(body: bytes, header_charset: str | None) -> tuple:
     meta.pop("", None)
     paragraphs = list(filter(None, map(clean, pieces.pop("p"))))
     headings = [clean(" ".join(heading)) for heading in pieces.values()]
-    return *headings, paragraphs, list(meta.items()), list(filter(None, blocks)), news_node(blocks)
+    node = news_node(blocks)
+    return *headings, paragraphs, list(meta.items()), list(filter(None, blocks)), node, node and tuple(map(clean, node))
 
 
 def page_parts(body: Column, header_charset: Column) -> Column:
     """Decode a page and split it into a ``PAGE_PARTS`` struct.
 
-    Text belongs only to the innermost open element, so an inline link is no part of its paragraph.
+    Text belongs only to the innermost open element, so an inline link is no part of its paragraph. Sites often
+    escape structured data twice, which ``recleaned_node`` undoes.
     """
     return map_values(_page_parts, PAGE_PARTS, body, header_charset)
 

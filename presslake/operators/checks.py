@@ -16,8 +16,8 @@ from presslake.operators.rows import computed_once
 from presslake.schemas import BREAKDOWN_SECTIONS, COUNT_SECTIONS
 
 # The accepted sentiment labels and language codes, as SQL lists.
-_SENTIMENTS = "'positive', 'neutral', 'negative'"
-_LANGUAGES = "'en', 'fr', 'ar', 'es', 'de', 'it', 'pt', 'unknown'"
+SENTIMENTS = "'positive', 'neutral', 'negative'"
+LANGUAGES = "'en', 'fr', 'ar', 'es', 'de', 'it', 'pt', 'unknown'"
 
 VERDICT_FIELDS = ("check_name", "dimension", "position", "status", "severity")
 CHECK_FIELDS = (*VERDICT_FIELDS, "observed_value", "expected_value", "details")
@@ -164,9 +164,9 @@ def _article_rules() -> Iterator[Rule]:
     )
     yield Rule(
         name="latest_article_sentiment_valid",
-        passes=f"entry.sentiment IN ({_SENTIMENTS})",
+        passes=f"entry.sentiment IN ({SENTIMENTS})",
         observed="entry.sentiment",
-        expected=f"array({_SENTIMENTS})",
+        expected=f"array({SENTIMENTS})",
         details="Only three labels of tone exist.",
         **common,
     )
@@ -189,7 +189,7 @@ def _article_rules() -> Iterator[Rule]:
     )
 
 
-_UNKNOWN_LANGUAGES = f"array_except(coalesce(articles_by_language.value, array()), array({_LANGUAGES}))"
+_UNKNOWNLANGUAGES = f"array_except(coalesce(articles_by_language.value, array()), array({LANGUAGES}))"
 
 # In the order in which the dashboard lists them.
 RULES = (
@@ -210,9 +210,9 @@ RULES = (
         Family.HEADER,
         "language_codes_valid",
         "articles_by_language",
-        passes=f"size({_UNKNOWN_LANGUAGES}) = 0",
-        observed=_UNKNOWN_LANGUAGES,
-        expected=f"array({_LANGUAGES})",
+        passes=f"size({_UNKNOWNLANGUAGES}) = 0",
+        observed=_UNKNOWNLANGUAGES,
+        expected=f"array({LANGUAGES})",
         details="Another code points to a mistake in the source catalogue.",
         severity="warning",
     ),

@@ -5,23 +5,50 @@ from pyspark.sql import functions as F
 
 from presslake.functions.text import join_text
 from presslake.functions.values import first_filled
-from presslake.operators.enrichment import EventOptions, as_events, enrich, with_quality
+from presslake.operators.enrichment import EventOptions, as_events, enrich, with_quality, with_word_profile
 from presslake.operators.extraction import extract_articles, with_fallbacks
+from presslake.operators.rows import SALT, for_each_salt, salt_of, salted, salts_seen
+
+# The bits of the filter that keeps unwanted pages out of the shuffle. It has a row for every 64 of them at most.
+_FILTER_BITS = 1 << 26
+
+
+def _salted_by_listing(candidates: DataFrame) -> DataFrame:
+    """One live page may be listed under countless titles."""
+    return candidates.withColumn(SALT, salt_of("source", "title", "publication_timestamp"))
+
+
+def wanted_fetches(candidates: DataFrame, successes: DataFrame) -> DataFrame:
+    """Of the successful fetches, given without their bodies, the last one of each candidate's URL."""
+    urls = _salted_by_listing(candidates).groupBy("url").agg(salts_seen())
+    others = [F.max_by(name, "fetch_id").alias(name) for name in successes.columns if name not in ("url", "fetch_id")]
+    return successes.groupBy("url").agg(F.max("fetch_id").alias("fetch_id"), *others).join(urls, "url")
+
+
+def with_bodies(wanted: DataFrame, page_fetches: DataFrame) -> DataFrame:
+    """Add the page of each of the stored ``wanted_fetches``.
+
+    A broadcast bit filter of fixed size drops other pages right at the scan, so they are never shuffled.
+    """
+    place = f"pmod(xxhash64(fetch_id), {_FILTER_BITS})"
+    cell, bit = F.expr(f"{place} DIV 64"), F.expr(f"shiftleft(1L, int({place} % 64))")
+    cells = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    may_be_wanted = (cell == F.col("cell")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    likely = page_fetches.select("fetch_id", "body", "header_charset").join(F.broadcast(cells), may_be_wanted, "semi")
+    # Compressed pages look small enough to broadcast long after they have stopped being so.
+    return likely.hint("merge").join(wanted, "fetch_id")
 
 
 def enrich_candidates(candidates: DataFrame, pages: DataFrame, sources: DataFrame, options: EventOptions) -> DataFrame:
-    """Each candidate as an enriched article; ``pages`` has one row per URL.
+    """Each candidate as an enriched article; ``pages`` are their ``wanted_fetches`` ``with_bodies``.
 
     The title and date it was listed under stand in for those that its page lacks. A candidate without a page
-    becomes an invalid placeholder, so that failures stay visible. ``candidates`` is read more than once, so it
-    should be stored rather than computed.
+    becomes an invalid placeholder, so that failures stay visible.
     """
-    extracted = extract_articles(pages.join(candidates.select("url").distinct(), "url", "semi"))
-    listed = candidates.withColumnsRenamed({"title": "listed_title", "publication_timestamp": "listed_date"})
-    # Compressed pages look small enough to broadcast long after they have stopped being so. And enrichment is
-    # most of the work, so it is shared out evenly even if one live page was listed under countless titles.
-    paired = listed.join(extracted.hint("merge"), "url", "left").hint("rebalance").join(sources, "source")
-    titled = paired.withColumns(
+    renames = {"title": "listed_title", "publication_timestamp": "listed_date"}
+    listed = _salted_by_listing(candidates).withColumnsRenamed(renames)
+    paired = listed.join(for_each_salt(extract_articles(pages)).hint("merge"), ["url", SALT], "left").drop(SALT)
+    titled = paired.join(sources, "source").withColumns(
         {
             "has_page": F.isnotnull("content"),
             "title": first_filled("title", "listed_title"),
@@ -29,21 +56,20 @@ def enrich_candidates(candidates: DataFrame, pages: DataFrame, sources: DataFram
             "publication_timestamp": F.coalesce("publication_timestamp", "listed_date"),
         }
     )
-    return enrich(
-        with_fallbacks(titled, options.lexicon).withColumn("category", F.expr("if(has_page, category, '')")),
-        options,
-        tag_text=join_text("title", "subtitle", F.array_join("paragraphs", " ")),
-        has_text=F.col("has_page"),
-        fetch_failed=F.expr("NOT has_page"),
-    )
+    filed = with_fallbacks(titled, options.lexicon).withColumn("category", F.expr("if(has_page, category, '')"))
+    tag_text = F.when(F.col("has_page"), join_text("title", "subtitle", F.array_join("paragraphs", " "))).otherwise("")
+    return enrich(with_word_profile(filed, options.lexicon, tag_text), options, F.col("has_page"), ~F.col("has_page"))
 
 
 def enrich_recurring(candidates: DataFrame, pages: DataFrame, sources: DataFrame, options: EventOptions) -> DataFrame:
-    """``enrich_candidates`` for polls that keep listing the same articles: each is worked on once, then copied."""
+    """``enrich_candidates`` for polls that keep listing the same articles: each is worked on once, then copied.
+
+    ``candidates`` is read twice, so it should be stored rather than computed.
+    """
     listed_as = ["url", "source", "title", "publication_timestamp"]
-    keyed = candidates.select(F.struct(*listed_as).alias("listing"), "polled_at", "position")
-    articles = enrich_candidates(keyed.select("listing").distinct().select("*", "listing.*"), pages, sources, options)
-    return articles.join(keyed, "listing")
+    keyed = salted(candidates.select(F.struct(*listed_as).alias("listing"), "polled_at", "position"), "polled_at")
+    listings = keyed.groupBy("listing").agg(salts_seen()).select("*", "listing.*")
+    return for_each_salt(enrich_candidates(listings, pages, sources, options)).join(keyed, ["listing", SALT])
 
 
 def poll_events(articles: DataFrame, options: EventOptions) -> DataFrame:

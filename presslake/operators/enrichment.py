@@ -17,6 +17,8 @@ REQUIRED_FIELDS = ("title", "publication_timestamp", "url", "content")
 # Content of this length earns the full length part of the quality score.
 FULL_LENGTH = 1500
 
+_PARTS = ("title", "subtitle", "content")
+
 
 @dataclass(frozen=True)
 class EventOptions:
@@ -45,8 +47,12 @@ def with_clean_text(articles: DataFrame, *names: str) -> DataFrame:
 def with_tone(analysed: DataFrame, lexicon: Lexicon = FINANCE) -> DataFrame:
     """Add word counts, sentiment and importance to rows with analysis text."""
     counted = analysed.withColumn("_tone", analysis.tone_counts("lowered", lexicon)).select("*", "_tone.*")
+    return _with_scores(counted.drop("_tone"))
+
+
+def _with_scores(counted: DataFrame) -> DataFrame:
     positive, negative = F.col("positive_count"), F.col("negative_count")
-    scored = counted.drop("_tone").withColumns(
+    scored = counted.withColumns(
         {
             "sentiment_score": analysis.sentiment_score(positive, negative),
             "importance_score": analysis.importance_score(F.col("token_count"), positive + negative),
@@ -57,7 +63,7 @@ def with_tone(analysed: DataFrame, lexicon: Lexicon = FINANCE) -> DataFrame:
 
 def with_mentions(analysed: DataFrame, lexicon: Lexicon = FINANCE) -> DataFrame:
     """Add the four lists of mentioned entities to rows with analysis text."""
-    hits = entities.term_hits("lowered", [*lexicon.countries, *lexicon.currencies])
+    hits = entities.term_hits("text", [*lexicon.countries, *lexicon.currencies])
     mentions = {
         "countries_mentioned": entities.mentioned_terms("_hits", lexicon.countries),
         "companies_mentioned": entities.companies("text", lexicon),
@@ -97,32 +103,36 @@ def with_identifiers(articles: DataFrame, digest_length: int = identifiers.DIGES
     )
 
 
-def enrich(
-    articles: DataFrame, options: EventOptions, tag_text: Column, has_text: Column, fetch_failed: Column
-) -> DataFrame:
-    """Add every event field that follows from an article's text, and cut ``content`` to its stored length.
+def with_word_profile(articles: DataFrame, lexicon: Lexicon, tag_text: Column | None = None) -> DataFrame:
+    """Add the fields of ``analysis.word_profile``, which is the one step at which articles leave the JVM.
 
-    Analysis reads the uncut content; quality and reading time describe what is stored. Tags come from
-    ``tag_text``. Where ``has_text`` is false, there are neither tags nor a summary.
+    Articles from pages bring a ``tag_text``. Those without are raw text, and are cleaned here with their date.
     """
-    lexicon, lowered = options.lexicon, F.col("lowered")
-    # Everything that needs a Python helper is in this one step, so the rows leave the JVM once.
-    worded = with_analysis_text(articles).withColumns(
-        {
-            "tags": analysis.ranked_tags(F.when(has_text, F.lower(tag_text)).otherwise(""), lexicon)["word"],
-            "keyword_frequency": F.map_from_entries(analysis.ranked_keywords(lowered, lexicon)),
-            **{f"_{name}": text.clean_text(F.col(name)) for name in ("content", "subtitle", "title")},
-        }
-    )
-    stored = with_mentions(with_tone(worded, lexicon), lexicon).withColumns(
+    is_raw = tag_text is None
+    profile = analysis.word_profile(F.array(*_PARTS), F.lit(tag_text).cast("string"), lexicon, is_raw)
+    dates = {"published_text": text.clean_text(F.col("published_text"))} if is_raw else {}
+    profiled = computed_once(articles, _profile=profile, **dates).select("*", "_profile.*")
+    cleaned = {name: F.col("parts")[at] for at, name in enumerate(_PARTS)} if is_raw else {}
+    return profiled.withColumns(cleaned).drop("_profile", "parts")
+
+
+def enrich(profiled: DataFrame, options: EventOptions, has_text: Column, fetch_failed: Column) -> DataFrame:
+    """Add every event field that follows from a text and its word profile; cut ``content`` to its stored length.
+
+    Analysis reads the uncut content; quality and reading time describe what is stored. Where ``has_text`` is
+    false, there is no summary.
+    """
+    title, subtitle, content = (F.col("cleaned")[at] for at in range(len(_PARTS)))
+    stored = with_mentions(with_analysis_text(_with_scores(profiled)), options.lexicon).withColumns(
         {
-            "topic": analysis.best_topic(lowered, lexicon)["topic"],
-            "summary": F.when(has_text, text.summary(first_filled("_content", "_subtitle", "_title"))).otherwise(""),
-            "content": text.excerpt(F.col("_content"), options.content_limit),
+            "keyword_frequency": F.map_from_entries("keywords"),
+            "topic": analysis.best_topic(F.col("lowered"), options.lexicon)["topic"],
+            "summary": F.when(has_text, text.summary(first_filled(content, subtitle, title))).otherwise(""),
+            "content": text.excerpt(content, options.content_limit),
         }
     )
     timed = stored.withColumn("reading_time_minutes", text.reading_minutes(text.word_count("content")))
-    return with_quality(timed, fetch_failed).drop("text", "lowered", "_content", "_subtitle", "_title")
+    return with_quality(timed, fetch_failed).drop("text", "lowered", "cleaned", "keywords")
 
 
 def as_events(enriched: DataFrame, options: EventOptions, keep: list[str]) -> DataFrame:
@@ -145,13 +155,7 @@ def as_events(enriched: DataFrame, options: EventOptions, keep: list[str]) -> Da
 
 def archive_events(texts: DataFrame, sources: DataFrame, options: EventOptions = EventOptions()) -> DataFrame:
     """One event, after its ``text_id``, for each already extracted article of a catalogued source."""
-    cleaned = with_clean_text(texts.join(sources, "source"), "title", "subtitle", "content", "published_text")
-    articles = cleaned.withColumn("publication_timestamp", published_stamp("published_text"))
-    enriched = enrich(
-        with_fallbacks(articles, options.lexicon),
-        options,
-        tag_text=text.join_text("title", "subtitle", "content"),
-        has_text=F.lit(True),
-        fetch_failed=is_filled("fetch_error"),
-    )
+    profiled = with_word_profile(texts.join(sources, "source"), options.lexicon)
+    dated = profiled.withColumn("publication_timestamp", published_stamp("published_text"))
+    enriched = enrich(with_fallbacks(dated, options.lexicon), options, F.lit(True), is_filled("fetch_error"))
     return as_events(enriched, options, keep=["text_id"])

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.functions.json_values import parse_strict, split_event, starts_object, typed
+from presslake.functions.json_values import parse_strict, split_event, starts_object, typed, why_unparsed
 from presslake.functions.text import WHITE_SPACE
 from presslake.operators.rows import computed_once
 from presslake.schemas import EVENT, EVENT_FIELDS
+from presslake.session import allow_repeated_json_keys
 
 # Objects with any other ending are unfinished uploads.
 IS_FINISHED_OBJECT = "endswith(object_name, '.jsonl')"
@@ -14,17 +15,16 @@ IS_FINISHED_OBJECT = "endswith(object_name, '.jsonl')"
 
 def with_event(frame: DataFrame, json_text: Column) -> DataFrame:
     """Add ``json_text`` and ``event``, its variant, which is null unless the text is valid JSON."""
-    # JSON lets an object repeat a key, and the last value counts. Spark's parser must be told so.
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_json_keys(frame.sparkSession)
     return computed_once(frame.withColumn("json_text", json_text), event=parse_strict("json_text"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add each message's ``json_text`` and ``event``, or the ``reason`` why it can't be decoded."""
     decoded = with_event(messages, F.expr("try_validate_utf8(CAST(message_value AS STRING))"))
-    reason = """CASE WHEN message_value IS NULL THEN 'no_value'
+    reason = f"""CASE WHEN message_value IS NULL THEN 'no_value'
                      WHEN json_text IS NULL THEN 'bad_utf8'
-                     WHEN event IS NULL THEN 'bad_json'
+                     WHEN event IS NULL THEN {why_unparsed("json_text")}
                      WHEN is_variant_null(event) THEN 'json_null' END"""
     return decoded.withColumn("reason", F.expr(reason))
 
@@ -38,7 +38,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     flaw = (
         F.when(F.isnull("json_text"), "ignored")
         .when(F.expr("json_text = ''"), "blank")
-        .when(F.isnull("event"), "bad_json")
+        .when(F.isnull("event"), F.expr(why_unparsed("json_text")))
         .when(~starts_object("json_text"), "not_object")
     )
     return decoded.withColumn("flaw", flaw)

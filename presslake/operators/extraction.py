@@ -16,12 +16,6 @@ from presslake.operators.rows import computed_once
 SHORT_PARAGRAPH = 40
 
 
-def latest_pages(page_fetches: DataFrame) -> DataFrame:
-    """The last successful fetch of each URL. Refetches of a live page collapse before the shuffle."""
-    latest = F.max_by(F.struct("body", "header_charset"), "fetch_id").alias("page")
-    return page_fetches.where("body IS NOT NULL").groupBy("url").agg(latest).select("url", "page.*")
-
-
 def _in_place_of_body(pages: DataFrame, reading: Column) -> DataFrame:
     return computed_once(pages, _reading=reading).select("*", "_reading.*").drop("_reading", "body", "header_charset")
 
@@ -49,11 +43,11 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     long_paragraphs = F.filter("paragraphs", lambda paragraph: F.length(paragraph) > SHORT_PARAGRAPH)
     fields = parse_pages(pages).withColumns(
         {
-            "title": first_filled("node.headline", _meta("og:title"), "h1"),
-            "subtitle": first_filled("node.description", _meta("og:description"), "h2"),
+            "title": first_filled("recleaned_node.headline", _meta("og:title"), "h1"),
+            "subtitle": first_filled("recleaned_node.description", _meta("og:description"), "h2"),
             "author": first_filled("node.author", _meta("author")),
             "publication_timestamp": format_stamp(F.get(F.array_compact(dates), 0)),
-            "category": first_filled("node.article_section", _meta("article:section")),
+            "category": first_filled("recleaned_node.article_section", _meta("article:section")),
             "_kept": distinct_ignoring_case(long_paragraphs),
         }
     )

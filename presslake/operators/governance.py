@@ -2,17 +2,32 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
+from presslake.functions import identifiers
 from presslake.functions.dates import parse_stamp
 from presslake.functions.values import UNKNOWN
+from presslake.operators.checks import LANGUAGES, SENTIMENTS
 from presslake.operators.events import decode_lines, decode_messages, with_event_fields
 from presslake.operators.rows import computed_once, first_per_key, with_group_values
 from presslake.operators.silver import BRONZE_ORDER, SILVER_ORDER, screen_lines
+from presslake.schemas import EVENT, EVENT_FIELDS
 from presslake.session import checkpointed
 
 _RETENTION_POLICY = r"\A([0-9]{1,5})_days\z"
+# Checks whose failure alone only earns an article a warning.
+_MINOR_CHECKS = "'date', 'language'"
+# The JSON types of declared types, and by the first four letters of their name those of variants. Others are numbers.
+_DECLARED_TYPES = {
+    StructType: "object",
+    MapType: "object",
+    ArrayType: "array",
+    StringType: "string",
+    BooleanType: "boolean",
+}
+_VARIANT_TYPES = "map('OBJE', 'object', 'ARRA', 'array', 'STRI', 'string', 'BOOL', 'boolean', 'VOID', 'null')"
 
 
 def line_verdicts(lines: DataFrame) -> DataFrame:
@@ -89,3 +104,75 @@ def quality_scorecard(articles: DataFrame) -> DataFrame:
         )
     )
     return totals.fillna("all", ["source", "ingestion_mode"]).selectExpr("level", "* EXCEPT (level)")
+
+
+def _has_own_identifiers() -> Column:
+    stamp, identifier = F.col("scraping_timestamp"), F.col("article_id")
+    return (
+        F.isnotnull(parse_stamp(stamp))
+        & F.expr("source IS NOT NULL AND url IS NOT NULL")
+        & (identifier == identifiers.article_id("source", "url", stamp))
+        & (F.col("lineage_id") == identifiers.lineage_id(identifier))
+        & (F.col("raw_storage_path") == identifiers.raw_storage_path("source", stamp, identifier))
+    )
+
+
+def article_verdicts(articles: DataFrame) -> DataFrame:
+    """Add the names of each article's ``failed_checks``, and its ``status``. A check of a null value fails."""
+    required = ("source", "title", "url", "content", "publication_timestamp")
+    checks = {
+        "complete": F.expr(" AND ".join(f"{name} <> ''" for name in required)),
+        "date": F.isnull("publication_timestamp") | F.isnotnull(parse_stamp("publication_timestamp")),
+        "language": F.expr(f"language IS NULL OR language IN ({LANGUAGES})"),
+        "lineage": _has_own_identifiers(),
+        "scores": F.expr("sentiment_score BETWEEN -1 AND 1 AND quality_score BETWEEN 0 AND 1"),
+        "sentiment": F.expr(f"sentiment IN ({SENTIMENTS})"),
+        "url": F.expr("startswith(url, 'http://') OR startswith(url, 'https://')"),
+    }
+    failures = (F.when(passes, None).otherwise(name) for name, passes in sorted(checks.items()))
+    status = f"""CASE WHEN size(failed_checks) = 0 THEN 'passed'
+                      WHEN forall(failed_checks, name -> name IN ({_MINOR_CHECKS})) THEN 'warning' ELSE 'failed' END"""
+    checked = articles.withColumn("failed_checks", F.array_compact(F.array(*failures)))
+    return checked.withColumn("status", F.expr(status))
+
+
+def _declared_type(kind: DataType) -> str:
+    return _DECLARED_TYPES.get(type(kind), "number")
+
+
+def _members(rows: DataFrame, keep: list[str], declared: str, itself: str = "array()") -> DataFrame:
+    """The ``name`` and ``value`` of each member of the variant ``value``; a missing ``declared`` one has no value."""
+    members = F.expr("nvl(try_variant_get(value, '$', 'map<string, variant>'), map())")
+    present = "transform(map_entries(members), m -> struct(m.key AS name, nvl(m.value, parse_json('null')) AS value))"
+    missing = f"transform(array_except({declared}, map_keys(members)), n -> struct(n AS name, NULL AS value))"
+    return computed_once(rows, members=members).selectExpr(*keep, f"inline(concat({itself}, {present}, {missing}))")
+
+
+def schema_drift(lines: DataFrame) -> DataFrame:
+    """How many events have each group (depth 1) and field (depth 2) with each JSON type, and in which objects.
+
+    ``status`` says what silver makes of it: an ``unknown`` or ``wrong_type`` value is lost without a word.
+    """
+    events = decode_lines(lines).where("flaw IS NULL").selectExpr("object_name", "event AS value")
+    groups = _members(events, ["object_name"], f"array{tuple(EVENT.names)}").withColumnRenamed("name", "group_name")
+    field_lists = ", ".join(f"'{group.name}', array{tuple(group.dataType.names)}" for group in EVENT)
+    declared_fields = f"nvl(try_element_at(map({field_lists}), group_name), array())"
+    members = _members(groups, ["object_name", "group_name"], declared_fields, "array(struct(NULL AS name, value))")
+    json_type = f"nvl(try_element_at({_VARIANT_TYPES}, left(schema_of_variant(value), 4)), 'number')"
+    key = {
+        "depth": "if(name IS NULL, 1, 2)",
+        "group_name": "group_name",
+        "field_name": "nvl(name, '')",
+        "json_type": f"if(value IS NULL, 'missing', {json_type})",
+    }
+    totals = {"event_count": "sum(count)", "first_object": "min(object_name)", "last_object": "max(object_name)"}
+    # Counting per object first keeps strings out of the aggregate that sees every field, which would need a sort.
+    per_object = members.groupBy(*(F.expr(value).alias(name) for name, value in key.items()), "object_name").count()
+    profile = per_object.groupBy(*key).agg(*(F.expr(value).alias(name) for name, value in totals.items()))
+
+    declared = [f"array('1', '{group}', ''), 'object'" for group in EVENT.names]
+    declared += [f"array('2', '{at}', '{name}'), '{_declared_type(kind)}'" for name, (at, kind) in EVENT_FIELDS.items()]
+    expected = f"try_element_at(map({', '.join(declared)}), array(string(depth), group_name, field_name))"
+    status = """CASE WHEN expected IS NULL THEN 'unknown' WHEN json_type IN ('missing', 'null') THEN 'absent'
+                     WHEN json_type = expected THEN 'ok' ELSE 'wrong_type' END AS status"""
+    return profile.withColumn("expected", F.expr(expected)).selectExpr(*key, status, *totals)

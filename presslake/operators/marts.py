@@ -1,4 +1,4 @@
-"""The reporting views of the warehouse. Each takes a function that returns a warehouse table by name."""
+"""The reporting views of the warehouse, as SQL in which ``{name}`` stands for the table of that name."""
 
 from collections.abc import Callable
 
@@ -10,67 +10,42 @@ from presslake.schemas import LATEST_ARTICLE, LEADERBOARD_SECTIONS
 
 type Tables = Callable[[str], DataFrame]
 
+_SHARE = "CAST(try_divide(CAST(article_count AS DECIMAL(19)), record_count) AS DECIMAL(24, 4)) AS share_of_articles"
 
-def _with_run(table: Tables, details: DataFrame) -> DataFrame:
-    return details.join(table("dw_gold_runs").select("run_id", "generated_at", "record_count"), "run_id")
 
+def _counts(metric: str) -> str:
+    return f"(SELECT run_id, value AS {metric}, article_count FROM {{dw_metric_counts}} WHERE metric_name = '{metric}')"
 
-def _shares(table: Tables, metric: str) -> DataFrame:
-    counts = table("dw_metric_counts").where(F.col("metric_name") == metric).withColumnRenamed("value", metric)
-    share = F.expr("CAST(try_divide(CAST(article_count AS DECIMAL(19)), record_count) AS DECIMAL(24, 4))")
-    return _with_run(table, counts).withColumn("share_of_articles", share)
 
-
-def latest_run(table: Tables) -> DataFrame:
-    """The run generated last, which need not be the one delivered last."""
-    return table("dw_gold_runs").orderBy(F.desc("generated_at")).limit(1)
-
-
-def source_performance(table: Tables) -> DataFrame:
-    """Each source's volume, share and mean tone per run; newest run and largest source first."""
-    tones = table("dw_source_sentiment").drop("article_count")
-    return (
-        _shares(table, "source")
-        .join(tones, ["run_id", "source"], "left")
-        .select("generated_at", "source", "article_count", "average_sentiment_score", "share_of_articles")
-        .orderBy(F.desc("generated_at"), F.desc("article_count"), "source")
-    )
-
-
-def topic_distribution(table: Tables) -> DataFrame:
-    return _shares(table, "topic").select("generated_at", "topic", "article_count", "share_of_articles")
-
-
-def sentiment_mix(table: Tables) -> DataFrame:
-    return _shares(table, "sentiment").select("generated_at", "sentiment", "article_count", "share_of_articles")
-
-
-def entity_leaderboard(table: Tables) -> DataFrame:
-    """The leading tags, companies, currencies and countries of each run."""
-    boards = table("dw_metric_counts").where(F.col("metric_name").isin(*LEADERBOARD_SECTIONS.values()))
-    return _with_run(table, boards).select("generated_at", "metric_name", "value", "article_count")
-
-
-def latest_articles(table: Tables) -> DataFrame:
-    return _with_run(table, table("dw_latest_articles")).select("generated_at", "run_id", *LATEST_ARTICLE.names)
-
-
-def quality_summary(table: Tables) -> DataFrame:
-    """Passed and failed checks per run, dimension and severity; newest run first."""
-    kinds = ["dimension", "severity", "status"]
-    counts = table("dw_data_quality_checks").groupBy("run_id", *kinds).agg(F.expr("count(*) AS check_count"))
-    summary = _with_run(table, counts).select("generated_at", *kinds, "check_count")
-    return summary.orderBy(F.desc("generated_at"), *kinds)
+def _shares(metric: str) -> str:
+    return f"""
+        SELECT generated_at, {metric}, article_count, {_SHARE}
+        FROM {_counts(metric)} JOIN {{dw_gold_runs}} USING (run_id)"""
 
 
 VIEWS = {
-    "vw_latest_gold_run": latest_run,
-    "mart_source_performance": source_performance,
-    "mart_topic_distribution": topic_distribution,
-    "mart_sentiment_mix": sentiment_mix,
-    "mart_entity_leaderboard": entity_leaderboard,
-    "mart_latest_articles": latest_articles,
-    "mart_quality_summary": quality_summary,
+    # The run generated last, which need not be the one delivered last.
+    "vw_latest_gold_run": "SELECT * EXCEPT (content_digest) FROM {dw_gold_runs} ORDER BY generated_at DESC LIMIT 1",
+    "mart_source_performance": f"""
+        SELECT generated_at, source, article_count, average_sentiment_score, {_SHARE}
+        FROM {_counts("source")} JOIN {{dw_gold_runs}} USING (run_id)
+        LEFT JOIN (SELECT * EXCEPT (article_count) FROM {{dw_source_sentiment}}) USING (run_id, source)
+        ORDER BY generated_at DESC, article_count DESC, source""",
+    "mart_topic_distribution": _shares("topic"),
+    "mart_sentiment_mix": _shares("sentiment"),
+    "mart_entity_leaderboard": f"""
+        SELECT generated_at, metric_name, value, article_count
+        FROM {{dw_metric_counts}} JOIN {{dw_gold_runs}} USING (run_id)
+        WHERE metric_name IN {tuple(LEADERBOARD_SECTIONS.values())}""",
+    "mart_latest_articles": f"""
+        SELECT generated_at, run_id, {", ".join(LATEST_ARTICLE.names)}
+        FROM {{dw_latest_articles}} JOIN {{dw_gold_runs}} USING (run_id)""",
+    "mart_quality_summary": """
+        SELECT generated_at, dimension, severity, status, check_count
+        FROM (SELECT run_id, dimension, severity, status, count(*) AS check_count
+              FROM {dw_data_quality_checks} GROUP BY ALL)
+        JOIN {dw_gold_runs} USING (run_id)
+        ORDER BY generated_at DESC, dimension, severity, status""",
 }
 
 

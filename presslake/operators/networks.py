@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from presslake.functions.values import without_blanks
 from presslake.operators.graphs import co_occurrences, connected_components, page_rank
-from presslake.operators.rows import salted_lookup, with_group_values
+from presslake.operators.rows import hot_key_lookup, salted_lookup, with_group_values
 from presslake.session import checkpointed
 
 _ENTITY_PREFIXES = {
@@ -31,17 +31,14 @@ def co_mentions(articles: DataFrame, min_articles: int = 2) -> DataFrame:
     counts = lists.selectExpr("explode(members) AS member").groupBy("member").count()
     frequent = checkpointed(counts.where(F.col("count") >= min_articles))
     pairs = co_occurrences(lists, eligible=frequent).where(F.col("pair_count") >= min_articles)
-    return (
-        pairs.join(frequent.toDF("a", "count_a"), "a")
-        .join(frequent.toDF("b", "count_b"), "b")
-        .selectExpr(
-            "a AS entity_a",
-            "b AS entity_b",
-            "pair_count",
-            "count_a",
-            "count_b",
-            f"double(pair_count) * {lists.count()} / (double(count_a) * count_b) AS lift",
-        )
+    pairs = hot_key_lookup(pairs, frequent.toDF("a", "count_a"), "a", spread_by="b")
+    return hot_key_lookup(pairs, frequent.toDF("b", "count_b"), "b", spread_by="a").selectExpr(
+        "a AS entity_a",
+        "b AS entity_b",
+        "pair_count",
+        "count_a",
+        "count_b",
+        f"double(pair_count) * {lists.count()} / (double(count_a) * count_b) AS lift",
     )
 
 

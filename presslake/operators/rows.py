@@ -9,6 +9,7 @@ from presslake.session import checkpointed
 
 type Ordering = Sequence[Column | str]
 
+BROADCAST_BYTES = 16 << 20
 SALT = "_salt"
 # As many as a long has bits, so that the salts of a group are summed up in one number.
 _SALTS = 64
@@ -125,6 +126,18 @@ def salted_lookup(frame: DataFrame, lookup: DataFrame, key: str, spread_by: str,
     return rows.join(copies, [key, salt], how).drop(salt)
 
 
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether a table, best a stored one, measures at most ``BROADCAST_BYTES`` as text."""
+    return table.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
+
+
+def hot_key_lookup(frame: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join a stored table by broadcast while it is small, and else by ``salted_lookup``."""
+    if is_broadcastable(lookup):
+        return frame.join(F.broadcast(lookup), key, how)
+    return salted_lookup(frame, lookup, key, spread_by, how)
+
+
 def unused_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that none of ``frame``'s columns has."""
     taken = {name.lower() for name in frame.columns}

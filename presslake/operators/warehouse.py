@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from presslake.functions.dates import parse_iso
 from presslake.functions.values import UNKNOWN, first_filled
-from presslake.operators.checks import check_rows
-from presslake.operators.rows import first_per_key
-from presslake.schemas import COUNT_SECTIONS, SCORE
+from presslake.operators.checks import check_rows, with_checks
+from presslake.operators.rows import first_per_key, numbered_per_key, salted_lookup
+from presslake.schemas import COUNT_SECTIONS, GOLD, SCORE
+from presslake.session import checkpointed
 
 
 def _count(values: str, condition: str) -> str:
@@ -30,26 +31,77 @@ _CONSTRAINTS = {
     ("dw_latest_articles", "score_range"): _count("latest_articles.quality_score", "x < 0 OR x > 1"),
     ("dw_latest_articles", "duplicate_key"): _repeats("latest_articles.article_id", ""),
 }
+_IS_ACCEPTED = " + ".join(_CONSTRAINTS.values()) + " = 0"
 
 
-def constraint_violations(snapshots: DataFrame) -> DataFrame:
+def constraint_violations(snapshots: DataFrame, *keep: str) -> DataFrame:
     """The keys and ranges that each delivery would break. A delivery listed here is not loaded at all."""
     counts = ", ".join(
         f"struct('{table}' AS table_name, '{rule}' AS rule, bigint({count}) AS violation_count)"
         for (table, rule), count in _CONSTRAINTS.items()
     )
-    return snapshots.selectExpr("delivery_id", f"inline(array({counts}))").where("violation_count > 0")
+    return snapshots.selectExpr("delivery_id", f"inline(array({counts}))", *keep).where("violation_count > 0")
+
+
+def _run_id() -> Column:
+    """A run is identified by its instant, or by the time of delivery if that is unreadable.
+
+    The id is that instant in microseconds, so it is the same in every load and needs no sequence.
+    """
+    return F.unix_micros(F.coalesce(parse_iso("generated_at"), "delivered_at"))
+
+
+def _content_digest() -> Column:
+    return F.sha2(F.to_json(F.struct(*GOLD.names)), 256).alias("content_digest")
 
 
 def winning_deliveries(snapshots: DataFrame) -> DataFrame:
-    """The last acceptable delivery of each run, with ``run_id``.
+    """The last acceptable delivery of each run, with ``run_id``."""
+    accepted = snapshots.where(_IS_ACCEPTED).withColumn("run_id", _run_id())
+    return first_per_key(accepted, ["run_id"], [F.desc("delivery_id")])
+
+
+def without_unchanged_runs(snapshots: DataFrame, stored_runs: DataFrame) -> DataFrame:
+    """Leave out the acceptable deliveries of those runs that would end up with the content they have."""
+    winners = winning_deliveries(snapshots).select("run_id", _content_digest())
+    unchanged = winners.join(stored_runs, ["run_id", "content_digest"], "semi").select("run_id")
+    keyed = snapshots.withColumn("run_id", F.when(F.expr(_IS_ACCEPTED), _run_id()))
+    return salted_lookup(keyed, unchanged, "run_id", "delivery_id", "anti").drop("run_id")
 
-    A run is identified by its instant, or by the time of delivery if that is unreadable. The id is that
-    instant in microseconds, so it is the same in every load and needs no sequence.
+
+def journal_entries(snapshots: DataFrame, stored_runs: DataFrame) -> DataFrame:
+    """What each delivery does if they come one by one after ``stored_runs`` of ``(run_id, delivery_id, details)``.
+
+    Its ``action`` is ``insert``, ``replace`` or ``reject``; or ``skip`` if its run has a later delivery stored.
     """
-    accepted = snapshots.where(" + ".join(_CONSTRAINTS.values()) + " = 0")
-    run_id = F.unix_micros(F.coalesce(parse_iso("generated_at"), "delivered_at"))
-    return first_per_key(accepted.withColumn("run_id", run_id), ["run_id"], [F.desc("delivery_id")])
+    values = (f"array_distinct(transform({name}.value, x -> if(x <> '', x, '{UNKNOWN}')))" for name in COUNT_SECTIONS)
+    lists = [*values, "average_sentiment_by_source", "latest_articles", "checks"]
+    deliveries = with_checks(snapshots, fields=["check_name"]).select(
+        _run_id().alias("run_id"),
+        "delivery_id",
+        F.expr(f"bigint({' + '.join(f'nvl(array_size({listed}), 0)' for listed in lists)}) AS details"),
+        F.expr(f"{_IS_ACCEPTED} AS is_accepted"),
+    )
+    latest = stored_runs.selectExpr("run_id", "delivery_id AS stored_id")
+    action = "CASE WHEN NOT is_accepted THEN 'reject' WHEN delivery_id <= stored_id THEN 'skip' ELSE 'insert' END"
+    judged = salted_lookup(checkpointed(deliveries), latest, "run_id", "delivery_id")
+    judged = judged.withColumn("action", F.expr(action))
+
+    # Numbering and joining finds each delivery's predecessor without gathering a much-delivered run in one task.
+    applied = judged.where("action = 'insert'").unionByName(stored_runs, allowMissingColumns=True)
+    in_order = numbered_per_key(applied, "run_id", ["delivery_id"])
+    predecessors = in_order.selectExpr(
+        "run_id", "position + 1 AS position", "delivery_id AS replaced_delivery_id", "details AS rows_deleted"
+    )
+    changes = in_order.where("action IS NOT NULL").join(predecessors, ["run_id", "position"], "left")
+    return changes.unionByName(judged.where("action <> 'insert'"), allowMissingColumns=True).selectExpr(
+        "delivery_id",
+        "timestamp_micros(run_id) AS generated_at",
+        "nvl2(replaced_delivery_id, 'replace', action) AS action",
+        "replaced_delivery_id",
+        "nvl(rows_deleted, 0) AS rows_deleted",
+        "if(action = 'insert', details, 0) AS rows_inserted",
+    )
 
 
 def _score_or_zero(name: str) -> Column:
@@ -65,6 +117,7 @@ def run_rows(winners: DataFrame) -> DataFrame:
         F.expr("coalesce(record_count, 0) AS record_count"),
         _score_or_zero("average_quality_score"),
         F.expr("current_timestamp() AS loaded_at"),
+        _content_digest(),
     )
 
 

@@ -12,7 +12,7 @@ from presslake.operators.silver import BRONZE_ORDER
 from presslake.schemas import BRONZE_LINE, TEXT, record
 from presslake.session import checkpointed
 from presslake.sources.files import Location, staged
-from presslake.sources.lake import read_bronze
+from presslake.sources.lake import read_bronze, read_raw_bronze, unwrapped
 from presslake.sources.topics import Topic
 from presslake.sources.versions import StoredTable
 
@@ -36,9 +36,10 @@ def sweep_expired(bronze: Location, output: Location, sweep_time: datetime) -> D
     """
     if output.exists():
         raise FileExistsError(output.path)
-    lines = read_bronze(bronze)
+    lines = read_raw_bronze(bronze)
+    judged = with_expiry(unwrapped(lines.withColumn("stored_line", F.col("line"))), sweep_time)
     with staged(output.parent) as draft:
-        with_expiry(lines, sweep_time).where("NOT is_expired").drop("is_expired").write.parquet(draft.path)
+        judged.where("NOT is_expired").selectExpr(*BRONZE_ORDER, "stored_line AS line").write.parquet(draft.path)
         draft.move_to(output)
     # The report compares the two locations' line counts, so nothing is parsed twice.
     survivors = bronze.spark.read.schema(BRONZE_LINE).parquet(output.path)

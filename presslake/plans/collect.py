@@ -5,16 +5,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.operators.collection import enrich_recurring, poll_events
+from presslake.operators.collection import enrich_recurring, poll_events, wanted_fetches, with_bodies
 from presslake.operators.discovery import POLL_LIMIT, document_links, poll_candidates
 from presslake.operators.enrichment import EventOptions, archive_events
-from presslake.operators.events import event_json, event_totals
-from presslake.operators.extraction import latest_pages
+from presslake.operators.events import event_totals
 from presslake.operators.rows import numbered
 from presslake.session import checkpointed
-from presslake.sources.files import Location
+from presslake.sources.files import Location, literal_glob
 from presslake.sources.inputs import read_catalogue, read_spread, read_table
-from presslake.sources.json_files import publish_json, read_events, time_name
+from presslake.sources.json_files import EXACT_TIME, publish_json, read_events, time_name
 from presslake.sources.seen import SeenUrls
 
 
@@ -30,7 +29,9 @@ def collect_events(
     """An event for every candidate of every poll in ``data_dir``."""
     sources = read_catalogue(spark, data_dir)
     candidates = checkpointed(discover(spark, data_dir, poll_limit))
-    pages = latest_pages(read_table(spark, data_dir, "page_fetches"))
+    fetches = read_table(spark, data_dir, "page_fetches")
+    wanted = wanted_fetches(candidates, fetches.where("body IS NOT NULL").select("url", "fetch_id"))
+    pages = with_bodies(checkpointed(wanted), fetches)
     return poll_events(enrich_recurring(candidates, pages, sources, options), options)
 
 
@@ -40,17 +41,15 @@ def enrich_archive(spark: SparkSession, data_dir: str, options: EventOptions = E
 
 
 def export_run(events: DataFrame, output: Location, file_format: str = "jsonl") -> Location:
-    """Write events to a folder of ``output`` named for the present time, so that no run overwrites another."""
-    run = output / f"events_{time_name(datetime.now(UTC))}"
-    publish_json(events.select(event_json()), run, file_format)
-    return run
+    """Write events as a run of ``output`` named for the present time. Columns beside their groups are kept."""
+    texts = events.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timestampFormat": EXACT_TIME}))
+    return publish_json(texts, output / f"events_{time_name(datetime.now(UTC))}", file_format)
 
 
 def export_and_verify(events: DataFrame, output: Location) -> DataFrame:
     """Export events in both file formats and return the control totals of what each reads back as."""
     lines = export_run(events, output / "jsonl")
-    arrays = output / "json" / lines.name
-    publish_json(events.sparkSession.read.text(lines.path), arrays, "json")
+    arrays = publish_json(events.sparkSession.read.text(literal_glob(lines.path)), output / "json/events", "json")
 
     def read_back(run: Location, file_format: str) -> DataFrame:
         return read_events(run, file_format).withColumn("file_format", F.lit(file_format))

@@ -8,8 +8,7 @@ from presslake.operators.enrichment import EventOptions
 from presslake.operators.gold import TOP_LIMIT
 from presslake.plans.gold import build_gold
 from presslake.plans.silver import merge_into_silver
-from presslake.plans.warehouse import export_dashboard, load_warehouse
-from presslake.session import cached
+from presslake.plans.warehouse import export_dashboard, load_gold
 from presslake.sources.files import Location
 from presslake.sources.lake import LATEST_SNAPSHOT, read_snapshots
 from presslake.sources.locks import only_run
@@ -39,10 +38,12 @@ class HourlyRun:
         poll_limit: int = STREAM_POLL_LIMIT,
         top_limit: int = TOP_LIMIT,
         options: EventOptions = STREAMED_EVENTS,
+        with_journal: bool = False,
     ):
         self.lake = lake
         self.topic = topic or FolderTopic(lake / "topic")
         self.top_limit = top_limit
+        self.with_journal = with_journal
         self.collector = Collector(data_dir, lake / "collector", poll_limit, options)
         self.bronze = BronzeWriter(lake / "bronze", self.topic)
         self.silver = lake / "silver"
@@ -67,10 +68,10 @@ class HourlyRun:
                     _with_one_retry(name, work[name], retry_delay)
 
     def _load_latest(self) -> None:
-        with cached(read_snapshots(self.gold / LATEST_SNAPSHOT)) as snapshot:
-            export_dashboard(snapshot, self.dashboard)
-            if violation := load_warehouse(snapshot, self.warehouse).first():
-                raise ValueError(f"the warehouse rejected the snapshot: {violation.rule} in {violation.table_name}")
+        latest = self.gold / LATEST_SNAPSHOT
+        export_dashboard(read_snapshots(latest), self.dashboard)
+        if violation := load_gold(latest, self.warehouse, self.with_journal).first():
+            raise ValueError(f"the warehouse rejected the snapshot: {violation.rule} in {violation.table_name}")
 
 
 def _with_one_retry(name: str, stage: Callable[[], object], delay: float) -> None:

@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.dates import STAMP_FORMAT
+from presslake.operators.governance import article_verdicts
 from presslake.operators.rows import first_per_key
-from presslake.operators.silver import BRONZE_ORDER, compacted, screen_lines
-from presslake.schemas import FLAG, LONG, SILVER, SILVER_EVENT_FIELDS, SILVER_ROW, TEXT, record
+from presslake.operators.silver import BRONZE_ORDER, compacted, first_versions, screen_lines
+from presslake.schemas import FLAG, LONG, SILVER, SILVER_EVENT_FIELDS, SILVER_ROW, TEXT, TEXTS, record
+from presslake.session import checkpointed
 from presslake.sources import lake
-from presslake.sources.files import Location, staged
-from presslake.sources.versions import StoredTable, Versions, no_rows
+from presslake.sources.files import Location, literal_glob
+from presslake.sources.runs import committed_files, new_run
+from presslake.sources.versions import StoredTable, no_rows
 
 log = logging.getLogger(__name__)
 
 COMPACTED = record(SILVER_ROW, version_count=LONG, changed=FLAG)
-_INVALID_JSON = "_invalid_json"
+VERDICT = record(article_id=TEXT, source=TEXT, bronze_object=TEXT, failed_checks=TEXTS, status=TEXT)
 _MERGED_OBJECTS = "_merged_objects"
 
 
@@ -36,7 +39,7 @@ def merge_into_silver(
     them again and finds nothing, or everything, still to add.
     """
     merged = StoredTable(silver / _MERGED_OBJECTS, record(object_name=TEXT))
-    pending = lake.bronze_objects(bronze).join(merged.read(), "object_name", "anti")
+    pending = checkpointed(lake.bronze_objects(bronze).join(merged.read(), "object_name", "anti"))
     silver.make_folder()
     known = lake.read_silver(silver).select("article_id")
     if history:
@@ -49,42 +52,37 @@ def merge_into_silver(
 def _write_run(lines: DataFrame, silver: Location, include_invalid: bool, known: DataFrame | None = None) -> DataFrame:
     started = datetime.now(UTC)
     # Invalid lines travel with the articles, each as a group of its own, so that bronze is parsed once.
-    screened = screen_lines(lines, include_invalid).where("coalesce(rejection, 'bad_json') = 'bad_json'")
-    screened = screened.withColumn("invalid_line", F.when(F.isnotnull("rejection"), F.struct(*BRONZE_ORDER)))
-    rows = first_per_key(screened, ["article_id", "invalid_line"], BRONZE_ORDER)
+    screened = screen_lines(lines, include_invalid).where("nvl(rejection, '') IN ('', 'bad_json', 'too_large')")
+    group = "if(rejection IS NULL, array(article_id), array(object_name, string(line_no)))"
+    rows = first_per_key(screened.withColumn("group", F.expr(group)), ["group"], BRONZE_ORDER)
     if known is not None:
-        rows = rows.join(known, "article_id", "anti")
+        rows = rows.join(known.selectExpr("array(article_id) AS group").distinct(), "group", "anti")
     routed = rows.selectExpr(
         *SILVER_EVENT_FIELDS,
         "object_name AS bronze_object",
         f"'{started:{STAMP_FORMAT}}' AS silver_processed_at",
-        "invalid_line",
-        "coalesce(rejection, 'kept') AS outcome",
+        "if(rejection IS NULL, NULL, struct(object_name, line_no, rejection AS reason)) AS invalid_line",
+        "if(rejection IS NULL, 'kept', 'unparsed') AS outcome",
     )
-    with staged(silver) as draft:
-        routed.write.partitionBy("outcome").parquet(draft.path)
-        _report_invalid_json(draft / "outcome=bad_json", silver)
-        kept = draft / "outcome=kept"
-        if not kept.exists():
-            log.info("no new articles, so no silver run was written")
-            return no_rows(silver.spark, SILVER)
-        run = lake.run_location(silver, "silver", started)
-        kept.move_to(run)
+    with new_run(lake.run_location(silver, "silver", started)) as run:
+        routed.write.partitionBy("outcome").parquet(run.path)
+        has_articles = (run / lake.KEPT).exists()
+        if (run / lake.UNPARSED).exists():
+            log.warning("skipped lines that could not be parsed; they are listed in %s", run / lake.UNPARSED)
+        elif not has_articles:
+            run.discard()
+    if not has_articles:
+        log.info("there were no new articles")
+        return no_rows(silver.spark, SILVER)
     log.info("wrote silver run %s", run)
-    return silver.spark.read.schema(SILVER).parquet(run.path)
-
-
-def _report_invalid_json(written: Location, silver: Location) -> None:
-    if written.exists():
-        with Versions(silver / _INVALID_JSON).add() as report:
-            written.move_to(report)
-        log.warning("skipped lines of invalid JSON; they are listed in %s", silver / _INVALID_JSON)
+    return silver.spark.read.schema(SILVER).parquet(literal_glob((run / lake.KEPT).path))
 
 
 def invalid_json_lines(silver: Location) -> DataFrame:
-    """The ``object_name`` and ``line_no`` of every line that a silver job skipped as invalid JSON."""
-    schema = record(invalid_line=record(object_name=TEXT, line_no=LONG))
-    return Versions(silver / _INVALID_JSON).read_parquet(schema).select("invalid_line.*").distinct()
+    """The ``object_name``, ``line_no`` and ``reason`` of every line that a silver job could not parse."""
+    schema = record(invalid_line=record(object_name=TEXT, line_no=LONG, reason=TEXT))
+    files = committed_files(silver, "parquet", "parquet", schema=schema)
+    return files.where(F.col("_metadata.file_path").contains(f"/{lake.UNPARSED}/")).select("invalid_line.*").distinct()
 
 
 def compact_silver(silver_rows: DataFrame, output: Location) -> DataFrame:
@@ -92,3 +90,11 @@ def compact_silver(silver_rows: DataFrame, output: Location) -> DataFrame:
     table = StoredTable(output, COMPACTED)
     table.replace(compacted(silver_rows))
     return table.read()
+
+
+def audit_silver(silver: Location, output: Location) -> DataFrame:
+    """Replace the table at ``output`` by the verdict on every article, and return it. Failed checks stop nothing."""
+    table = StoredTable(output, VERDICT)
+    # Judging every row before choosing among them keeps the texts out of the shuffle.
+    table.replace(first_versions(article_verdicts(lake.read_silver(silver))))
+    return table.read()

@@ -1,51 +1,91 @@
 """Loading gold snapshots into the warehouse, and exporting them for the dashboard."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.operators import dashboard
-from presslake.operators.warehouse import TABLE_ROWS, constraint_violations, winning_deliveries
+from presslake.operators.warehouse import (
+    TABLE_ROWS,
+    constraint_violations,
+    journal_entries,
+    winning_deliveries,
+    without_unchanged_runs,
+)
 from presslake.schemas import LONG, record
-from presslake.session import cached
+from presslake.session import cached, checkpointed
 from presslake.sources.files import Location
 from presslake.sources.json_files import write_document, write_lines
+from presslake.sources.lake import is_export, read_documents, read_snapshots
 from presslake.sources.versions import Versions
-from presslake.sources.warehouse import RUNS, Warehouse
+from presslake.sources.warehouse import JOURNAL, RUNS, Warehouse
 
 log = logging.getLogger(__name__)
 
 _EXPORTED_SUMMARY = record(delivery_id=LONG, quality=record(summary=dashboard.CHECK_SUMMARY))
 
 
-def load_warehouse(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Upsert the acceptable snapshots, record why the others were rejected, and refresh the SQL views.
+def load_gold(gold: Location, warehouse: Warehouse, with_journal: bool = False) -> DataFrame:
+    """Load an export of deliveries, a gold document or a folder of them. Returns what was rejected.
+
+    Documents are numbered after all that the warehouse has seen, so the one loaded last wins however old its file
+    is. Only those that would change nothing are passed over. A broken file is rejected and stops no other.
+    """
+    if is_export(gold):
+        return load_warehouse(read_snapshots(gold), warehouse, with_journal)
+    renumbered = F.col("delivery_id") + warehouse.last_delivery()
+    documents = checkpointed(read_documents(gold).withColumn("delivery_id", renumbered))
+    snapshots = documents.where("flaw IS NULL")
+    changing = snapshots if warehouse.is_empty() else without_unchanged_runs(snapshots, warehouse.table(RUNS))
+    upsert_runs(changing, warehouse, with_journal)
+    broken = documents.where("flaw IS NOT NULL").selectExpr("delivery_id", f"'{RUNS}'", "flaw", "1L", "path")
+    return _finish(warehouse, constraint_violations(snapshots, "path").union(broken))
+
+
+def load_warehouse(snapshots: DataFrame, warehouse: Warehouse, with_journal: bool = False) -> DataFrame:
+    """Upsert the acceptable snapshots, record why the others were rejected, and define the SQL views.
 
     Returns the violations of the rejected snapshots.
     """
-    upsert_runs(snapshots, warehouse)
-    violations = constraint_violations(snapshots)
+    upsert_runs(snapshots, warehouse, with_journal)
+    return _finish(warehouse, constraint_violations(snapshots, "string(NULL) AS path"))
+
+
+def _finish(warehouse: Warehouse, violations: DataFrame) -> DataFrame:
     if not violations.isEmpty():
         warehouse.rejections.write(violations)
         log.warning("rejected some snapshots; the reasons are in %s", warehouse.rejections.versions.root)
-    warehouse.register()
+    warehouse.define_views()
     return violations
 
 
-def upsert_runs(snapshots: DataFrame, warehouse: Warehouse) -> None:
+def _stored_runs(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
+    """The ``delivery_id`` and number of ``details`` of the stored runs that are delivered again."""
+    runs = warehouse.table(RUNS).selectExpr("run_id", "delivery_id", "0 AS details")
+    details = (warehouse.table(name).selectExpr("run_id", "NULL", "1") for name in warehouse.table_names[1:])
+    rows = reduce(DataFrame.union, details, runs).join(winners, "run_id", "semi").groupBy("run_id")
+    return checkpointed(rows.agg(F.expr("max(delivery_id) AS delivery_id"), F.expr("sum(details) AS details")))
+
+
+def upsert_runs(snapshots: DataFrame, warehouse: Warehouse, with_journal: bool = False) -> None:
     """Store the runs of the acceptable snapshots, as if these came one by one in delivery order.
 
-    A delivery replaces a stored run only if it is the later of the two, so loading again changes nothing.
+    A delivery replaces a stored run only if it is the later of the two, so loading again changes nothing. The
+    journal is stored in the same step as the runs, and a delivery that it already has is not entered again.
     """
-    winners = winning_deliveries(snapshots)
-    is_first_load = warehouse.is_empty()
-    if not is_first_load:
-        stored = warehouse.table(RUNS).selectExpr("run_id AS stored_run", "delivery_id AS stored_delivery")
-        winners = winners.join(stored, F.expr("run_id = stored_run AND delivery_id <= stored_delivery"), "anti")
-    with cached(winners):
-        if is_first_load or not winners.isEmpty():
-            warehouse.store({name: TABLE_ROWS[name](winners) for name in warehouse.table_names})
+    with cached(winning_deliveries(snapshots)) as winners:
+        journal, is_first_load = {}, warehouse.is_empty()
+        if with_journal:
+            unrecorded = snapshots.join(warehouse.journal(), "delivery_id", "anti")
+            journal[JOURNAL] = checkpointed(journal_entries(unrecorded, _stored_runs(warehouse, winners)))
+        if not is_first_load:
+            stored = warehouse.table(RUNS).selectExpr("run_id AS stored_run", "delivery_id AS stored_delivery")
+            is_outdated = F.expr("run_id = stored_run AND delivery_id <= stored_delivery")
+            winners = checkpointed(winners.join(stored, is_outdated, "anti"))
+        if is_first_load or not all(rows.isEmpty() for rows in (winners, *journal.values())):
+            warehouse.store({name: TABLE_ROWS[name](winners) for name in warehouse.table_names} | journal)
 
 
 def export_dashboard(snapshots: DataFrame, output: Location) -> DataFrame:

@@ -7,17 +7,16 @@ from presslake.plans import collect
 from presslake.plans.hourly import HourlyRun
 from presslake.queries.common import table_location
 from presslake.queries.discovery import poll_candidates
-from presslake.session import checkpointed, work_folder
+from presslake.session import work_folder
 from presslake.sources.inputs import read_catalogue, read_table
+from presslake.sources.json_files import read_events
 from presslake.sources.seen import SeenUrls
 from presslake.sources.topics import FolderTopic
 from presslake.streaming.collector import Collector
 
 
 def _exported(events: DataFrame) -> DataFrame:
-    events = checkpointed(events)
-    collect.export_run(events, work_folder(events.sparkSession))
-    return events
+    return read_events(collect.export_run(events, work_folder(events.sparkSession)), schema=events.schema)
 
 
 def collect_batch_events(spark: SparkSession, data_dir: str) -> DataFrame:

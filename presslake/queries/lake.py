@@ -1,6 +1,7 @@
 """The jobs and audits of the bronze, silver and gold zones."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,14 @@ from presslake.operators.events import typed_events
 from presslake.plans.bronze import audit_lines, replay, sweep_expired
 from presslake.plans.collect import export_and_verify
 from presslake.plans.gold import backfill_history, build_gold
-from presslake.plans.silver import build_silver, compact_silver, merge_into_silver
+from presslake.plans.publish import LAYERS, publish_layer, published_units
+from presslake.plans.silver import audit_silver, build_silver, compact_silver, merge_into_silver
 from presslake.queries.common import read_articles, table_location
 from presslake.schemas import GOLD, LONG, MESSAGE, TEXT, record
 from presslake.session import work_folder
 from presslake.sources.inputs import read_spread, read_table
-from presslake.sources.lake import read_snapshots
+from presslake.sources.lake import read_documents
 from presslake.sources.topics import RAW_TOPIC, FolderTopic
-from presslake.sources.versions import Versions
 
 SWEEP_TIME = datetime(2026, 3, 1, tzinfo=UTC)
 
@@ -55,7 +56,7 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the gold snapshot of all silver runs; returns the stored document as one row."""
     document = build_gold(table_location(spark, data_dir, "silver_articles"), work_folder(spark))
-    return read_snapshots(document).select(*GOLD.names)
+    return read_documents(document).select(*GOLD.names)
 
 
 def gold_metric_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def replay_bronze_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored events to a folder topic; returns its messages with the lines they came from."""
     topic = FolderTopic(work_folder(spark))
     replay(table_location(spark, data_dir, "bronze_lines"), topic)
-    sent = Versions(topic.location).read_parquet(record(MESSAGE, object_name=TEXT, line_no=LONG))
+    sent = topic.messages(record(MESSAGE, object_name=TEXT, line_no=LONG))
     return sent.select("object_name", "line_no", "topic", "message_key", "message_value")
 
 
@@ -109,3 +110,22 @@ def article_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each source's articles are, per ingestion mode and with subtotals."""
     return governance.quality_scorecard(read_articles(spark, data_dir))
+
+
+def silver_governance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every article's completeness, validity and lineage; returns the stored verdicts."""
+    return audit_silver(table_location(spark, data_dir, "silver_articles"), work_folder(spark))
+
+
+def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups and fields of the raw events by JSON type, and whether the declared schema expects them so."""
+    return governance.schema_drift(read_spread(spark, data_dir, "bronze_lines"))
+
+
+def lake_to_object_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all three layers without renaming anything; returns control totals of each unit as read back."""
+    store, units = work_folder(spark), []
+    for name, table in {"bronze": "bronze_lines", "silver": "silver_articles", "gold": "gold_snapshots"}.items():
+        publish_layer(LAYERS[name], table_location(spark, data_dir, table), store / name)
+        units.append(published_units(LAYERS[name], store / name).select(F.lit(name).alias("layer"), "*"))
+    return reduce(DataFrame.union, units)

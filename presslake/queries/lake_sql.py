@@ -10,7 +10,7 @@ from presslake.queries.common_sql import (
     json_value,
     stamp_instant,
 )
-from presslake.schemas import COUNT_SECTIONS
+from presslake.schemas import COUNT_SECTIONS, EVENT, EVENT_FIELDS
 
 _KEYWORDS = "json_extract(event, '$.analytics.keyword_frequency')"
 
@@ -216,3 +216,77 @@ SELECT level, source, ingestion_mode, count(*) AS article_count, count(*) FILTER
 FROM levels
 GROUP BY ALL
 """
+
+SILVER_GOVERNANCE_AUDIT = f"""
+WITH {ARTICLES},
+derived AS (
+    SELECT *, {stamp_instant("scraping_timestamp")} AS moment,
+           trim(regexp_replace(lower(source), '[^a-z0-9]+', '_', 'g'), '_') AS slug
+    FROM articles
+),
+verdicts AS (
+    SELECT article_id, source, bronze_object, list_filter([
+        if(source <> '' AND title <> '' AND url <> '' AND content <> '' AND publication_timestamp <> '',
+           NULL, 'complete'),
+        if(publication_timestamp IS NULL OR {stamp_instant("publication_timestamp")} IS NOT NULL, NULL, 'date'),
+        if(coalesce(language, 'unknown') IN ('en', 'fr', 'ar', 'es', 'de', 'it', 'pt', 'unknown'), NULL, 'language'),
+        if(article_id = slug || strftime(moment, '_%Y%m%d_') || sha1(url)[:6]
+           AND lineage_id = 'lineage_' || sha1(article_id)[:12]
+           AND raw_storage_path = '/bronze/' || slug || strftime(moment, '/%Y/%m/%d/%H/') || article_id || '.json',
+           NULL, 'lineage'),
+        if(abs(sentiment_score) <= 1 AND quality_score BETWEEN 0 AND 1, NULL, 'scores'),
+        if(sentiment IN ('positive', 'neutral', 'negative'), NULL, 'sentiment'),
+        if(regexp_matches(url, '^https?://'), NULL, 'url')
+    ], lambda name: name IS NOT NULL) AS failed_checks
+    FROM derived
+)
+SELECT *, CASE WHEN failed_checks = [] THEN 'passed'
+               WHEN list_has_all(['date', 'language'], failed_checks) THEN 'warning' ELSE 'failed' END AS status
+FROM verdicts
+"""
+
+_JSON_TYPES = {"integer": "number", "double": "number", "map": "object"}
+_DECLARED = [(1, group, "", "object") for group in EVENT.names] + [
+    (2, group, name, _JSON_TYPES.get(kind.typeName(), kind.typeName())) for name, (group, kind) in EVENT_FIELDS.items()
+]
+
+BRONZE_SCHEMA_DRIFT = f"""
+WITH {LINES},
+declared (depth, group_name, field_name, expected) AS (VALUES {", ".join(map(str, _DECLARED))}),
+events AS (SELECT object_name, line_no, event FROM lines WHERE json_type(event) = 'OBJECT'),
+event_groups AS (
+    SELECT object_name, line_no, key AS group_name, value AS content, type FROM events, json_each(event)
+    QUALIFY row_number() OVER (PARTITION BY object_name, line_no, key ORDER BY id DESC) = 1
+),
+present AS (
+    SELECT object_name, line_no, 1 AS depth, group_name, '' AS field_name, type FROM event_groups
+    UNION ALL
+    SELECT object_name, line_no, 2, group_name, key, field.type
+    FROM (FROM event_groups WHERE type = 'OBJECT'), json_each(content) AS field
+    QUALIFY row_number() OVER (PARTITION BY object_name, line_no, group_name, key ORDER BY id DESC) = 1
+),
+members AS (
+    SELECT * EXCLUDE (type), CASE WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                                  WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END AS json_type
+    FROM present
+    UNION ALL
+    SELECT object_name, line_no, depth, group_name, field_name, 'missing'
+    FROM (FROM events, declared) ANTI JOIN present USING (object_name, line_no, depth, group_name, field_name)
+)
+SELECT depth, group_name, field_name, json_type,
+       CASE WHEN expected IS NULL THEN 'unknown' WHEN json_type IN ('missing', 'null') THEN 'absent'
+            WHEN json_type = expected THEN 'ok' ELSE 'wrong_type' END AS status,
+       count(*) AS event_count, min(object_name) AS first_object, max(object_name) AS last_object
+FROM members LEFT JOIN declared USING (depth, group_name, field_name) GROUP BY ALL
+"""
+
+LAKE_TO_OBJECT_STORE = """
+WITH records (layer, unit_name, chars) AS (
+    SELECT 'bronze', object_name, length(line) FROM bronze_lines WHERE object_name LIKE '%.jsonl'
+    UNION ALL SELECT 'silver', silver_object, length(content) FROM silver_articles
+    UNION ALL
+    SELECT 'gold', delivery_id::VARCHAR, list_sum([length(one.title) FOR one IN latest_articles]) FROM gold_snapshots
+)
+SELECT layer, unit_name, count(*) AS record_count, coalesce(sum(chars), 0)::BIGINT AS text_chars
+FROM records GROUP BY ALL
+"""

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from presslake.operators import marts
 from presslake.operators.checks import Family, check_rows
+from presslake.operators.rows import numbered
 from presslake.operators.warehouse import constraint_violations
 from presslake.plans.warehouse import load_warehouse, upsert_runs
 from presslake.queries.common import table_location
 from presslake.session import work_folder
+from presslake.sources.files import Location
 from presslake.sources.inputs import read_spread, read_table
 from presslake.sources.lake import read_snapshots
 from presslake.sources.warehouse import DETAIL_TABLES, RUNS, Warehouse
@@ -64,7 +66,7 @@ def gold_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.expr(f"count_if(name = '{name}') AS {column}") for name, column in _DETAIL_COUNTS.items())
     )
     runs = warehouse.table(RUNS).join(counts, "run_id")
-    return runs.selectExpr("generated_at", "* EXCEPT (generated_at, loaded_at)")
+    return runs.selectExpr("generated_at", "* EXCEPT (generated_at, loaded_at, content_digest)")
 
 
 def warehouse_metric_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +115,42 @@ def mart_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaderboard_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies that enter, leave or move on the leaderboard from each run to the next."""
     return marts.leaderboard_changes(_loaded(spark, data_dir, "dw_metric_counts").table)
+
+
+def warehouse_load_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all snapshots with a journal; returns whether each inserted or replaced a run, or was rejected."""
+    warehouse = Warehouse(work_folder(spark))
+    load_warehouse(read_table(spark, data_dir, "gold_snapshots"), warehouse, with_journal=True)
+    return warehouse.journal()
+
+
+def _view_totals(reader: SparkSession, stage: int, name: str) -> DataFrame:
+    rows = reader.table(name)
+    counted = next((column for column in rows.columns if column.endswith("_count")), "0")
+    return rows.selectExpr(
+        f"{stage} AS stage",
+        f"'{name.replace('vw_latest_gold_run', 'mart_latest_run')}' AS view_name",
+        "count(*) AS row_count",
+        "count(DISTINCT generated_at) AS run_count",
+        "max(generated_at) AS newest_run",
+        f"nvl(sum({counted}), 0) AS count_total",
+    )
+
+
+def persistent_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the views once and load the snapshots in two halves; returns what another session sees at each stage."""
+    warehouse, snapshots = Warehouse(work_folder(spark)), read_table(spark, data_dir, "gold_snapshots")
+    warehouse.define_views()
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    Warehouse(Location(reader, warehouse.root.path)).open_views()
+
+    in_order = numbered(snapshots.select("delivery_id"), ["delivery_id"])
+    [middle] = in_order.where(F.col("position") <= (snapshots.count() + 1) // 2).agg(F.max("delivery_id")).first()
+    is_early, readings = F.col("delivery_id") <= F.lit(middle), work_folder(spark)
+    for stage, portion in enumerate([None, is_early, ~is_early]):
+        if portion is not None:
+            upsert_runs(snapshots.where(portion), warehouse)
+        totals = reduce(DataFrame.union, (_view_totals(reader, stage, name) for name in marts.VIEWS))
+        totals.write.parquet(readings.path, "append")
+    return spark.read.schema(totals.schema).parquet(readings.path)

@@ -196,3 +196,50 @@ SELECT *, CASE WHEN previous_count IS NULL THEN 'entered'
                ELSE ['down', 'same', 'up'][sign(article_count - previous_count) + 2] END AS movement
 FROM present FULL JOIN past USING (generated_at, company)
 """
+
+WAREHOUSE_LOAD_JOURNAL = f"""
+WITH {ENTRIES}, {_VIOLATIONS}, {CHECKS},
+details AS (
+    SELECT delivery_id
+    FROM (SELECT DISTINCT delivery_id, section, coalesce(nullif(value, ''), 'unknown') FROM count_entries)
+    UNION ALL SELECT delivery_id FROM source_entries
+    UNION ALL SELECT delivery_id FROM article_entries
+    UNION ALL SELECT delivery_id FROM checks
+),
+deliveries AS (
+    SELECT delivery_id, coalesce({iso_instant("generated_at")}, delivered_at AT TIME ZONE 'UTC') AS generated_at, size
+    FROM gold_snapshots JOIN (SELECT delivery_id, count(*) AS size FROM details GROUP BY ALL) USING (delivery_id)
+)
+SELECT delivery_id, generated_at, if(row_number() OVER run = 1, 'insert', 'replace') AS action,
+       lag(delivery_id) OVER run AS replaced_delivery_id, lag(size, 1, 0) OVER run AS rows_deleted,
+       size AS rows_inserted
+FROM deliveries ANTI JOIN violations USING (delivery_id) WINDOW run AS (PARTITION BY generated_at ORDER BY delivery_id)
+UNION ALL
+SELECT delivery_id, generated_at, 'reject', NULL, 0, 0 FROM deliveries SEMI JOIN violations USING (delivery_id)
+"""
+
+
+def _view_totals(stage: int, name: str, view: str, counted: str) -> str:
+    return f"""(
+WITH loaded AS (
+    FROM gold_snapshots QUALIFY row_number() OVER (ORDER BY delivery_id) <= ceil(count(*) OVER () * {stage} / 2)
+)
+SELECT {stage} AS stage, '{name}' AS view_name, count(*) AS row_count, count(DISTINCT generated_at) AS run_count,
+       max(generated_at) AS newest_run, coalesce(sum({counted}), 0)::BIGINT AS count_total
+FROM ({view.replace("gold_snapshots", "loaded")})
+)"""
+
+
+PERSISTENT_MARTS = " UNION ALL ".join(
+    _view_totals(stage, *view)
+    for stage in range(3)
+    for view in [
+        ("mart_latest_run", MART_LATEST_RUN, "record_count"),
+        ("mart_source_performance", MART_SOURCE_PERFORMANCE, "article_count"),
+        ("mart_topic_distribution", MART_TOPIC_DISTRIBUTION, "article_count"),
+        ("mart_sentiment_mix", MART_SENTIMENT_MIX, "article_count"),
+        ("mart_entity_leaderboard", MART_ENTITY_LEADERBOARD, "article_count"),
+        ("mart_latest_articles", MART_LATEST_ARTICLES, "0"),
+        ("mart_quality_summary", MART_QUALITY_SUMMARY, "check_count"),
+    ]
+)

@@ -149,6 +149,14 @@ GOLD_DELIVERY = record(record(delivery_id=LONG, delivered_at=INSTANT), GOLD)
 
 SCORE = DecimalType(8, 4)
 VIOLATION = record(delivery_id=LONG, table_name=TEXT, rule=TEXT, violation_count=LONG)
+JOURNAL_ENTRY = record(
+    delivery_id=LONG,
+    generated_at=INSTANT,
+    action=TEXT,
+    replaced_delivery_id=LONG,
+    rows_deleted=LONG,
+    rows_inserted=LONG,
+)
 WAREHOUSE_TABLES = {
     "dw_gold_runs": record(
         run_id=LONG,
@@ -158,6 +166,7 @@ WAREHOUSE_TABLES = {
         record_count=LONG,
         average_quality_score=SCORE,
         loaded_at=INSTANT,
+        content_digest=TEXT,
     ),
     "dw_metric_counts": record(run_id=LONG, metric_name=TEXT, value=TEXT, article_count=LONG),
     "dw_source_sentiment": record(run_id=LONG, source=TEXT, average_sentiment_score=SCORE, article_count=LONG),

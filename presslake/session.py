@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from presslake.sources.files import Location, literal_glob, staged
 
+_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _DEFAULTS = {
+    _REPEATED_JSON_KEYS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -35,6 +37,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count, as JSON does, in a session that has made no choice of its own.
+
+    Spark offers this only as a setting that it reads when a plan runs, so it has to stay set.
+    """
+    if spark.conf.get(_REPEATED_JSON_KEYS, None) is None:
+        spark.conf.set(_REPEATED_JSON_KEYS, "true")
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 

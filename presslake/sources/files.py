@@ -84,6 +84,13 @@ class Location:
     def touch(self) -> None:
         self._system.create(self._path).close()
 
+    def read_bytes(self) -> bytes:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Make a small file that must not exist yet."""
         stream = self._system.create(self._path, False)
@@ -104,17 +111,16 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def copy_over(self, target: Self) -> None:
-        """Make the file ``target`` a copy of this file. Readers see its old or its new content, never a part."""
-        if target.exists() and not target.is_file():
-            raise IsADirectoryError(target.path)
-        settings = self._system.getConf()
-        with staged(target.parent) as copy:
-            self._class("FileUtil").copy(self._system, self._path, copy._system, copy._path, False, settings)
-            if target.exists():
-                copy._rename_over(target)
+    def replace_content(self, content: bytes) -> None:
+        """Make or overwrite a small file. Readers see its old or its new content, never a part."""
+        if self.exists() and not self.is_file():
+            raise IsADirectoryError(self.path)
+        with staged(self.parent) as draft:
+            draft.write_bytes(content)
+            if self.exists():
+                draft._rename_over(self)
             else:
-                copy.move_to(target)
+                draft.move_to(self)
 
     def _rename_over(self, target: Self) -> None:
         option = self._class("Options$Rename")
@@ -135,3 +141,12 @@ def staged(folder: Location, prefix: str = "_staging") -> Iterator[Location]:
         yield draft
     finally:
         draft.discard()
+
+
+@contextmanager
+def published_once(target: Location) -> Iterator[Location]:
+    """A folder to fill, which becomes ``target`` when the block succeeds unless an earlier attempt already did."""
+    with staged(target.parent) as draft:
+        yield draft
+        if not target.exists():
+            draft.move_to(target)

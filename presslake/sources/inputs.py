@@ -55,6 +55,9 @@ TABLES = {
     "gold_snapshots": schemas.GOLD_DELIVERY,
 }
 
+# A backlog of files is worked off in batches of at most this size.
+BYTES_PER_BATCH = 16 << 30
+
 _BROADCAST_BYTES = 4 << 20
 # Spark makes no split smaller than this, although far less compressed text keeps a core busy.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -101,11 +104,11 @@ def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return F.broadcast(sources) if size <= _BROADCAST_BYTES else sources
 
 
-def stream_parquet(location: Location, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(location: Location, schema: StructType, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:
     """The rows of Parquet files as they arrive below a folder, oldest first; or those of a single file."""
     reader = location.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if location.is_file():
         # The file source takes a folder or a pattern, so one file is named by a pattern with one choice.
         return reader.parquet(f"{literal_glob(location.parent.path)}/{{{literal_glob(location.name)}}}")

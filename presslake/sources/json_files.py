@@ -1,23 +1,35 @@
 """JSON Lines files, JSON array files and single JSON documents."""
 
-import re
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from presslake.operators.rows import numbered_per_key
-from presslake.schemas import BRONZE_LINE, EVENT
-from presslake.sources.files import Location, staged
+from presslake.operators.rows import is_broadcastable
+from presslake.schemas import EVENT
+from presslake.session import checkpointed, stored
+from presslake.sources.files import Location
+from presslake.sources.runs import committed_files, new_run
 
 FILE_FORMATS = ("jsonl", "json")
-LINES_PER_FILE = 10_000
 # An array is read whole by one task, so it is closed at about this size.
 ARRAY_FILE_BYTES = 8 << 20
-# Files up to this size are read in one piece, which numbers their lines without a shuffle.
-WHOLE_FILE_BYTES = 32 << 20
+EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+
+# Only the CSV writer lets tasks give their files an ending. No line of JSON holds a control character, so with
+# these as separator and quote it writes every text as it is.
+_AS_IS = {
+    "sep": "\x01",
+    "quote": "\x02",
+    "escape": "\x02",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
+    "compression": "none",
+}
 
 
 def time_name(moment: datetime) -> str:
@@ -25,31 +37,20 @@ def time_name(moment: datetime) -> str:
     return f"{moment.astimezone(UTC):%Y%m%dT%H%M%SZ_%f}"
 
 
-def _write_parts(texts: DataFrame, folder: Location, suffix: str, per_file: int) -> list[Location]:
-    """Write a text column to a new folder, as files with ``suffix`` whose names sort in row order."""
-
-    def rename(written: Location) -> Location:
-        task, count = map(int, re.fullmatch(r"part-(\d+)-.*-c(\d+)\.txt", written.name).groups())
-        part = folder / f"part-{task:07d}-{count:06d}.{suffix}"
-        written.move_to(part)
-        return part
-
-    texts.write.option("maxRecordsPerFile", per_file).text(folder.path, compression="none")
-    # Spark's text writer offers no choice of ending. Renaming moves no data.
-    with ThreadPoolExecutor() as pool:
-        return list(pool.map(rename, folder.glob("part-*.txt")))
+def _write_parts(texts: DataFrame, folder: Location, suffix: str, per_file: int | None) -> None:
+    texts.write.options(**_AS_IS, extension=suffix, maxRecordsPerFile=per_file or 0).csv(folder.path)
 
 
-def write_lines(texts: DataFrame, folder: Location, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Write a column of JSON texts as ``.jsonl`` files in a new folder."""
+def write_lines(texts: DataFrame, folder: Location, lines_per_file: int | None = None) -> None:
+    """Write a column of one-line JSON texts to a new folder, as a ``.jsonl`` file per task, named in row order."""
     _write_parts(texts, folder, "jsonl", lines_per_file)
 
 
 def write_arrays(texts: DataFrame, folder: Location, file_bytes: int = ARRAY_FILE_BYTES) -> None:
-    """Write a column of JSON texts as ``.json`` files in a new folder, each holding one array."""
+    """Write a column of one-line JSON texts as ``.json`` files in a new folder, each holding one array."""
 
     def as_array(elements: list[str]) -> pa.RecordBatch:
-        return pa.record_batch({"value": ["[\n" + ",\n".join(elements) + "\n]"]})
+        return pa.record_batch({"value": [f"[{','.join(elements)}]"]})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         elements, size = [], 0
@@ -67,50 +68,45 @@ def write_arrays(texts: DataFrame, folder: Location, file_bytes: int = ARRAY_FIL
 
 def write_document(text: DataFrame, *targets: Location) -> None:
     """Store the one JSON text in ``text`` as each of the files ``targets``, in that order."""
-    with staged(targets[-1].parent) as draft:
-        [document] = _write_parts(text.repartition(1), draft, "json", per_file=1)
-        for target in targets:
-            document.copy_over(target)
-
-
-def files_below(spark: SparkSession, suffix: str) -> DataFrameReader:
-    """A reader of the files with ``suffix`` at any depth."""
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{suffix}")
-
-
-def read_lines(spark: SparkSession, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Every line of the ``.jsonl`` files below ``paths``, as ``object_name``, ``line_no`` from 1 and ``line``."""
-    name, is_small = "_metadata.file_path AS object_name", f"_metadata.file_size <= {whole_file_bytes}"
-    lines = (
-        files_below(spark, "jsonl")
-        .text(list(paths), wholetext=True)
-        .where(is_small)
-        .selectExpr(name, r"split(value, '\n') AS pieces")
-        .selectExpr("object_name", "size(pieces) AS last_no", "posexplode_outer(pieces) AS (at, piece)")
-        .where("at + 1 < last_no OR piece <> ''")
-        .selectExpr("object_name", "at + 1L AS line_no", r"trim(TRAILING '\r' FROM piece) AS line")
-    )
-    large = files_below(spark, "jsonl").text(list(paths), lineSep="\n").where(f"NOT {is_small}")
-    if large.isEmpty():
-        return lines
-    pieces = large.selectExpr(
-        name,
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS serial",
-        r"trim(TRAILING '\r' FROM value) AS line",
+    if not (row := text.first()):
+        raise ValueError(f"there is no document to write to {targets[0]}")
+    for target in targets:
+        target.replace_content(f"{row[0]}\n".encode())
+
+
+def line_files(folder: Location) -> DataFrame:
+    """The lines, as ``value``, of the committed ``.jsonl`` files below a folder. Large files are split among tasks."""
+    return committed_files(folder, "jsonl", "text", lineSep="\n")
+
+
+def numbered_lines(files: DataFrame, objects: DataFrame | None = None) -> DataFrame:
+    """``line_files`` as ``object_name``, ``line_no`` from 1 and ``line``; with ``objects``, only those it names.
+
+    Each task numbers the lines of its own blocks. Only the blocks' counts are shuffled, to add up what precedes each.
+    """
+    lines = stored(
+        files.selectExpr(
+            "_metadata.file_path AS object_name",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS serial",
+            r"if(endswith(value, '\r'), trim(TRAILING '\r' FROM value), value) AS line",
+        )
     )
-    numbered = numbered_per_key(pieces, "object_name", ["block", "serial"], "line_no")
-    return lines.union(numbered.select(*BRONZE_LINE.names))
+    blocks = lines.groupBy("object_name", "block").agg(F.expr("max(serial) AS last"), F.expr("count(*) AS size"))
+    if objects is not None:
+        blocks = blocks.join(objects, "object_name", "semi")
+    lines_so_far = F.sum("size").over(Window.partitionBy("object_name").orderBy("block"))
+    shifts = checkpointed(blocks.select("object_name", "block", (lines_so_far - F.col("last")).alias("shift")))
+    shifted = lines.join(F.broadcast(shifts) if is_broadcastable(shifts) else shifts, ["object_name", "block"])
+    return shifted.selectExpr("object_name", "serial + shift AS line_no", "line")
 
 
-def publish_json(texts: DataFrame, folder: Location, file_format: str = "jsonl") -> None:
-    """Publish a column of JSON texts as a new folder of JSON Lines (``jsonl``) or JSON array (``json``) files."""
-    write = {"jsonl": write_lines, "json": write_arrays}[file_format]
-    with staged(folder.parent) as draft:
-        write(texts, draft)
-        draft.move_to(folder)
+def publish_json(texts: DataFrame, name: Location, file_format: str = "jsonl") -> Location:
+    """Commit a column of JSON texts as a run of JSON Lines (``jsonl``) or JSON array (``json``) files."""
+    with new_run(name) as run:
+        {"jsonl": write_lines, "json": write_arrays}[file_format](texts, run)
+    return run
 
 
-def read_events(location: Location, file_format: str = "jsonl") -> DataFrame:
-    reader = files_below(location.spark, file_format).schema(EVENT)
-    return reader.json(location.path, multiLine=file_format == "json")
+def read_events(folder: Location, file_format: str = "jsonl", schema: StructType = EVENT) -> DataFrame:
+    return committed_files(folder, file_format, "json", schema=schema, multiLine=file_format == "json")

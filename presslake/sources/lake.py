@@ -1,24 +1,33 @@
 """The bronze, silver and gold zones. Each keeps its runs under ``YYYY/MM/DD/HH`` of their UTC time.
 
-Every reader also accepts a ``.parquet`` table that holds an export of its zone.
+Every reader also accepts an export of its zone: a ``.parquet`` table, or a layer published to an object store.
 """
 
+import logging
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from presslake.functions.dates import parse_stamp
-from presslake.functions.json_values import parse_strict, starts_object
+from presslake.functions.json_values import parse_strict, starts_object, why_unparsed
 from presslake.operators.events import IS_FINISHED_OBJECT
+from presslake.operators.rows import hot_key_lookup, numbered, salted_lookup
 from presslake.schemas import BRONZE_LINE, GOLD, GOLD_DELIVERY, SILVER, SILVER_ROW
-from presslake.sources.files import Location, literal_glob
+from presslake.sources.files import Location
 from presslake.sources.inputs import is_table, spread
-from presslake.sources.json_files import files_below, read_lines, time_name, write_document
-from presslake.sources.versions import Versions, no_rows
+from presslake.sources.json_files import line_files, numbered_lines, time_name, write_document
+from presslake.sources.object_store import PublishedTable
+from presslake.sources.runs import committed_files, files_below
+from presslake.sources.versions import VERSION_NUMBER, Versions
+
+log = logging.getLogger(__name__)
 
 LATEST_SNAPSHOT = "latest.json"
+# The folders of a silver run: its articles, and the places of the lines that were no JSON.
+KEPT, UNPARSED = "outcome=kept", "outcome=unparsed"
 
 _ENVELOPE_HEAD = r'\A\{"partition_no":(-?\d+),"offset_no":(-?\d+),"event":'
 
@@ -29,6 +38,16 @@ def run_location(zone: Location, kind: str, moment: datetime, tag: str = "") ->
     return zone / f"{moment.astimezone(UTC):%Y/%m/%d/%H}/{name}"
 
 
+def is_export(zone: Location) -> bool:
+    return is_table(zone.path) or not zone.is_file() and PublishedTable(zone).exists()
+
+
+def _read_export(zone: Location, schema: StructType) -> DataFrame:
+    if is_table(zone.path):
+        return zone.spark.read.schema(schema).parquet(zone.path)
+    return PublishedTable(zone).read(schema)
+
+
 def bronze_line() -> Column:
     """A decodable message as one line: its place on the topic around its JSON text, as it was sent.
 
@@ -39,17 +58,19 @@ def bronze_line() -> Column:
     return F.concat(head, one_line, F.lit("}"))
 
 
-def _unwrapped(lines: DataFrame) -> DataFrame:
+def unwrapped(lines: DataFrame) -> DataFrame:
     """Reduce each ``line`` to its event and keep its envelope's ``head``. Bare events stay as they are."""
+    line = F.col("line")
+    head = F.when(line.startswith('{"partition_no":'), F.regexp_extract(line, _ENVELOPE_HEAD, 0)).otherwise("")
     event = "if(head = '', line, substring(line, length(head) + 1, length(line) - length(head) - 1))"
-    return lines.withColumn("head", F.regexp_extract("line", _ENVELOPE_HEAD, 0)).withColumn("line", F.expr(event))
+    return lines.withColumn("head", head).withColumn("line", F.expr(event))
 
 
 def read_landed_messages(zone: Location) -> DataFrame:
     """What the bronze writer has landed: each message's place on the topic, JSON and hour of writing."""
-    lines = files_below(zone.spark, "jsonl").text(zone.path).selectExpr("value AS line", "_metadata.file_path AS path")
+    lines = line_files(zone).selectExpr("value AS line", "_metadata.file_path AS path")
     hour = F.regexp_replace("path", r".*/(\d{4})/(\d\d)/(\d\d)/(\d\d)/.*", "$1-$2-$3T$4:00:00Z")
-    return _unwrapped(lines).select(
+    return unwrapped(lines).select(
         F.regexp_extract("head", _ENVELOPE_HEAD, 1).try_cast("int").alias("partition_no"),
         F.regexp_extract("head", _ENVELOPE_HEAD, 2).try_cast("bigint").alias("offset_no"),
         F.col("line").alias("event_json"),
@@ -63,48 +84,55 @@ def _require(zone: Location) -> None:
 
 
 def bronze_objects(zone: Location) -> DataFrame:
-    """The ``object_name`` and ``path`` of each finished object of a bronze zone. No object is opened."""
+    """The ``object_name`` of each finished object of a bronze zone. No object is opened."""
     _require(zone)
-    if is_table(zone.path):
-        names = zone.spark.read.schema(BRONZE_LINE).parquet(zone.path).where(IS_FINISHED_OBJECT)
-        return names.selectExpr("object_name", "object_name AS path").distinct()
-    listing = files_below(zone.spark, "jsonl").load(zone.path, "binaryFile")
-    return listing.selectExpr("_metadata.file_path AS object_name", "path")
+    if is_export(zone):
+        return _read_export(zone, BRONZE_LINE).where(IS_FINISHED_OBJECT).select("object_name").distinct()
+    return committed_files(zone, "jsonl").selectExpr("_metadata.file_path AS object_name")
 
 
-def read_bronze(zone: Location, objects: DataFrame | None = None) -> DataFrame:
-    """The numbered lines of a bronze zone, or of just some of its ``bronze_objects``."""
+def read_raw_bronze(zone: Location, objects: DataFrame | None = None) -> DataFrame:
+    """The numbered lines, as they are stored, of a bronze zone or of a stored choice of its ``bronze_objects``."""
     _require(zone)
-    spark = zone.spark
-    if is_table(zone.path):
-        lines = spark.read.schema(BRONZE_LINE).parquet(zone.path)
-        return spread(lines if objects is None else lines.join(objects, "object_name", "semi"), zone)
-    # Only names are fetched here; Spark holds the same list anyway to plan any scan.
-    paths = [zone.path] if objects is None else [literal_glob(row.path) for row in objects.select("path").collect()]
-    return _unwrapped(read_lines(spark, paths)).drop("head") if paths else no_rows(spark, BRONZE_LINE)
+    if is_export(zone):
+        lines = _read_export(zone, BRONZE_LINE)
+        return spread(lines if objects is None else hot_key_lookup(lines, objects, "object_name", "line_no"), zone)
+    files = line_files(zone)
+    if objects is not None:
+        # Names follow time, so their range leaves out nearly all other files without naming any.
+        first, last = objects.selectExpr("min(object_name)", "max(object_name)").first()
+        files = files.where(F.col("_metadata.file_path").between(F.lit(first), F.lit(last)))
+    return numbered_lines(files, objects)
+
+
+def read_bronze(zone: Location, objects: DataFrame | None = None) -> DataFrame:
+    """``read_raw_bronze`` with each line reduced to its event."""
+    return unwrapped(read_raw_bronze(zone, objects)).drop("head")
 
 
 def read_silver(zone: Location) -> DataFrame:
-    """The rows of all silver runs, in Parquet or JSON Lines, each with its file and its line in that file."""
-    spark = zone.spark
-    if is_table(zone.path):
-        return spark.read.schema(SILVER_ROW).parquet(zone.path)
-    # A compacted table keeps the versions that it has replaced, which are no part of it.
-    paths = [literal_glob(version.path) for version in Versions(zone).live()] or [zone.path]
+    """The rows of all silver runs, in Parquet or JSON Lines, each with its file and its line in that file.
+
+    Where the zone also holds a compacted table, that stands for all earlier and later rows of its articles.
+    """
+    if is_export(zone):
+        return _read_export(zone, SILVER_ROW)
     rows = (
-        files_below(spark, "parquet")
-        .schema(SILVER_ROW)
-        .parquet(*paths)
+        committed_files(zone, "parquet", "parquet", schema=SILVER_ROW)
+        .where(f"{VERSION_NUMBER} = '' AND NOT contains(_metadata.file_path, '/{UNPARSED}/')")
         .selectExpr(
             *SILVER.names,
             "coalesce(silver_object, _metadata.file_path) AS silver_object",
             "coalesce(line_no, _metadata.row_index + 1) AS line_no",
         )
     )
-    if not files_below(spark, "jsonl").text(zone.path).inputFiles():
+    if not files_below(zone, "jsonl").isEmpty():
+        parsed = numbered_lines(line_files(zone)).withColumn("row", F.from_json("line", SILVER))
+        rows = rows.union(parsed.select("row.*", "object_name", "line_no"))
+    if not (versions := Versions(zone).live()):
         return rows
-    parsed = read_lines(spark, [zone.path]).withColumn("row", F.from_json("line", SILVER))
-    return rows.union(parsed.select("row.*", "object_name", "line_no"))
+    compacted = Versions(zone).read_parquet(SILVER_ROW, live=versions)
+    return compacted.unionByName(salted_lookup(rows, compacted.select("article_id"), "article_id", "line_no", "anti"))
 
 
 def write_snapshot(snapshot: DataFrame, zone: Location, moment: datetime) -> Location:
@@ -115,22 +143,30 @@ def write_snapshot(snapshot: DataFrame, zone: Location, moment: datetime) -> Loc
     return kept
 
 
-def read_snapshots(location: Location) -> DataFrame:
-    """Gold snapshots from one JSON document or all below a folder. A file that is no JSON object is an error.
+def read_documents(location: Location) -> DataFrame:
+    """One gold JSON document, or all below a folder but the copy ``LATEST_SNAPSHOT``, each with its ``path``.
 
-    A document counts as delivered when its file was written, and ``delivery_id`` rises with that time.
+    A document counts as delivered when its file was written, and ``delivery_id`` numbers them in that order. One
+    that is no JSON object has a ``flaw``.
     """
-    spark = location.spark
-    if is_table(location.path):
-        return spark.read.schema(GOLD_DELIVERY).parquet(location.path)
-    files = files_below(spark, "json").text(location.path, wholetext=True)
-    files = files.selectExpr("value", "_metadata.file_path AS path", "_metadata.file_modification_time AS delivered_at")
-    is_document = F.isnotnull(parse_strict("value")) & starts_object("value")
-    complaint = F.raise_error(F.concat(F.lit("not a gold snapshot: "), "path"))
-    millisecond = F.unix_millis("delivered_at")
-    place_in_millisecond = F.row_number().over(Window.partitionBy(millisecond).orderBy("path"))
-    return files.select(
-        (millisecond * 1_000_000 + place_in_millisecond).alias("delivery_id"),
-        "delivered_at",
-        F.inline(F.array(F.from_json(F.when(is_document, F.col("value")).otherwise(complaint), GOLD))),
-    )
+    files = files_below(location, "json", "text", wholetext=True)
+    columns = "value", "_metadata.file_path AS path", "_metadata.file_modification_time AS delivered_at"
+    if location.is_file():
+        files = files.selectExpr(*columns, "1L AS delivery_id")
+    else:
+        history = files.where(F.col("_metadata.file_name") != LATEST_SNAPSHOT).selectExpr(*columns)
+        files = numbered(history, ["delivered_at", "path"], "delivery_id")
+    flaw = F.when(F.isnull(parse_strict("value")), F.expr(why_unparsed("value")))
+    flaw = flaw.when(~starts_object("value"), "not_object").alias("flaw")
+    return files.select("delivery_id", "delivered_at", F.inline(F.array(F.from_json("value", GOLD))), "path", flaw)
+
+
+def read_snapshots(location: Location) -> DataFrame:
+    """The gold snapshots of an export, or those of ``read_documents`` that can be read. The others are logged."""
+    if is_export(location):
+        return _read_export(location, GOLD_DELIVERY)
+    documents = read_documents(location)
+    count, example = documents.where("flaw IS NOT NULL").selectExpr("count(*)", "min(path)").first()
+    if count:
+        log.warning("skipped %d files that hold no gold snapshot, such as %s", count, example)
+    return documents.where("flaw IS NULL").select(*GOLD_DELIVERY.names)

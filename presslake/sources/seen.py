@@ -1,52 +1,54 @@
-"""The URLs that the streaming collector has emitted, stored as JSON lists of strings."""
+"""The URLs that the streaming collector has emitted: saved as JSON lists of strings, and looked up in Parquet."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import hashlib
+import logging
+
+from pyspark.sql import DataFrame
 
-from presslake.functions.json_values import parse_strict
 from presslake.sources.files import Location, literal_glob
 from presslake.sources.inputs import TABLES, is_table
 from presslake.sources.json_files import write_arrays
-from presslake.sources.versions import Versions, no_rows
+from presslake.sources.versions import StoredTable
+
+log = logging.getLogger(__name__)
 
+LISTS = "_lists"
 
-def _read_lists(spark: SparkSession, paths: list[str]) -> DataFrame:
-    listed = F.try_variant_get(parse_strict("value"), "$", "array<string>")
-    return spark.read.text(paths, wholetext=True).select(F.explode(listed).alias("url")).where("url IS NOT NULL")
 
+def _read_lists(lists: Location) -> DataFrame:
+    """A file too large for a task fails the job, so it is never mistaken for a corrupt one."""
+    files = lists.spark.read.text(literal_glob(lists.path), wholetext=True)
+    return files.selectExpr("explode_outer(from_json(value, 'array<string>')) AS url").where("url IS NOT NULL")
 
-class SeenUrls:
-    """The state below ``root``, on top of an ``initial`` JSON list or Parquet table that is only read.
+
+class SeenUrls(StoredTable):
+    """The state below ``root``, on top of ``initial`` JSON lists or a Parquet table that are only read.
 
     Missing state is empty, and so is a file that holds no JSON list: the worst that follows is that some
-    articles are collected again.
+    articles are collected again. Each version keeps its URLs as lists too, in its folder ``LISTS``, whose files
+    taken in name order keep the rows' order.
     """
 
     def __init__(self, root: Location, initial: Location | None = None):
-        self.versions = Versions(root)
+        super().__init__(root, TABLES["seen_urls"])
         self.initial = initial
 
-    def read(self) -> DataFrame:
-        """The seen URLs; one may occur more than once."""
-        spark, schema = self.versions.root.spark, TABLES["seen_urls"]
-        seen, lists = no_rows(spark, schema), self.versions.live()
+    def _fill(self, folder: Location, rows: DataFrame) -> None:
+        rows.select("url").sortWithinPartitions("url").write.parquet(folder.path)
+        quoted = rows.selectExpr("to_json(array(url)) AS listed").selectExpr("substring(listed, 2, length(listed) - 2)")
+        write_arrays(quoted, folder / LISTS)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The seen URLs, or at least those among ``only``; one may occur more than once."""
         if self.initial and self.initial.exists():
             if is_table(self.initial.path):
-                seen = spark.read.schema(schema).parquet(self.initial.path)
-            else:
-                lists.append(self.initial)
-        return seen.union(_read_lists(spark, [literal_glob(one.path) for one in lists])) if lists else seen
-
-    def _store(self, urls: DataFrame, tag: str, full: bool) -> None:
-        quoted = urls.selectExpr("to_json(array(url)) AS listed").selectExpr("substring(listed, 2, length(listed) - 2)")
-        with self.versions.add(tag, full) as folder:
-            write_arrays(quoted, folder)
-
-    def add(self, urls: DataFrame, tag: str = "") -> None:
-        self._store(urls, tag, full=False)
-        if self.versions.is_crowded():
-            self.replace(self.read().distinct().orderBy("url"))
-
-    def replace(self, urls: DataFrame) -> None:
-        """Make ``urls`` the whole stored state. Its files, taken in name order, keep the rows' order."""
-        self._store(urls, "", full=True)
+                return super().read(only).union(self.initial.spark.read.schema(self.schema).parquet(self.initial.path))
+            self._import_lists()
+        return super().read(only)
+
+    def _import_lists(self) -> None:
+        """Parse the initial lists once, and again only if they change."""
+        identity = f"{self.initial.uri} {self.initial.modified_at()} {self.initial.size()}"
+        if not self.versions.has(tag := f"import-{hashlib.sha1(identity.encode()).hexdigest()[:12]}"):
+            self.write(_read_lists(self.initial), tag)
+            log.info("imported the seen URLs of %s", self.initial)

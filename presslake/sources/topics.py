@@ -1,22 +1,31 @@
 """The event topic: on Kafka, or in a folder of Parquet files that stands in for it."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from presslake.schemas import MESSAGE
-from presslake.sources.files import Location
-from presslake.sources.inputs import stream_parquet
-from presslake.sources.versions import Versions
+from presslake.schemas import INT, LONG, MESSAGE, record
+from presslake.session import cached
+from presslake.sources.files import Location, published_once
+from presslake.sources.inputs import BYTES_PER_BATCH, stream_parquet
+from presslake.sources.runs import files_below
+from presslake.sources.versions import StoredTable
 
 RAW_TOPIC = "news-raw"
 # What identifies a message on its topic.
 PLACE = ["partition_no", "offset_no"]
 
+# Stores a batch under a tag that is the same when the batch is retried.
+type Store = Callable[[DataFrame, str], None]
+
+# A bit for each of 64 consecutive offsets of a partition.
+_OFFSET_BITS = record(block=LONG, partition_no=INT, bits=LONG)
+
 
 class Topic(ABC):
     name: str
@@ -26,8 +35,8 @@ class Topic(ABC):
         """The topic as a stream of ``MESSAGE`` rows, in which a message may come more than once."""
 
     @abstractmethod
-    def each_once(self, deliveries: DataFrame) -> DataFrame:
-        """Drop repeated deliveries. Call it after narrowing the stream, so that less is shuffled."""
+    def each_once(self, store: Store, state: Location) -> Store:
+        """``store`` for batches of deliveries: it gets only the first delivery of each message."""
 
     @abstractmethod
     def create(self) -> None:
@@ -41,60 +50,57 @@ class Topic(ABC):
         """
 
 
-def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's ``dropDuplicates`` has no partial step, so all copies of a message would meet in one task."""
-    for batch in batches:
-        yield batch.filter(pa.array(~batch.select(PLACE).to_pandas().duplicated()))
-
-
 @dataclass
 class FolderTopic(Topic):
     """Messages as Parquet files. Offsets rise within each partition and have gaps.
 
-    Readers remember every offset so as to recognise a repeated delivery. If repeats always come within some
-    time of the first delivery, ``repeat_seconds`` bounds that state.
+    Readers remember every offset, as one bit, so as to recognise a repeated delivery however late it comes.
     """
 
     location: Location
     name: str = RAW_TOPIC
-    files_per_batch: int | None = None
-    repeat_seconds: int | None = None
+    bytes_per_batch: int = BYTES_PER_BATCH
     partitions: int = 8
 
     def deliveries(self) -> DataFrame:
-        return stream_parquet(self.location, MESSAGE, self.files_per_batch).where(F.col("topic") == self.name)
+        return stream_parquet(self.location, MESSAGE, self.bytes_per_batch).where(F.col("topic") == self.name)
+
+    def each_once(self, store: Store, state: Location) -> Store:
+        seen = StoredTable(state, _OFFSET_BITS, ["block", "partition_no"], combine=["bit_or(bits) AS bits"])
+
+        def store_unseen(deliveries: DataFrame, tag: str) -> None:
+            bits = "shiftright(offset_no, 6) AS block", "shiftleft(1L, int(offset_no & 63)) AS bits"
+            with cached(deliveries.dropDuplicates(PLACE).selectExpr("*", *bits)) as messages:
+                earlier = seen.read(only=messages.select("block")).withColumnRenamed("bits", "earlier_bits")
+                unseen = messages.join(earlier, seen.key, "left").where("bits & nvl(earlier_bits, 0) = 0")
+                store(unseen.select(*deliveries.columns), tag)
+                # Noted last: until then, a retry finds the same messages unseen.
+                seen.write(messages, tag)
 
-    def each_once(self, deliveries: DataFrame) -> DataFrame:
-        thinned = deliveries.mapInArrow(_without_nearby_repeats, deliveries.schema)
-        if self.repeat_seconds is None:
-            return thinned.dropDuplicates(PLACE)
-        # The watermark follows the time of reading, so no message is ever too late to count.
-        read = thinned.withColumn("read_at", F.current_timestamp())
-        recent = read.withWatermark("read_at", f"{self.repeat_seconds} seconds")
-        return recent.dropDuplicatesWithinWatermark(PLACE).drop("read_at")
+        return store_unseen
 
     def create(self) -> None:
         self.location.make_folder()
 
     def publish(self, messages: DataFrame, order: Sequence[str], tag: str = "") -> None:
+        counter = self.location / "_next_offset"
+        first = int(counter.read_bytes()) if counter.exists() else 0
         placed = messages.orderBy(*order).withColumns(
             {
-                "offset_no": F.monotonically_increasing_id() + self._next_offset(),
+                "offset_no": F.monotonically_increasing_id() + first,
                 "partition_no": F.pmod(F.hash("message_key"), F.lit(self.partitions)),
                 "topic": F.lit(self.name),
                 "sent_at": F.current_timestamp(),
             }
         )
-        with Versions(self.location).add(tag) as folder:
+        with published_once(self.location / f"batch-{tag or uuid.uuid4().hex}") as folder:
             placed.select(*MESSAGE.names, *order).write.parquet(folder.path)
+            [last] = files_below(folder, "parquet", "parquet", schema=MESSAGE).agg(F.max("offset_no")).first()
+            counter.replace_content(str(first if last is None else last + 1).encode())
 
-    def _next_offset(self) -> int:
-        versions = Versions(self.location)
-        for version in reversed(versions.live()):
-            [last] = versions.read_parquet(MESSAGE, live=[version]).agg(F.max("offset_no")).first()
-            if last is not None:
-                return last + 1
-        return 0
+    def messages(self, schema: StructType = MESSAGE) -> DataFrame:
+        """All that has been published, as a table. The ``schema`` may name the columns that gave the order."""
+        return files_below(self.location, "parquet", "parquet", schema=schema)
 
 
 @dataclass
@@ -131,9 +137,9 @@ class KafkaTopic(Topic):
             "value AS message_value",
         )
 
-    def each_once(self, deliveries: DataFrame) -> DataFrame:
+    def each_once(self, store: Store, state: Location) -> Store:
         """Spark reads each Kafka offset exactly once, so no state is needed."""
-        return deliveries
+        return store
 
     def create(self) -> None:
         """Brokers create a topic when it is first used, or else their operators have done so."""

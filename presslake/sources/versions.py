@@ -8,14 +8,19 @@ at all. A table has one writer at a time.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from presslake.sources.files import Location, literal_glob, staged
 
-# Once readers have to merge more versions than this, the writer folds them into a full one.
-MAX_LIVE_VERSIONS = 100
+# Once readers have to merge more versions than this, the writer folds the small ones together.
+MAX_LIVE_VERSIONS = 24
+# SQL for the version that a row of a scan was read from.
+VERSION_NUMBER = "regexp_extract(_metadata.file_path, '.*/([0-9]{10})_(?:part|fold|full)_', 1)"
+
+# Up to so many looked-up keys are handed to the Parquet reader, which skips the row groups without them.
+_PUSHED_KEYS = 1000
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -23,51 +28,81 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def version_number() -> Column:
-    """The version that each row of a scan was read from."""
-    return F.regexp_extract("_metadata.file_path", r".*/(\d{10})_(?:part|full)_", 1)
+def _number(version: Location) -> int:
+    return int(version.name.split("_")[0])
 
 
 class Versions:
-    """The folders ``<number>_<part|full>_<tag>`` below ``root``. A full version replaces all before it."""
+    """The folders below ``root``, named by their number and kind.
+
+    ``<number>_part_<tag>`` adds to the table, ``<number>_full_<tag>`` replaces all versions before it, and
+    ``<number>_fold_<first>`` replaces those from the number ``first`` on.
+    """
 
     def __init__(self, root: Location):
         self.root = root
         self._published: list[Location] = []
 
     def _all(self) -> list[Location]:
-        return self.root.glob("[0-9]*_{part,full}_*")
+        return self.root.glob("[0-9]*_{part,fold,full}_*")
 
     def live(self) -> list[Location]:
-        """The versions that make up the current content, oldest first. Older ones may be expired."""
-        versions = self._all()
-        full = [at for at, version in enumerate(versions) if version.name.split("_")[1] == "full"]
-        return versions[max(full, default=0) :]
+        """The versions that make up the current content, oldest first."""
+        live = []
+        for version in self._all():
+            _, kind, tag = version.name.split("_", 2)
+            if kind != "part":
+                live = [older for older in live if kind == "fold" and _number(older) < int(tag)]
+            live.append(version)
+        return live
+
+    def replaced(self) -> list[Location]:
+        """The versions that no new reader needs."""
+        versions, live = self._all(), {version.name for version in self.live()}
+        return [version for version in versions if version.name not in live]
 
     def has(self, tag: str) -> bool:
         return bool(self.root.glob(f"[0-9]*_{{part,full}}_{tag}"))
 
-    def is_crowded(self) -> bool:
-        return len(self.live()) > MAX_LIVE_VERSIONS
-
     @contextmanager
     def add(self, tag: str = "", full: bool = False) -> Iterator[Location]:
         """A folder to fill, published when the block succeeds. A ``tag`` is published only once."""
         with staged(self.root) as draft:
             yield draft
-            if tag and self.has(tag):
-                return
-            if full:
-                self._discard_own_replaced()
-            number = max((int(version.name.split("_")[0]) for version in self._all()), default=0) + 1
-            version = self.root / f"{number:010d}_{'full' if full else 'part'}_{tag}"
-            draft.move_to(version)
-            self._published.append(version)
+            if not (tag and self.has(tag)):
+                self._publish(draft, "full" if full else "part", tag)
+
+    def foldable(self) -> list[Location]:
+        """None while there are few versions; else the newest, back to one that is larger than all those after it.
+
+        So a large base is left alone until as much again has come in, and a row is seldom rewritten.
+        """
+        live = self.live()
+        if len(live) <= MAX_LIVE_VERSIONS:
+            return []
+        sizes, first = [version.size() for version in live], len(live) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return live[first:]
+
+    @contextmanager
+    def fold(self, newest: list[Location]) -> Iterator[Location]:
+        """A folder to fill with the content of the ``foldable`` versions, which it then replaces."""
+        with staged(self.root) as draft:
+            yield draft
+            self._publish(draft, "fold", str(_number(newest[0])))
+
+    def _publish(self, draft: Location, kind: str, tag: str) -> None:
+        if kind != "part":
+            self._discard_own_replaced()
+        version = self.root / f"{max(map(_number, self._all()), default=0) + 1:010d}_{kind}_{tag}"
+        draft.move_to(version)
+        self._published.append(version)
 
     def _discard_own_replaced(self) -> None:
         """Keep a long-running stream from piling up copies. What earlier runs wrote is left alone.
 
-        A version goes only when its replacement is replaced in turn, which gives its readers time to finish.
+        A version goes only at the replacement after its own, which gives its readers time to finish.
         """
         live = {version.name for version in self.live()}
         for version in [version for version in self._published if version.name not in live]:
@@ -83,37 +118,50 @@ class Versions:
 class StoredTable:
     """A Parquet table whose writes cost only as much as the rows they bring.
 
-    Without a ``key``, ``write`` appends. With one, its rows replace all earlier rows of their keys.
+    Without a ``key``, ``write`` appends. With one, its rows replace all earlier rows of their keys; or, given the
+    SQL aggregates that ``combine`` them into the other columns, they are added to those without reading them.
     """
 
-    def __init__(self, root: Location, schema: StructType, key: Sequence[str] = ()):
+    def __init__(self, root: Location, schema: StructType, key: Sequence[str] = (), combine: Sequence[str] = ()):
         self.versions = Versions(root)
         self.schema = schema
         self.key = list(key)
+        self.combine = combine
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*map(F.expr, self.combine)) if self.combine else rows
 
-    def _store(self, rows: DataFrame, tag: str, full: bool) -> None:
-        with self.versions.add(tag, full) as folder:
-            rows.select(*self.schema.names).write.parquet(folder.path)
+    def _fill(self, folder: Location, rows: DataFrame) -> None:
+        rows = rows.select(*self.schema.names)
+        # Sorted rows let a look-up skip most pages.
+        (rows.sortWithinPartitions(*self.key) if self.key else rows).write.parquet(folder.path)
 
     def write(self, rows: DataFrame, tag: str = "") -> None:
-        self._store(rows, tag, full=False)
-        if self.versions.is_crowded():
-            self.replace(self.read())
+        with self.versions.add(tag) as folder:
+            self._fill(folder, self.combined(rows))
+        if newest := self.versions.foldable():
+            with self.versions.fold(newest) as folder:
+                self._fill(folder, self._merged(newest))
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._store(rows, tag, full=True)
+        with self.versions.add(tag, full=True) as folder:
+            self._fill(folder, rows)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, a frame of key columns, just those that match one of its rows."""
-        live = self.versions.live()
-        rows = self.versions.read_parquet(self.schema, live=live)
-        may_be_stale = bool(self.key) and len(live) > 1
+        """The current rows; with ``only``, a frame of one key column, just those that have one of its values."""
+        return self._merged(self.versions.live(), only)
+
+    def _merged(self, versions: list[Location], only: DataFrame | None = None) -> DataFrame:
+        rows = self.versions.read_parquet(self.schema, live=versions)
+        may_be_stale = bool(self.key) and not self.combine and len(versions) > 1
         if may_be_stale:
-            rows = rows.withColumn("_version", version_number())
-        if only is not None:
-            rows = rows.join(only, only.columns, "semi")
+            rows = rows.withColumn("_version", F.expr(VERSION_NUMBER))
+        if only is not None and versions:
+            [name] = only.columns
+            keys = [key for [key] in only.distinct().take(_PUSHED_KEYS + 1)]
+            rows = rows.where(F.col(name).isin(keys)) if len(keys) <= _PUSHED_KEYS else rows.join(only, name, "semi")
         if may_be_stale:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
             rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.select(*self.schema.names)
+        return (self.combined(rows) if len(versions) > 1 else rows).select(*self.schema.names)

@@ -1,20 +1,28 @@
-"""The warehouse: five Parquet tables that change together, and the views over them."""
+"""The warehouse: five Parquet tables that change together, a journal of those changes, and the views."""
 
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from presslake.operators.marts import VIEWS
 from presslake.operators.rows import first_per_key
-from presslake.schemas import VIOLATION, WAREHOUSE_TABLES
-from presslake.sources.files import Location
-from presslake.sources.versions import StoredTable, Versions, version_number
+from presslake.schemas import JOURNAL_ENTRY, TEXT, VIOLATION, WAREHOUSE_TABLES, record
+from presslake.sources.files import Location, literal_glob
+from presslake.sources.versions import VERSION_NUMBER, StoredTable, Versions, no_rows
 
 RUNS = "dw_gold_runs"
+JOURNAL = "load_journal"
 DETAIL_TABLES = tuple(name for name in WAREHOUSE_TABLES if name != RUNS)
 
+_END_OF_STATEMENT = ";\n\n"
+
+
+def _tables_in(query: str) -> list[str]:
+    return [name for name in WAREHOUSE_TABLES if f"{{{name}}}" in query]
+
 
 class Warehouse:
     """Each load is one version holding a folder per table, so a run's rows appear all at once.
@@ -25,58 +33,100 @@ class Warehouse:
     """
 
     def __init__(self, root: Location, details: Sequence[str] = DETAIL_TABLES):
+        self.root = root
         self.versions = Versions(root)
         self.table_names = [RUNS, *details]
-        self.rejections = StoredTable(root / "rejections", VIOLATION, key=["delivery_id"])
+        self.rejections = StoredTable(root / "rejections", record(VIOLATION, path=TEXT), key=["delivery_id"])
+        self.view_script = root / "views.sql"
 
     def is_empty(self) -> bool:
         return not self.versions.live()
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, loads: list[Location] | None = None) -> DataFrame:
+        """A table as it is now, or what some ``loads`` contribute to it."""
         if name not in self.table_names:
             raise KeyError(f"this warehouse holds no table {name}")
-        loads = self.versions.live()
+        loads = self.versions.live() if loads is None else loads
         rows = self.versions.read_parquet(WAREHOUSE_TABLES[name], name, loads)
         if len(loads) <= 1:
             return rows
-        runs = self.versions.read_parquet(WAREHOUSE_TABLES[RUNS], RUNS, loads).withColumn("_load", version_number())
+        load = F.expr(VERSION_NUMBER)
+        runs = self.versions.read_parquet(WAREHOUSE_TABLES[RUNS], RUNS, loads).withColumn("_load", load)
         current = first_per_key(runs, ["run_id"], [runs["_load"].desc()])
         if name != RUNS:
-            current = rows.withColumn("_load", version_number()).join(current, ["run_id", "_load"], "semi")
+            current = rows.withColumn("_load", load).join(current, ["run_id", "_load"], "semi")
         return current.drop("_load")
 
-    def view(self, name: str) -> DataFrame:
-        """A view over the tables as they are now, which ``spark.sql`` then knows under that name too."""
-        view = VIEWS[name](self.table)
-        view.createOrReplaceTempView(name)
-        return view
+    def journal(self, loads: list[Location] | None = None) -> DataFrame:
+        """What became of each delivery of the loads that kept a journal."""
+        kept = [load for load in loads or self.versions.live() if (load / JOURNAL).exists()]
+        return self.versions.read_parquet(JOURNAL_ENTRY, JOURNAL, kept)
 
-    def _tables_and_views(self) -> dict[str, DataFrame]:
-        tables = {name: self.table(name) for name in WAREHOUSE_TABLES}
-        return tables | {name: view(tables.get) for name, view in VIEWS.items()}
+    def last_delivery(self) -> int:
+        """The highest ``delivery_id`` that was ever loaded or rejected, or 0."""
+        runs = self.versions.read_parquet(WAREHOUSE_TABLES[RUNS], RUNS)
+        ids = runs.select("delivery_id").union(self.rejections.read().select("delivery_id"))
+        return ids.agg(F.max("delivery_id")).first()[0] or 0
 
-    def register(self) -> None:
-        """Make all tables and views, as they are now, available to ``spark.sql`` under their names."""
-        for name, rows in self._tables_and_views().items():
-            rows.createOrReplaceTempView(name)
+    def view(self, name: str) -> DataFrame:
+        """A view over the tables as they are now."""
+        loads = self.versions.live()
+        return self.root.spark.sql(VIEWS[name], **{one: self.table(one, loads) for one in _tables_in(VIEWS[name])})
+
+    def _definition(self, name: str, query: str) -> str:
+        """A view that lists the loads anew whenever it is queried.
+
+        The runs are listed first and decide which load's details count, so a load that lands meanwhile is not seen.
+        """
+
+        def of_all_loads(table: str) -> str:
+            pattern = f"{literal_glob(self.root.uri)}/[0-9]*/{table}".replace("`", "``")
+            return f"(SELECT *, {VERSION_NUMBER} AS load_no FROM parquet.`{pattern}`)"
+
+        age = "row_number() OVER (PARTITION BY run_id ORDER BY load_no DESC)"
+        aged = f"SELECT *, {age} AS age FROM {of_all_loads(RUNS)}"
+        steps = [f"runs AS (SELECT * EXCEPT (age) FROM ({aged}) WHERE age = 1)"]
+        for table in _tables_in(query):
+            rows = "runs" if table == RUNS else f"{of_all_loads(table)} SEMI JOIN runs USING (run_id, load_no)"
+            steps.append(f"current_{table} AS (SELECT * EXCEPT (load_no) FROM {rows})")
+        body = query.format(**{table: f"current_{table}" for table in WAREHOUSE_TABLES})
+        return f"CREATE OR REPLACE TEMPORARY VIEW {name} AS\nWITH {',\n'.join(steps)}\n{body.strip()}"
+
+    def define_views(self) -> None:
+        """Store the tables' and views' SQL definitions with the warehouse, creating it if there is none."""
+        if self.is_empty():
+            self.store({name: no_rows(self.root.spark, WAREHOUSE_TABLES[name]) for name in self.table_names})
+        queries = {name: f"SELECT * FROM {{{name}}}" for name in WAREHOUSE_TABLES} | VIEWS
+        held = {name: query for name, query in queries.items() if set(_tables_in(query)) <= set(self.table_names)}
+        script = "".join(self._definition(name, query) + _END_OF_STATEMENT for name, query in held.items()).encode()
+        if not self.view_script.exists() or self.view_script.read_bytes() != script:
+            self.view_script.replace_content(script)
+
+    def open_views(self) -> None:
+        """Let this session's ``spark.sql`` know the stored definitions. They show anyone's later loads."""
+        for statement in filter(None, self.view_script.read_bytes().decode().split(_END_OF_STATEMENT)):
+            self.root.spark.sql(statement)
 
     def store(self, rows: Mapping[str, DataFrame]) -> None:
-        """Publish the rows of some runs, by table name, in place of whatever those runs had before."""
-        self._publish(rows, full=False)
-        if self.versions.is_crowded():
-            self._publish({name: self.table(name) for name in self.table_names}, full=True)
-
-    def _publish(self, rows: Mapping[str, DataFrame], full: bool) -> None:
-        with self.versions.add(full=full) as load, ThreadPoolExecutor(len(self.table_names)) as pool:
-
-            def write(name: str) -> None:
-                rows[name].write.parquet((load / name).path)
-
-            writes = [pool.submit(inheritable_thread_target(load.spark)(write), name) for name in self.table_names]
-            for pending in writes:
-                pending.result()
+        """Publish the rows of some runs, by table name, in place of what those runs had; also any ``JOURNAL``."""
+        with self.versions.add() as load:
+            _write_all(rows, load)
+        if newest := self.versions.foldable():
+            with self.versions.fold(newest) as load:
+                tables = {name: self.table(name, newest) for name in self.table_names}
+                _write_all(tables | {JOURNAL: self.journal(newest)}, load)
 
     def copy_to_database(self, url: str, properties: Mapping[str, str] | None = None) -> None:
         """Mirror the tables and views over JDBC for tools that need a database. Each is refilled on its own."""
-        for name, rows in self._tables_and_views().items():
+        for name in (*WAREHOUSE_TABLES, *VIEWS):
+            rows = self.view(name) if name in VIEWS else self.table(name)
             rows.write.option("truncate", True).jdbc(url, name, "overwrite", dict(properties or {}))
+
+
+def _write_all(tables: Mapping[str, DataFrame], load: Location) -> None:
+    def write(name: str) -> None:
+        tables[name].write.parquet((load / name).path)
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        for pending in [pool.submit(inheritable_thread_target(load.spark)(write), name) for name in tables]:
+            pending.result()

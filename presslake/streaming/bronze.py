@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from presslake.operators.events import decode_messages
 from presslake.schemas import MESSAGE, TEXT, record
 from presslake.session import cached
-from presslake.sources.files import Location, staged
-from presslake.sources.json_files import LINES_PER_FILE, write_lines
+from presslake.sources.files import Location
+from presslake.sources.json_files import write_lines
 from presslake.sources.lake import bronze_line, read_landed_messages, run_location
+from presslake.sources.runs import is_committed, new_run
 from presslake.sources.topics import PLACE, Topic
 from presslake.sources.versions import StoredTable
 from presslake.streaming.runner import run_stream
@@ -20,42 +21,48 @@ from presslake.streaming.runner import run_stream
 log = logging.getLogger(__name__)
 
 FLUSH_SECONDS = 10
+OBJECT_BYTES = 128 << 20
 BAD_MESSAGE = record(MESSAGE, reason=TEXT)
 
 
 class BronzeWriter:
-    """Writes objects of at most ``object_size`` messages to ``<root>/<topic>/YYYY/MM/DD/HH``."""
+    """Writes runs of objects to ``<root>/<topic>/YYYY/MM/DD/HH``.
 
-    def __init__(self, root: Location, topic: Topic, object_size: int = LINES_PER_FILE):
+    An object holds about ``OBJECT_BYTES`` at most, and no more than ``object_size`` messages if that is given.
+    """
+
+    def __init__(self, root: Location, topic: Topic, object_size: int | None = None):
         self.topic = topic
         self.object_size = object_size
         self.zone = root / topic.name
         self.quarantine = StoredTable(self.zone / "_quarantine", BAD_MESSAGE)
 
     def run(self, every_seconds: float | None = None) -> StreamingQuery:
+        decoded = decode_messages(self.topic.deliveries()).drop("json_text", "event")
         # In a stream, the current time is the batch's own and stays the same when the batch is retried.
-        messages = self.topic.each_once(self.topic.deliveries()).withColumn("batch_time", F.current_timestamp())
-        return run_stream(messages, self.zone / "_checkpoint", self._land, every_seconds)
+        messages = decoded.withColumn("batch_time", F.current_timestamp())
+        land = self.topic.each_once(self._land, self.zone / "_offsets")
+        return run_stream(messages, self.zone / "_checkpoint", land, every_seconds)
 
     def _land(self, messages: DataFrame, tag: str) -> None:
-        with cached(decode_messages(messages).drop("json_text", "event")) as decoded:
-            total, bad, micros = decoded.selectExpr("count(*)", "count(reason)", "unix_micros(max(batch_time))").first()
+        with cached(messages):
+            totals = "count(*)", "count(reason)", "sum(length(message_value))", "unix_micros(max(batch_time))"
+            total, bad, size, micros = messages.selectExpr(*totals).first()
             if bad:
-                self.quarantine.write(decoded.where("reason IS NOT NULL"), tag)
+                self.quarantine.write(messages.where("reason IS NOT NULL"), tag)
                 log.warning("set %d undecodable messages aside in %s", bad, self.quarantine.versions.root)
             if total > bad:
                 target = run_location(self.zone, "events", datetime.fromtimestamp(micros / 1e6, UTC), tag)
-                self._write(decoded.where("reason IS NULL"), total - bad, target)
+                self._write(messages.where("reason IS NULL"), size, target)
                 log.info("landed %d messages in %s", total - bad, target)
 
-    def _write(self, messages: DataFrame, count: int, target: Location) -> None:
-        if target.exists():
+    def _write(self, messages: DataFrame, size: int, target: Location) -> None:
+        if is_committed(target):
             return
         # Silver keeps an article's first line, so lines keep the order of their topic partition.
-        ordered = messages.repartitionByRange(max(count // self.object_size, 1), *PLACE).sortWithinPartitions(*PLACE)
-        with staged(self.zone) as draft:
-            write_lines(ordered.select(bronze_line()), draft, self.object_size)
-            draft.move_to(target)
+        ordered = messages.repartitionByRange(size // OBJECT_BYTES + 1, *PLACE).sortWithinPartitions(*PLACE)
+        with new_run(target) as run:
+            write_lines(ordered.select(bronze_line()), run, self.object_size)
 
     def landed(self) -> DataFrame:
         return read_landed_messages(self.zone)

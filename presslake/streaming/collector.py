@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from presslake.operators.collection import enrich_candidates, poll_events
+from presslake.operators.collection import enrich_candidates, poll_events, wanted_fetches, with_bodies
 from presslake.operators.discovery import document_links, poll_candidates
 from presslake.operators.enrichment import EventOptions
 from presslake.operators.events import as_messages
-from presslake.operators.extraction import latest_pages
 from presslake.operators.rows import first_per_key
 from presslake.schemas import EVENT, INSTANT, INT, TEXT, record
 from presslake.session import spilled
-from presslake.sources.files import Location, literal_glob
-from presslake.sources.inputs import TABLES, read_catalogue, read_table, spread, stream_parquet, table_path
+from presslake.sources.files import Location, published_once
+from presslake.sources.inputs import TABLES, read_catalogue, spread, stream_parquet, table_path
 from presslake.sources.json_files import write_lines
+from presslake.sources.runs import files_below
 from presslake.sources.seen import SeenUrls
 from presslake.sources.topics import Topic
-from presslake.sources.versions import Versions, no_rows
+from presslake.streaming.page_index import PageIndex
 from presslake.streaming.runner import run_stream
 
 log = logging.getLogger(__name__)
@@ -36,8 +36,11 @@ _DISCOVERY = record(url=TEXT, source=TEXT, polled_at=INSTANT, position=INT)
 class Collector:
     """Follows the polls that arrive in ``data_dir``, whole and in time order.
 
-    The event log, the seen URLs and the stream's progress are kept in ``folder``. URLs in ``already_seen``,
-    by default the data folder's table of them, are never emitted.
+    The event log, the seen URLs, an index of the pages and the stream's progress are kept in ``folder``. URLs in
+    ``already_seen``, by default the data folder's table of them, are never emitted.
+
+    Where no poll spans several files, ``bytes_per_batch`` works a backlog off in batches of bounded size. An
+    exported table makes no such promise, so by default all waiting files are one batch.
     """
 
     def __init__(
@@ -47,48 +50,54 @@ class Collector:
         poll_limit: int = STREAM_POLL_LIMIT,
         options: EventOptions = STREAMED_EVENTS,
         already_seen: Location | None = None,
+        bytes_per_batch: int | None = None,
     ):
         self.data_dir = data_dir
         self.folder = folder
         self.poll_limit = poll_limit
         self.options = options
-        self.event_log = Versions(folder / "event_log")
+        self.bytes_per_batch = bytes_per_batch
+        self.event_log = folder / "event_log"
         self.seen = SeenUrls(folder / "seen_urls", already_seen or self._input("seen_urls"))
+        self.pages = PageIndex(self._input("page_fetches"), folder / "page_index")
 
     def _input(self, table: str) -> Location:
         return Location(self.folder.spark, table_path(self.data_dir, table))
 
     def run(self, topic: Topic, every_seconds: float | None = None) -> StreamingQuery:
         topic.create()
-        polls = stream_parquet(self._input("index_fetches"), TABLES["index_fetches"])
+        self.event_log.make_folder()
+        polls = stream_parquet(self._input("index_fetches"), TABLES["index_fetches"], self.bytes_per_batch)
         return run_stream(polls, self.folder / "checkpoint", partial(self._emit, topic), every_seconds)
 
     def _unseen(self, documents: DataFrame) -> DataFrame:
         firsts = first_per_key(poll_candidates(documents, self.poll_limit), ["url"], _DISCOVERY_ORDER)
-        return firsts.join(self.seen.read(), "url", "anti")
+        return firsts.join(self.seen.read(only=documents.selectExpr("explode(links.url) AS url")), "url", "anti")
 
     def _emit(self, topic: Topic, fetches: DataFrame, tag: str) -> None:
-        """Log, deliver, and only then mark as seen, so that a failed delivery is tried again."""
-        spark = fetches.sparkSession
-        sources = read_catalogue(spark, self.data_dir)
+        sources = read_catalogue(fetches.sparkSession, self.data_dir)
         links = document_links(spread(fetches, self._input("index_fetches")), sources, self.poll_limit)
         with spilled(links) as documents, spilled(self._unseen(documents)) as fresh:
             if not (count := fresh.count()):
                 return
-            pages = latest_pages(read_table(spark, self.data_dir, "page_fetches"))
-            events = poll_events(enrich_candidates(fresh, pages, sources, self.options), self.options)
-            with spilled(as_messages(events)) as messages:
-                with self.event_log.add(tag) as entry:
-                    write_lines(messages.selectExpr("string(message_value)"), entry / "events")
-                    fresh.select(*_DISCOVERY.names).write.parquet((entry / "discoveries").path)
-                topic.publish(messages, _DISCOVERY_ORDER, tag)
-            self.seen.add(fresh, tag)
+            self.pages.catch_up()
+            with spilled(wanted_fetches(fresh, self.pages.table.read(only=fresh.select("url")))) as wanted:
+                pages = with_bodies(wanted, self.pages.files_of(wanted))
+                events = poll_events(enrich_candidates(fresh, pages, sources, self.options), self.options)
+                self._deliver(topic, as_messages(events), fresh, tag)
         log.info("emitted %d events to %s", count, topic.name)
 
+    def _deliver(self, topic: Topic, messages: DataFrame, fresh: DataFrame, tag: str) -> None:
+        """Log, deliver, and only then mark as seen, so that a failed delivery is tried again."""
+        with spilled(messages) as messages:
+            with published_once(self.event_log / f"batch-{tag}") as entry:
+                write_lines(messages.selectExpr("string(message_value)"), entry / "events")
+                fresh.select(*_DISCOVERY.names).write.parquet((entry / "discoveries").path)
+            topic.publish(messages, _DISCOVERY_ORDER, tag)
+        self.seen.write(fresh, tag)
+
     def emitted(self) -> DataFrame:
         """Every logged event, after the poll and position at which its URL was discovered."""
-        spark, entries = self.folder.spark, self.event_log.live()
-        paths = [literal_glob((entry / "events").path) for entry in entries]
-        events = spark.read.schema(EVENT).json(paths) if paths else no_rows(spark, EVENT)
-        discoveries = self.event_log.read_parquet(_DISCOVERY, "discoveries", entries)
+        events = files_below(self.event_log, "jsonl", "json", schema=EVENT)
+        discoveries = files_below(self.event_log, "parquet", "parquet", schema=_DISCOVERY)
         return discoveries.join(events.withColumn("url", F.col("article.url")), "url")

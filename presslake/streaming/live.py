@@ -1,7 +1,7 @@
 """Tables kept current from the topic.
 
-An event counts however late it comes, so no window is ever closed. Each batch stores only the rows it
-changed, and a hot URL, topic or company is pre-aggregated before it reaches the state store.
+An event counts however late it comes, so no window is ever closed, and state that never expires is better kept
+as tables than in the stream. Each batch stores only its own partial sums, which readers add up.
 """
 
 from abc import ABC, abstractmethod
@@ -18,10 +18,10 @@ from presslake.operators.events import decode_messages, with_event_fields
 from presslake.operators.rows import computed_once, first_per_key
 from presslake.operators.silver import HAS_KEYS, flatten
 from presslake.operators.trends import each_once
-from presslake.schemas import DOUBLE, FLAT_EVENT, INSTANT, INT, LONG, TEXT, record
+from presslake.schemas import DOUBLE, FLAT_EVENT, INSTANT, INT, LONG, TEXT, TEXTS, record
 from presslake.session import cached
 from presslake.sources.files import Location
-from presslake.sources.topics import PLACE, Topic
+from presslake.sources.topics import Topic
 from presslake.sources.versions import StoredTable
 from presslake.streaming.bronze import BAD_MESSAGE
 from presslake.streaming.runner import run_stream
@@ -35,20 +35,26 @@ class LiveTable(ABC):
 
     schema: StructType
     key: tuple[str, ...] = ()
+    combine: tuple[str, ...] = ()
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self.table = StoredTable(folder / "table", self.schema, self.key)
+        self.table = StoredTable(folder / "table", self.schema, self.key, self.combine)
 
     @abstractmethod
-    def changes(self, topic: Topic) -> DataFrame:
-        """The stream whose batches are passed to ``store``."""
+    def arrivals(self, topic: Topic) -> DataFrame:
+        """What the table needs of each delivery, with its place on the topic."""
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        """The rows to write for a batch of arrivals."""
+        return batch
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        self.table.write(batch, tag)
+        self.table.write(self.changes(batch), tag)
 
     def run(self, topic: Topic, every_seconds: float | None = None) -> StreamingQuery:
-        return run_stream(self.changes(topic), self.folder / "checkpoint", self.store, every_seconds, "update")
+        store = topic.each_once(self.store, self.folder / "offsets")
+        return run_stream(self.arrivals(topic), self.folder / "checkpoint", store, every_seconds)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -56,8 +62,7 @@ class LiveTable(ABC):
 
 def _events(topic: Topic, *fields: str) -> DataFrame:
     """Some fields of each message's event. They are all null if the message holds no JSON object."""
-    events = with_event_fields(decode_messages(topic.deliveries()), *fields)
-    return topic.each_once(events.select(*_SENT.names, *fields))
+    return with_event_fields(decode_messages(topic.deliveries()), *fields).select(*_SENT.names, *fields)
 
 
 def _timed_events(topic: Topic, *fields: str) -> DataFrame:
@@ -70,119 +75,119 @@ class Quarantine(LiveTable):
 
     schema = BAD_MESSAGE
 
-    def changes(self, topic: Topic) -> DataFrame:
-        return decode_messages(topic.deliveries()).drop("json_text", "event")
-
-    def store(self, batch: DataFrame, tag: str) -> None:
-        # The table itself tells which messages have come before, so the stream needs no state.
-        undecodable = batch.where("reason IS NOT NULL").select(*self.schema.names).dropDuplicates(PLACE)
-        self.table.write(undecodable.join(self.table.read(), PLACE, "anti"), tag)
+    def arrivals(self, topic: Topic) -> DataFrame:
+        return decode_messages(topic.deliveries()).where("reason IS NOT NULL").select(*self.schema.names)
 
 
 class UrlRegister(LiveTable):
     """Every URL on the topic with its earliest message and the number of its messages."""
 
-    schema = record(url=TEXT, first_sent_at=INSTANT, article_id=TEXT, source=TEXT, title=TEXT, message_count=LONG)
+    _first = record(_SENT, article_id=TEXT, source=TEXT, title=TEXT)
+    schema = record(url=TEXT, first=_first, message_count=LONG)
     key = ("url",)
+    combine = ("min(first) AS first", "sum(message_count) AS message_count")
 
-    def changes(self, topic: Topic) -> DataFrame:
-        details = ("article_id", "source", "title")
-        return (
-            _events(topic, "url", *details)
-            .where("url <> ''")
-            .groupBy("url")
-            .agg(F.min(F.struct(*_SENT.names, *details)).alias("first"), F.expr("count(*) AS message_count"))
-            .selectExpr("url", "first.sent_at AS first_sent_at", "first.*", "message_count")
-        )
+    def arrivals(self, topic: Topic) -> DataFrame:
+        return _events(topic, "url", "article_id", "source", "title").where("url <> ''")
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        return batch.withColumns({"first": F.struct(*self._first.names), "message_count": F.lit(1)})
+
+    def read(self) -> DataFrame:
+        first = "first.sent_at AS first_sent_at", "first.article_id", "first.source", "first.title"
+        return self.table.read().selectExpr("url", *first, "message_count")
 
 
 class TopicWindows(LiveTable):
     """Volume and tone per topic and hour of scraping."""
 
-    schema = record(
-        window_start=INSTANT,
-        topic=TEXT,
-        event_count=LONG,
-        positive_count=LONG,
-        negative_count=LONG,
-        mean_sentiment=DOUBLE,
-    )
+    _sums = record(event_count=LONG, positive_count=LONG, negative_count=LONG, scored_count=LONG, score_sum=DOUBLE)
+    schema = record(record(window_start=INSTANT, topic=TEXT), _sums)
     key = ("window_start", "topic")
-
-    def changes(self, topic: Topic) -> DataFrame:
-        return (
-            _timed_events(topic, "topic", "sentiment", "sentiment_score")
-            .groupBy(F.window("scraped_at", "1 hour"), or_unknown("topic").alias("topic"))
-            .agg(
-                F.expr("count(*) AS event_count"),
-                F.expr("count_if(sentiment = 'positive') AS positive_count"),
-                F.expr("count_if(sentiment = 'negative') AS negative_count"),
-                F.expr("avg(sentiment_score) AS mean_sentiment"),
-            )
-            .withColumn("window_start", F.col("window.start"))
+    combine = tuple(f"sum({name}) AS {name}" for name in _sums.names)
+
+    def arrivals(self, topic: Topic) -> DataFrame:
+        return _timed_events(topic, "topic", "sentiment", "sentiment_score")
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        return batch.withColumns({"hour": F.window("scraped_at", "1 hour"), "topic": or_unknown("topic")}).selectExpr(
+            "hour.start AS window_start",
+            "topic",
+            "1 AS event_count",
+            "if(sentiment = 'positive', 1, 0) AS positive_count",
+            "if(sentiment = 'negative', 1, 0) AS negative_count",
+            "nvl2(sentiment_score, 1, 0) AS scored_count",
+            "sentiment_score AS score_sum",
         )
 
+    def read(self) -> DataFrame:
+        mean = "try_divide(score_sum, scored_count) AS mean_sentiment"
+        return self.table.read().selectExpr("* EXCEPT (scored_count, score_sum)", mean)
+
 
 class CompanyBursts(LiveTable):
     """Runs of two or more events about one company, each less than six hours after the last.
 
-    State is kept per six-hour slot. The events of a slot always share a burst, so bursts follow from the
-    slots' first and last times alone, and a late event joins two of them without any event being reread.
+    The events of one six-hour slot always share a burst, so a batch is summed up by slot and merged with just the
+    stored bursts that its slots come near. A late event joins two of them without any event being reread. A burst
+    that has become part of an earlier one is stored with no events.
     """
 
     GAP_SECONDS = 6 * 3600
 
-    _span = record(first_at=INSTANT, last_at=INSTANT, event_count=LONG)
-    schema = record(record(company=TEXT), _span, source_count=LONG)
-    key = ("company",)
+    schema = record(company=TEXT, first_at=INSTANT, last_at=INSTANT, event_count=LONG, sources=TEXTS)
+    key = ("company", "first_at")
 
-    def __init__(self, folder: Location):
-        super().__init__(folder)
-        slot_key = record(company=TEXT, slot=LONG, source=TEXT)
-        self.slots = StoredTable(folder / "slots", record(slot_key, self._span), slot_key.names)
-
-    def changes(self, topic: Topic) -> DataFrame:
-        mentions = each_once(_timed_events(topic, "source", "companies_mentioned"), "companies_mentioned", "company")
-        slot = F.expr(f"floor(unix_seconds(scraped_at) / {self.GAP_SECONDS}) AS slot")
-        return mentions.groupBy("company", slot, "source").agg(
-            F.expr("min(scraped_at) AS first_at"),
-            F.expr("max(scraped_at) AS last_at"),
-            F.expr("count(*) AS event_count"),
-        )
+    def arrivals(self, topic: Topic) -> DataFrame:
+        return _timed_events(topic, "source", "companies_mentioned")
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            self.slots.write(batch, tag)
-            self.table.write(self._bursts(self.slots.read(only=batch.select("company").distinct())), tag)
-
-    def _bursts(self, slots: DataFrame) -> DataFrame:
-        in_time_order = Window.partitionBy("company").orderBy("slot")
-        slot_start = F.min("first_at").over(in_time_order.rangeBetween(0, 0))
-        previous_end = F.max("last_at").over(in_time_order.rangeBetween(Window.unboundedPreceding, -1))
-        opens_burst = F.unix_seconds(slot_start) - F.unix_seconds(previous_end) >= self.GAP_SECONDS
-        return (
-            slots.withColumn("opens_burst", opens_burst)
+        slot = F.floor(F.unix_seconds("scraped_at") / self.GAP_SECONDS)
+        spans = F.min("scraped_at"), F.max("scraped_at"), F.count("*"), F.collect_set("source")
+        slots = each_once(batch, "companies_mentioned", "company").groupBy("company", slot.alias("slot")).agg(*spans)
+        with cached(slots.drop("slot").toDF(*self.schema.names)) as slots:
+            stored = self._neighbours(slots).withColumn("stored_at", F.col("first_at"))
+            self.table.write(self._merged(stored.unionByName(slots, allowMissingColumns=True)), tag)
+
+    def _neighbours(self, slots: DataFrame) -> DataFrame:
+        gap = f"INTERVAL {self.GAP_SECONDS} SECONDS"
+        reach = slots.selectExpr("company AS about", f"first_at - {gap} AS after", f"last_at + {gap} AS before")
+        is_near = F.expr("company = about AND last_at > after AND first_at < before")
+        return self.table.read(only=slots.select("company")).where("event_count > 0").join(reach, is_near, "semi")
+
+    def _merged(self, spans: DataFrame) -> DataFrame:
+        in_time_order = Window.partitionBy("company").orderBy("first_at")
+        previous_end = F.max("last_at").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens_burst = F.unix_seconds("first_at") - F.unix_seconds(previous_end) >= self.GAP_SECONDS
+        bursts = (
+            spans.withColumn("opens_burst", opens_burst)
             .withColumn("burst", F.count_if("opens_burst").over(in_time_order))
             .groupBy("company", "burst")
             .agg(
-                F.expr("min(first_at) AS first_at"),
+                F.expr("array_union(array(min(first_at)), collect_list(stored_at)) AS starts"),
                 F.expr("max(last_at) AS last_at"),
-                F.expr("sum(event_count) AS event_count"),
-                F.expr("count(DISTINCT source) AS source_count"),
+                F.expr("sum(event_count) AS total"),
+                F.expr("array_distinct(flatten(collect_list(sources))) AS sources"),
             )
-            .where("event_count >= 2")
         )
+        parts = bursts.selectExpr("*", "posexplode(starts) AS (at, first_at)")
+        return parts.withColumn("event_count", F.expr("if(at = 0, total, 0)"))
+
+    def read(self) -> DataFrame:
+        bursts = self.table.read().where("event_count >= 2")
+        return bursts.selectExpr("* EXCEPT (sources)", "bigint(size(sources)) AS source_count")
 
 
 class LiveGold(LiveTable):
     """A silver table with one row per article, and the gold counts over it.
 
     Counts are updated by difference: an article sent earlier that arrives later takes back what the
-    article it displaces had added. A repeated delivery displaces nothing, so the stream needs no state.
+    article it displaces had added.
     """
 
     schema = record(metric_name=TEXT, value=TEXT, article_count=LONG)
     key = ("metric_name", "value")
+    combine = ("sum(article_count) AS article_count",)
 
     def __init__(self, folder: Location, top_limit: int = gold.TOP_LIMIT):
         super().__init__(folder)
@@ -190,18 +195,19 @@ class LiveGold(LiveTable):
         self.silver = StoredTable(folder / "silver", record(FLAT_EVENT, sent=_SENT), ["article_id"])
         self.quarantine = Quarantine(folder / "quarantine")
 
-    def changes(self, topic: Topic) -> DataFrame:
-        decoded = decode_messages(topic.deliveries()).drop("json_text")
+    def arrivals(self, topic: Topic) -> DataFrame:
         # Only the quarantine needs the original bytes.
-        return decoded.withColumn("message_value", F.expr("if(reason IS NULL, NULL, message_value)"))
+        undecodable = F.when(F.isnotnull("reason"), F.struct(*BAD_MESSAGE.names))
+        decoded = decode_messages(topic.deliveries()).withColumn("undecodable", undecodable)
+        return flatten(decoded).select(*_SENT.names, *FLAT_EVENT.names, "undecodable")
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        events = flatten(batch.withColumn("sent", F.struct(*_SENT.names))).where(HAS_KEYS)
-        arrivals = first_per_key(events.select(*self.silver.schema.names), ["article_id"], ["sent"])
-        stored = self.silver.read(only=arrivals.select("article_id")).select("article_id", "sent", *gold.METRIC_COLUMNS)
-        with cached(batch), cached(arrivals), cached(stored):
-            self.quarantine.store(batch, tag)
-            self._merge(arrivals, stored, tag)
+        events = batch.withColumn("sent", F.struct(*_SENT.names)).where(HAS_KEYS).select(*self.silver.schema.names)
+        with cached(batch), cached(first_per_key(events, ["article_id"], ["sent"])) as arrivals:
+            self.quarantine.store(batch.where("undecodable IS NOT NULL").select("undecodable.*"), tag)
+            stored = self.silver.read(only=arrivals.select("article_id"))
+            with cached(stored.select("article_id", "sent", *gold.METRIC_COLUMNS)) as stored:
+                self._merge(arrivals, stored, tag)
 
     def _merge(self, arrivals: DataFrame, stored: DataFrame, tag: str) -> None:
         def rivals(rows: DataFrame) -> DataFrame:
@@ -209,11 +215,9 @@ class LiveGold(LiveTable):
 
         winners = arrivals.join(rivals(stored), F.expr("article_id = rival_id AND rival_sent <= sent"), "anti")
         displaced = stored.join(rivals(arrivals), F.expr("article_id = rival_id AND rival_sent < sent"), "semi")
-        signed = winners.selectExpr(*stored.columns, "1 AS change").union(displaced.selectExpr("*", "-1"))
-        changes = gold.metric_values(signed, keep=["change"]).groupBy(*self.key).agg(F.expr("sum(change) AS change"))
-        counts = changes.join(self.table.read(), list(self.key), "left")
+        signed = winners.selectExpr(*stored.columns, "1 AS article_count").union(displaced.selectExpr("*", "-1"))
         # Counts are stored first: until silver has changed, a retry works out the same differences.
-        self.table.write(counts.withColumn("article_count", F.expr("coalesce(article_count, 0) + change")), tag)
+        self.table.write(gold.metric_values(signed, keep=["article_count"]), tag)
         self.silver.write(winners, tag)
 
     def read(self) -> DataFrame:

@@ -1,55 +1,32 @@
 """Starting a stream whose batches are each stored exactly once."""
 
-from collections.abc import Callable
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from presslake.sources.files import Location
-
-# State here seldom expires, so unless the session says otherwise it lives on disk rather than on the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from presslake.sources.topics import Store
 
 
 def run_stream(
-    stream: DataFrame,
-    checkpoint: Location,
-    store: Callable[[DataFrame, str], None],
-    every_seconds: float | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, checkpoint: Location, store: Store, every_seconds: float | None = None
 ) -> StreamingQuery:
     """Pass each batch to ``store`` with a tag that is the same when the batch is retried.
 
     Progress is recorded only after ``store`` returns. Without ``every_seconds`` this drains what is there
     and returns the finished query; with it, the query is returned running.
     """
-    spark = stream.sparkSession
     # The id belongs to the checkpoint, so batches of a fresh checkpoint are never taken for retries.
     stream_id: Future[str] = Future()
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint.path)
-        .foreachBatch(lambda batch, number: store(batch, f"{stream_id.result()}-{number}"))
-    )
+    writer = stream.writeStream.option("checkpointLocation", checkpoint.path)
+    writer = writer.foreachBatch(lambda batch, number: store(batch, f"{stream_id.result()}-{number}"))
     if every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every_seconds} seconds")
 
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_DEFAULTS[name])
-        query = writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    query = writer.start()
     stream_id.set_result(query.id[:8])
     if every_seconds is None:
         query.awaitTermination()

@@ -117,7 +117,7 @@ def _people(text: str) -> list[str]:
 
 
 def _terms(text: str, terms: list[str]) -> list[str]:
-    return [term for term in sorted(terms) if re.search(rf"(?<!\w){term.lower()}(?!\w)", text.lower())]
+    return [term for term in sorted(terms) if re.search(rf"(?<!\w){term}(?!\w)", text, re.IGNORECASE)]
 
 
 def _quality(fetch_failed: bool, **required: str | None) -> dict:
@@ -330,6 +330,7 @@ def _node(blocks: list[str]) -> dict:
 def _extracted(page: dict, listed_title: str = "") -> dict:
     parts = _parts(page)
     node, meta = _node(parts["json_ld_blocks"]), defaultdict(str, parts["meta"])
+    node |= {name: _clean(node[name]) for name in ("headline", "description", "article_section")}
     title = node["headline"] or meta["og:title"] or parts["h1"] or listed_title
     subtitle = node["description"] or meta["og:description"] or parts["h2"]
     kept = {}
@@ -479,7 +480,8 @@ def _polls(tables: dict) -> list[tuple[dict, datetime, list[dict]]]:
 
 
 def _from_sitemaps(source: dict, fetches: list[dict], limit: int) -> list[dict]:
-    index = next((row["body"] for row in _fetched(fetches, "sitemap_index")), "")
+    default = f"<loc>{source['homepage_url']}maps/news?type=xml&amp;from=000</loc>"
+    index = next((row["body"] for row in _fetched(fetches, "sitemap_index")), default)
     sitemaps = defaultdict(str, {row["url"]: row["body"] for row in reversed(_fetched(fetches, "sitemap"))})
 
     def addresses(document):

@@ -2,8 +2,9 @@
 
 import json
 import math
+import re
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest import mock
@@ -12,7 +13,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,6 +77,32 @@ def failing(owner: object, name: str, after_doing_it: bool = False) -> Iterator[
         yield
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of all that is written, checkpointed or fetched as a table within the block."""
+    plans = []
+
+    def recording(original):
+        def record_and_run(subject, *args, **kwargs):
+            rows = subject._df if isinstance(subject, DataFrameWriter) else subject
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return original(subject, *args, **kwargs)
+
+        return record_and_run
+
+    with ExitStack() as patches:
+        for owner, names in {DataFrameWriter: ["parquet", "csv"], ClassicDataFrame: ["checkpoint", "toArrow"]}.items():
+            for name in names:
+                patches.enter_context(mock.patch.object(owner, name, recording(getattr(owner, name))))
+        yield plans
+
+
+def unscalable_steps(plans: Iterable[str]) -> set[str]:
+    """Cross joins, row-at-a-time Python, and shuffles into one task of anything but partial aggregates."""
+    pattern = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition(?!.*\n.*partial_)"
+    return {step for plan in plans for step in re.findall(pattern, plan)}
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

@@ -43,7 +43,7 @@ def test_stage_by_stage(run, tmp_path):
     run("run --data @data --lake @lake --stage gold")
     assert run("compact --input @lake/silver --output @compacted") == "1 articles written\n"
     run("gold --input @compacted --output @gold --top-limit 3")
-    run("warehouse --input @gold/latest.json --output @warehouse")
+    run("warehouse --input @gold/latest.json --output @warehouse --journal")
 
     assert "Oil Market" in run("view mart_topic_distribution --warehouse @warehouse")
     assert "Wire" in run("sql 'SELECT source FROM mart_source_performance' --warehouse @warehouse")
@@ -54,6 +54,12 @@ def test_stage_by_stage(run, tmp_path):
     assert run("replay --input @bronze --topic-folder @replayed") == "0 lines not sent\n"
     assert "Oil gains" in run("live urls --topic-folder @replayed --output @urls --once")
     run("backfill --input @lake/silver --output @history")
+    assert "insert" in run("journal --warehouse @warehouse")
+    run("publish --store @store --bronze @bronze --silver @lake/silver --silver-prefix flat")
+    assert "wrong_type" not in run("drift --input @store/bronze")
+    for _ in range(2):
+        assert "[complete, url]" in run("audit-silver --input @store/flat --output @verdicts")
+    assert run("replaced --table @verdicts").endswith("/verdicts/0000000001_full_\n")
 
 
 def test_batch_collection(run, tmp_path):
@@ -69,7 +75,7 @@ def test_batch_collection(run, tmp_path):
 def test_merging_seen_urls(run, tmp_path):
     assert run("merge-seen --data @data --state @state") == "2 URLs added\n"
     assert run("merge-seen --data @data --state @state") == "0 URLs added\n"
-    assert json.loads(max(tmp_path.glob("state/seen_urls/*/*.json")).read_bytes()) == ["a", "z"]
+    assert json.loads(max(tmp_path.glob("state/seen_urls/*/_lists/*.json")).read_bytes()) == ["a", "z"]
 
 
 def test_training_and_scoring(run, spark, tmp_path):

@@ -12,6 +12,7 @@ from presslake.functions.values import distinct_ignoring_case
 from presslake.lexicon import Lexicon
 from presslake.operators.enrichment import with_analysis_text, with_mentions, with_quality, with_tone
 from presslake.operators.events import with_event, with_event_fields
+from presslake.operators.extraction import extract_articles
 from presslake.schemas import BYTES, INT, TEXT, TEXTS, record
 from presslake.sources.inputs import TABLES
 from tests.support import frame, rows_of, utc
@@ -120,6 +121,28 @@ def test_another_lexicon_replaces_the_word_lists(spark):
     assert (row["sentiment"], row["countries_mentioned"]) == ("positive", ["Bissau", "Guinea", "Guinea Bissau"])
 
 
+def test_a_dotted_capital_i_ends_no_word(spark):
+    texts = with_analysis_text(frame(spark, [{"title": "ALİUS İeuro, İTALY"}], TABLES["article_texts"]))
+    [row] = rows_of(with_mentions(texts))
+    assert (row["countries_mentioned"], row["currencies_mentioned"]) == (["Italy"], [])
+
+
+def test_endless_character_references_stop_nothing(check):
+    # Made up for the test.
+    endless, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}233;"
+    check(text.clean_text, {f"a{endless}b{padded}": "a\ufffdbé", f"&#{'0' * 5000}": "\ufffd"})
+    check(markup.anchors, {f"<a href='{padded}'>{endless}</a>": [{"href": "é", "anchor_text": "\ufffd"}]})
+
+
+def test_structured_data_must_be_json_and_may_be_escaped_twice(spark):
+    def page(extra: str) -> dict:
+        node = f'{{"@type": "Article", "headline": "A &amp;amp; B", "author": "C &amp;amp; D", "words": {extra}}}'
+        return {"body": f'<script type="application/ld+json">{node}</script><h1>Heading</h1>'.encode()}
+
+    articles = rows_of(extract_articles(frame(spark, [page("1"), page("NaN")], TABLES["page_fetches"])))
+    assert [(row["title"], row["author"]) for row in articles] == [("A & B", "C &amp; D"), ("Heading", "")]
+
+
 def test_quality_scores(spark):
     schema = record(title=TEXT, url=TEXT, publication_timestamp=TEXT, content=TEXT)
     cases = [(334, None), (497, None), (0, "date"), (97, "date"), (459, "date"), (9000, "date")]

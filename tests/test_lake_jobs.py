@@ -7,17 +7,31 @@ import json
 import re
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
+from presslake.functions import json_values
 from presslake.plans import bronze, collect, gold, silver
+from presslake.plans.publish import LAYERS, publish_layer
 from presslake.queries.lake import replay_bronze_to_topic
 from presslake.schemas import EVENT, GOLD, SILVER, SILVER_ROW
 from presslake.sources.files import Location
-from presslake.sources.lake import read_bronze, read_silver
+from presslake.sources.lake import read_bronze, read_raw_bronze, read_silver
 from presslake.sources.topics import FolderTopic
 from presslake.sources.versions import StoredTable
-from tests.support import event, event_line, failing, frame, read_tables, rows_of, utc, values_of, write_rows
+from tests.support import (
+    assert_same_rows,
+    event,
+    event_line,
+    failing,
+    frame,
+    read_tables,
+    rows_of,
+    utc,
+    values_of,
+    write_rows,
+)
 
 
 def write_object(path: Path, *lines: str) -> None:
@@ -50,7 +64,7 @@ def test_silver_needs_its_input_and_writes_nothing_without_articles(folder, tmp_
         silver.build_silver(folder / "bronze", folder / "silver")
     write_object(tmp_path / "bronze/a.jsonl", event_line(""), "[]")
     assert silver.build_silver(folder / "bronze", folder / "silver").count() == 0
-    assert not list(tmp_path.glob("silver/*"))
+    assert not list(tmp_path.glob("silver/**/silver_*"))
 
 
 def test_merging_skips_merged_objects_and_survives_a_stop(folder, tmp_path):
@@ -60,7 +74,7 @@ def test_merging_skips_merged_objects_and_survives_a_stop(folder, tmp_path):
 
     write_object(tmp_path / "bronze/1 é [a].jsonl", event_line("never read"))
     write_object(tmp_path / "bronze/2.jsonl", event_line("x", title="later"), event_line("y"))
-    with failing(Location, "move_to"):
+    with failing(Location, "write_bytes"):
         silver.merge_into_silver(*zones)
     assert values_of(silver.merge_into_silver(*zones), "article_id") == ["y"]
 
@@ -77,6 +91,42 @@ def test_compacting_again_replaces_the_table_and_keeps_the_articles(spark, folde
     assert read_silver(folder).count() == once.count()
 
 
+def test_runs_merged_after_a_compaction_count_once(spark, folder, tmp_path):
+    zones = folder / "bronze", folder / "silver"
+    old = {"article_id": "a", "title": "compacted", "silver_object": "sorts last", "line_no": 1}
+    silver.compact_silver(frame(spark, [old], SILVER_ROW), folder / "silver")
+    for name, expected in {"1": ["b"], "2": []}.items():
+        write_object(tmp_path / f"bronze/{name}.jsonl", event_line("a"), event_line("b"))
+        assert values_of(silver.merge_into_silver(*zones), "article_id") == expected
+    silver.build_silver(*zones)
+    silver.compact_silver(read_silver(folder / "silver"), folder / "silver")
+    assert values_of(read_silver(folder / "silver"), "article_id", "title") == [("a", "compacted"), ("b", "T")]
+    assert json.loads(gold.build_gold(folder / "silver", folder / "gold").read_bytes())["record_count"] == 2
+
+
+def test_a_line_too_large_to_parse_is_not_called_bad(folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_values, "ALWAYS_PARSED_BYTES", 10)
+    write_object(tmp_path / "bronze/a.jsonl", "{cut", "{cut and very long", event_line("x"))
+    assert silver.build_silver(folder / "bronze", folder / "silver").count() == 1
+    assert values_of(silver.invalid_json_lines(folder / "silver"), "reason") == ["bad_json", "too_large"]
+
+
+@pytest.mark.parametrize("name, table", [*zip(LAYERS, ["bronze_lines", "silver_articles", "gold_snapshots"])])
+def test_publishing_in_portions_and_after_a_stop_gives_the_whole_layer(spark, folder, awkward_dir, name, table):
+    layer, store, source = LAYERS[name], folder / "store", Location(spark, f"{awkward_dir}/{table}.parquet")
+    rows = rows_of(layer.read(source).where(layer.is_published))
+    first_unit = [row for row in rows if row[layer.unit] == rows[0][layer.unit]]
+    write_rows(f"{folder}/first.parquet", first_unit, layer.schema)
+    with mock.patch.object(Location, "move_to", side_effect=AssertionError):
+        publish_layer(layer, folder / "first.parquet", store)
+        with failing(Location, "write_bytes", after_doing_it=True):
+            publish_layer(layer, source, store)
+        assert layer.read(store).count() == len(first_unit)
+        for _ in range(2):
+            publish_layer(layer, source, store)
+    assert_same_rows(rows_of(layer.read(store)), rows)
+
+
 def test_gold_keeps_history_and_replaces_the_latest(folder, tmp_path):
     (tmp_path / "silver").mkdir()
     gold.build_gold(folder / "silver", folder / "gold")
@@ -122,10 +172,13 @@ def test_sweep_copies_survivors_unchanged_and_leaves_the_input(folder, tmp_path)
         " " + event_line("on the limit", scraping_timestamp="2026-02-28T00:00:00Z", retention_policy="1_days"),
         "{cut",
     ]
+    lines += [f'{{"partition_no":3,"offset_no":{at},"event":{line}}}' for at, line in enumerate(lines[:2])]
     write_object(tmp_path / "bronze/a.jsonl", *lines)
     report = bronze.sweep_expired(folder / "bronze", folder / "kept.parquet", utc("2026-03-01"))
-    assert values_of(report, "expired_count", "action") == [(1, "rewrite")]
-    assert values_of(read_bronze(folder / "kept.parquet"), "line_no", "line") == [(2, lines[1]), (3, lines[2])]
+    assert values_of(report, "expired_count", "action") == [(2, "rewrite")]
+    survivors = values_of(read_raw_bronze(folder / "kept.parquet"), "line_no", "line")
+    assert survivors == [(2, lines[1]), (3, lines[2]), (5, lines[4])]
+    assert values_of(read_bronze(folder / "kept.parquet"), "line") == [lines[1], lines[1], lines[2]]
     assert (tmp_path / "bronze/a.jsonl").read_text().splitlines() == lines
 
     again = bronze.sweep_expired(folder / "kept.parquet", folder / "again.parquet", utc("2026-03-01"))

@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from presslake.operators import rows
+from presslake.operators.collection import wanted_fetches, with_bodies
+from presslake.plans import silver
 from presslake.plans.collect import collect_events, enrich_archive
-from presslake.queries import archive, dashboard, lake, texts, warehouse
+from presslake.queries import archive, collection, dashboard, lake, texts, warehouse
 from presslake.sources import inputs
+from tests.support import recorded_plans, unscalable_steps, values_of
 
 
 def shuffles(plan: str) -> int:
@@ -43,9 +47,40 @@ def test_reports_read_no_article_text(spark, sample_dir, plan_of):
 def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, sample_dir, plan_of, many_tasks, monkeypatch):
     assert "BroadcastHashJoin [source" in plan_of(collect_events(spark, sample_dir))
     monkeypatch.setattr(inputs, "_BROADCAST_BYTES", 10)
-    assert "Broadcast" not in plan_of(collect_events(spark, sample_dir))
+    # What remains is the page filter, whose size is fixed.
+    assert re.findall(r"BroadcastHashJoin .*?, \[(\w+)", plan_of(collect_events(spark, sample_dir))) == ["cell"]
 
 
 def test_pages_are_parsed_once_and_never_broadcast(spark, sample_dir, plan_of):
     plan = plan_of(collect_events(spark, sample_dir))
     assert plan.count("_page_parts(") == 1 and "SortMergeJoin [url" in plan
+
+
+def test_a_cross_join_inside_a_writing_job_is_noticed(spark, sample_dir, monkeypatch):
+    compacted = silver.compacted
+    monkeypatch.setattr(silver, "compacted", lambda articles: compacted(articles).crossJoin(spark.range(1)))
+    with recorded_plans() as plans:
+        lake.silver_compaction(spark, sample_dir)
+    assert unscalable_steps(plans) == {"NestedLoopJoin"}
+
+
+def test_the_archive_is_enriched_in_one_python_step_and_written_once(spark, sample_dir):
+    with recorded_plans() as plans:
+        collection.enrich_to_events(spark, sample_dir)
+    assert [plan.count("EvalPython") for plan in plans] == [1]
+
+
+def test_page_bodies_are_filtered_at_the_scan_and_never_aggregated(spark, sample_dir, plan_of, many_tasks):
+    with recorded_plans() as plans:
+        plans.append(plan_of(collect_events(spark, sample_dir)))
+    assert not re.search(r"Aggregate.*\bbody#", "\n".join(plans))
+    assert re.search(r"hashpartitioning\(fetch_id.*\n.*BroadcastHashJoin.*LeftSemi.*\n.*\n.*FileScan", plans[-1])
+
+
+def test_only_the_last_fetch_of_a_wanted_url_is_read_and_a_hot_url_is_split(spark):
+    numbers = spark.range(900)
+    fetches = numbers.selectExpr("id AS fetch_id", "string(id % 9) AS url", "X'00' AS body", "'' AS header_charset")
+    listed = "if(id = 0, '2', '1') AS url", "'Wire' AS source", "string(id) AS title", "'' AS publication_timestamp"
+    pages = with_bodies(wanted_fetches(numbers.selectExpr(*listed), fetches.select("url", "fetch_id")), fetches)
+    copies = rows.for_each_salt(pages).groupBy("fetch_id").count()
+    assert values_of(copies, "fetch_id", "count") == [(892, 64), (893, 1)]

@@ -1,6 +1,5 @@
 """Every query with an exact result against DuckDB SQL or a brute-force version of it."""
 
-import re
 from functools import cache
 from importlib import import_module
 from importlib.util import find_spec
@@ -9,7 +8,7 @@ import pytest
 
 from presslake.queries.catalogue import QUERIES
 from tests import brute_force
-from tests.support import assert_same_rows, read_tables, rows_of, run_sql
+from tests.support import assert_same_rows, read_tables, recorded_plans, rows_of, run_sql, unscalable_steps
 
 # Columns that hold the time of the run or free text.
 OPEN_COLUMNS = {
@@ -38,14 +37,12 @@ def data_dir(request) -> str:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in TESTED_BY_PROPERTIES])
-def test_result(spark, data_dir, name, capsys):
+def test_result(spark, data_dir, name):
     if statement := statement_of(name):
         expected = run_sql(statement, data_dir)
     else:
         expected = list(getattr(brute_force, name)(tables_in(data_dir)))
     assert expected
-    result = QUERIES[name](spark, data_dir).drop(*OPEN_COLUMNS.get(name, []))
-    assert_same_rows(rows_of(result), expected)
-
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", capsys.readouterr().out)
+    with recorded_plans() as plans:
+        assert_same_rows(rows_of(QUERIES[name](spark, data_dir).drop(*OPEN_COLUMNS.get(name, []))), expected)
+    assert not unscalable_steps(plans) and "SinglePartition" not in plans[-1]

@@ -52,3 +52,14 @@ def test_salted_lookup_is_a_left_join(spark, skewed):
     lookup = frame(spark, [{"key": key, "name": name} for key, name in names.items()], record(key=TEXT, name=TEXT))
     joined = rows.salted_lookup(skewed, lookup, "key", spread_by="number")
     assert values_of(joined, "key", "number", "name") == [(key, number, names.get(key)) for key, number in PAIRS]
+
+
+def test_a_lookup_too_large_to_broadcast_splits_a_hot_key_without_adaptive_help(spark, monkeypatch):
+    monkeypatch.setattr(rows, "BROADCAST_BYTES", 10)
+    plain = spark.newSession()
+    for name, value in {"adaptive.enabled": False, "autoBroadcastJoinThreshold": -1, "shuffle.partitions": 16}.items():
+        plain.conf.set(f"spark.sql.{name}", value)
+    facts = plain.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = rows.hot_key_lookup(facts, plain.range(30_000).toDF("key"), "key", spread_by="id")
+    loads = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(loads) == 30_000 and max(loads) < 2 * 30_000 / 16

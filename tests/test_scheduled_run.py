@@ -9,6 +9,8 @@ import pytest
 from presslake.plans.hourly import HourlyRun
 from presslake.sources.inputs import TABLES
 from presslake.sources.locks import RunInProgress, only_run
+from presslake.sources.topics import FolderTopic
+from presslake.streaming.collector import Collector
 from tests.support import failing, utc, values_of, write_rows, write_tables
 
 SOURCE = {"source": "Wire", "country": "US", "language": "en", "homepage_url": "https://wire.example/"}
@@ -35,9 +37,10 @@ def test_no_article_is_lost_or_counted_twice(folder, tmp_path):
     hourly.run(["collect", "bronze", "silver"], retry_delay=0)
 
     add_poll(data, 2, "a", "c")
-    with failing(collector.seen, "add", after_doing_it=True):
+    with failing(collector.seen, "write", after_doing_it=True):
         collector.run(hourly.topic)
-    for _ in range(2):
+    for with_journal in (False, True):
+        hourly.with_journal = with_journal
         hourly.run(retry_delay=0)
         page = json.loads((tmp_path / "lake/dashboard/data.json").read_bytes())
         assert page["gold"]["articles_by_topic"] == [
@@ -50,6 +53,25 @@ def test_no_article_is_lost_or_counted_twice(folder, tmp_path):
     assert values_of(collector.emitted(), "url") == values_of(collector.seen.read(), "url") == urls
     assert hourly.bronze.landed().count() == 3
     assert values_of(hourly.warehouse.table("dw_gold_runs"), "record_count") == [3, 3]
+    assert values_of(hourly.warehouse.journal(), "delivery_id", "action") == [(2, "insert")]
+
+
+def test_a_batch_opens_only_the_page_files_it_needs_and_survives_a_hostile_page(folder, tmp_path):
+    data, topic = tmp_path / "da ta+", FolderTopic(folder / "topic")
+    collector = Collector(write_tables(data, news_sources=[SOURCE]), folder / "state", bytes_per_batch=1)
+    # The endless character reference and the spoiled file are made up for the test.
+    hostile = {"fetch_id": 2, "url": "https://b", "body": f"<h1>Bad &#{'9' * 5000};</h1>".encode()}
+    for name, page in {"a": PAGE, "b": hostile}.items():
+        write_rows(data / f"page_fetches.parquet/{name}.parquet", [page], TABLES["page_fetches"])
+    add_poll(data, 1, "a")
+    collector.run(topic)
+
+    (data / "page_fetches.parquet/a.parquet").write_text("no longer Parquet")
+    add_poll(data, 2, "a", "b")
+    add_poll(data, 3, "b")
+    assert len(collector.run(topic).recentProgress) == 2
+    assert values_of(collector.emitted(), "article.title") == ["Bad \ufffd", "Oil gains"]
+    assert values_of(topic.messages(), "offset_no") == [0, 1]
 
 
 def test_a_stage_is_retried_once_and_then_stops_the_run(folder):

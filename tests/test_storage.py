@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from presslake import session
 from presslake.schemas import LONG, TEXT, record
 from presslake.sources import json_files, versions
+from presslake.sources.files import Location
 from presslake.sources.inputs import read_catalogue
 from presslake.sources.locks import RunInProgress, only_run
+from presslake.sources.runs import is_committed, new_run
 from presslake.sources.seen import SeenUrls
 from presslake.sources.versions import StoredTable
-from tests.support import frame, values_of
+from tests.support import failing, frame, values_of
 
 ENTRY = record(key=TEXT, number=LONG)
 
@@ -42,6 +44,19 @@ def test_a_tag_is_written_once_even_after_versions_are_folded(spark, folder, mon
     assert len(table.versions.live()) == 1
 
 
+def test_folding_leaves_a_large_base_alone(spark, folder, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_LIVE_VERSIONS", 2)
+    table = StoredTable(folder, ENTRY, ["key"], combine=["sum(number) AS number"])
+    table.write(spark.range(20_000).selectExpr("if(id = 7, 'a', md5(string(id))) AS key", "id AS number"))
+    [base] = table.versions.live()
+    for number in (1, 2, 3):
+        table.write(entries(spark, a=[number, 10]))
+    kept, folded = table.versions.live()
+    assert kept.name == base.name and folded.size() < base.size() / 100
+    assert values_of(table.read(only=entries(spark, a=[0]).select("key")), "key", "number") == [("a", 43)]
+    assert table.read(only=table.read().select("key")).count() == 20_000
+
+
 def test_a_writer_discards_only_its_own_long_replaced_versions(spark, folder, tmp_path):
     StoredTable(folder, ENTRY).replace(entries(spark, a=[1]))
     table = StoredTable(folder, ENTRY)
@@ -59,21 +74,33 @@ def test_a_failed_write_leaves_no_trace(spark, folder, tmp_path):
     assert set(tmp_path.rglob("*")) == before
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 100])
-def test_lines_are_numbered_within_each_file(spark, tmp_path, many_tasks, whole_file_bytes):
+@pytest.mark.parametrize("split_bytes", [1 << 20, 700])
+def test_lines_are_numbered_within_each_file(spark, tmp_path, split_bytes):
     long = [f"line {number} é\u2028" for number in range(400)]
     (tmp_path / "deep/er").mkdir(parents=True)
-    (tmp_path / "deep/er/long.jsonl").write_bytes("\n".join([*long, ""]).encode())
-    (tmp_path / "short.jsonl").write_bytes(b"a\r\n\nb")
+    (tmp_path / "deep/er/long.jsonl").write_bytes("\n".join([*long, ""]).encode("utf-8-sig"))
+    (tmp_path / "short.jsonl").write_bytes("a\r\n\nb".encode("utf-8-sig"))
     (tmp_path / "upload.tmp").write_text("unfinished")
     splitting = spark.newSession()
-    splitting.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
 
-    lines = json_files.read_lines(splitting, [str(tmp_path)], whole_file_bytes)
+    lines = json_files.numbered_lines(json_files.line_files(Location(splitting, str(tmp_path))))
     found = [row[1:] for row in values_of(lines, "object_name", "line_no", "line")]
     assert found == [*enumerate(long, 1), (1, "a"), (2, ""), (3, "b")]
 
 
+def test_a_run_is_invisible_until_it_is_committed_and_is_never_renamed(spark, folder):
+    texts = [' {"a": "x,\\"y\\" \\\\ \\u0001 é"}\t', '"#"', '""', json.dumps("long" * 500_000)]
+    lines = frame(spark, [{"key": text} for text in texts], ENTRY).select("key")
+    with mock.patch.object(Location, "move_to", side_effect=AssertionError):
+        with failing(Location, "write_bytes"):
+            json_files.publish_json(lines, folder / "stopped")
+        with new_run(folder / "events") as run:
+            json_files.write_lines(lines, run)
+            assert json_files.line_files(folder).count() == 0 and not is_committed(folder / "events")
+    assert values_of(json_files.line_files(folder), "value") == sorted(texts) and is_committed(folder / "events")
+
+
 def test_written_files_keep_row_order_by_name(spark, folder, tmp_path):
     numbers = spark.range(300, numPartitions=3).selectExpr("string(id)")
     json_files.write_lines(numbers, folder / "lines", lines_per_file=40)
@@ -94,6 +121,13 @@ def test_missing_or_corrupt_seen_state_is_empty(folder, tmp_path, content, urls)
     assert values_of(SeenUrls(folder / "state", folder / "seen.json").read(), "url") == urls
 
 
+def test_a_very_long_seen_list_is_read_in_full_and_only_once(folder, tmp_path):
+    (tmp_path / "seen.json").write_text(json.dumps([f"https://news.example/{n:080d}" for n in range(1_400_000)]))
+    assert (tmp_path / "seen.json").stat().st_size > 140 << 20
+    seen = SeenUrls(folder / "state", folder / "seen.json")
+    assert seen.read().count() == seen.read().count() == 1_400_000
+
+
 def test_catalogue_can_be_a_hand_kept_list(spark, tmp_path):
     (tmp_path / "news_sources.json").write_text(json.dumps([{"source": "Wire", "extra_feed_urls": ["a"]}], indent=2))
     assert values_of(read_catalogue(spark, str(tmp_path)), "source", "extra_feed_urls") == [("Wire", ["a"])]

@@ -1,10 +1,11 @@
 """Streams give the same result however their messages arrive and wherever they are stopped."""
 
+import hashlib
 import json
-import time
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from operator import itemgetter
+from pathlib import Path
 from random import Random
 from unittest import mock
 
@@ -110,16 +111,44 @@ def test_a_running_stream_picks_up_new_messages(folder, arrivals, awkward_dir):
     assert table.read().count() == len(run_sql(streams_sql.MESSAGE_QUARANTINE, awkward_dir))
 
 
-def test_offsets_are_forgotten_after_the_time_in_which_they_may_repeat(folder, tmp_path):
-    topic = FolderTopic(folder / "topic", repeat_seconds=1)
+def send(path: Path, offsets: range, **fields: object) -> None:
+    place = {"topic": "news-raw", "partition_no": 0}
+    lines = {offset: event_line(hashlib.md5(b"%d" % offset).hexdigest(), **fields) for offset in offsets}
+    write_rows(path, [place | {"offset_no": at, "message_value": line.encode()} for at, line in lines.items()], MESSAGE)
+
+
+def test_a_backlog_is_read_in_bounded_batches_and_offsets_are_kept_as_bits(spark, folder, tmp_path):
+    send(tmp_path / "topic/1.parquet", range(-64, 100))
+    send(tmp_path / "topic/2.parquet", range(90, 128))
     table = live.UrlRegister(folder / "live")
-    message = {"topic": "news-raw", "partition_no": 0, "message_value": event_line("x").encode()}
-    for offset, pause in [(1, 0), (2, 2.1)]:
-        time.sleep(pause)
-        write_rows(tmp_path / f"topic/{offset}.parquet", [message | {"offset_no": offset}] * 3, MESSAGE)
-        query = table.run(topic)
-    assert values_of(table.read(), "message_count") == [2]
-    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [1, 1]
+    assert len(table.run(FolderTopic(folder / "topic", bytes_per_batch=1)).recentProgress) == 2
+    assert values_of(table.read(), "message_count") == [1] * 192
+    assert spark.read.parquet(f"{tmp_path}/live/offsets/*").count() == 4
+
+
+def test_a_small_batch_writes_as_little_to_a_large_table_as_to_a_small_one(folder, tmp_path):
+    def bytes_for_one_more_batch(name: str, articles: int) -> int:
+        table, sizes = live.LiveGold(folder / name), []
+        for offsets in range(articles), range(-20, 0):
+            send(tmp_path / f"{name}-topic/{offsets.stop}.parquet", offsets)
+            table.run(FolderTopic(folder / f"{name}-topic"))
+            sizes.append(table.folder.size())
+        return sizes[1] - sizes[0]
+
+    assert bytes_for_one_more_batch("large", 10_000) == pytest.approx(bytes_for_one_more_batch("small", 1000), rel=0.1)
+
+
+def test_a_late_event_joins_two_bursts_and_rewrites_no_other(folder, tmp_path):
+    table, topic = live.CompanyBursts(folder / "live"), FolderTopic(folder / "topic")
+    for hours in (0, 10, 22), (5,):
+        for hour in hours:
+            fields = {"scraping_timestamp": f"2026-02-01T{hour:02d}:00:00Z", "source": str(hour)}
+            send(tmp_path / f"topic/{hour}.parquet", range(hour, hour + 2), companies_mentioned=["Acme"], **fields)
+        table.run(topic)
+    bursts = values_of(table.read(), "first_at", "last_at", "event_count", "source_count")
+    assert [(first.hour, last.hour, *counts) for first, last, *counts in bursts] == [(0, 10, 6, 3), (22, 22, 2, 1)]
+    written = table.table.versions.read_parquet(table.schema, live=table.table.versions.live()[-1:])
+    assert [first.hour for first in values_of(written, "first_at")] == [0, 10]
 
 
 def test_kafka_records_are_read_and_written_as_messages(spark):

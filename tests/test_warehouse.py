@@ -9,14 +9,14 @@ from pyspark.sql import DataFrameWriter
 
 from presslake.operators.checks import with_checks
 from presslake.operators.marts import VIEWS
-from presslake.plans.warehouse import export_dashboard, load_warehouse, upsert_runs
+from presslake.plans.warehouse import export_dashboard, load_gold, load_warehouse, upsert_runs
 from presslake.queries import warehouse_sql
 from presslake.schemas import COUNT_SECTIONS, GOLD_DELIVERY, WAREHOUSE_TABLES
 from presslake.sources import versions
 from presslake.sources.files import Location
 from presslake.sources.inputs import read_table
 from presslake.sources.lake import read_snapshots
-from presslake.sources.warehouse import Warehouse
+from presslake.sources.warehouse import DETAIL_TABLES, Warehouse
 from tests.support import assert_same_rows, failing, frame, rows_of, run_sql, values_of
 
 
@@ -40,23 +40,27 @@ def sound_snapshot(**changes) -> dict:
     } | changes
 
 
-def test_loading_in_any_portions_gives_the_same_views(spark, folder, awkward_dir, monkeypatch):
+def test_views_opened_earlier_in_another_session_show_loads_in_any_portions(spark, folder, awkward_dir, monkeypatch):
     monkeypatch.setattr(versions, "MAX_LIVE_VERSIONS", 2)
     snapshots, warehouse = read_table(spark, awkward_dir, "gold_snapshots"), Warehouse(folder)
+    warehouse.define_views()
+    reader = spark.newSession()
+    Warehouse(Location(reader, folder.path)).open_views()
+    assert reader.table("mart_source_performance").count() == 0
     for portion in ("delivery_id BETWEEN 150 AND 300", "delivery_id < 150", "delivery_id > 450"):
         upsert_runs(snapshots.where(portion), warehouse)
     load_warehouse(snapshots, warehouse)
     loads = [load.name for load in warehouse.versions.live()]
     upsert_runs(snapshots, warehouse)
 
-    assert [load.name for load in warehouse.versions.live()] == loads and len(loads) == 2
-    assert {table.name for table in spark.catalog.listTables()} >= {*WAREHOUSE_TABLES, *VIEWS}
+    assert [load.name for load in warehouse.versions.live()] == loads == ["0000000007_fold_4"]
+    assert {table.name for table in reader.catalog.listTables()} >= {*WAREHOUSE_TABLES, *VIEWS}
     for name in ("mart_source_performance", "mart_latest_articles", "mart_quality_summary"):
         expected = run_sql(getattr(warehouse_sql, name.upper()), awkward_dir)
-        assert_same_rows(rows_of(spark.table(name).drop("run_id")), expected)
+        assert_same_rows(rows_of(reader.table(name).drop("run_id")), expected)
     violations = run_sql(warehouse_sql.WAREHOUSE_CONSTRAINT_VIOLATIONS, awkward_dir)
-    assert_same_rows(rows_of(warehouse.rejections.read()), violations)
-    listed = [(row["generated_at"], row["article_count"]) for row in rows_of(spark.table("mart_source_performance"))]
+    assert_same_rows(rows_of(warehouse.rejections.read().drop("path")), violations)
+    listed = [(row["generated_at"], row["article_count"]) for row in rows_of(reader.table("mart_source_performance"))]
     assert listed == sorted(listed, reverse=True)
 
 
@@ -98,11 +102,39 @@ def test_dates_are_read_once_per_snapshot_rather_than_once_per_entry(spark, samp
     assert ["check_name" in step for step in steps if "regexp_replace" in step] == [False]
 
 
-def test_a_broken_gold_document_is_an_error(folder, tmp_path):
+def test_a_broken_gold_document_is_reported_while_the_others_load(folder, tmp_path):
+    (tmp_path / "gold").mkdir()
     # Cut off on purpose for the test.
-    (tmp_path / "cut.json").write_text('{"generated_at": ')
-    with pytest.raises(Exception, match="not a gold snapshot: .*cut.json"):
-        read_snapshots(folder).collect()
+    (tmp_path / "gold/cut.json").write_text('{"generated_at": ')
+    for name in ("gold_1.json", "latest.json"):
+        (tmp_path / "gold" / name).write_text(json.dumps(sound_snapshot()))
+    warehouse = Warehouse(folder / "warehouse")
+    load_gold(folder / "gold", warehouse)
+    assert values_of(warehouse.rejections.read(), "rule", "path") == [("bad_json", f"file:{tmp_path}/gold/cut.json")]
+    assert values_of(warehouse.table("dw_gold_runs"), "record_count") == [30]
+    assert export_dashboard(read_snapshots(folder / "gold"), folder / "all").count() == 1
+
+
+def test_the_document_loaded_last_wins_however_old_its_file_is(folder, tmp_path):
+    for second, (name, count) in enumerate({"good.json": 30, "bad.json": 5}.items(), 1):
+        (tmp_path / name).write_text(json.dumps(sound_snapshot(record_count=count)))
+        os.utime(tmp_path / name, (second, second))
+    warehouse = Warehouse(folder / "warehouse")
+    for name in ("bad.json", "good.json", "good.json"):
+        load_gold(folder / name, warehouse)
+    assert values_of(warehouse.table("dw_gold_runs"), "delivery_id", "record_count") == [(2, 30)]
+    assert len(warehouse.versions.live()) == 2
+
+
+def test_feeding_in_portions_and_after_a_stop_gives_the_same_journal(spark, folder, awkward_dir, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_LIVE_VERSIONS", 1)
+    snapshots, warehouse = read_table(spark, awkward_dir, "gold_snapshots"), Warehouse(folder)
+    with failing(Location, "move_to", after_doing_it=True):
+        upsert_runs(snapshots.where("delivery_id < 200"), warehouse, with_journal=True)
+    upsert_runs(snapshots, warehouse, with_journal=True)
+    assert_same_rows(rows_of(warehouse.journal()), run_sql(warehouse_sql.WAREHOUSE_LOAD_JOURNAL, awkward_dir))
+    [balance] = warehouse.journal().selectExpr("sum(rows_inserted - rows_deleted)").first()
+    assert balance == sum(warehouse.table(name).count() for name in DETAIL_TABLES)
 
 
 def test_every_table_and_view_is_offered_to_the_database(folder):
