@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from presslake.llm.arrays import bytes_of, concatenated, lengths_of, lists_of, reassembled, strings_of, struct_of
 from presslake.llm.batches import map_column, map_rows
-from presslake.llm.blobs import attempt_name
 from presslake.llm.merges import SHORT_WORD, Merges
 from presslake.llm.pretokens import BYTE_SPELLINGS, Pretokenizer, bytes_spelled
 from presslake.llm.transducer import Transducer
 from presslake.session import spilled, work_folder
+from presslake.sources.blobs import attempt_name
 
 LEXICON_WORDS = 1 << 17
 

@@ -3,9 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.operators.rows import salted_lookup, top_per_key, unused_name
-
-BROADCAST_BYTES = 16 << 20
+from presslake.operators.rows import hot_key_lookup, top_per_key, unused_name
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -20,18 +18,15 @@ def looked_up(
 ) -> DataFrame:
     """Add the other columns of ``table`` to the rows whose ``key`` equals its first column.
 
-    Where one key may have many of the rows, name a column to spread them by. The table, which should then be a
-    stored one, is broadcast if it measures at most ``BROADCAST_BYTES`` as text, and else joined under a salt.
+    Where one key may have many of the rows, name a column to spread them by, and pass a stored table.
     """
     key_name, found = unused_name(rows, "key"), unused_name(rows, "found")
     rows = rows.withColumn(key_name, key)
     table = table.select(table[0].alias(key_name), F.struct(*table.columns[1:]).alias(found))
     if spread_by is None:
         joined = rows.join(table, key_name, how)
-    elif table.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES:
-        joined = rows.join(F.broadcast(table), key_name, how)
     else:
-        joined = salted_lookup(rows, table, key_name, spread_by, how)
+        joined = hot_key_lookup(rows, table, key_name, spread_by, how)
     return with_fields(joined, F.col(found)).drop(key_name, found)
 
 

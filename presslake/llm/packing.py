@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from presslake.llm.arrays import bytes_of, lengths_of, lists_of, offsets_of, owners_of, ranges, strings_of
 from presslake.llm.batches import arrow_schema, map_rows
-from presslake.llm.blobs import attempt_name, create_blob, open_blob
 from presslake.llm.bpe import Codec
 from presslake.llm.frames import shuffle_partitions
+from presslake.sources.blobs import attempt_name, create_blob, open_blob
 from presslake.sources.files import Location, literal_glob
 
 _MANIFEST = "shard int, file string, n_sequences long, n_segments long, n_tokens long"

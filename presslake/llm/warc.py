@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from presslake.llm import warc_format
 from presslake.llm.batches import arrow_schema, filled, slices
-from presslake.llm.blobs import attempt_name, create_blob, open_blob
 from presslake.llm.frames import one_per_id, shuffle_partitions
 from presslake.operators.rows import with_group_values
 from presslake.session import spilled
+from presslake.sources.blobs import attempt_name, create_blob, open_blob
 from presslake.sources.files import Location, literal_glob
 
 CHUNK_BYTES = 64 << 10
