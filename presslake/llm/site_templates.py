@@ -22,6 +22,8 @@ from presslake.session import spilled, stored
 
 # A group of blocks that is linked text to this share is a menu.
 _MENU_LINK_SHARE = 0.8
+# Table cells also lay out whole pages.
+_TEXT = PROSE - {"td"}
 
 
 @dataclass(frozen=True)
@@ -86,8 +88,8 @@ def _container(root: Node, left: dict[Node, int]) -> Node:
     node = max(marked, key=lambda node: (node.has_headline, not node.has_main, left[node]), default=root)
     while node.has_main or not node.is_marked:
         *others, largest = sorted((child for child in node.children if child in left), key=left.get)
-        belong = (other.has_headline or other.tag in PROSE or other.kind == largest.kind for other in others)
-        if not largest.tag or largest.tag in PROSE or 2 * left[largest] <= left[node] or any(belong):
+        belong = (other.has_headline or other.tag in _TEXT or other.kind == largest.kind for other in others)
+        if not largest.tag or largest.tag in _TEXT or 2 * left[largest] <= left[node] or any(belong):
             break
         node = largest
     return node
