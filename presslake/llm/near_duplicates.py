@@ -11,11 +11,14 @@ Spark narrows the search down without losing a link, and DivideSkip then decides
 4. A large block is dealt into slices, and each task searches one slice against another, so its memory is bounded.
 5. A task reports how many links each set has and which sets they connect, never the pairs themselves.
 
-Shingles are compared by 64-bit fingerprints.
+Counting the links within a group of different near copies takes time in the square of its size. Where only the
+groups are wanted, each slice first meets the block's first one, which finds the *core* of sets that are connected
+anyway, and no two of those are compared again. Shingles are compared by 64-bit fingerprints.
 """
 
 import hashlib
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -23,7 +26,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.llm.arrays import lengths_of, lists_of, offsets_of, owners_of, ranges, run_starts, struct_of
@@ -35,6 +38,8 @@ from presslake.operators.graphs import connected_components
 from presslake.operators.rows import salted_lookup, with_group_values
 from presslake.session import spilled, stored
 
+_FOUND = "block long, doc_id long, root long, links long"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -122,71 +127,127 @@ def _with_blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set in every tile ``(block, low, high)`` that searches its ``slice`` against itself or another."""
-    load = f"greatest(count(*) / {similarity.slice_sets}, sum(n_shingles) / {similarity.slice_shingles})"
-    sizes = {"members": F.count("*"), "slices": F.expr(f"least(count(*), ceil({load}))")}
-    members = sets.withColumn("block", F.explode("blocks"))
-    return (
-        with_group_values(members, ["block"], "doc_id", "members > 1", **sizes)
-        .selectExpr("*", "pmod(xxhash64(doc_id, block), slices) AS slice", "explode(sequence(0, slices - 1)) AS other")
-        .selectExpr(*sets.columns, "block", "slice", "least(slice, other) AS low", "greatest(slice, other) AS high")
+def _sliced(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each member's ``slice`` among its block's ``slices``, of which the first ``core_slices`` hold the core."""
+
+    def needed_for(which: str) -> Column:
+        count, size = f"count_if({which})", f"sum(if({which}, n_shingles, 0))"
+        load = f"greatest({count} / {similarity.slice_sets}, {size} / {similarity.slice_shingles})"
+        return F.expr(f"least({count}, ceil({load}))")
+
+    sizes = {"size": F.count("*"), "core_slices": needed_for("is_core"), "other_slices": needed_for("NOT is_core")}
+    lot = "xxhash64(doc_id, block)"
+    return with_group_values(members, ["block"], "doc_id", "size > 1 AND other_slices > 0", **sizes).selectExpr(
+        *members.columns,
+        "core_slices",
+        "core_slices + other_slices AS slices",
+        f"if(is_core, pmod({lot}, core_slices), core_slices + pmod({lot}, other_slices)) AS slice",
     )
 
 
-def _search_tile(key: tuple, tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """For each linked set: its ``links`` in this tile, counting copies, and the least id ``root`` they lead to."""
-    block, low, high = (part.as_py() for part in key)
-    tile = tile.sort_by([("slice", "ascending"), ("doc_id", "ascending")])
-    ids, sizes, copies, slices = (tile[name].to_numpy() for name in ("doc_id", "n_shingles", "copies", "slice"))
-    shingles = tile["shingles"].combine_chunks()
-    index = InvertedLists(shingles.flatten().to_numpy(), lengths_of(shingles))
-    # Two sets that meet in several blocks are compared only in the first of them.
-    earlier_blocks = [[other for other in blocks if other < block] for blocks in tile["blocks"].to_pylist()]
-    met_in = defaultdict(list)
-    for row, blocks in enumerate(earlier_blocks):
-        for other in blocks:
-            met_in[other].append(row)
-
-    links, roots = np.zeros(len(ids), np.int64), ids.copy()
-    first_query = np.searchsorted(slices, high)
-    for query in range(first_query, len(ids)):
-        required = similarity.required_overlap(sizes[query], sizes)
-        unreachable = sizes[query] + 1
-        required[required > sizes] = unreachable
-        for other in earlier_blocks[query]:
-            required[met_in[other]] = unreachable
-        partners = index.search(query, required[: query if low == high else first_query])
-        if len(partners):
-            links[query] += copies[partners].sum()
-            links[partners] += copies[query]
-            joined = np.append(roots[partners], roots[query])
-            roots[np.isin(roots, joined[joined > joined.min()])] = joined.min()
-    return pa.table({"doc_id": ids, "root": roots, "links": links}).filter(links > 0)
-
-
-def _linked_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``set_id``, ``links`` and ``component_id`` of each set that has a link."""
+def _searched(sliced: DataFrame, others: str, search: Callable, similarity: Similarity) -> DataFrame:
+    """Apply ``search`` to each tile ``(block, low, high)``, in which a slice meets one of the SQL list ``others``."""
+    key = "block", "low", "high"
+    pairing = {"low": F.least("slice", "other"), "high": F.greatest("slice", "other")}
+    tiles = sliced.withColumn("other", F.explode(F.expr(others))).withColumns(pairing)
+    # Small as they are in bytes, tiles are the costly part, so they are not to be coalesced into few tasks.
+    tiles = tiles.repartition(shuffle_partitions(tiles), *key).groupBy(*key)
+    return stored(tiles.applyInArrow(lambda rows: search(_Tile(rows, similarity)), _FOUND))
+
+
+class _Tile:
+    """The sets of two slices in that order, or of one, with their ``links`` so far and the least ids these reach."""
+
+    def __init__(self, rows: pa.Table, similarity: Similarity):
+        rows = rows.sort_by([("slice", "ascending"), ("doc_id", "ascending")])
+        self.block, self.low, self.high = (rows[name][0].as_py() for name in ("block", "low", "high"))
+        self.ids, self._sizes, self._copies = (rows[name].to_numpy() for name in ("doc_id", "n_shingles", "copies"))
+        self.first_high = np.searchsorted(rows["slice"].to_numpy(), self.high)
+        self.links, self.roots = np.zeros(len(rows), np.int64), self.ids.copy()
+        self._similarity = similarity
+        shingles = rows["shingles"].combine_chunks()
+        self._index = InvertedLists(shingles.flatten().to_numpy(), lengths_of(shingles))
+        # Two sets that meet in several blocks are compared only in the first of them.
+        self._earlier_blocks = [[one for one in blocks if one < self.block] for blocks in rows["blocks"].to_pylist()]
+        self._met_in = defaultdict(list)
+        for row, blocks in enumerate(self._earlier_blocks):
+            for block in blocks:
+                self._met_in[block].append(row)
+
+    def link(self, query: int, limit: int) -> None:
+        """Link a set with its partners among the first ``limit``. Every copy of a partner counts."""
+        required = self._similarity.required_overlap(self._sizes[query], self._sizes)
+        unreachable = self._sizes[query] + 1
+        required[required > self._sizes] = unreachable
+        for block in self._earlier_blocks[query]:
+            required[self._met_in[block]] = unreachable
+        if len(partners := self._index.search(query, required[:limit])):
+            self.links[query] += self._copies[partners].sum()
+            self.links[partners] += self._copies[query]
+            joined = np.append(self.roots[partners], self.roots[query])
+            self.roots[np.isin(self.roots, joined[joined > joined.min()])] = joined.min()
+
+    def found(self, which: np.ndarray) -> pa.Table:
+        blocks = np.full(len(which), self.block)
+        return pa.table({"block": blocks, "doc_id": self.ids, "root": self.roots, "links": self.links}).filter(which)
+
+
+def _all_links(tile: _Tile) -> pa.Table:
+    for query in range(tile.first_high, len(tile.ids)):
+        tile.link(query, query if tile.low == tile.high else tile.first_high)
+    return tile.found(tile.links > 0)
+
+
+def _core(tile: _Tile) -> pa.Table:
+    """The sets connected with the first slice's most linked one, which is the same in all tiles of a block."""
+    for query in range(tile.first_high):
+        tile.link(query, query)
+    if not tile.links.any():
+        return tile.found(tile.links > 0)
+    centre = tile.links.argmax()
+    for query in range(tile.first_high, len(tile.ids)):
+        tile.link(query, tile.first_high)
+    return tile.found(tile.roots == tile.roots[centre])
+
+
+def _search_blocks(blocked: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    members = blocked.withColumn("block", F.explode("blocks"))
+    sliced = _sliced(members.withColumn("is_core", F.lit(False)), similarity)
+    unless_both_core = "sequence(if(is_core, core_slices, 0), slices - 1)"
+    if count_links:
+        return _searched(sliced, unless_both_core, _all_links, similarity)
+    first_with_each = "if(slice = 0, sequence(1, slices - 1), array(0))"
+    cores = _searched(sliced.where("slices > 1"), first_with_each, _core, similarity)
+    in_core = cores.select("block", "doc_id").distinct().withColumn("is_core", F.lit(True))
+    marked = members.join(in_core, ["block", "doc_id"], "left").fillna(False, "is_core")
+    return cores.union(_searched(_sliced(marked, similarity), unless_both_core, _all_links, similarity))
+
+
+def _linked_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """The ``set_id``, ``component_id`` and, if they are counted, ``links`` of each set that has a link."""
     shingles = map_column(partial(_shingle_sets, similarity=similarity), "array<long>", "text")
     hopeful = texts.join(sets.where("may_link"), "doc_id")
     hopeful = hopeful.select("doc_id", "n_shingles", "copies", shingles.alias("shingles"))
     with spilled(hopeful) as hopeful, spilled(_with_blocks(hopeful, similarity)) as blocked:
-        key = "block", "low", "high"
-        # Small as they are in bytes, tiles are the costly part, so they are not to be coalesced into few tasks.
-        tiles = _tiles(blocked, similarity).repartition(shuffle_partitions(sets), *key).groupBy(*key)
-        schema = "doc_id long, root long, links long"
-        found = stored(tiles.applyInArrow(lambda key, tile: _search_tile(key, tile, similarity), schema))
+        found = _search_blocks(blocked, similarity, count_links)
     components = connected_components(found.where("doc_id <> root").selectExpr("root AS a", "doc_id AS b"))
     named = with_group_values(components, ["component"], "node", component_id=F.min("node"))
-    counts = found.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
-    return named.join(counts, "node").selectExpr("node AS set_id", "links", "component_id")
+    if count_links:
+        named = named.join(found.groupBy(F.expr("doc_id AS node")).agg(F.expr("sum(links) AS links")), "node")
+    return named.withColumnRenamed("node", "set_id").drop("component")
 
 
 def link_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """For each ``doc_id``: its ``n_shingles``, the least id ``component_id`` that links lead to, and its ``n_links``.
 
+    The components are the same without ``count_links``, and far cheaper where a group has many different texts.
+
     Words lie between ASCII white space, with A to Z lower-cased. A text shorter than a shingle is one shingle,
     and a long one is taken whole. A null or blank text has none and links with nothing. A pair exactly at the
     threshold links. Ids are integers; rows that share one are one document, that whose text sorts first, and
@@ -195,16 +256,16 @@ def link_near_duplicates(
     identified = one_per_id(docs.select(id_column, text_column), id_column, text_column)
     texts = identified.select(F.col(id_column).cast("long"), text_column).toDF("doc_id", "text")
     sets = _screened_sets(texts, similarity)
-    return salted_lookup(sets, _linked_sets(texts, sets, similarity), "set_id", spread_by="doc_id").selectExpr(
-        "doc_id", "n_shingles", "nvl(component_id, set_id) AS component_id", "copies - 1 + nvl(links, 0) AS n_links"
-    )
+    linked = salted_lookup(sets, _linked_sets(texts, sets, similarity, count_links), "set_id", spread_by="doc_id")
+    links = ["copies - 1 + nvl(links, 0) AS n_links"] if count_links else []
+    return linked.selectExpr("doc_id", "n_shingles", "nvl(component_id, set_id) AS component_id", *links)
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The document with the least id of each component, and all rows without an id."""
-    components = link_near_duplicates(docs, similarity, id_column, text_column)
+    components = link_near_duplicates(docs, similarity, id_column, text_column, count_links=False)
     later = components.where("doc_id <> component_id").select(F.col("doc_id").alias(id_column))
     firsts = one_per_id(docs, id_column, text_column).join(later, id_column, "anti")
     return docs.where(F.col(id_column).isNull()).unionByName(firsts)
