@@ -140,7 +140,7 @@ def format_conversations(turns: DataFrame, chat: ChatFormat) -> DataFrame:
     """Rows ``(conv_id, turn, role, text)`` as rows ``(conv_id, block, part, input_ids, loss_mask)``.
 
     Every row is a turn, repeated or not, and no text is cut. A null role or text is empty. Turns without a number
-    come last, in a null block; equal numbers are ordered by role and text. Rows without an id are one conversation.
+    come last, in a null block; equal numbers go by role and text. Rows without an id are one conversation.
     """
     template, schema = chat.template, arrow_schema(_PARTS)
 
