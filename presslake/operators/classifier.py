@@ -1,29 +1,28 @@
 """Learning editors' labels from article text: Bernoulli naive Bayes on the words that tell labels apart.
 
-Training is one aggregation of the labelled texts, however many there are. A model is a small table of
-``(word, label, log_present, log_absent)`` that can be stored and read like any other.
+Training is one aggregation of the labelled texts, however many there are. A model is a table of
+``(word, label, log_present, log_absent)``, for any number of words and labels, that is stored like any other.
 """
 
 import math
-from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.text import join_text
+from presslake.operators.rows import hot_key_lookup, numbered
 from presslake.schemas import DOUBLE, TEXT, record
+from presslake.session import checkpointed
 
 MODEL = record(word=TEXT, label=TEXT, log_present=DOUBLE, log_absent=DOUBLE)
-MAX_WORDS = 5000
-MAX_LABELS = 100
 
 # Every text holds this word, so its rows in a model carry the labels' prior chances.
 _EVERY_TEXT = ""
+_IS_PRIOR = f"word = '{_EVERY_TEXT}'"
 # Words are kept at a significance level of 1 in 1000, whose normal quantile this is.
 _SIGNIFICANCE_Z = 3.09
 # Weights are added as whole millionths, which makes a text's score independent of their order.
 _WEIGHT_SCALE = 1_000_000
-_SCORE_BINS = 10_000
 
 
 def _each_word() -> Column:
@@ -38,44 +37,40 @@ def _significant_evidence(label_count: int) -> float:
     return freedom * (1 - variance + _SIGNIFICANCE_Z * math.sqrt(variance)) ** 3
 
 
-def train(examples: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
+def _log_likelihood(hits: str, texts: object) -> str:
+    """SQL for that of so many hits among so many texts, at their own rate. It is 0 for no hits."""
+    return f"({hits} * ln({hits} / {texts}) + if({hits} = {texts}, 0, ({texts} - {hits}) * ln(1 - {hits} / {texts})))"
+
+
+def train(examples: DataFrame) -> DataFrame:
     """The model of texts with a non-null text ``label``; empty if there are none.
 
     Most words are noise that would drown the few telling ones, so only those are kept whose presence
     depends on the label by a G-test.
     """
-    sizes = dict(examples.groupBy("label").count().orderBy("label").take(MAX_LABELS + 1))
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"a classifier takes at most {MAX_LABELS} labels")
-    total = sum(sizes.values())
-    per_label = [
-        F.struct(F.lit(label), F.count_if(F.col("label") == label), F.lit(size)) for label, size in sizes.items()
-    ]
-    counts = (
-        examples.select("label", _each_word())
+    labels = checkpointed(numbered(examples.groupBy("label").agg(F.expr("count(*) AS texts")), ["label"], "label_no"))
+    label_count, total = labels.selectExpr("count(*)", "nvl(sum(texts), 1)").first()
+    cells = examples.select("label", _each_word()).groupBy("word", "label").agg(F.expr("count(*) AS hits"))
+    evidence = f"2 * (sum({_log_likelihood('hits', 'texts')}) - {_log_likelihood('sum(hits)', total)})"
+    telling = (
+        hot_key_lookup(cells, labels, "label", spread_by="word")
         .groupBy("word")
         .agg(
-            F.expr(f"count(*) / {max(total, 1)} AS rate"),
-            F.array(*per_label).cast("array<struct<label: string, hits: double, texts: double>>").alias("cells"),
+            F.expr(f"sum(hits) / {total} AS rate"),
+            F.expr(f"{evidence} AS evidence"),
+            F.expr("map_from_entries(collect_list(struct(label_no, hits))) AS cells"),
         )
-    )
-    evidence = """2 * aggregate(cells, 0D, (sum, c) -> sum
-        + if(c.hits = 0, 0, c.hits * ln(c.hits / (c.texts * rate)))
-        + if(c.hits = c.texts, 0, (c.texts - c.hits) * ln((c.texts - c.hits) / (c.texts * (1 - rate)))))"""
-    is_prior = f"word = '{_EVERY_TEXT}'"
-    telling = (
-        counts.withColumn("evidence", F.expr(f"if({is_prior}, double('inf'), {evidence})"))
-        .where(F.col("evidence") >= _significant_evidence(len(sizes)))
-        .orderBy(F.desc("evidence"), "word")
-        .limit(max_words + 1)
+        .where(f"{_IS_PRIOR} OR evidence >= {_significant_evidence(label_count)}")
+        .withColumn("label_no", F.expr(f"explode(sequence(1L, {label_count}L))"))
+        .selectExpr("word", "rate", "label_no", "nvl(try_element_at(cells, label_no), 0) AS hits")
     )
     # One made-up occurrence at the word's overall rate keeps every chance strictly between 0 and 1.
     chance = "(hits + 1) / (texts + 1 / rate)"
-    return telling.select("word", "rate", F.inline("cells")).selectExpr(
+    return hot_key_lookup(telling, labels, "label_no", spread_by="word").selectExpr(
         "word",
         "label",
-        f"ln(if({is_prior}, texts / {max(total, 1)}, {chance})) AS log_present",
-        f"if({is_prior}, 0, ln(1 - {chance})) AS log_absent",
+        f"ln(if({_IS_PRIOR}, texts / {total}, {chance})) AS log_present",
+        f"if({_IS_PRIOR}, 0, ln(1 - {chance})) AS log_absent",
     )
 
 
@@ -84,30 +79,24 @@ def score(texts: DataFrame, model: DataFrame, keep: list[str]) -> DataFrame:
 
     Both are null if the model is empty.
     """
-    baselines = model.groupBy("label").agg(F.sum("log_absent"), F.count("*")).orderBy("label").take(MAX_LABELS)
-    if not baselines:
+    if model.isEmpty():
         return texts.selectExpr(*keep, "CAST(NULL AS MAP<STRING, DOUBLE>) AS chances", "string(NULL) AS predicted")
-    labels = [label for label, _, _ in baselines]
-    weight = F.expr(f"bigint((log_present - log_absent) * {_WEIGHT_SCALE})")
-    columns = [f"weight_{at}" for at in range(len(labels))]
-    weights = model.groupBy("word").pivot("label", labels).agg(F.sum(weight)).toDF("word", *columns)
-    if all(words <= MAX_WORDS + 1 for _, _, words in baselines):
-        weights = F.broadcast(weights)
-    log_odds = ", ".join(
-        f"(sum({column}) + {round(absent * _WEIGHT_SCALE)}) / {_WEIGHT_SCALE}"
-        for column, (_, absent, _) in zip(columns, baselines)
-    )
+    # What a text without any telling word would score is added to the prior.
+    both = f"stack(2, word, log_present - log_absent, '{_EVERY_TEXT}', log_absent) AS (word, x)"
+    terms = model.selectExpr("label AS choice", both)
+    weights = checkpointed(terms.groupBy("word", "choice").agg(F.expr(f"sum(bigint(x * {_WEIGHT_SCALE})) AS weight")))
     return (
-        texts.select(*keep, _each_word())
-        .join(weights, "word")
+        hot_key_lookup(texts.select(*keep, _each_word()), weights, "word", spread_by=keep[0])
+        .groupBy(*keep, "choice")
+        .agg(F.expr(f"sum(weight) / {_WEIGHT_SCALE} AS log_odds"))
         .groupBy(*keep)
-        .agg(F.expr(f"array({log_odds}) AS log_odds"))
-        .withColumn("odds", F.expr("transform(log_odds, x -> exp(x - array_max(log_odds)))"))
-        .withColumns({"all_odds": F.expr("aggregate(odds, 0D, (sum, x) -> sum + x)"), "labels": F.lit(labels)})
+        .agg(F.expr("sort_array(collect_list(struct(choice, log_odds))) AS scores"), F.expr("max(log_odds) AS best"))
+        .withColumn("odds", F.expr("transform(scores.log_odds, x -> exp(x - best))"))
+        .withColumn("all_odds", F.expr("aggregate(odds, 0D, (sum, x) -> sum + x)"))
         .selectExpr(
             *keep,
-            "map_from_arrays(labels, transform(odds, x -> x / all_odds)) AS chances",
-            "element_at(labels, int(array_position(odds, 1D))) AS predicted",
+            "map_from_arrays(scores.choice, transform(odds, x -> x / all_odds)) AS chances",
+            "element_at(scores.choice, int(array_position(odds, 1D))) AS predicted",
         )
     )
 
@@ -117,25 +106,18 @@ def chance_of(label: str) -> Column:
     return F.when(F.isnotnull("chances"), F.coalesce(F.try_element_at("chances", F.lit(label)), F.lit(0.0)))
 
 
-def evaluate(scored: DataFrame, positive: str | None = None) -> dict[str, float | None]:
-    """The ``examples`` with a ``label``, their ``accuracy`` and, for a ``positive`` label, their ``auc``.
+def _auc(labelled: DataFrame, positive: str) -> float | None:
+    """The area under the ROC curve from the ranks of the scores, equal ones sharing their mean rank."""
+    scores = labelled.select("text_id", F.coalesce(chance_of(positive), F.lit(0.0)), F.col("label") == positive)
+    ranked = numbered(scores.toDF("text_id", "score", "is_positive"), ["score", "text_id"])
+    ties = ranked.groupBy("score").agg(F.avg("position"), F.count_if("is_positive"), F.count("*"))
+    totals = ties.toDF("score", "rank", "hits", "size").selectExpr("sum(rank * hits)", "sum(hits)", "sum(size - hits)")
+    rank_sum, positives, negatives = totals.first()
+    return (rank_sum - positives * (positives + 1) / 2) / (positives * negatives) if positives and negatives else None
 
-    The area under the ROC curve comes from a histogram of the scores, so no pairs are formed.
-    """
-    is_positive = F.col("label").eqNullSafe(F.lit(positive))
-    score_bin = F.floor(F.coalesce(chance_of(positive), F.lit(0.0)) * _SCORE_BINS) if positive else F.lit(0)
-    histogram = (
-        scored.where("label IS NOT NULL")
-        .groupBy(score_bin.alias("bin"))
-        .agg(F.count_if(is_positive), F.count_if(~is_positive), F.expr("count_if(label = predicted)"))
-    )
-    totals = Counter()
-    for _, positives, negatives, correct in sorted(histogram.collect()):
-        wins = positives * (totals["negatives"] + negatives / 2)
-        totals.update(positives=positives, negatives=negatives, correct=correct, wins=wins)
-    examples, pairs = totals["positives"] + totals["negatives"], totals["positives"] * totals["negatives"]
-    return {
-        "examples": examples,
-        "accuracy": totals["correct"] / examples if examples else None,
-        "auc": totals["wins"] / pairs if pairs else None,
-    }
+
+def evaluate(scored: DataFrame, positive: str | None = None) -> dict[str, float | None]:
+    """The ``examples`` with a ``label``, their ``accuracy`` and, for a ``positive`` label, their ``auc``."""
+    labelled = scored.where("label IS NOT NULL")
+    quality = labelled.selectExpr("count(*) AS examples", "avg(int(label <=> predicted)) AS accuracy").first().asDict()
+    return quality | {"auc": _auc(labelled, positive) if positive else None}

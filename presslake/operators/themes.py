@@ -1,66 +1,52 @@
 """Discovering themes without labels, as groups of words that rise and fall together across articles.
 
-One pass sums the covariance of a fixed-size vocabulary's TF-IDF weights. That small matrix, rather than
-the archive, is then factorised (Kuang, Ding and Park, "Symmetric nonnegative matrix factorization for
-graph clustering", 2012), so the texts are read three times however many iterations the fit takes.
+Every word gets a short vector from the leading directions of the covariance of TF-IDF weights, found by subspace
+iteration (Halko, Martinsson and Tropp, 2011). Multiplying by the covariance is two joins with the table of
+weights, so neither it nor the vocabulary is ever in one place. The strong words that point furthest apart then
+anchor the themes (after Arora et al., 2013), and a word belongs to a theme as far as it points the same way.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.text import join_text
 from presslake.functions.values import or_unknown, text_array
 from presslake.lexicon import FINANCE
+from presslake.operators.rows import hot_key_lookup, top_per_key, with_group_values
+from presslake.session import cached, checkpointed
 
 THEME_COUNT = 12
-VOCABULARY_SIZE = 1500
 LEADING_WORDS = 10
 
 # A word in more articles than this is part of the language rather than of a theme.
 _MAX_ARTICLE_SHARE = 0.2
 _HEADLINE_REPEATS = 3
-_ROWS_PER_BLOCK = 4096
-_FIT_ITERATIONS = 300
+# A few more directions than themes make the leading ones settle in few passes.
+_SPARE_DIRECTIONS = 4
+_FIT_PASSES = 4
 _MIX_ITERATIONS = 10
 _TINY = 1e-9
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    words: list[str]
-    rarity: np.ndarray
-
-    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        """Blocks of articles, each with its matrix of unit-length TF-IDF rows."""
-        known, width = pa.array(self.words, pa.string()), len(self.words)
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_BLOCK):
-                block = batch.slice(start, _ROWS_PER_BLOCK)
-                columns = pc.index_in(block["words"].flatten(), known).fill_null(width).to_numpy()
-                rows = np.repeat(np.arange(block.num_rows), block["words"].value_lengths())
-                counts = np.zeros((block.num_rows, width + 1), np.float32)
-                np.add.at(counts.reshape(-1), rows * (width + 1) + columns, np.float32(1))
-                weights = np.log1p(counts[:, :width]) * self.rarity
-                yield block, weights / (np.linalg.norm(weights, axis=1, keepdims=True) + _TINY)
-
-
 @dataclass(frozen=True)
 class Themes:
-    """``loadings`` has a unit-length row of word weights for each theme, the strongest theme first."""
+    """``words`` has every eligible ``word`` with its ``rarity`` and its ``loadings``, one for each theme.
+
+    Each theme's loadings have unit length, and ``overlap`` holds their inner products.
+    """
 
-    vocabulary: Vocabulary
-    loadings: np.ndarray
+    words: DataFrame
+    overlap: np.ndarray
+    leading: list[list[str]]
 
-    def leading_words(self, theme_id: Column | str, count: int = LEADING_WORDS) -> Column:
+    def leading_words(self, theme_id: Column | str) -> Column:
         """The weightiest words of the theme with that number, counted from 1."""
-        lists = (" ".join(self.vocabulary.words[at] for at in np.argsort(-theme)[:count]) for theme in self.loadings)
-        return F.split(F.try_element_at(text_array(lists), theme_id), " ")
+        return F.split(F.try_element_at(text_array(map(" ".join, self.leading)), theme_id), " ")
 
 
 def article_words(texts: DataFrame) -> DataFrame:
@@ -70,80 +56,101 @@ def article_words(texts: DataFrame) -> DataFrame:
     return texts.select("text_id", or_unknown("source").alias("source"), words.alias("words"))
 
 
-def _vocabulary(articles: DataFrame, size: int, stopwords: Sequence[str]) -> Vocabulary:
-    """The most widespread words that are not everywhere.
+def _vocabulary(articles: DataFrame, stopwords: Sequence[str]) -> DataFrame:
+    """The ``rarity`` of each ``word`` that several articles use but that is not everywhere.
 
-    A word's rarity is judged within the sources that use it, or the everyday words of a language that few
-    sources write would count as rare.
+    It is judged within the sources that use the word, or the everyday words of a language that few sources
+    write would count as rare.
     """
-    source_sizes = articles.groupBy("source").agg(F.expr("count(*) AS source_size"))
+    source_sizes = checkpointed(articles.groupBy("source").agg(F.expr("count(*) AS source_size")))
     uses = articles.selectExpr("source", "explode(array_distinct(words)) AS word").groupBy("source", "word").count()
-    words = (
-        uses.join(source_sizes, "source")
+    return (
+        hot_key_lookup(uses, source_sizes, "source", spread_by="word")
         .groupBy("word")
         .agg(F.expr("sum(count) AS uses"), F.expr("-ln(sum(count / source_size * count) / sum(count)) AS rarity"))
         .where(F.col("uses").between(2, articles.count() * _MAX_ARTICLE_SHARE) & ~F.col("word").isin(*stopwords))
+        .select("word", "rarity")
     )
-    chosen = words.orderBy(F.desc("uses"), "word").take(size)
-    return Vocabulary([row.word for row in chosen], np.array([row.rarity for row in chosen], np.float32))
 
 
-def _covariance(articles: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How word weights vary together among the articles of one source.
+def _weights(articles: DataFrame, words: DataFrame) -> DataFrame:
+    """Each article's TF-IDF ``weight`` for each of the stored ``words`` that it uses, with that word's columns."""
+    counts = articles.withColumn("word", F.explode("words")).groupBy("text_id", "source", "word").count()
+    return hot_key_lookup(counts, words, "word", "text_id").withColumn("weight", F.expr("log1p(count) * rarity"))
+
+
+def _each(size: int, element: str) -> Column:
+    """The vector whose elements are the SQL ``element`` with ``{at}`` filled in."""
+    return F.expr(f"CAST(array({', '.join(element.format(at=at) for at in range(size))}) AS array<double>)")
+
+
+def _times(vector: str, matrix: np.ndarray) -> Column:
+    products = (" + ".join(f"{vector}[{at}] * {factor:.17e}" for at, factor in enumerate(row)) for row in matrix.T)
+    return F.expr(f"CAST(array({', '.join(products)}) AS array<double>)")
+
+
+def _inner_products(words: DataFrame, vector: str, size: int) -> np.ndarray:
+    rows = words.selectExpr(vector, f"posexplode({vector}) AS (at, factor)").groupBy("at")
+    sums = sorted(rows.agg(_each(size, f"sum(factor * {vector}[{{at}}])")).collect())
+    return np.array([row for _, row in sums]).reshape(size, size)
+
+
+def _times_covariance(weights: DataFrame, words: DataFrame, size: int) -> DataFrame:
+    """Multiply the words' vectors by how weights vary together among the articles of one source.
 
     Comparing articles only with others of their source keeps languages and house styles from becoming themes.
     """
-    width = len(vocabulary.words)
-
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width), np.float32)
-        for block, weights in vocabulary.blocks(batches):
-            sources = block["source"].dictionary_encode().indices.to_numpy()
-            for source in range(sources.max() + 1):
-                weights[sources == source] -= weights[sources == source].mean(axis=0)
-            total += weights.T @ weights
-        yield pa.record_batch({"word_no": range(width), "cells": list(total)})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
-        for batch in batches:
-            rows = batch["cells"].flatten().to_numpy().reshape(-1, width)
-            for word_no, cells in zip(batch["word_no"].to_pylist(), rows):
-                sums[word_no] = sums.get(word_no, 0) + cells
-        if sums:
-            yield pa.record_batch({"word_no": list(sums), "cells": list(sums.values())})
-
-    # Every task's matrix is shuffled row by row, so the adding is shared out and only the total is fetched.
-    schema = "word_no bigint, cells array<float>"
-    partial = articles.select("source", "words").mapInArrow(scatter, schema)
-    total = partial.repartition("word_no").mapInArrow(add_up, schema).toArrow().sort_by("word_no")
-    return np.stack(total["cells"].to_numpy())
-
-
-def _factorise(affinity: np.ndarray, count: int) -> np.ndarray:
-    """Non-negative rows whose outer products add up to about ``affinity``."""
-    start = np.random.default_rng(0).random((len(affinity), count), np.float32)
-    factors = start * np.sqrt(4 * affinity.mean() / count)
-    for _ in range(_FIT_ITERATIONS):
-        wanted, reached = affinity @ factors, factors @ (factors.T @ factors)
-        factors = np.maximum(factors * (1 + wanted / (reached + _TINY)) / 2, _TINY)
-    strengths = np.linalg.norm(factors, axis=0)
-    return (factors / strengths).T[np.argsort(-strengths)]
-
-
-def fit(
-    articles: DataFrame,
-    theme_count: int = THEME_COUNT,
-    vocabulary_size: int = VOCABULARY_SIZE,
-    stopwords: Sequence[str] = FINANCE.stopwords,
-) -> Themes:
-    """The themes of ``article_words`` rows; none if the articles share too few words."""
-    vocabulary = _vocabulary(articles, vocabulary_size, stopwords)
-    if len(vocabulary.words) < 2:
-        return Themes(vocabulary, np.zeros((0, len(vocabulary.words)), np.float32))
-    affinity = np.maximum(_covariance(articles, vocabulary), 0)
-    np.fill_diagonal(affinity, 0)
-    return Themes(vocabulary, _factorise(affinity, min(theme_count, len(affinity) // 2)))
+    articles = hot_key_lookup(weights, words, "word", "text_id").groupBy("text_id", "source")
+    articles = articles.agg(_each(size, "sum(weight * vector[{at}])").alias("vector"))
+    centred = with_group_values(articles, ["source"], "text_id", mean=_each(size, "avg(vector[{at}])"))
+    product = _each(size, "sum(weight * (vector[{at}] - mean[{at}]))").alias("vector")
+    return checkpointed(weights.join(centred, "text_id").groupBy("word").agg(product))
+
+
+def _word_vectors(articles: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
+    """A ``vector`` for each ``word``, such that two words' inner product is about their covariance."""
+    length = f"sqrt(sum(weight * weight) OVER (PARTITION BY text_id)) + {_TINY}"
+    weights = _weights(articles, vocabulary).selectExpr("text_id", "source", "word", f"weight / ({length}) AS weight")
+    words = vocabulary.select("word", _each(size, "xxhash64(word, {at}) / pow(2, 63)").alias("vector"))
+    with cached(weights):
+        for passes_left in reversed(range(_FIT_PASSES)):
+            words = _times_covariance(weights, words, size)
+            squares, directions = np.linalg.eigh(_inner_products(words, "vector", size))
+            squares[squares <= _TINY * max(squares.max(), _TINY)] = np.inf
+            # Orthonormal between passes, and after the last as long as the square roots of the eigenvalues.
+            words = words.withColumn("vector", _times("vector", directions / squares ** (0.5 if passes_left else 0.25)))
+    return checkpointed(words.withColumn("strength", F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))")))
+
+
+def _anchors(words: DataFrame, size: int, count: int) -> np.ndarray:
+    """Unit directions as columns: each that of the word which those before it account for least."""
+    anchors = np.zeros((size, 0))
+    for _ in range(count):
+        unexplained = F.col("strength") - F.greatest(F.array_max(_times("vector", anchors)), F.lit(0.0))
+        if word := words.where(unexplained > _TINY).orderBy(unexplained.desc(), "word").first():
+            anchors = np.column_stack([anchors, np.divide(word.vector, word.strength)])
+    return anchors
+
+
+def fit(articles: DataFrame, theme_count: int = THEME_COUNT, stopwords: Sequence[str] = FINANCE.stopwords) -> Themes:
+    """The themes of ``article_words`` rows, however those are partitioned; fewer if they share too few words."""
+    vocabulary, size = checkpointed(_vocabulary(articles, stopwords)), theme_count + _SPARE_DIRECTIONS
+    if vocabulary.isEmpty():
+        return Themes(vocabulary.withColumn("loadings", _each(0, "")), np.zeros((0, 0)), [])
+    words = _word_vectors(articles, vocabulary, size)
+    anchors = _anchors(words, size, theme_count)
+    count = anchors.shape[1]
+    words = words.withColumn("loadings", F.transform(_times("vector", anchors), lambda x: F.greatest(x, F.lit(0.0))))
+    products = _inner_products(words, "loadings", count)
+    lengths = np.sqrt(products.diagonal())
+    words = words.select("word", _times("loadings", np.diag(1 / lengths)).alias("loadings"))
+    words = checkpointed(words.join(vocabulary, "word"))
+
+    memberships = words.selectExpr("word", "posexplode(loadings) AS (theme, loading)").where("loading > 0")
+    leaders = top_per_key(memberships, ["theme"], [F.desc("loading"), "word"], LEADING_WORDS)
+    leaders = sorted(leaders.select("rank", "theme", "word").collect())
+    leading = [[row.word for row in leaders if row.theme == theme] for theme in range(count)]
+    return Themes(words, products / np.outer(lengths, lengths), leading)
 
 
 def mixes(articles: DataFrame, themes: Themes) -> DataFrame:
@@ -152,21 +159,21 @@ def mixes(articles: DataFrame, themes: Themes) -> DataFrame:
     Shares are the non-negative least-squares fit of the text's weights and add up to 1. A text without
     any theme's words has only zeros and no theme.
     """
-    overlap = themes.loadings @ themes.loadings.T
-
-    def fit_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, weights in themes.vocabulary.blocks(batches):
-            likeness = (weights @ themes.loadings.T).astype(np.float64)
-            amounts = np.zeros_like(likeness)
-            for theme in list(range(len(overlap))) * _MIX_ITERATIONS:
-                amounts[:, theme] = np.maximum(amounts[:, theme] + likeness[:, theme] - amounts @ overlap[theme], 0)
-            totals = amounts.sum(axis=1, keepdims=True)
-            shares = pa.array(list(amounts / np.where(totals > 0, totals, 1)), pa.list_(pa.float64()))
-            yield pa.record_batch({"text_id": block["text_id"], "theme_mix": shares})
-
+    overlap, count = themes.overlap, len(themes.overlap)
+
+    def fit_shares(likenesses: pa.Array) -> pa.Array:
+        likeness = likenesses.flatten().to_numpy().reshape(len(likenesses), count)
+        amounts = np.zeros_like(likeness)
+        for theme in list(range(count)) * _MIX_ITERATIONS:
+            amounts[:, theme] = np.maximum(amounts[:, theme] + likeness[:, theme] - amounts @ overlap[theme], 0)
+        totals = amounts.sum(axis=1, keepdims=True)
+        return pa.array(list(amounts / np.where(totals > 0, totals, 1)), pa.list_(pa.float64()))
+
+    sums = _each(count, "sum(weight * loadings[{at}])").alias("likeness")
+    likeness = _weights(articles, themes.words).groupBy("text_id").agg(sums)
     return (
-        articles.select("text_id", "words")
-        .mapInArrow(fit_shares, "text_id bigint, theme_mix array<double>")
+        articles.join(likeness, "text_id", "left")
+        .withColumn("theme_mix", F.arrow_udf(fit_shares, "array<double>")(F.coalesce("likeness", _each(count, "0"))))
         .withColumn("theme_id", F.expr("int(array_position(theme_mix, nullif(array_max(theme_mix), 0)))"))
         .select("text_id", "theme_id", themes.leading_words("theme_id").alias("theme_words"), "theme_mix")
     )
@@ -174,9 +181,13 @@ def mixes(articles: DataFrame, themes: Themes) -> DataFrame:
 
 def overview(articles: DataFrame, themes: Themes) -> DataFrame:
     """Each theme's leading words, the articles whose main theme it is, and its mean share of all articles."""
-    shares = mixes(articles, themes).selectExpr("theme_id AS main_theme", "posexplode(theme_mix) AS (at, share)")
-    return shares.groupBy(F.expr("at + 1 AS theme_id")).agg(
-        themes.leading_words(F.expr("at + 1")).alias("theme_words"),
-        F.expr("count_if(main_theme = at + 1) AS article_count"),
-        F.expr("avg(share) AS share_of_archive"),
+    shares = mixes(articles, themes).selectExpr("theme_id AS main_theme", "posexplode_outer(theme_mix) AS (at, share)")
+    return (
+        shares.where("at IS NOT NULL")
+        .groupBy(F.expr("at + 1 AS theme_id"))
+        .agg(
+            themes.leading_words(F.expr("at + 1")).alias("theme_words"),
+            F.expr("count_if(main_theme = at + 1) AS article_count"),
+            F.expr("avg(share) AS share_of_archive"),
+        )
     )

@@ -1,13 +1,14 @@
 """The classifiers by their quality on held-out labels, and the themes by what they recover."""
 
 from collections import Counter, defaultdict
+from itertools import product
 from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from presslake.operators import themes
+from presslake.operators import classifier, themes
 from presslake.plans.models import EditorModel
 from presslake.queries import models
 from presslake.sources.inputs import TABLES, read_table
@@ -54,7 +55,7 @@ def test_false_news_outscore_the_rest_and_the_report_says_by_how_much(spark, fol
             scores[row["editor_false"]].append(dict(row["chances"])["true"])
     auc = (np.sign(np.subtract.outer(scores[True], scores[False])).mean() + 1) / 2
     assert auc >= 0.72
-    assert values_of(saved.report.read(), "auc") == [pytest.approx(auc, abs=0.005)]
+    assert values_of(saved.report.read(), "auc") == [pytest.approx(auc, abs=1e-12)]
 
 
 def test_held_out_labels_change_nothing_and_equal_texts_agree(spark, tmp_path, sample_dir):
@@ -79,6 +80,17 @@ def test_scarce_labels(spark, tmp_path):
     assert values_of(models.theme_discovery(spark, data_dir), "theme_id", "theme_mix") == [(None, [])] * 2
 
 
+def test_any_number_of_labels_and_telling_words_is_learned(spark):
+    words = ["".join(letters) for letters in product("abcdefghi", repeat=4)]
+    texts = [{"text_id": n, "content": " ".join(words[n:5050:101]), "editor_topic": str(n)} for n in range(101)]
+    labelled = frame(spark, texts, TABLES["article_texts"]).withColumnRenamed("editor_topic", "label")
+    model = classifier.train(labelled.selectExpr("*", "explode(sequence(1, 20))")).cache()
+    assert model.count() == 101 * (5050 + 1)
+    scored = classifier.score(labelled, model, ["text_id", "label"])
+    assert classifier.evaluate(scored) == {"examples": 101, "accuracy": 1, "auc": None}
+    model.unpersist()
+
+
 def test_a_missing_model_is_an_error(spark, folder, sample_dir):
     with pytest.raises(FileNotFoundError):
         EditorModel(folder).score(read_table(spark, sample_dir, "article_texts"))
@@ -110,6 +122,18 @@ def test_planted_themes_are_recovered(spark):
     assert sorted(mixed[2])[-2:] == pytest.approx([0.5, 0.5], abs=0.05)
 
 
+def test_themes_use_every_eligible_word_however_the_articles_are_partitioned(spark, sample_dir):
+    articles = themes.article_words(read_table(spark, sample_dir, "article_texts"))
+    uses = Counter(word for words in values_of(articles, "words") for word in set(words))
+    most, mixes = 0.2 * articles.count(), []
+    eligible = sorted(word for word, count in uses.items() if 2 <= count <= most)
+    for partitioned in articles.coalesce(1), articles.repartition(9):
+        fitted = themes.fit(partitioned, 3, stopwords=[])
+        assert values_of(fitted.words, "word") == eligible
+        mixes.append(np.array([mix for _, mix in values_of(themes.mixes(partitioned, fitted), "text_id", "theme_mix")]))
+    assert len(eligible) > 2000 and mixes[0] == pytest.approx(mixes[1], abs=1e-6)
+
+
 def test_themes_follow_the_editors_topics(spark, large_sample_dir):
     topics = defaultdict(Counter)
     for row in with_labels(models.theme_discovery(spark, large_sample_dir), large_sample_dir):

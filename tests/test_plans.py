@@ -74,7 +74,8 @@ def test_page_bodies_are_filtered_at_the_scan_and_never_aggregated(spark, sample
     with recorded_plans() as plans:
         plans.append(plan_of(collect_events(spark, sample_dir)))
     assert not re.search(r"Aggregate.*\bbody#", "\n".join(plans))
-    assert re.search(r"hashpartitioning\(fetch_id.*\n.*BroadcastHashJoin.*LeftSemi.*\n.*\n.*FileScan", plans[-1])
+    below_the_shuffle = re.split(r"FileScan.*body#", plans[-1])[0].rpartition("Exchange")[2]
+    assert re.search("BroadcastHashJoin.*LeftSemi", below_the_shuffle), below_the_shuffle
 
 
 def test_only_the_last_fetch_of_a_wanted_url_is_read_and_a_hot_url_is_split(spark):

@@ -4,7 +4,6 @@ import json
 import os
 from unittest import mock
 
-import pytest
 from pyspark.sql import DataFrameWriter
 
 from presslake.operators.checks import with_checks
