@@ -7,7 +7,7 @@ document is a *copy*.
 1. Consecutive edges that share a minimizer travel as one row, a *path*, as in Chikhi, Limasset and Medvedev,
    "Compacting de Bruijn graphs from sequencing data quickly and in low memory" (2016). Equal edges have equal
    minimizers, so only paths that share theirs with a different path have to be taken apart into edges.
-2. Joins compact the repeated paths and edges into *unitigs*, which no walk enters or leaves half-way.
+2. Joins compact repeated paths and edges into *unitigs*, across every node that the same walks enter and leave.
 3. Each unitig's words are read at its source, once however many copies it has, and a copy is removed only if its
    own words have the same SHA-256. Fingerprints only propose: a collision never removes text.
 """
@@ -26,7 +26,7 @@ from presslake.llm.arrays import lengths_of, owners_of, ranges, run_starts, stru
 from presslake.llm.batches import map_column, map_rows
 from presslake.llm.frames import looked_up, one_per_id, with_fields
 from presslake.llm.words import Words
-from presslake.operators.rows import SALT, for_each_salt, salted, salts_seen, with_group_values
+from presslake.operators.rows import SALT, for_each_salt, salted, salts_seen, unused_name, with_group_values
 from presslake.session import spilled, stored
 
 WINDOW = 50
@@ -181,7 +181,9 @@ def remove_repeated_spans(
     # All three joins with the texts are on the id and share one shuffle of them.
     texts = identified.select(text_column, F.col(id_column).cast("long")).toDF("text", "doc_id")
     spans = _spans(texts, window).groupBy("doc_id").agg(F.expr("collect_list(struct(start, length, digest)) AS spans"))
-    cut = with_fields(texts.join(spans, "doc_id", "left"), map_column(_without_spans, _CUT, "text", "spans"))
-    uncut = map_column(_without_spans, _CUT, text_column, F.lit(None).cast(_SPANS))
-    anonymous = with_fields(docs.where(F.col(id_column).isNull()), uncut)
-    return looked_up(identified, F.col(id_column), cut.drop("text", "spans")).union(anonymous)
+    name = unused_name(docs, "proposal")
+    proposals = texts.join(spans, "doc_id", "left").select("doc_id", F.struct("text", "spans").alias(name))
+    anonymous = docs.where(F.col(id_column).isNull()).withColumn(name, F.struct(text_column, F.lit(None).cast(_SPANS)))
+    # The other columns are joined in before the cut, after which Spark would no longer know the partitioning.
+    proposed = looked_up(identified, F.col(id_column), proposals).union(anonymous)
+    return with_fields(proposed, map_column(_without_spans, _CUT, f"{name}.text", f"{name}.spans")).drop(name)
