@@ -7,6 +7,7 @@ from importlib.util import find_spec
 import pytest
 
 from presslake.queries.catalogue import QUERIES
+from presslake.streaming import bronze
 from tests import brute_force
 from tests.support import assert_same_rows, read_tables, recorded_plans, rows_of, run_sql, unscalable_steps
 
@@ -37,7 +38,9 @@ def data_dir(request) -> str:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in TESTED_BY_PROPERTIES])
-def test_result(spark, data_dir, name):
+def test_result(spark, data_dir, name, monkeypatch):
+    # Several bronze objects, as a large batch has, rather than the one task that these few messages would get.
+    monkeypatch.setattr(bronze, "OBJECT_BYTES", 50_000)
     if statement := statement_of(name):
         expected = run_sql(statement, data_dir)
     else:
