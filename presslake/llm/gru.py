@@ -1,6 +1,7 @@
 """A bidirectional gated recurrent network that labels every byte of a window, in NumPy.
 
-The cell is that of Cho et al. (2014), with the reset gate applied after the recurrent product. Windows are
+The cell is that of Cho et al. (2014), with the reset gate applied after the recurrent product. It squashes with
+softsign (Glorot and Bengio, 2010), since tanh alone would take three quarters of the time. Windows are
 arrays of shape ``(position, window)``, so one step of all windows is one matrix product.
 """
 
@@ -16,6 +17,16 @@ _MOMENTUM, _SCALE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 _MAX_GRADIENT_NORM = 1.0
 
 
+def _squash(values: np.ndarray) -> None:
+    scale = np.abs(values)
+    scale += 1
+    values /= scale
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    return np.square(1 - np.abs(squashed))
+
+
 class _Step(NamedTuple):
     position: int
     before: np.ndarray
@@ -49,15 +60,14 @@ class ByteGru(NamedTuple):
         state = np.zeros((windows.shape[1], recurrent.shape[-1]), recurrent.dtype)
         for position in range(len(windows))[:: -1 if direction else 1]:
             gates, mixed = inputs.take(windows[position], axis=1), state @ recurrent
-            # The logistic function as (1 + tanh) / 2, which NumPy computes in fewer passes.
             switches = gates[:2]
             switches += mixed[:2]
-            np.tanh(switches, out=switches)
+            _squash(switches)
             switches += 1
             switches *= 0.5
             update, reset, candidate = gates
             candidate += reset * mixed[2]
-            np.tanh(candidate, out=candidate)
+            _squash(candidate)
             after = candidate - state
             after *= update
             after += state
@@ -92,9 +102,9 @@ class ByteGru(NamedTuple):
             for position, before, after, (update, reset, candidate), recalled in reversed(steps):
                 total.outputs[direction] += errors[position] @ after
                 at_state = carried + errors[position].T @ self.outputs[direction]
-                at_candidate = at_state * update * (1 - candidate * candidate)
-                at_update = at_state * (candidate - before) * 2 * update * (1 - update)
-                at_gates = np.array([at_update, at_candidate * recalled * 2 * reset * (1 - reset), at_candidate])
+                at_candidate = at_state * update * _slope(candidate)
+                at_update = at_state * (candidate - before) * _slope(2 * update - 1) / 2
+                at_gates = np.array([at_update, at_candidate * recalled * _slope(2 * reset - 1) / 2, at_candidate])
                 total.inputs[direction] += one_hot[windows[position]].T @ at_gates
                 at_gates[2] *= reset
                 total.recurrent[direction] += before.T @ at_gates
