@@ -17,8 +17,8 @@ from presslake.llm import gru
 from presslake.llm.arrays import bytes_of, lists_of, owners_of, ranges, struct_of
 from presslake.llm.batches import map_column
 from presslake.llm.frames import with_fields
-from presslake.operators.rows import top_per_key
-from presslake.session import session_setting
+from presslake.operators.rows import hot_key_lookup
+from presslake.session import spilled
 
 UNDETERMINED = "und"
 
@@ -83,25 +83,26 @@ class LanguageModel:
         return map_column(self._predict, "lang_pred string, score double, probabilities array<double>", text)
 
 
+def _sample(labelled: DataFrame, training: Training) -> pa.Table:
+    """Different excerpts drawn by hash, each language at the rate that gives it an even share of the sample."""
+    start = f"int(pmod(lot, greatest(octet_length(text) - {training.window} + 1, 1))) + 1"
+    lots = labelled.withColumn("lot", F.xxhash64("text", F.lit(training.seed)))
+    excerpts = lots.selectExpr("label", "lot", f"substring(binary(text), {start}, {training.window}) AS excerpt")
+    with spilled(excerpts.distinct()) as excerpts, spilled(excerpts.groupBy("label").count()) as sizes:
+        # About the place that an excerpt would have if its language were sorted by lot.
+        place = F.expr("(lot / pow(2, 64) + 0.5) * count")
+        share = training.sample_size / max(sizes.count(), 1)
+        drawn = hot_key_lookup(excerpts, sizes, "label", spread_by="lot").where(place <= share)
+        sample = drawn.orderBy(place, "label").limit(training.sample_size).toArrow()
+    return sample.sort_by([("label", "ascending"), ("lot", "ascending")])
+
+
 def fit_language_model(
     docs: DataFrame, training: Training = Training(), text_column: str = "text", label_column: str = "lang"
 ) -> LanguageModel:
-    """Learn from the rows that have a label and a letter. The sample is drawn by hash, so any order gives one model."""
-    labelled = docs.select(label_column, text_column).toDF("label", "text").where("label IS NOT NULL")
-    languages = labelled.select("label").distinct().count()
-    if languages > training.sample_size:
-        raise ValueError(f"a sample of {training.sample_size} cannot cover {languages} languages")
-    start = f"int(pmod(lot, greatest(octet_length(text) - {training.window} + 1, 1))) + 1"
-    excerpts = (
-        labelled.where(F.col("text").rlike(_LETTER))
-        .withColumn("lot", F.xxhash64("text", F.lit(training.seed)))
-        .selectExpr("label", "lot", f"substring(binary(text), {start}, {training.window}) AS excerpt")
-    )
-    quota = training.sample_size // max(languages, 1)
-    # Up to this limit Spark cuts a group within each input partition, so no language is shuffled whole.
-    with session_setting(docs.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold", str(quota)):
-        sample = top_per_key(excerpts, ["label"], ["lot"], quota).toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("rank", "ascending")])
+    """Learn from the rows that have a label and a letter. Repeated rows count once, and any order gives one model."""
+    labelled = docs.select(label_column, text_column).toDF("label", "text")
+    sample = _sample(labelled.where(F.isnotnull("label") & F.col("text").rlike(_LETTER)), training)
     if not len(sample):
         return LanguageModel((), None, training.window)
     labels = sample["label"].combine_chunks().dictionary_encode()
