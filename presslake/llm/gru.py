@@ -10,6 +10,9 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+# Fills up a short window. UTF-8 has no use for this byte.
+PADDING = 0xFF
+
 _BYTES = 256
 _GATES = 3
 # The usual decay rates and guard of the Adam optimiser.
@@ -48,8 +51,11 @@ class ByteGru(NamedTuple):
         def drawn(scale: float, *shape: int) -> np.ndarray:
             return random.normal(0, scale, shape).astype(np.float32)
 
+        inputs = drawn(0.1, 2, _GATES, _BYTES, hidden)
+        # Padding shuts the update gate for good, so a text reads the same however much of it follows.
+        inputs[:, 0, PADDING] = -1e30
         return cls(
-            inputs=drawn(0.1, 2, _GATES, _BYTES, hidden),
+            inputs=inputs,
             recurrent=drawn(0.5 / hidden**0.5, 2, _GATES, hidden, hidden),
             outputs=drawn(0.5 / hidden**0.5, 2, labels, hidden),
             bias=np.zeros((labels, 1), np.float32),

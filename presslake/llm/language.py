@@ -39,12 +39,12 @@ class Training:
 
 
 def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes of the texts in rows filled up with spaces; and each row's number of real bytes, and its text."""
+    """All bytes of the texts in padded rows; and each row's number of real bytes, and its text."""
     content, offsets = bytes_of(texts)
     counts = -(-np.diff(offsets) // width)
     rows = owners_of(counts)
     lengths = np.minimum(np.diff(offsets)[rows] - ranges(0, counts) * width, width)
-    windows = np.full((len(rows), width), ord(" "), np.uint8)
+    windows = np.full((len(rows), width), gru.PADDING, np.uint8)
     windows[np.arange(width) < lengths[:, None]] = content
     return windows, lengths, rows
 
