@@ -52,6 +52,13 @@ def _read_settings(path: str) -> dict:
     return settings
 
 
+def is_lossless(path: str) -> bool:
+    """Whether the tokenizer file decodes to exactly the text that it encodes."""
+    settings = _read_settings(path)
+    keeps_text = not settings.get("normalizer") and settings["pre_tokenizer"].get("add_prefix_space") is False
+    return keeps_text and bool(settings.get("decoder"))
+
+
 def _without_model(settings: dict) -> dict:
     return {name: value for name, value in settings.items() if name != "model"}
 

@@ -12,23 +12,22 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched, chain, groupby, pairwise, starmap
 from operator import itemgetter
-from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from presslake.llm import bpe
 from presslake.llm.arrays import concatenated, lengths_of, lists_of, offsets_of, struct_of
 from presslake.llm.batches import arrow_schema, filled, map_column, slices
-from presslake.llm.frames import shuffle_partitions, with_fields
+from presslake.llm.frames import looked_up, shuffle_partitions, with_fields
+from presslake.session import stored
 
-_PARTS = "conv_id long, block long, part int, input_ids array<int>, loss_mask array<boolean>"
+_PARTS = "conv_id long, block long, part int, is_whole boolean, input_ids array<int>, loss_mask array<boolean>"
 _READ_BACK = "formatted string, turns array<struct<role: string, text: string>>, loss_text string"
-_CHARACTERS_PER_BATCH = 1 << 19
 _DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, n_tokens long"""
 
@@ -53,50 +52,49 @@ class ChatFormat:
     """A template together with a tokenizer that loses nothing of a text."""
 
     template: ChatTemplate
-    tokenizer: Broadcast
+    codec: bpe.Codec
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, template: ChatTemplate = ChatTemplate()) -> Self:
-        tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-        if tokenizer.normalizer or not tokenizer.decoder:
+        if not bpe.is_lossless(path):
             raise ValueError(f"{path} does not decode to the text that it encodes")
         if any(len(marker) < 2 or "\\" in marker for marker in template.markers):
             raise ValueError("a marker has at least two characters and no backslash")
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.add_special_tokens(list(template.markers))
-        return cls(template, spark.sparkContext.broadcast(tokenizer))
+        return cls(template, bpe.make_codec(spark, path))
+
+    @cached_property
+    def _control_ids(self) -> dict[str, int]:
+        """The tokenizer's special tokens, and the markers that it lacks, numbered on from its vocabulary."""
+        new = [marker for marker in dict.fromkeys(self.template.markers) if marker not in self.codec.special_ids]
+        return {**self.codec.special_ids, **{marker: self.codec.vocabulary_size + at for at, marker in enumerate(new)}}
 
     @cached_property
     def reserved_ids(self) -> list[int]:
-        return [self.tokenizer.value.token_to_id(marker) for marker in self.template.markers]
+        return [self._control_ids[marker] for marker in self.template.markers]
 
     @cached_property
     def _to_escape(self) -> re.Pattern:
-        added = self.tokenizer.value.get_added_tokens_decoder().values()
-        controls = [token.content for token in added if token.special]
-        second_characters = (f"(?<={re.escape(text[0])})(?={re.escape(text[1:])})." for text in controls)
-        return re.compile("|".join([r"\\", *second_characters]), re.DOTALL)
+        first_characters = (f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in self._control_ids)
+        return re.compile("|".join([r"\\", *first_characters]))
 
     def escape(self, text: str) -> str:
-        """Put a backslash before each backslash, and before the second character of each marker or special token."""
-        return self._to_escape.sub(r"\\\g<0>", text)
+        """Put a backslash after each backslash, and after the first character of each marker or special token."""
+        return self._to_escape.sub(r"\g<0>\\", text)
 
     @staticmethod
-    def unescape(text: str) -> str:
-        return re.sub(r"(?s)\\(.)", r"\1", text)
+    def unescape(texts: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(texts, r"(?s)\\(.)", r"\1")
 
     def assemble(self, turns: list[tuple[str, str]]) -> tuple[pa.ListArray, pa.ListArray]:
         """The ids and the loss mask of each ``(role, text)``."""
-        encode = self.tokenizer.value.encode
-        segments = [encode(self.escape(segment), add_special_tokens=False).ids for turn in turns for segment in turn]
+        segments = self.codec.encode_batch(pa.array(map(self.escape, chain.from_iterable(turns)), pa.string()))
         # The five segments of each turn: marker, role, marker, content, marker.
         lengths = np.ones((len(turns), 5), np.int64)
-        lengths[:, 1::2] = np.reshape(list(map(len, segments)), (-1, 2))
+        lengths[:, 1::2] = lengths_of(segments).reshape(-1, 2)
         starts = offsets_of(lengths)[:-1].reshape(lengths.shape)
         ids = np.full(lengths.sum(), -1, np.int32)
         ids[starts[:, ::2]] = self.reserved_ids
-        ids[ids < 0] = list(chain.from_iterable(segments))
+        ids[ids < 0] = segments.flatten().to_numpy()
 
         learned = starts[[role in self.template.loss_roles for role, _ in turns]]
         steps = np.zeros(len(ids) + 1, np.int8)
@@ -104,22 +102,23 @@ class ChatFormat:
         steps[learned[:, 4] + self.template.loss_on_turn_end] -= 1
         return lists_of(lengths.sum(axis=1), ids), lists_of(lengths.sum(axis=1), np.cumsum(steps[:-1]) > 0)
 
-    def _decode(self, ids: np.ndarray) -> str:
-        return self.tokenizer.value.decode(ids.tolist(), skip_special_tokens=False)
-
     def disassemble(self, input_ids: pa.ListArray, loss_masks: pa.ListArray) -> pa.StructArray:
-        all_ids, masks = input_ids.flatten().to_numpy(), loss_masks.flatten().to_numpy(zero_copy_only=False)
-        formatted, turns, loss_texts = [], [], []
-        for start, end in pairwise(offsets_of(lengths_of(input_ids))):
-            ids = all_ids[start:end]
-            marks = np.flatnonzero((ids[:, None] == self.reserved_ids).any(axis=1))
-            segments = [self._decode(ids[after + 1 : before]) for after, before in pairwise([*marks, len(ids)])]
-            markers = map(self.tokenizer.value.id_to_token, ids[marks].tolist())
-            formatted.append("".join(chain.from_iterable(zip(markers, segments))))
-            turns.append(list(zip(map(self.unescape, segments[::3]), map(self.unescape, segments[1::3]))))
-            loss_texts.append(self.unescape(self._decode(ids[masks[start:end]])))
-        turn_list = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
-        return struct_of(formatted=formatted, turns=pa.array(turns, turn_list), loss_text=loss_texts)
+        ids, bounds = input_ids.flatten().to_numpy(), offsets_of(lengths_of(input_ids))
+
+        def per_row(positions: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+            return lists_of(np.diff(np.searchsorted(positions, bounds)), values)
+
+        is_marker = np.isin(ids, self.reserved_ids)
+        marks = np.flatnonzero(is_marker)
+        markers = pa.array(self.template.markers).take(pc.index_in(ids[marks], pa.array(self.reserved_ids, pa.int32())))
+        segments = self.codec.decode_batch(lists_of(np.diff(marks, append=len(ids)) - 1, ids[~is_marker]))
+        spoken = self.unescape(segments)
+        learned = np.flatnonzero(loss_masks.flatten().to_numpy(zero_copy_only=False))
+        return struct_of(
+            formatted=pc.binary_join(per_row(marks, pc.binary_join_element_wise(markers, segments, "")), ""),
+            turns=per_row(marks[::3], struct_of(role=spoken[::3], text=spoken[1::3])),
+            loss_text=self.unescape(self.codec.decode_batch(per_row(learned, ids[learned]))),
+        )
 
 
 def _size(turn: tuple[str, str]) -> int:
@@ -127,35 +126,43 @@ def _size(turn: tuple[str, str]) -> int:
 
 
 def _parts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple]:
-    """Sorted rows ``(text, role, conv_id, block)`` as ``(conv_id, block, part, turns)``, one part at a time."""
+    """Sorted rows ``(text, role, conv_id, block, n_blocks)`` as ``(conv_id, block, part, is_whole, turns)``."""
     columns = (part for batch in batches for part in slices(batch.columns))
     rows = (row for part in columns for row in zip(*(column.to_pylist() for column in part)))
-    for key, members in groupby(rows, itemgetter(2, 3)):
-        turns = ((role or "", text or "") for text, role, _, _ in members)
-        for number, part in enumerate(filled(turns, _size, limit)):
-            yield *key, number, part
+    for (conv_id, block, n_blocks), members in groupby(rows, itemgetter(2, 3, 4)):
+        turns = ((role or "", text or "") for text, role, *_ in members)
+        for number, (part, following) in enumerate(pairwise(chain(filled(turns, _size, limit), [None]))):
+            yield conv_id, block, number, n_blocks == 1 and number == 0 and following is None, part
+
+
+def _with_block_counts(rows: DataFrame) -> DataFrame:
+    """Add the ``n_blocks`` of each row's conversation. Finding the few that have several reads no text."""
+    key = F.struct("conv_id").alias("key")
+    counts = rows.select("conv_id", "block").distinct().groupBy("conv_id").agg(F.count("*").alias("n_blocks"))
+    several = stored(counts.where("n_blocks > 1").select(key, "n_blocks"))
+    return looked_up(rows, key, several, spread_by="turn").fillna({"n_blocks": 1})
 
 
 def format_conversations(turns: DataFrame, chat: ChatFormat) -> DataFrame:
-    """Rows ``(conv_id, turn, role, text)`` as rows ``(conv_id, block, part, input_ids, loss_mask)``.
+    """Rows ``(conv_id, turn, role, text)`` as rows ``(conv_id, block, part, is_whole, input_ids, loss_mask)``.
 
-    Every row is a turn, repeated or not, and no text is cut. A null role or text is empty. Turns without a number
-    come last, in a null block; equal numbers go by role and text. Rows without an id are one conversation.
+    A part ``is_whole`` if its conversation has no other. Every row is a turn, repeated or not, and no text is cut.
+    A null role or text is empty. Turns without a number come last, in a null block; equal numbers go by role and
+    text. Rows without an id are one conversation.
     """
     template, schema = chat.template, arrow_schema(_PARTS)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = _parts(batches, template.part_characters)
-        for batch in filled(parts, lambda part: sum(map(_size, part[-1])), _CHARACTERS_PER_BATCH):
+        for batch in filled(_parts(batches, template.part_characters), lambda part: sum(map(_size, part[-1]))):
             *keys, members = zip(*batch)
             per_turn = chat.assemble(list(chain.from_iterable(members)))
             yield pa.record_batch([*keys, *(concatenated(lists, list(map(len, members))) for lists in per_turn)], schema)
 
     block = F.floor(F.col("turn") / template.block_turns).alias("block")
-    rows = turns.select("text", "role", F.col("conv_id").cast("long"), block, "turn")
+    rows = _with_block_counts(turns.select("text", "role", F.col("conv_id").cast("long"), block, "turn"))
     order = "conv_id", "block", "turn", F.expr("nvl(role, '')"), "text"
     in_order = rows.repartition(shuffle_partitions(rows), "conv_id", "block").sortWithinPartitions(*order)
-    return in_order.drop("turn").mapInArrow(assemble, _PARTS)
+    return in_order.select("text", "role", "conv_id", "block", "n_blocks").mapInArrow(assemble, _PARTS)
 
 
 def read_back(parts: DataFrame, chat: ChatFormat) -> DataFrame:
@@ -167,24 +174,38 @@ def conversation_digests(parts: DataFrame, chat: ChatFormat) -> DataFrame:
     """Sizes and SHA-256 digests of each conversation as read back, to audit a formatted table against its source.
 
     ``turns_sha256`` covers role, newline, text and newline of every turn, and ``loss_sha256`` all text under the
-    mask. A digest is sequential by nature, so the parts of one conversation stream through one task.
+    mask. A whole conversation is digested where it lies. A digest is sequential by nature, so the parts of a longer
+    one are decoded where they lie, and their texts then stream through one task.
     """
     fields = arrow_schema(_DIGESTS)
 
-    def digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
+    def digest(conv_id: int | None, parts: Iterator[tuple]) -> tuple:
         spoken, learned, totals = hashlib.sha256(), hashlib.sha256(), np.zeros(4, np.int64)
-        for part in parts:
-            spoken.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
-            learned.update(part["loss_text"].encode())
-            totals += len(part["turns"]), len(part["loss_text"]), part["formatted_chars"], part["n_tokens"]
+        for _, is_whole, n_turns, turns, loss_chars, loss, *sizes in parts:
+            if is_whole:
+                return conv_id, n_turns, turns, loss_chars, loss, *sizes
+            spoken.update(turns.encode())
+            learned.update(loss.encode())
+            totals += n_turns, loss_chars, *sizes
         return conv_id, totals[0], spoken.hexdigest(), totals[1], learned.hexdigest(), *totals[2:]
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for batch in batched(starmap(digest, groupby(rows, itemgetter("conv_id"))), 4096):
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for batch in batched(starmap(digest, groupby(rows, itemgetter(0))), 4096):
             yield pa.record_batch(list(zip(*batch)), fields)
 
-    sizes = "length(formatted) AS formatted_chars", "size(input_ids) AS n_tokens"
-    texts = read_back(parts, chat).selectExpr("conv_id", "block", "part", "turns", "loss_text", *sizes)
-    in_order = texts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
-    return in_order.mapInArrow(digests, _DIGESTS)
+    transcript = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    summaries = read_back(parts, chat).selectExpr(
+        "block",
+        "part",
+        "conv_id",
+        "is_whole",
+        "size(turns) AS n_turns",
+        f"if(is_whole, sha2({transcript}, 256), {transcript}) AS turns",
+        "length(loss_text) AS loss_chars",
+        "if(is_whole, sha2(loss_text, 256), loss_text) AS loss",
+        "length(formatted) AS formatted_chars",
+        "size(input_ids) AS n_tokens",
+    )
+    in_order = summaries.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
+    return in_order.drop("block", "part").mapInArrow(digests, _DIGESTS)

@@ -30,20 +30,44 @@ _WORD_SPLIT = {
     "invert": True,
 }
 _BARE_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+_WORD_STEPS = _WORD_NORMALIZERS, [_WORD_SPLIT, _BARE_BYTES]
+# The setting of tokenizers that keep everything, and a space with the word after it.
+_SPACED_BYTES = {**_BARE_BYTES, "use_regex": True}
 
 # Latin-1 letters and then punctuation: every version of Unicode normalises and splits those alike.
-_PLAIN = r"^[A-Za-zÀ-ÖØ-öø-ÿ]*[[:punct:]]*$"
+_PLAIN = r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]*[[:punct:]]*$"
 
 
 def bytes_spelled(token: str) -> bytes:
     return token.translate(_BYTE_OF).encode("latin-1")
 
 
+def _spaced_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The texts cut before each space next to a visible ASCII character, where a word always starts."""
+    content, offsets = bytes_of(texts)
+    is_visible = np.pad((content > ord(" ")) & (content <= ord("~")), 1)
+    is_cut = np.append((content == ord(" ")) & (is_visible[:-2] | is_visible[2:]), True)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    encoded = strings_of(content, cuts).dictionary_encode()
+    return encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy(), np.diff(np.searchsorted(cuts, offsets))
+
+
+def _bare_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The texts cut at white space, which is dropped."""
+    words = Words(texts)
+    return words.vocabulary, words.codes, words.counts
+
+
+def _whole_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    return texts, np.arange(len(texts)), np.ones(len(texts), np.int64)
+
+
 class Pretokenizer:
     """Applies a tokenizer file's added tokens, normaliser and pre-tokenizer. An added token is a word of its own.
 
-    The tokenizers library does so for whatever could depend on its Unicode tables. Where white space only
-    separates, it sees each distinct chunk of a batch once, and plain chunks not at all.
+    The tokenizers library does so for whatever could depend on its Unicode tables. Where white space is
+    known to end a word, it sees each distinct chunk of a batch once, and plain chunks not at all.
     """
 
     def __init__(self, settings: dict):
@@ -53,19 +77,22 @@ class Pretokenizer:
         self._split = library.pre_tokenizer.pre_tokenize_str
         added = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         self._added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
-        self._works_by_chunk = (
-            (steps["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-            and steps["pre_tokenizer"].get("pretokenizers") == [_WORD_SPLIT, _BARE_BYTES]
-            and not any(pc.match_substring_regex(pa.array(added, pa.string()), rf"{_PLAIN}|[[:space:]]").to_pylist())
-        )
+        self._lower = pc.utf8_lower if library.normalizer else lambda chunks: chunks
+        # A cut gives the distinct chunks of a batch, all its chunks as positions among them, and each text's count.
+        self._cut, self._words_of = _whole_texts, self._by_library
+        if not any(pc.match_substring_regex(pa.array(added, pa.string()), rf"{_PLAIN}|[[:space:]]").to_pylist()):
+            normalizer, splitter = steps["normalizer"] or {}, steps["pre_tokenizer"]
+            if not normalizer and splitter == _SPACED_BYTES:
+                self._cut, self._words_of = _spaced_chunks, self._of_chunks
+            elif (normalizer.get("normalizers"), splitter.get("pretokenizers")) == _WORD_STEPS:
+                self._cut, self._words_of = _bare_chunks, self._of_chunks
 
     def words(self, texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
         """The distinct words of the texts, as bytes, and each text as a list of positions among them."""
-        chunks = Words(texts) if self._works_by_chunk else None
-        words = self._of_chunks(chunks.vocabulary) if chunks else self._by_library(texts)
+        chunks, chunk_codes, counts = self._cut(texts)
+        words = self._words_of(chunks)
         encoded = words.flatten().dictionary_encode()
-        codes = lists_of(lengths_of(words), encoded.indices)
-        return encoded.dictionary, concatenated(codes.take(chunks.codes), chunks.counts) if chunks else codes
+        return encoded.dictionary, concatenated(lists_of(lengths_of(words), encoded.indices).take(chunk_codes), counts)
 
     def _by_library(self, texts: pa.Array) -> pa.ListArray:
         def split(text: str) -> list[bytes]:
@@ -81,9 +108,9 @@ class Pretokenizer:
 
     def _of_chunks(self, chunks: pa.Array) -> pa.ListArray:
         is_plain = pc.match_substring_regex(chunks, _PLAIN).to_numpy(zero_copy_only=False)
-        lowered = pc.utf8_lower(chunks.filter(is_plain))
-        content, offsets = bytes_of(lowered)
-        letters = lengths_of(pc.ascii_rtrim(lowered, string.punctuation))
+        plain = self._lower(chunks.filter(is_plain))
+        content, offsets = bytes_of(plain)
+        letters = lengths_of(pc.ascii_rtrim(plain, f" {string.punctuation}"))
         has_both = (letters > 0) & (letters < np.diff(offsets))
         cuts = np.sort(np.concatenate([offsets, (offsets[:-1] + letters)[has_both]]))
         return reassembled(

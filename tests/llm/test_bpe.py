@@ -55,6 +55,12 @@ def test_any_text_matches_the_library(named_lexicon, texts):
     assert_like_library(*named_lexicon, texts)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text(" \n\t\xa0\x85\x1c\u2003as'.é1中"), min_size=1, max_size=8))
+def test_any_run_of_white_space_matches_the_library(named_lexicon, texts):
+    assert_like_library(*named_lexicon, texts)
+
+
 @settings(max_examples=100, deadline=None, database=None)
 @given(st.dictionaries(st.text("abé", max_size=5), st.lists(st.integers(0, 2), max_size=4)), st.lists(st.text("abé")))
 def test_the_transducer_knows_exactly_its_words(lexicon, others):

@@ -73,6 +73,25 @@ def test_odd_and_long_conversations_lose_no_turn(spark):
     ]
 
 
+def test_a_part_is_whole_only_if_its_conversation_has_no_other(spark):
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, 0, "user", "a"), (2, 4, "assistant", "b")]
+    rows += [(3, 0, "user", "a" * 50), (3, 1, "assistant", "b"), (4, None, "assistant", "b" * 50)]
+    rows += [(None, 0, "user", "a"), (None, None, "assistant", "b")]
+    chat = load(spark, block_turns=4, part_characters=40)
+    parts = format_conversations(table(spark, rows, TURNS), chat)
+    assert values_of(parts.where("is_whole"), "conv_id", "part") == [(1, 0), (4, 0)]
+    digests = dict(values_of(conversation_digests(parts, chat), "conv_id", "turns_sha256"))
+    assert digests[1] == digests[2] == digests[None] == sha256("user\na\nassistant\nb\n")
+
+
+def test_markers_may_overlap_themselves_or_be_special_tokens(spark):
+    chat = load(spark, markers=("###", "::", "<|endoftext|>"))
+    assert chat.reserved_ids == [50257, 50258, 50256]
+    [row] = chat.disassemble(*chat.assemble([("user", "#####:::")])).to_pylist()
+    assert row["formatted"] == r"###user::#\#\#\##:\:\:<|endoftext|>"
+    assert row["turns"] == [{"role": "user", "text": "#####:::"}]
+
+
 def test_a_lossy_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="does not decode"):
         ChatFormat.load(spark, tokenizer_path(queries.WORD_TOKENIZER))
