@@ -91,7 +91,14 @@ def _id_type(codec: Codec) -> np.dtype:
     return np.dtype("<u2" if codec.vocabulary_size <= 1 << 16 else "<u4")
 
 
-def _segments(texts: pa.Array, doc_ids: pa.Array, codec: Codec, packing: Packing) -> dict:
+def _with_copies(texts: DataFrame) -> DataFrame:
+    """Each different row with its number of ``copies``. Where ids are unique, as is usual, no text is shuffled."""
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return texts.withColumn("copies", F.lit(1).cast("long"))
+    return texts.groupBy("text", "doc_id").agg(F.count("*").alias("copies"))
+
+
+def _segments(texts: pa.Array, doc_ids: pa.Array, copies: pa.Array, codec: Codec, packing: Packing) -> dict:
     encoded = codec.encode_batch(texts)
     ids = encoded.values.to_numpy().astype(_id_type(codec))
     ids = np.insert(ids, encoded.offsets.to_numpy()[1:], codec.special_ids[packing.end_token])
@@ -100,13 +107,24 @@ def _segments(texts: pa.Array, doc_ids: pa.Array, codec: Codec, packing: Packing
     rows, doc_offsets = owners_of(counts), ranges(0, counts) * packing.sequence_length
     cuts = np.append(offsets_of(lengths)[rows] + doc_offsets, len(ids))
     segments = strings_of(ids.view(np.uint8), cuts * ids.itemsize)
-    return {"doc_id": doc_ids.take(rows), "doc_offset": doc_offsets, "ids": segments}
+    return {"doc_id": doc_ids.take(rows), "doc_offset": doc_offsets, "ids": segments, "copies": copies.take(rows)}
+
+
+def _dealt(segments: DataFrame, shards: int) -> DataFrame:
+    """Give each segment a ``shard`` by hash, and deal its further ``copies`` to the following shards in turn."""
+    return segments.withColumn("turn", F.expr(f"explode(sequence(0, least(copies, {shards}) - 1))")).selectExpr(
+        "* EXCEPT (copies, turn)",
+        "length(ids) AS n_bytes",
+        f"(copies - turn - 1) DIV {shards} + 1 AS copies",
+        f"int((pmod(xxhash64(doc_id, doc_offset, ids), {shards}) + turn) % {shards}) AS shard",
+    )
 
 
 def _write_shard(segments: pa.Table, folder: str, codec: Codec, packing: Packing) -> pa.Table:
     id_type, shard = _id_type(codec), segments["shard"][0].as_py()
     ties = [(name, "ascending") for name in ("doc_id", "doc_offset", "ids")]
     segments = segments.sort_by([("n_bytes", "descending"), *ties])
+    segments = segments.take(owners_of(segments["copies"].to_numpy()))
     content, offsets = bytes_of(segments["ids"].combine_chunks())
     ids, starts, lengths = content.view(id_type), offsets // id_type.itemsize, np.diff(offsets) // id_type.itemsize
     rows, columns = best_fit(lengths.tolist(), packing.sequence_length)
@@ -148,8 +166,9 @@ def write_packed(
     """Tokenise, pack and write all documents to a folder that has no manifest yet, and return the manifest.
 
     Every token is written exactly once. A null or empty text is just its end token, and an empty table gives no
-    shards. Each row is a document, even if it repeats another or has no id. Segments of equal length are placed in
-    the order of their ids, so the files depend on the rows alone and not on how they were partitioned.
+    shards. Each row is a document, even if it has no id or repeats another; equal rows are encoded once and spread
+    over the shards. Segments of equal length are placed in the order of their ids, so the files depend on the rows
+    alone and not on how they were partitioned.
     """
     if packing.sequence_length < 1 or packing.end_token not in codec.special_ids:
         raise ValueError(f"{packing} needs a positive length and one of the tokens {list(codec.special_ids)}")
@@ -157,9 +176,7 @@ def write_packed(
     size = texts.selectExpr("nvl(sum(octet_length(text)), 0) + count(*)").first()[0]
     shards = size // (_BYTES_PER_TOKEN * packing.shard_tokens) + 1
     cut = partial(_segments, codec=codec, packing=packing)
-    dealt = map_rows(cut, "doc_id long, doc_offset long, ids binary", texts).selectExpr(
-        "*", "length(ids) AS n_bytes", f"int(pmod(xxhash64(doc_id, doc_offset, ids), {shards})) AS shard"
-    )
+    dealt = _dealt(map_rows(cut, "doc_id long, doc_offset long, ids binary, copies long", _with_copies(texts)), shards)
     write = partial(_write_shard, folder=folder.uri, codec=codec, packing=packing)
     written = dealt.repartitionById(shards, "shard").groupBy("shard")
     written.applyInArrow(lambda segments: write(segments), _MANIFEST).write.parquet((folder / "manifest").path)

@@ -71,3 +71,12 @@ def test_sample_documents_fill_their_sequences(spark, sample_dir):
     sequences = rows_of(queries.packed_sequences(spark, sample_dir))
     assert unpacked_segments(sequences, 2048) == expected_segments(docs, 2048)
     assert sum(row["n_tokens"] for row in sequences) > 0.99 * 2048 * len(sequences)
+
+
+def test_equal_rows_are_dealt_evenly_over_the_shards(spark, codec, folder):
+    docs = table(spark, [(None, "one two three")] * 200 + [(7, "four five")] * 103).repartition(3)
+    manifest = rows_of(write_packed(docs, codec, folder, Packing(16, shard_tokens=300)))
+    assert sorted(shard["n_segments"] for shard in manifest) == [60, 60, 61, 61, 61]
+    assert sum(shard["n_tokens"] for shard in manifest) == 200 * 4 + 103 * 3
+    packed = [doc_id for row in rows_of(read_packed(folder)) for doc_id in row["doc_ids"]]
+    assert (packed.count(None), packed.count(7)) == (200, 103)
