@@ -1,6 +1,6 @@
 """Texts as sequences of canonical tokens: word for word, and as templates with typed slots.
 
-"Mary Ann ran 12 km." and "Bob ran 3 miles" are both the template ``<name> ran <number> <unit>``.
+"Mary Ann ran 12 km." and "Bob ran two hundred miles" are both the template ``<name> ran <number> <unit>``.
 """
 
 import string
@@ -27,10 +27,13 @@ UNIT_WORDS = """millimeter centimeter meter kilometer millimetre centimetre metr
 OPENERS = """a an i he she it we you they his her their our my there these those each every all some if in on at
     to of by as but or so then when while how what which who why where is are was were do does did can will find
     calculate compute solve suppose given let""".split()
+# English pronouns that change when a person's name is exchanged for another.
+PRONOUNS = "he she him her his hers himself herself".split()
 
 # Punctuation around a word, currency signs included, is no part of it.
 _PUNCTUATION = string.punctuation + "“”„‘’«»‹›…–—¿¡·•€£¥°"
 _UNITS = [*UNIT_SYMBOLS, *UNIT_WORDS, *(f"{unit}s" for unit in UNIT_WORDS)]
+_SPELLED_NUMBER = "^({0})(-({0}))*$".format("|".join(NUMBER_WORDS))
 
 
 class Tokens(NamedTuple):
@@ -62,34 +65,42 @@ def canonical_forms(texts: pa.Array) -> tuple[Tokens, Tokens]:
     """The verbatim and the template form of the texts. Neither heeds case or punctuation around a word.
 
     A name is a run of capitalised words other than common sentence openers, so a copy whose case was changed
-    has another template but the same verbatim form.
+    has another template but the same verbatim form. A number takes in the number words that follow it. Pronouns go
+    with the names, so a template has one token for all of them, which is not a slot.
     """
     words = Words(texts)
     cores = pc.utf8_trim(words.vocabulary, _PUNCTUATION)
     values = pc.utf8_lower(cores)
     verbatim = fingerprints(values)
 
-    listed = [NUMBER_WORDS, _UNITS, [*OPENERS, *STOPWORDS]]
+    listed = [PRONOUNS, _UNITS, [*OPENERS, *STOPWORDS]]
     found = pc.index_in(values, pa.array(sum(listed, []))).fill_null(-1).to_numpy()
     list_number = np.searchsorted(offsets_of([len(entries) for entries in listed]), found, "right")
     has_digit = _flags(pc.match_substring_regex(values, "[0-9]"))
-    is_name = _flags(pc.utf8_is_upper(pc.utf8_slice_codeunits(cores, 0, 1))) & (list_number == 0) & ~has_digit
+    is_spelled = _flags(pc.match_substring_regex(values, _SPELLED_NUMBER))
+    has_capital = _flags(pc.utf8_is_upper(pc.utf8_slice_codeunits(cores, 0, 1)))
+    is_name = has_capital & (list_number == 0) & ~has_digit & ~is_spelled
     shapes = pc.replace_substring_regex(values.filter(has_digit), "[0-9]+([.,:/][0-9]+)*", "<number>")
     template = verbatim.copy()
     template[has_digit] = fingerprints(pc.replace_substring_regex(shapes, "^<number>-?[a-z°]+$", "<number><unit>"))
-    template[list_number == 1] = _placeholder("number")
+    template[is_spelled] = _placeholder("number")
     template[list_number == 2] = _placeholder("unit")
     template[is_name] = _placeholder("name")
+    fills_slot = template != verbatim
+    template[list_number == 1] = _placeholder("pronoun")
 
     at = np.flatnonzero((lengths_of(cores) > 0)[words.codes])
     codes = words.codes[at]
-    goes_on = is_name & (lengths_of(cores) == lengths_of(words.vocabulary))
+    before, after = codes[:-1], codes[1:]
+    is_bare, is_number = lengths_of(cores) == lengths_of(words.vocabulary), template == _placeholder("number")
+    is_open = _flags(pc.equal(pc.utf8_ltrim(words.vocabulary, _PUNCTUATION), cores))
+    goes_on = (is_name & is_bare)[before] & is_name[after] | (is_number & is_open)[before] & is_spelled[after]
     is_token = np.ones(len(codes), bool)
-    is_token[1:] = ~(is_name[codes[1:]] & goes_on[codes[:-1]] & (np.diff(words.rows[at]) == 0))
+    is_token[1:] = ~(goes_on & (np.diff(words.rows[at]) == 0))
 
     def form(hashes: np.ndarray, at: np.ndarray) -> Tokens:
         codes = words.codes[at]
-        is_slot = (hashes != verbatim)[codes]
+        is_slot = (fills_slot & (hashes != verbatim))[codes]
         runs = TokenRuns(hashes[codes], np.diff(np.searchsorted(at, offsets_of(words.counts))))
         return Tokens(runs, offsets_of(is_slot), codes[is_slot], values)
 

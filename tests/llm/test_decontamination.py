@@ -45,6 +45,20 @@ def test_copies_and_variants_are_found_but_not_lookalikes(spark, benchmark, filt
     assert found == dict(enumerate(cases.values()))
 
 
+def test_variants_may_spell_numbers_out_and_change_pronouns_with_the_names(spark):
+    # This question is made up for the test.
+    loan = "{} lends {} to {} oldest friend and {} keeps the other {} in the bank. How much has {} left?".format
+    cases = {
+        loan("Omar", "$2 million", "his", "he", "$40", "Omar"): True,
+        loan("Omar", "twenty-five", "his", "he", "three hundred", "Omar"): True,
+        loan("Omar", "twenty-five", "his", "he", "twenty-five", "Lee"): False,
+        loan("Omar", "twenty-odd", "our", "we", "one-sided", "Omar"): False,
+    }
+    benchmark = table(spark, [(1, loan("Alice", "$12", "her", "she", "$30", "Alice"))], "item_id long, text string")
+    marked = mark_contaminated(table(spark, enumerate(cases)), benchmark)
+    assert values_of(marked, "doc_id", "contaminated") == list(enumerate(cases.values()))
+
+
 def test_every_odd_row_is_judged_by_its_own_text(spark, benchmark, either_join):
     leaks = [(1, SHOP), (1, SHOP), (None, SHOP), (9, BENCHMARK[-1][1])]
     rows = [*leaks, *((doc_id, text) for doc_id in (1, None) for text in ODD_TEXTS)]
