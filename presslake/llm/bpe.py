@@ -20,7 +20,16 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.llm.arrays import bytes_of, concatenated, lengths_of, lists_of, reassembled, strings_of, struct_of
+from presslake.llm.arrays import (
+    bytes_of,
+    concatenated,
+    lengths_of,
+    lists_of,
+    offsets_of,
+    reassembled,
+    strings_of,
+    struct_of,
+)
 from presslake.llm.batches import map_column, map_rows
 from presslake.llm.merges import SHORT_WORD, Merges
 from presslake.llm.pretokens import BYTE_SPELLINGS, Pretokenizer, bytes_spelled
@@ -144,6 +153,12 @@ class Codec:
     def decode_batch(self, ids: pa.ListArray) -> pa.Array:
         return self._lexicon.decode(ids)
 
+    def _decode_known(self, ids: pa.ListArray) -> pa.Array:
+        numbers = ids.flatten().fill_null(-1).to_numpy()
+        is_known = (numbers >= 0) & (numbers < self.vocabulary_size)
+        counts = np.diff(offsets_of(is_known)[offsets_of(lengths_of(ids))])
+        return self.decode_batch(lists_of(counts, numbers[is_known]))
+
     def _round_trip(self, texts: pa.Array) -> pa.StructArray:
         ids = self.encode_batch(texts)
         id_bytes = strings_of(ids.values.to_numpy().astype("<u4").view(np.uint8), 4 * ids.offsets.to_numpy())
@@ -154,8 +169,11 @@ class Codec:
         return map_column(self.encode_batch, "array<int>", text)
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of a list of ids, special ones included. A tokenizer without a decoder joins tokens by spaces."""
-        return map_column(self.decode_batch, "string", ids)
+        """The text of a list of ids, special ones included. A tokenizer without a decoder joins tokens by spaces.
+
+        Nulls and ids outside the vocabulary, such as a label of -100 or a chat marker, are passed over.
+        """
+        return map_column(self._decode_known, "string", ids)
 
     def round_trip(self, text: Column | str) -> Column:
         """Both in one step: ``n_tokens``, ``id_bytes`` as little-endian 32-bit integers, and the text ``decoded``."""

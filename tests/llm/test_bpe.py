@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from presslake.llm import bpe, queries
 from presslake.llm.transducer import Transducer
 from tests.llm.support import ODD_TEXTS, assert_carried, prose, sample_rows, table, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, values_of
 
 TEXTS = [
     *ODD_TEXTS,
@@ -114,3 +114,11 @@ def test_sample_documents_match_the_library(spark, sample_dir):
 
     result = queries.token_round_trip(spark, sample_dir)
     assert_same_rows(rows_of(result), map(expected, sample_rows(sample_dir, "documents")))
+
+
+def test_decoding_passes_over_null_and_unknown_ids(spark):
+    path = bpe.tokenizer_path(queries.BYTE_TOKENIZER)
+    codec, (first, second) = bpe.make_codec(spark, path), Tokenizer.from_file(path).encode("two words").ids
+    lists = [[-100, first, None, codec.vocabulary_size, second], None, [], [None], [first]]
+    rows = table(spark, enumerate(lists), "doc_id long, ids array<long>").withColumn("text", codec.decode("ids"))
+    assert values_of(rows, "doc_id", "text") == list(enumerate(["two words", "", "", "", "two"]))
