@@ -1,6 +1,6 @@
 """An exact Jaccard join on word shingles, and the groups of near duplicates that its links form.
 
-Spark narrows the search down without losing a link, and DivideSkip then decides every link:
+Spark narrows the search down without losing a link, and DivideSkip then decides what is left open:
 
 1. Documents with equal sets are searched once, under their least id.
 2. A set is set aside if so many of its shingles occur nowhere else that it can reach no partner. Looking at a
@@ -11,9 +11,10 @@ Spark narrows the search down without losing a link, and DivideSkip then decides
 4. A large block is dealt into slices, and each task searches one slice against another, so its memory is bounded.
 5. A task reports how many links each set has and which sets they connect, never the pairs themselves.
 
-Counting the links within a group of different near copies takes time in the square of its size. Where only the
-groups are wanted, each slice first meets the block's first one, which finds the *core* of sets that are connected
-anyway, and no two of those are compared again. Shingles are compared by 64-bit fingerprints.
+A large group of different near copies would take time in the square of its size, so a block has a *core*, no two
+of whose sets are compared. Where links are counted, that is a *clique*: sets so close to their group's consensus that
+any two provably link, and whose links are one sum. Where only the groups are wanted, it is all sets that the block's
+first slice connects anyway. Shingles are compared by 64-bit fingerprints.
 """
 
 import hashlib
@@ -35,7 +36,7 @@ from presslake.llm.divide_skip import InvertedLists
 from presslake.llm.frames import one_per_id, shuffle_partitions, with_fields
 from presslake.llm.words import Words
 from presslake.operators.graphs import connected_components
-from presslake.operators.rows import salted_lookup, with_group_values
+from presslake.operators.rows import hot_key_lookup, salted_lookup, with_group_values
 from presslake.session import spilled, stored
 
 _FOUND = "block long, doc_id long, root long, links long"
@@ -108,7 +109,10 @@ def _screened_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cut each set down to the ``shingles`` that it shares with any other, and list the ``blocks`` it goes to."""
+    """Cut each set down to the ``shingles`` that it shares with any other, and list the ``blocks`` it goes to.
+
+    Its ``home`` is the median first document of those shingles, and so that of most of them if there is one.
+    """
     postings = sets.selectExpr("doc_id", "explode(shingles) AS shingle")
     lists = {"holders": F.count("*"), "block": F.min("doc_id")}
     shared = with_group_values(postings, ["shingle"], "doc_id", "holders > 1", **lists)
@@ -122,11 +126,41 @@ def _with_blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
             "n_shingles",
             "copies",
             "rarest.shingle AS shingles",
+            "sort_array(rarest.block)[size(rarest) DIV 2] AS home",
             f"array_distinct(slice(rarest.block, 1, int(size(rarest) - {similarity.least_overlap} + 1))) AS blocks",
         )
     )
 
 
+def _crowded_homes(blocked: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``home`` whose ``members`` overflow a slice."""
+    overflows = f"count(*) > {similarity.slice_sets} OR sum(n_shingles) > {similarity.slice_shingles} AS overflows"
+    homes = blocked.groupBy("home").agg(F.expr("count(*) AS members"), F.expr(overflows))
+    return stored(homes.where("overflows AND members > 1").select("home", "members"))
+
+
+def _consensus(blocked: DataFrame, homes: DataFrame) -> DataFrame:
+    """For each ``home``, the ``consensus`` of shingles that most of its ``members`` hold.
+
+    However many members a home has, that list is less than twice as long as their average.
+    """
+    crowded = hot_key_lookup(blocked, homes, "home", spread_by="doc_id")
+    holders = crowded.select("home", "members", F.explode("shingles")).groupBy("home", "members", "col").count()
+    return stored(holders.where("2 * count > members").groupBy("home").agg(F.expr("collect_list(col) AS consensus")))
+
+
+def _with_cliques(blocked: DataFrame, consensus: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the ``clique`` of each set that is close enough to its home's consensus ``C``.
+
+    Sets ``A`` and ``B`` share at least ``|A & C| + |B & C| - |C|`` shingles. If each of them brings its own half of
+    the required overlap to that sum, they link whatever else they hold.
+    """
+    brought = "2L * size(array_intersect(shingles, consensus)) - size(consensus)"
+    is_close = f"{100 + similarity.percent} * ({brought}) >= {2 * similarity.percent} * n_shingles"
+    joined = hot_key_lookup(blocked, consensus, "home", spread_by="doc_id", how="left")
+    return joined.selectExpr("* EXCEPT (consensus)", f"if(consensus IS NOT NULL AND {is_close}, home, NULL) AS clique")
+
+
 def _sliced(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Add each member's ``slice`` among its block's ``slices``, of which the first ``core_slices`` hold the core."""
 
@@ -167,6 +201,7 @@ class _Tile:
         self._similarity = similarity
         shingles = rows["shingles"].combine_chunks()
         self._index = InvertedLists(shingles.flatten().to_numpy(), lengths_of(shingles))
+        self._cliques = rows["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
         # Two sets that meet in several blocks are compared only in the first of them.
         self._earlier_blocks = [[one for one in blocks if one < self.block] for blocks in rows["blocks"].to_pylist()]
         self._met_in = defaultdict(list)
@@ -175,10 +210,12 @@ class _Tile:
                 self._met_in[block].append(row)
 
     def link(self, query: int, limit: int) -> None:
-        """Link a set with its partners among the first ``limit``. Every copy of a partner counts."""
+        """Link a set with its partners among the first ``limit``, its own clique aside. Every copy of one counts."""
         required = self._similarity.required_overlap(self._sizes[query], self._sizes)
         unreachable = self._sizes[query] + 1
         required[required > self._sizes] = unreachable
+        if self._cliques[query] >= 0:
+            required[self._cliques == self._cliques[query]] = unreachable
         for block in self._earlier_blocks[query]:
             required[self._met_in[block]] = unreachable
         if len(partners := self._index.search(query, required[:limit])):
@@ -210,17 +247,42 @@ def _core(tile: _Tile) -> pa.Table:
     return tile.found(tile.roots == tile.roots[centre])
 
 
-def _search_blocks(blocked: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    members = blocked.withColumn("block", F.explode("blocks"))
-    sliced = _sliced(members.withColumn("is_core", F.lit(False)), similarity)
+def _members(blocked: DataFrame) -> DataFrame:
+    """Each set in each of its blocks, in no clique and no core."""
+    unmarked = {"clique": F.lit(None).cast("long"), "is_core": F.lit(False)}
+    return blocked.withColumn("block", F.explode("blocks")).withColumns(unmarked)
+
+
+def _links_beside_cores(members: DataFrame, similarity: Similarity) -> DataFrame:
     unless_both_core = "sequence(if(is_core, core_slices, 0), slices - 1)"
-    if count_links:
-        return _searched(sliced, unless_both_core, _all_links, similarity)
+    return _searched(_sliced(members, similarity), unless_both_core, _all_links, similarity)
+
+
+def _counted_links(blocked: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of ``_FOUND`` that count every link exactly once at each end. A block's core is its largest clique."""
+    homes = _crowded_homes(blocked, similarity)
+    if homes.isEmpty():
+        return _links_beside_cores(_members(blocked), similarity)
+    sets = _with_cliques(blocked, _consensus(blocked, homes), similarity)
+    cliques = stored(sets.where("clique IS NOT NULL").select("clique", "doc_id", "copies", "blocks"))
+    per_block = cliques.selectExpr("clique", "explode(blocks) AS block").groupBy("block")
+    largest = stored(per_block.agg(F.mode("clique", deterministic=True).alias("core")))
+    members = hot_key_lookup(sets.withColumn("block", F.explode("blocks")), largest, "block", "doc_id", "left")
+    marked = members.selectExpr("* EXCEPT (core)", "(clique = core) IS TRUE AS is_core")
+    totals = {"size": F.count("*"), "root": F.min("doc_id"), "total": F.sum("copies")}
+    within = with_group_values(cliques, ["clique"], "doc_id", "size > 1", **totals)
+    summed = within.selectExpr("clique AS block", "doc_id", "root", "total - copies AS links")
+    return _links_beside_cores(marked, similarity).union(summed)
+
+
+def _connecting_links(blocked: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of ``_FOUND`` whose roots connect the same sets as all links would."""
+    members = _members(blocked)
     first_with_each = "if(slice = 0, sequence(1, slices - 1), array(0))"
-    cores = _searched(sliced.where("slices > 1"), first_with_each, _core, similarity)
+    cores = _searched(_sliced(members, similarity).where("slices > 1"), first_with_each, _core, similarity)
     in_core = cores.select("block", "doc_id").distinct().withColumn("is_core", F.lit(True))
-    marked = members.join(in_core, ["block", "doc_id"], "left").fillna(False, "is_core")
-    return cores.union(_searched(_sliced(marked, similarity), unless_both_core, _all_links, similarity))
+    marked = members.drop("is_core").join(in_core, ["block", "doc_id"], "left").fillna(False, "is_core")
+    return cores.union(_links_beside_cores(marked, similarity))
 
 
 def _linked_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
@@ -229,7 +291,7 @@ def _linked_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity, coun
     hopeful = texts.join(sets.where("may_link"), "doc_id")
     hopeful = hopeful.select("doc_id", "n_shingles", "copies", shingles.alias("shingles"))
     with spilled(hopeful) as hopeful, spilled(_with_blocks(hopeful, similarity)) as blocked:
-        found = _search_blocks(blocked, similarity, count_links)
+        found = (_counted_links if count_links else _connecting_links)(blocked, similarity)
     components = connected_components(found.where("doc_id <> root").selectExpr("root AS a", "doc_id AS b"))
     named = with_group_values(components, ["component"], "node", component_id=F.min("node"))
     if count_links:
@@ -246,7 +308,7 @@ def link_near_duplicates(
 ) -> DataFrame:
     """For each ``doc_id``: its ``n_shingles``, the least id ``component_id`` that links lead to, and its ``n_links``.
 
-    The components are the same without ``count_links``, and far cheaper where a group has many different texts.
+    The components are the same without ``count_links``, and far cheaper for a large group of loosely similar texts.
 
     Words lie between ASCII white space, with A to Z lower-cased. A text shorter than a shingle is one shingle,
     and a long one is taken whole. A null or blank text has none and links with nothing. A pair exactly at the

@@ -60,6 +60,31 @@ def test_groups_alone_are_the_same_for_far_fewer_comparisons(spark, monkeypatch)
     assert sum(found.where("doc_id <= 0").count() for found in searches) < 5 * len(variants)
 
 
+def variants_of(seed: str, count: int, most_changes: int) -> list[str]:
+    draw, texts = random.Random(seed), []
+    for _ in range(count):
+        text = words(seed, 200)
+        for _ in range(draw.randint(1, most_changes)):
+            [text[draw.randrange(len(text))]] = words(draw.random(), 1)
+        texts.append(" ".join(text))
+    return texts
+
+
+def test_links_of_close_variants_are_counted_without_comparing_them(spark, monkeypatch):
+    texts, searches, searched = variants_of("close", 3000, 2), [], near_duplicates._searched
+    monkeypatch.setattr(near_duplicates, "_searched", lambda *args: searches.append(searched(*args)) or searches[-1])
+    result = link_near_duplicates(table(spark, enumerate(texts + texts[:10])))
+    assert values_of(result, "component_id", "n_links") == [(0, 3009)] * 3010
+    assert [found.count() for found in searches] == [0]
+
+
+def test_cliques_with_a_loose_fringe_equal_brute_force(spark, either_join):
+    made = variants_of("one", 150, 6) + variants_of("other", 100, 4) * 2
+    texts = dict(zip(random.Random(0).sample(range(-500, 500), len(made)), made))
+    result = link_near_duplicates(table(spark, texts.items()), Similarity(slice_sets=16))
+    assert_same_rows(rows_of(result), brute_force(texts))
+
+
 def test_sample_documents_equal_brute_force(spark, sample_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in sample_rows(sample_dir, "documents")}
     assert_same_rows(rows_of(queries.near_duplicate_groups(spark, sample_dir)), brute_force(texts))
