@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from presslake.functions.batches import map_values
+from presslake.functions.batches import map_values, stream_values
 from presslake.functions.text import clean
 from presslake.functions.values import let, text_array
 from presslake.lexicon import FINANCE, Lexicon
@@ -97,7 +97,9 @@ def word_profile(parts: Column, tag_text: Column, lexicon: Lexicon = FINANCE, is
             *(sum(counts[word] for word in listed & counts.keys()) for listed in tones),
         )
 
-    return map_values(profile, _PROFILE, parts, tag_text)
+    # Raw text comes with other fields to clean, and those should share its Python worker.
+    apply = map_values if is_raw else stream_values
+    return apply(profile, _PROFILE, parts, tag_text)
 
 
 def tone_counts(lowered: Column | str, lexicon: Lexicon = FINANCE) -> Column:

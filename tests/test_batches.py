@@ -4,10 +4,11 @@ import pyarrow as pa
 import pytest
 from pyspark import AccumulatorParam
 
-from presslake.functions import markup
+from presslake.functions import analysis, batches, markup
 from presslake.functions.text import clean
-from presslake.queries import pages
-from tests.support import utc, values_of, write_tables
+from presslake.queries import collection, pages
+from presslake.schemas import INT, TEXT, TEXTS, record
+from tests.support import frame, utc, values_of, write_tables
 
 ARTICLES = 400
 PER_POLL = 50
@@ -47,7 +48,7 @@ def peak_of(spark, monkeypatch):
 
         addInPlace = staticmethod(max)
 
-    def watch(module):
+    def watch(module, with_arrow: bool = True):
         peak = spark.sparkContext.accumulator(0, Largest())
         held = {"text": 0}
 
@@ -56,7 +57,7 @@ def peak_of(spark, monkeypatch):
                 held["text"] -= len(self)
 
         def counted_clean(value: str) -> str:
-            cleaned, in_arrow = Counted(clean(value)), pa.total_allocated_bytes()
+            cleaned, in_arrow = Counted(clean(value)), pa.total_allocated_bytes() if with_arrow else 0
             held["text"] += len(cleaned)
             peak.add(held["text"] + in_arrow - held.setdefault("arrow_at_start", in_arrow))
             return cleaned
@@ -72,3 +73,28 @@ def test_parsed_pages_are_handed_back_a_few_at_a_time(spark, long_pages_dir, pea
     titles = values_of(pages.page_article_fields(spark, long_pages_dir), "fetch_id", "title")
     assert titles == [(n, f"Story {n}") for n in range(ARTICLES)]
     assert 0 < parsing.value < HELD_BYTES
+
+
+def test_the_batch_collector_holds_few_pages_and_word_profiles(spark, long_pages_dir, peak_of):
+    parsing, profiling = peak_of(markup), peak_of(analysis)
+    events = values_of(collection.collect_batch_events(spark, long_pages_dir), "url", "title", "tags")
+    assert events == sorted((f"{HOME}{n}", f"Story {n}", ["profit", "rises", "story"]) for n in range(ARTICLES))
+    assert 0 < parsing.value < HELD_BYTES and 0 < profiling.value < HELD_BYTES
+
+
+def test_only_a_few_feeds_are_python_objects_at_a_time(spark, peak_of):
+    reading, title = peak_of(markup, with_arrow=False), "x" * 20_000
+    feed = {"body": f"<rss><item><title>{title}</title></item></rss>"}
+    feeds = frame(spark, [feed] * ARTICLES, record(body=TEXT)).coalesce(1)
+    titled = feeds.withColumn("title", markup.rss_items(feeds.body)[0].title)
+    assert values_of(titled, "title") == [title] * ARTICLES
+    assert 0 < reading.value < HELD_BYTES
+
+
+@pytest.mark.parametrize("apply", [batches.map_values, batches.stream_values])
+def test_slices_keep_null_empty_and_oversized_values_in_their_rows(spark, apply):
+    texts = [None, "", "é" * HELD_BYTES, "a", None, "b" * 200_000, "c" * 200_000, None]
+    rows = frame(spark, [{"n": n, "text": text} for n, text in enumerate(texts)], record(n=INT, text=TEXT)).coalesce(1)
+    paired = rows.withColumn("pair", apply(lambda text, n: [text, str(n)], TEXTS, rows.text, rows.n))
+    expected = [(n, None if text is None else [text, str(n)]) for n, text in enumerate(texts)]
+    assert values_of(paired, "n", "pair") == expected
