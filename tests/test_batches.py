@@ -98,3 +98,10 @@ def test_slices_keep_null_empty_and_oversized_values_in_their_rows(spark, apply)
     paired = rows.withColumn("pair", apply(lambda text, n: [text, str(n)], TEXTS, rows.text, rows.n))
     expected = [(n, None if text is None else [text, str(n)]) for n, text in enumerate(texts)]
     assert values_of(paired, "n", "pair") == expected
+
+
+def test_the_scheduled_run_holds_few_pages_and_word_profiles(spark, long_pages_dir, peak_of):
+    parsing, profiling = peak_of(markup), peak_of(analysis)
+    tags = collection.scheduled_end_to_end_run(spark, long_pages_dir).where("metric_name = 'tag'")
+    assert values_of(tags, "value", "article_count") == [(tag, ARTICLES) for tag in ("profit", "rises", "story")]
+    assert 0 < parsing.value < HELD_BYTES and 0 < profiling.value < HELD_BYTES
