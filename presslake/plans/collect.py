@@ -10,7 +10,7 @@ from presslake.operators.discovery import POLL_LIMIT, document_links, poll_candi
 from presslake.operators.enrichment import EventOptions, archive_events
 from presslake.operators.events import event_totals
 from presslake.operators.rows import numbered
-from presslake.session import checkpointed
+from presslake.session import checkpointed, small_python_batches
 from presslake.sources.files import Location, literal_glob
 from presslake.sources.inputs import read_catalogue, read_spread, read_table
 from presslake.sources.json_files import EXACT_TIME, publish_json, read_events, time_name
@@ -20,7 +20,9 @@ from presslake.sources.seen import SeenUrls
 def discover(spark: SparkSession, data_dir: str, poll_limit: int = POLL_LIMIT) -> DataFrame:
     """The articles to fetch of every poll in ``data_dir``."""
     fetches, sources = read_spread(spark, data_dir, "index_fetches"), read_catalogue(spark, data_dir)
-    return poll_candidates(checkpointed(document_links(fetches, sources, poll_limit)), poll_limit)
+    with small_python_batches(spark):
+        documents = checkpointed(document_links(fetches, sources, poll_limit))
+    return poll_candidates(documents, poll_limit)
 
 
 def collect_events(
@@ -43,7 +45,8 @@ def enrich_archive(spark: SparkSession, data_dir: str, options: EventOptions = E
 def export_run(events: DataFrame, output: Location, file_format: str = "jsonl") -> Location:
     """Write events as a run of ``output`` named for the present time. Columns beside their groups are kept."""
     texts = events.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timestampFormat": EXACT_TIME}))
-    return publish_json(texts, output / f"events_{time_name(datetime.now(UTC))}", file_format)
+    with small_python_batches(events.sparkSession):
+        return publish_json(texts, output / f"events_{time_name(datetime.now(UTC))}", file_format)
 
 
 def export_and_verify(events: DataFrame, output: Location) -> DataFrame:

@@ -13,7 +13,7 @@ from presslake.operators.enrichment import EventOptions
 from presslake.operators.events import as_messages
 from presslake.operators.rows import first_per_key
 from presslake.schemas import EVENT, INSTANT, INT, TEXT, record
-from presslake.session import spilled
+from presslake.session import small_python_batches, spilled
 from presslake.sources.files import Location, published_once
 from presslake.sources.inputs import TABLES, read_catalogue, spread, stream_parquet, table_path
 from presslake.sources.json_files import write_lines
@@ -75,9 +75,10 @@ class Collector:
         return firsts.join(self.seen.read(only=documents.selectExpr("explode(links.url) AS url")), "url", "anti")
 
     def _emit(self, topic: Topic, fetches: DataFrame, tag: str) -> None:
-        sources = read_catalogue(fetches.sparkSession, self.data_dir)
+        spark = fetches.sparkSession
+        sources = read_catalogue(spark, self.data_dir)
         links = document_links(spread(fetches, self._input("index_fetches")), sources, self.poll_limit)
-        with spilled(links) as documents, spilled(self._unseen(documents)) as fresh:
+        with small_python_batches(spark), spilled(links) as documents, spilled(self._unseen(documents)) as fresh:
             if not (count := fresh.count()):
                 return
             self.pages.catch_up()

@@ -3,11 +3,14 @@
 import pyarrow as pa
 import pytest
 from pyspark import AccumulatorParam
+from pyspark.accumulators import AddingAccumulatorParam
 
 from presslake.functions import analysis, batches, markup
 from presslake.functions.text import clean
+from presslake.plans.collect import discover
 from presslake.queries import collection, pages
 from presslake.schemas import INT, TEXT, TEXTS, record
+from presslake.session import session_setting
 from tests.support import frame, utc, values_of, write_tables
 
 ARTICLES = 400
@@ -15,6 +18,7 @@ PER_POLL = 50
 # An eighth of the text of all articles.
 HELD_BYTES = 1 << 20
 HOME = "https://news.example/"
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +109,59 @@ def test_the_scheduled_run_holds_few_pages_and_word_profiles(spark, long_pages_d
     tags = collection.scheduled_end_to_end_run(spark, long_pages_dir).where("metric_name = 'tag'")
     assert values_of(tags, "value", "article_count") == [(tag, ARTICLES) for tag in ("profit", "rises", "story")]
     assert 0 < parsing.value < HELD_BYTES and 0 < profiling.value < HELD_BYTES
+
+
+@pytest.fixture(scope="module")
+def backlog_dir(tmp_path_factory) -> str:
+    """Long pages, each listed by a long feed of its own."""
+    text = "profit rises " * 1600
+
+    def page(n: int) -> dict:
+        return {"fetch_id": n, "url": f"{HOME}{n}", "body": f"<h1>Story {n}</h1><p>{text}</p>".encode()}
+
+    def feed(n: int) -> dict:
+        item = f"<item><title>Story {n}</title><link>{HOME}{n}</link><description>{text}</description></item>"
+        fetch = {"fetch_id": n, "source": "Wire", "polled_at": utc(f"2026-02-{n // PER_POLL + 1:02d}"), "kind": "feed"}
+        return fetch | {"url": f"{HOME}rss/{n}", "body": f"<rss>{item}</rss>"}
+
+    return write_tables(
+        tmp_path_factory.mktemp("backlog"),
+        news_sources=[{"source": "Wire", "country": "US", "language": "en", "homepage_url": HOME, "listing_url": HOME}],
+        index_fetches=map(feed, range(ARTICLES)),
+        page_fetches=map(page, range(ARTICLES)),
+        seen_urls=[],
+    )
+
+
+@pytest.fixture
+def batch_sizes(spark, monkeypatch):
+    """The bytes of every batch that a helper is sent, and of its slices."""
+    sizes, results = spark.sparkContext.accumulator((), AddingAccumulatorParam(())), batches._results
+
+    def measured(helper, arrow_type, arrays):
+        sizes.add((sum(array.nbytes for array in arrays),))
+        return results(helper, arrow_type, arrays)
+
+    monkeypatch.setattr(batches, "_results", measured)
+    return sizes
+
+
+def test_the_scheduled_run_sends_a_backlog_to_python_in_small_batches(spark, backlog_dir, batch_sizes):
+    tags = collection.scheduled_end_to_end_run(spark, backlog_dir).where("metric_name = 'tag'")
+    assert values_of(tags, "value", "article_count") == [(tag, ARTICLES) for tag in ("profit", "rises", "story")]
+    assert max(batch_sizes.value) < HELD_BYTES
+    assert spark.conf.get(BATCH_LIMIT, None) is None
+
+
+def test_the_batch_collector_sends_a_backlog_to_python_in_small_batches(spark, backlog_dir, batch_sizes):
+    events = values_of(collection.collect_batch_events(spark, backlog_dir), "url", "title", "tags")
+    assert events == sorted((f"{HOME}{n}", f"Story {n}", ["profit", "rises", "story"]) for n in range(ARTICLES))
+    assert max(batch_sizes.value) < HELD_BYTES
+    assert spark.conf.get(BATCH_LIMIT, None) is None
+
+
+def test_a_session_keeps_its_own_batch_limit(spark, backlog_dir, batch_sizes):
+    with session_setting(spark, BATCH_LIMIT, "3m"):
+        assert discover(spark, backlog_dir).count() == ARTICLES
+        assert spark.conf.get(BATCH_LIMIT) == "3m"
+    assert 2 << 20 < max(batch_sizes.value) < 4 << 20
